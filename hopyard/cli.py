@@ -1,0 +1,261 @@
+"""The command line: one command per job. Reports go to standard output, one JSON object a line."""
+
+from __future__ import annotations
+
+import importlib
+import json
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from hopyard.events.alerts import JOB_FAILURE_RULE, workflow_failure_rule
+from hopyard.functions.dates import date_text, today
+from hopyard.operators.snapshots import Dates
+from hopyard.plans.compaction import compact
+from hopyard.plans.gold import backfill_gold, build_gold
+from hopyard.plans.ingest import ingest
+from hopyard.plans.refresh import refresh
+from hopyard.plans.silver import backfill_silver, build_silver
+from hopyard.schemas import DELIVERY
+from hopyard.session import build_session
+from hopyard.sources.catalog import GOLD_TABLE, SILVER_TABLE, publish_table
+from hopyard.sources.exports import export_result
+from hopyard.sources.lake import TABLE_FORMATS, Lake
+from hopyard.sources.paged import PER_PAGE, HttpSource
+from hopyard.sources.snapshot_table import NoSnapshotError
+from hopyard.streaming.alerts import start_alerts, start_distinct_alerts
+from hopyard.streaming.runner import StreamRunner
+
+log = logging.getLogger(__name__)
+
+
+class FetchFailedError(RuntimeError):
+    """The source answered with an error before its last page."""
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status, which is 1 if there was nothing to work on."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hopyard").setLevel(logging.INFO)
+    try:
+        options.run(spark or build_session(f"hopyard {options.command}"), options)
+    except (FetchFailedError, NoSnapshotError) as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the directory and land its pages in Bronze."""
+    bronze = _lake(options).bronze
+    runs = ingest(spark, _source(options), bronze, options.per_page, options.replace_date)
+    if not all(run.ok for run in _report_runs(runs)):
+        raise FetchFailedError("The fetch failed, so no manifest was written")
+
+
+def _silver(spark: SparkSession, options: Namespace) -> None:
+    """Clean one landed date, by default the latest, into Silver."""
+    lake = _lake(options)
+    written = build_silver(spark, lake, options.date, options.replace_date, options.strict)
+    _report_rows("silver", written)
+
+
+def _gold(spark: SparkSession, options: Namespace) -> None:
+    """Count one Silver date, by default the latest, into Gold."""
+    _report_rows("gold", build_gold(spark, _lake(options), options.date, options.replace_date))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the directory and take it through Bronze and Silver to Gold."""
+    runs = refresh(spark, _source(options), _lake(options), options.per_page)
+    if any(run.outcome == "failed" for run in _report_runs(runs)):
+        raise FetchFailedError("The fetch failed, so Silver and Gold are unchanged")
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Load the landed dates that Silver lacks, then the Silver dates that Gold lacks."""
+    lake, dates = _lake(options), _dates(options)
+    records = lake.bronze.read_records(spark, dates)
+    _report_rows("silver", backfill_silver(records, lake.silver, dates, options.reload))
+    silver = lake.silver.read(spark, dates)
+    _report_rows("gold", backfill_gold(silver, lake.gold, dates, options.reload))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite Silver's small files into few large ones."""
+    print(json.dumps({"files_replaced": compact(spark, _lake(options).silver, _dates(options))}))
+
+
+def _list_dates(spark: SparkSession, options: Namespace) -> None:
+    """Show which dates each layer holds."""
+    lake = _lake(options)
+    for name, layer in (("bronze", lake.bronze), ("silver", lake.silver), ("gold", lake.gold)):
+        print(json.dumps({"layer": name, "dates": layer.dates(spark)}))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Declare Silver and Gold as named tables, or bring their partitions up to date."""
+    lake = _lake(options)
+    publish_table(spark, lake.silver, options.silver_table, "One cleaned row per brewery and date")
+    publish_table(spark, lake.gold, options.gold_table, "Breweries per date, state and type")
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL on the named Silver and Gold tables."""
+    _publish(spark, options)
+    _deliver(spark.sql(options.text, dict(options.arg)), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of extracts."""
+    _deliver(options.query(spark, options.extracts), options)
+
+
+def _alerts(spark: SparkSession, options: Namespace) -> None:
+    """Watch a folder of status events and write an alert for each failure."""
+    rule = workflow_failure_rule(options.machine) if options.machine else JOB_FAILURE_RULE
+    start = start_distinct_alerts if options.once else start_alerts
+    deliveries = spark.readStream.schema(DELIVERY).parquet(options.events)
+    runner = StreamRunner(options.checkpoint, options.every)
+    start(deliveries, rule, options.output, runner).awaitTermination()
+
+
+def _lake(options: Namespace) -> Lake:
+    layers = ("bronze", "silver", "gold")
+    roots = (getattr(options, f"{layer}_root") or f"{options.root}/{layer}" for layer in layers)
+    return Lake(*roots, options.dataset, options.gold_dataset, options.gold_format)
+
+
+def _source(options: Namespace) -> HttpSource:
+    return HttpSource(
+        options.url,
+        options.date or today(),
+        headers=dict(options.header),
+        timeout=options.timeout,
+        pause=options.pause,
+        connections=options.connections,
+    )
+
+
+def _dates(options: Namespace) -> Dates:
+    return Dates(options.dates, options.first, options.last)
+
+
+def _report_runs(runs: DataFrame) -> list[Row]:
+    rows = runs.collect()
+    for row in rows:
+        print(json.dumps(row.asDict()))
+    return rows
+
+
+def _report_rows(layer: str, written: Mapping[str, int]) -> None:
+    for date, rows in written.items():
+        print(json.dumps({"layer": layer, "date": date, "rows": rows}))
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.results:
+        print(json.dumps({"exported_to": export_result(result, options.results).path}))
+    else:
+        result.show(options.show, truncate=False)
+
+
+def _named_value(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _ready_made_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, name = text.partition(".")
+    try:
+        return getattr(importlib.import_module(f"hopyard.{package}.queries"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ArgumentTypeError(f"there is no query {text!r}") from error
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="holds the folders bronze, silver and gold")
+    for layer in ("bronze", "silver", "gold"):
+        parser.add_argument(f"--{layer}-root", help=f"keep {layer} here instead")
+    parser.add_argument("--dataset", default=Lake.dataset, help="folder in Bronze and Silver")
+    parser.add_argument("--gold-dataset", default=Lake.gold_dataset, help="folder in Gold")
+    parser.add_argument("--gold-format", default=Lake.gold_format, choices=TABLE_FORMATS)
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--url", required=True, help="may hold {page} and {per_page}")
+    parser.add_argument("--date", type=date_text, help="the run date; today in UTC by default")
+    parser.add_argument("--per-page", type=int, default=PER_PAGE)
+    parser.add_argument("--header", type=_named_value, action="append", default=[])
+    parser.add_argument("--timeout", type=float, default=HttpSource.timeout, help="in seconds")
+    parser.add_argument("--pause", type=float, default=HttpSource.pause, help="seconds per page")
+    parser.add_argument("--connections", type=int, default=HttpSource.connections)
+
+
+def _date_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--date", type=date_text, help="the latest stored date by default")
+
+
+def _replace_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--replace-date", action="store_true", help="keep nothing of earlier runs")
+
+
+def _range_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--dates", type=date_text, nargs="+", help="only these dates")
+    parser.add_argument("--first", type=date_text, help="no date before this one")
+    parser.add_argument("--last", type=date_text, help="no date after this one")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--silver-table", default=SILVER_TABLE, help="as database.table")
+    parser.add_argument("--gold-table", default=GOLD_TABLE, help="as database.table")
+
+
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--results", help="export the whole result as CSV to a new folder here")
+    parser.add_argument("--show", type=int, default=50, help="otherwise, the rows to print")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hopyard", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *option_groups: Callable) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    command("refresh", _refresh, _lake_options, _source_options)
+    command("ingest", _ingest, _lake_options, _source_options, _replace_option)
+    silver = command("silver", _silver, _lake_options, _date_option, _replace_option)
+    silver.add_argument("--strict", action="store_true", help="fail on a malformed page")
+    command("gold", _gold, _lake_options, _date_option, _replace_option)
+    backfill = command("backfill", _backfill, _lake_options, _range_options)
+    backfill.add_argument("--reload", action="store_true", help="also redo finished dates")
+    command("compact", _compact, _lake_options, _range_options)
+    command("dates", _list_dates, _lake_options)
+    command("publish", _publish, _lake_options, _table_options)
+
+    sql = command("sql", _sql, _lake_options, _table_options, _result_options)
+    sql.add_argument("text", help="the statement, with :name for each argument")
+    sql.add_argument("--arg", type=_named_value, action="append", default=[], help="NAME=VALUE")
+
+    query = command("query", _query, _result_options)
+    query.add_argument("query", type=_ready_made_query, help="such as reports.top_cities")
+    query.add_argument("--extracts", required=True, help="the folder of <table>.parquet extracts")
+
+    alerts = command("alerts", _alerts)
+    alerts.add_argument("--events", required=True, help="the folder in which deliveries arrive")
+    alerts.add_argument("--output", required=True, help="the folder for the alerts")
+    alerts.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
+    alerts.add_argument("--machine", help="watch this state machine; without it, watch job runs")
+    alerts.add_argument("--once", action="store_true", help="do not alert again on redelivery")
+    alerts.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    return parser

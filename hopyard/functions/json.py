@@ -21,7 +21,7 @@ _STRICT = {
 }
 _ANY_OBJECT = StructType([])
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Integers, and short decimals of ordinary size: Spark prints these back as they were written.
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))[\s,}]"
@@ -97,8 +97,9 @@ def keep_number_text(text: Column) -> Column:
 
     Spark takes such a number through a double, so ``0.00012`` would become ``1.2E-4``.
     """
-    member = rf'({_STRING})(?:(?<=("))(\s*+:\s*+)({_FRAGILE_NUMBER}))?'
-    quoted = F.regexp_replace(text, member, "$1$3$2$4$2")
+    # Every other string is matched too, and put back unchanged, so that no match starts inside one.
+    member_or_string = rf'(")({_REST_OF_STRING}\s*+:\s*+)({_FRAGILE_NUMBER})|("{_REST_OF_STRING})'
+    quoted = F.regexp_replace(text, member_or_string, "$1$2$1$3$1$4")
     return F.when(text.rlike(rf":\s*+{_FRAGILE_NUMBER}"), quoted).otherwise(text)
 
 

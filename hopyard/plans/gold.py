@@ -47,7 +47,12 @@ def build_gold(
 
 
 def backfill_gold(
-    silver: DataFrame, gold: SnapshotTable, dates: Dates = ALL_DATES
+    silver: DataFrame, gold: SnapshotTable, dates: Dates = ALL_DATES, reload: bool = True
 ) -> dict[str, int]:
-    """Count many dates in one job and return the rows written per date."""
-    return load_gold(silver.where(dates.condition(F.col("ingestion_date"))), gold)
+    """Count many dates in one job and return the rows written per date.
+
+    All chosen dates are counted afresh or, without ``reload``, only those that Gold lacks.
+    """
+    date = F.col("ingestion_date")
+    finished = [] if reload else gold.finished_dates(silver.sparkSession)
+    return load_gold(silver.where(dates.condition(date) & ~date.isin(finished)), gold)

@@ -63,11 +63,12 @@ def frequent_values(
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
             F.count("*").alias("records"),
         )
+        # Grouped, because Spark cannot combine the empty sketch of a task without rows.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("records").alias("total_records"),
         )
-        .where(F.col("total_records") > 0)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_records")
         .toDF(column, "approx_records", "total_records")
         .where(F.col("approx_records") >= F.floor(F.col("total_records") * share))

@@ -57,3 +57,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in expected.description]
     assert actual.dtypes == columns, f"got {actual.dtypes}, wanted {columns}"
     assert_rows(actual, expected.fetchall())
+
+
+def least_reachable(edges: Iterable[Sequence]) -> dict:
+    """For each node of the edges, the least node that it is connected to."""
+    parent: dict = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for ends in edges:
+        low, high = sorted(map(root, ends))
+        parent[high] = low
+    return {node: root(node) for node in parent}
