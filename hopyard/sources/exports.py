@@ -15,6 +15,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -23,24 +24,27 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Export:
-    """The folder and the column types of one exported result."""
+    """The folder and the column types of one exported result, and a text that no value has."""
 
     path: str
     schema: StructType
+    null_text: str
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The exported rows."""
         # Spark reads "" as null too, unless some other text is declared to mean null.
-        unused_text = uuid.uuid4().hex
-        reader = spark.read.options(**_DIALECT, multiLine="true", nullValue=unused_text)
+        reader = spark.read.options(**_DIALECT, multiLine="true", nullValue=self.null_text)
         return reader.schema(self.schema).csv(self.path)
 
 
 def export_result(result: DataFrame, location: str) -> Export:
     """Write a result to a new folder in ``location``, in parallel, keeping earlier results."""
-    path = f"{location}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
-    result.write.options(**_DIALECT).csv(path)
-    return Export(path, result.schema)
+    name = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    export = Export(f"{location}/{name}", result.schema, null_text=f"null-{name}")
+    # A lone empty field would be a blank line, which CSV readers skip: spell that null out.
+    null_text = export.null_text if len(result.columns) == 1 else ""
+    result.write.options(**_DIALECT, nullValue=null_text).csv(export.path)
+    return export
 
 
 def export_query(
