@@ -19,11 +19,10 @@ from hopyard.events.fields import (
     SUCCEEDED,
     extract_fields,
 )
-from hopyard.functions.dates import epoch_second, time_text
+from hopyard.functions.dates import day_text, epoch_day, epoch_second, time_text
 
 EXECUTION = ("state_machine", "execution")
 
-_SECONDS_PER_DAY = 86_400
 _PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
@@ -76,14 +75,14 @@ def daily_failure_rates(deliveries: DataFrame) -> DataFrame:
     return (
         execution_events(deliveries, ENDINGS)
         .distinct()
-        .groupBy("state_machine", F.floor(F.col("second") / _SECONDS_PER_DAY).alias("day"))
+        .groupBy("state_machine", epoch_day(F.col("second")).alias("day"))
         .agg(
             F.count("*").alias("endings"),
             F.count_if(F.col("status") != SUCCEEDED).alias("failures"),
         )
         .select(
             "state_machine",
-            F.date_from_unix_date("day").cast("string").alias("event_date"),
+            day_text(F.col("day")).alias("event_date"),
             "endings",
             "failures",
             (F.col("failures") / F.col("endings")).alias("failure_rate"),

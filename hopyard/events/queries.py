@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopyard.events import executions
 from hopyard.events.alerts import JOB_FAILURE_RULE, alert_messages, workflow_failure_rule
+from hopyard.events.delivery import delivery_delays
 from hopyard.events.fields import EXECUTION_FIELDS, extract_fields
 from hopyard.events.replay import rule_matches
 from hopyard.events.streaks import failure_streaks
@@ -168,3 +169,27 @@ FROM endings GROUP BY state_machine, successes_before HAVING failures > 0
 def approx_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and tail run times of each workflow's successful executions."""
     return executions.duration_percentiles(_deliveries(spark, folder))
+
+
+def event_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each source's events were delivered late or repeatedly, day by day."""
+    return delivery_delays(read_table(spark, folder, "status_events"))
+
+
+DELIVERY_DELAYS_SQL = f"""
+WITH received AS (
+    SELECT event ->> 'id' AS event_id, event ->> 'source' AS source, event ->> 'time' AS event_time,
+           try_strptime(event_time, '%Y-%m-%dT%H:%M:%SZ') AS moment, received_at
+    FROM {_EVENTS} JOIN status_events USING (delivery_id)),
+seen AS (
+    SELECT event_id, source, event_time, count(*) AS copies,
+           min(floor(epoch(received_at)) - epoch(moment))::BIGINT AS delay
+    FROM received
+    WHERE strftime(moment, '%Y-%m-%dT%H:%M:%SZ') = event_time
+      AND event_id IS NOT NULL AND source IS NOT NULL
+    GROUP BY ALL)
+SELECT source, left(event_time, 10) AS event_date, count(*) AS events,
+       sum(copies)::BIGINT AS deliveries, count(*) FILTER (copies > 1) AS repeated_events,
+       count(*) FILTER (delay > 3600) AS late_events, max(delay) AS longest_delay_seconds
+FROM seen GROUP BY ALL
+"""

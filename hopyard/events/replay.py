@@ -40,9 +40,12 @@ def rule_matches(deliveries: DataFrame, rules: DataFrame, inline_limit: int = 20
         matched = _match_inline(events, few)
     else:
         matched = _match_by_join(events, terms.distinct())
+    # For an inner explode Spark would add a filter that evaluates all rules a second time.
     return matched.select(
-        "delivery_id", F.explode("rules").alias("rule_name"), F.size("rules").alias("rules_matched")
-    )
+        "delivery_id",
+        F.explode_outer("rules").alias("rule_name"),
+        F.size("rules").alias("rules_matched"),
+    ).where(F.col("rule_name").isNotNull())
 
 
 def _is_string(value: Column) -> Column:

@@ -12,6 +12,7 @@ DateLike = str | dt.date
 
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_SECONDS_PER_DAY = 86_400
 
 
 def date_text(date: DateLike) -> str:
@@ -40,6 +41,16 @@ def epoch_second(time: Column) -> Column:
     return F.when(time.rlike(rf"\A{_TIME_SHAPE}\z"), F.unix_seconds(time.try_cast("timestamp")))
 
 
+def epoch_day(second: Column) -> Column:
+    """The UTC day, counted from 1970, in which an :func:`epoch_second` lies."""
+    return F.floor(second / _SECONDS_PER_DAY)
+
+
+def day_text(day: Column) -> Column:
+    """An :func:`epoch_day` as ``yyyy-MM-dd``."""
+    return F.date_from_unix_date(day).cast("string")
+
+
 def time_text(second: Column) -> Column:
     """The inverse of :func:`epoch_second`."""
     moment = F.timestamp_add("SECOND", second, F.lit("1970-01-01").cast("timestamp_ntz"))

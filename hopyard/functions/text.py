@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,16 +26,11 @@ def fill_template(template: str, slots: Mapping[str, Column]) -> Column:
 
 
 def fold_spelling(text: Column) -> Column:
-    """Text in Unicode form NFKC and lower case, with single spaces between its words.
-
-    Spark has no Unicode normalisation, so this calls Python: apply it to distinct values.
-    """
-
-    @F.pandas_udf("string")
-    def nfkc(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFKC")
-
-    return F.trim(F.regexp_replace(F.lower(nfkc(text)), r"\p{IsWhite_Space}+", " "))
+    """Text in Unicode form NFKC and lower case, with single spaces between its words."""
+    # Spark has no function for NFKC, but it ships the ICU library for its collations.
+    nfkc = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    lowered = F.lower(F.when(text.isNotNull(), nfkc))
+    return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))
 
 
 def words(text: Column) -> Column:

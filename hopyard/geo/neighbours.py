@@ -6,7 +6,7 @@ all results are exact, also across borders and longitude 180.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.functions.sphere import AXES
@@ -28,17 +28,16 @@ def neighbours_within(listings: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """How many other breweries, and how many of the same type, lie within the radius of each."""
     points = stored_points(listings, "brewery_type")
     # A brewery is counted in two classes: among all breweries, and among those of its own type.
-    own_type = F.when(F.col("brewery_type").isNotNull(), F.array("brewery_type"))
-    classes = F.array_compact(F.array(F.array().cast("array<string>"), own_type))
+    classes = F.array_compact(F.array(F.lit("all"), F.concat(F.lit("type "), "brewery_type")))
     members = points.withColumn("class", F.explode(classes))
     site = [*AXES, "class"]
     sites = materialize(count_by(members, site, "weight"), "sites")
 
-    of_any_type = F.size("class") == 0
+    of_any_type = F.col("class") == "all"
     neighbourhoods = Neighbourhoods.of(sites.where(of_any_type), radius_km)
-    nearby = neighbourhoods.gather(sites.drop("weight"), sites, on=["class"])
+    nearby = neighbourhoods.sum_nearby(sites.drop("weight"), sites, on=["class"])
 
-    def others(in_class):
+    def others(in_class: Column) -> Column:
         return F.sum(F.when(in_class, F.col("weight") - 1).otherwise(0))
 
     return (
@@ -62,15 +61,16 @@ def districts(listings: DataFrame, radius_km: float = 1.0, min_neighbours: int =
     per_site = points.groupBy(*AXES).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     sites = materialize(per_site, "sites")
     neighbourhoods = Neighbourhoods.of(sites, radius_km)
-    crowding = neighbourhoods.gather(sites.drop("weight"), sites.drop("id"))
+    crowding = neighbourhoods.sum_nearby(sites.drop("weight"), sites.drop("id"))
     cores = materialize(crowding.where(F.col("weight") > min_neighbours), "cores")
 
     # The cores of a clique all neighbour each other, so one leader stands for them in the graph.
     in_cliques = cores.withColumn("clique", neighbourhoods.clique())
     leaders = in_cliques.groupBy("clique").agg(F.min("id").alias("leader"))
     led = materialize(salted_join(in_cliques, leaders, ["clique"]).select(*AXES, "leader"), "led")
-    askers = sites.select(*AXES).join(led.toDF(*AXES, "own_leader"), list(AXES), "left")
-    touched = materialize(neighbourhoods.gather(askers, led.withColumn("weight", F.lit(1))), "near")
+    centres = sites.select(*AXES).join(led.toDF(*AXES, "own_leader"), list(AXES), "left")
+    leaders_nearby = neighbourhoods.sum_nearby(centres, led.withColumn("weight", F.lit(1)))
+    touched = materialize(leaders_nearby, "leaders-nearby")
 
     chains = connected_components(touched.select("own_leader", "leader").dropna())
     labels = (

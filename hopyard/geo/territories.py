@@ -70,7 +70,7 @@ def _onto_sphere(sums: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
 def _settle(
     points: DataFrame, anchors: np.ndarray, unsettled_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run k-means steps on all points; return the centres that assign them and the groups' means."""
+    """Run k-means on all points; return the centres that assign them and the groups' means."""
     centres = anchors
     for step in range(_MOST_STEPS + 1):
         moved = F.col("territory") != _nearest(anchors)

@@ -63,7 +63,7 @@ class CurrentDirectory:
         return local_table(spark, [], DIRECTORY)
 
     def catch_up(self, silver: DataFrame) -> list[str]:
-        """Merge the snapshots that are newer than the directory, oldest first; return their dates."""
+        """Merge the snapshots newer than the directory, oldest first, and return their dates."""
         spark = silver.sparkSession
         merged = self.as_of(spark) or ""
         pending = distinct_dates(silver.where(F.col("ingestion_date") > merged))

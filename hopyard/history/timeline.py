@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopyard.operators.snapshots import distinct_dates, listings
@@ -29,14 +29,15 @@ def timeline(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     narrow = silver.select("id", "ingestion_date", *dict.fromkeys([*columns, *LOCATION]))
     over_time = Window.partitionBy("id").orderBy("ingestion_date")
 
-    def values_on(date: str, offset: int):
+    def values_on(date: str, offset: int) -> Column:
         listed = F.lead("ingestion_date", offset).over(over_time) == F.col(date)
         return F.when(listed, F.lead("values", offset).over(over_time))
 
     return (
-        listings(narrow.repartition("id"))
+        listings(narrow.repartition("id"), within=["ingestion_date"])
         .select("id", "ingestion_date", F.struct(*columns).alias("values"))
-        .join(calendar, "ingestion_date")
+        # The calendar has at most one row a day.
+        .join(F.broadcast(calendar), "ingestion_date")
         .withColumns(
             {
                 "previous_values": values_on("previous_date", -1),
@@ -55,7 +56,7 @@ def steps(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = timeline(silver, columns)
     absent = F.lit(None).cast(rows.schema["values"].dataType)
 
-    def step(earlier: str, later: str, before, after):
+    def step(earlier: str, later: str, before: Column, after: Column) -> Column:
         return F.struct(
             F.col(later).alias("ingestion_date"),
             F.col(earlier).alias("previous_date"),

@@ -52,7 +52,7 @@ class MatchPolicy:
     position_km: float = 0.06
 
     def sufficient_evidence(self) -> list[tuple[str, ...]]:
-        """The combinations that reach the threshold and would not without any one of their parts."""
+        """The combinations that reach the threshold and need every one of their parts to do so."""
         weight = self.weights.__getitem__
         return [
             kinds
@@ -65,6 +65,11 @@ class MatchPolicy:
 DEFAULT_POLICY = MatchPolicy()
 
 
+def resolve_entities(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One master record for each real brewery, from its listings across all ids and dates."""
+    return master_records(silver, entity_members(silver, policy))
+
+
 def entity_members(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per ``id`` that was ever listed, with its ``entity_id``, the entity's least id."""
     profiles = materialize(_profiles(silver, policy), "profiles")
@@ -88,8 +93,9 @@ def master_records(silver: DataFrame, members: DataFrame) -> DataFrame:
     ids, and ``active`` says whether the latest snapshot has any of them.
     """
     date = F.col("ingestion_date")
+    unpaired = [name for name in ATTRIBUTES if name not in _COORDINATES + LOCATION]
     usable = {
-        **{(name,): F.col(name) != "" for name in ATTRIBUTES if name not in _COORDINATES + LOCATION},
+        **{(name,): F.col(name) != "" for name in unpaired},
         _COORDINATES: is_plausible_position(F.col("latitude"), F.col("longitude")),
         LOCATION: ~has_unknown_location(),
     }
@@ -135,7 +141,7 @@ def _profiles(silver: DataFrame, policy: MatchPolicy) -> DataFrame:
 
 
 def _keyed(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:
-    """``node``, ``name`` and a ``key`` for each rule whose evidence, the name aside, is complete."""
+    """``node``, ``name`` and a ``key`` for each rule whose other evidence is complete."""
 
     def readings(kind: str) -> list[Column]:
         if kind == "position":

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopyard.history.queries import LATEST_LISTINGS_SQL
 from hopyard.matching.duplicates import duplicate_pairs, linked_groups
-from hopyard.matching.entities import entity_members, master_records
+from hopyard.matching.entities import entity_members, resolve_entities
 from hopyard.operators.snapshots import latest_listings
 from hopyard.sources.tables import read_table
 
@@ -51,5 +51,4 @@ def brewery_entity_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def brewery_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """One master record for each real brewery, from its listings across all ids and dates."""
-    silver = read_table(spark, folder, "silver_snapshots")
-    return master_records(silver, entity_members(silver))
+    return resolve_entities(read_table(spark, folder, "silver_snapshots"))

@@ -47,7 +47,7 @@ def _z_order(dropped_bits: int) -> Column:
 
 
 def _with_bounds(points: DataFrame, tolerance_km: float) -> DataFrame:
-    """Add ``reach``, a chord that is sure to hold the nearest points, and the ``grid`` to search."""
+    """Add ``reach``, a chord within which the nearest points lie, and the ``grid`` to search."""
     curve = ("coarse", "fine")
     along = Window.partitionBy("stretch").orderBy(*curve)
     here = F.struct(*AXES)

@@ -36,12 +36,13 @@ def _cell(reach: float, level: int) -> Column:
 
 def _boxes(sites: DataFrame, reach: float, level: int) -> DataFrame:
     """One ``box`` per occupied cell: the cell, its parent, its number of sites and their extent."""
-    cells = sites.groupBy(_cell(reach, level).alias("cell"), _cell(reach, level - 1).alias("parent"))
-    return cells.agg(
+    cell, parent = _cell(reach, level), _cell(reach, level - 1)
+    extents = sites.groupBy(cell.alias("cell"), parent.alias("parent")).agg(
         F.count("*").alias("sites"),
         *(F.min(axis).alias(f"{axis}_low") for axis in AXES),
         *(F.max(axis).alias(f"{axis}_high") for axis in AXES),
-    ).select(F.struct("*").alias("box"))
+    )
+    return extents.select(F.struct("*").alias("box"))
 
 
 def _adjacent_boxes(boxes: DataFrame) -> DataFrame:
@@ -86,6 +87,10 @@ def _classify(pairs: DataFrame, reach: float, compare_below: float) -> DataFrame
     )
 
 
+def _total(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+
+
 @dataclass(frozen=True)
 class Neighbourhoods:
     """Links between cells, such that any two sites within the radius are on exactly one link."""
@@ -124,39 +129,60 @@ class Neighbourhoods:
         """A cell around the row's point so small that all points in it are neighbours."""
         return _cell(self.reach, 0)
 
-    def gather(
-        self, askers: DataFrame, offers: DataFrame, on: Sequence[str] = ()
+    def sum_nearby(
+        self, centres: DataFrame, weights: DataFrame, on: Sequence[str] = ()
     ) -> DataFrame:
-        """For each asker, add up the ``weight`` of the offers within the radius, its own included.
+        """For each row of ``centres``, the total ``weight`` within the radius, its own included.
 
-        Both tables hold points that are among the sites. Only offers that equal the asker in the
-        columns ``on`` count. Any further column of ``offers`` splits the sum by its values.
+        Both tables hold distinct rows whose points are among the sites. Only weights that equal the
+        centre in the columns ``on`` count. Any further column of ``weights`` splits the total by
+        its values.
         """
-        split_by = [name for name in offers.columns if name not in (*AXES, *on, "weight")]
-        asking = self._in_cells(askers)
-        offering = self._in_cells(offers).withColumnRenamed("cell", "other_cell")
-
-        def total(rows: DataFrame, *keys: str) -> DataFrame:
-            return rows.groupBy(*keys, *split_by).agg(F.sum("weight").alias("weight"))
-
-        def linked(kind: str, offered: DataFrame) -> DataFrame:
-            return self.links.where(F.col("kind") == kind).join(offered, "other_cell")
-
-        one_by_one = (
-            linked("compare", offering.withColumn("offer", F.struct(*AXES)))
-            .select("cell", "offer", "weight", *on, *split_by)
+        split_by = [name for name in weights.columns if name not in (*AXES, *on, "weight")]
+        near = self._compare_one_by_one(centres, weights, on, split_by)
+        if self.has_whole_links:
+            near = near.unionByName(self._add_whole_cells(centres, weights, on, split_by))
+        return _total(near, *centres.columns, *split_by)
+
+    def _compare_one_by_one(
+        self, centres: DataFrame, weights: DataFrame, on: Sequence[str], split_by: Sequence[str]
+    ) -> DataFrame:
+        """A row per centre and weight in reach. Only whole cells are shuffled, never the pairs."""
+        other = F.col("other")
+        return (
+            self._links_of("compare")
+            .join(self._packed(weights, "other_cell", on, "weights"), "other_cell")
             # The comparisons cost far more than their input suggests: keep them on all tasks.
-            .repartition(shuffle_partitions(askers.sparkSession), "cell", *on)
-            .join(asking, ["cell", *on])
-            .where(chord_to(F.col("offer")) <= self.reach)
+            .repartition(shuffle_partitions(centres.sparkSession), "cell", *on)
+            .join(self._packed(centres, "cell", on, "centres"), ["cell", *on])
+            .select(*on, "weights", F.inline("centres"))
+            .withColumn("other", F.explode("weights"))
+            .where(chord_to(other) <= self.reach)
+            .select(*centres.columns, *(other[name].alias(name) for name in ("weight", *split_by)))
         )
-        compared = total(one_by_one, *askers.columns)
-        if not self.has_whole_links:
-            return compared
-        per_cell = total(linked("whole", total(offering, "other_cell", *on)), "cell", *on)
-        in_bulk = asking.join(materialize(per_cell, "cell-totals"), ["cell", *on]).drop("cell")
-        return total(compared.unionByName(in_bulk), *askers.columns)
-
-    def _in_cells(self, points: DataFrame) -> DataFrame:
+
+    def _add_whole_cells(
+        self, centres: DataFrame, weights: DataFrame, on: Sequence[str], split_by: Sequence[str]
+    ) -> DataFrame:
+        """A row per centre and cell around it, with the weight that all of that cell reaches."""
+        offered = _total(self._in_cells(weights, "other_cell"), "other_cell", *on, *split_by)
+        linked = self._links_of("whole").join(offered, "other_cell")
+        reached = materialize(_total(linked, "cell", *on, *split_by), "cell-totals")
+        return self._in_cells(centres, "cell").join(reached, ["cell", *on]).drop("cell")
+
+    def _packed(self, points: DataFrame, cell: str, on: Sequence[str], name: str) -> DataFrame:
+        """The points of each cell that is compared one by one, and is thus small, as an array."""
+        members = self._in_cells(points, cell)
+        if self.levels > 1 or self.has_whole_links:
+            compared = materialize(self._links_of("compare").select(cell).distinct(), "small-cells")
+            members = materialize(members.join(compared, cell, "left_semi"), "cell-members")
+        point = F.struct(*(column for column in points.columns if column not in on))
+        return members.groupBy(cell, *on).agg(F.collect_list(point).alias(name))
+
+    def _links_of(self, kind: str) -> DataFrame:
+        return self.links.where(F.col("kind") == kind).drop("kind")
+
+    def _in_cells(self, points: DataFrame, name: str) -> DataFrame:
+        """Each point once for every level, with its cell of that level in the column ``name``."""
         cells = F.array(*(_cell(self.reach, level) for level in range(self.levels)))
-        return points.withColumn("cell", F.explode(cells))
+        return points.withColumn(name, F.explode(cells))

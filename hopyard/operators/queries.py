@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopyard.functions.dates import today
 from hopyard.operators import cleaning
 from hopyard.operators.cleaning import BREWERY_RULES
 from hopyard.operators.counting import count_by, gold_counts, sum_counts
-from hopyard.schemas import PARTITION_KEYS
+from hopyard.operators.snapshots import distinct_dates, in_partition, stamp_date
+from hopyard.schemas import LOCATION, PARTITION_KEYS
 from hopyard.sources.tables import read_table
 
 
@@ -131,6 +133,20 @@ def gold_history(spark: SparkSession, folder: str) -> DataFrame:
 GOLD_HISTORY_SQL = gold_sql("silver_snapshots")
 
 
+def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest snapshot counted by place and type, with its date stamped on afterwards."""
+    silver = read_table(spark, folder, "silver_snapshots")
+    date = max(distinct_dates(silver), default=today())
+    counts = count_by(in_partition(silver, date), [*LOCATION, "brewery_type"], "breweries_count")
+    return stamp_date(counts, date)
+
+
+LATEST_COUNTS_SQL = f"""
+SELECT * EXCLUDE (ingestion_date), ingestion_date FROM ({GOLD_HISTORY_SQL})
+QUALIFY ingestion_date = max(ingestion_date) OVER ()
+"""
+
+
 def state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The Gold counts added up to one total per date and state."""
     return sum_counts(gold_history(spark, folder), PARTITION_KEYS, "total")

@@ -14,7 +14,7 @@ def largest_first(measure: str, *ties: str) -> list[Column]:
 
 
 def top_k(df: DataFrame, k: int, measure: str, *ties: str) -> DataFrame:
-    """The ``k`` rows with the largest measure. Each task keeps ``k`` rows; there is no full sort."""
+    """The ``k`` rows with the largest measure. Each task keeps ``k``; there is no full sort."""
     return df.orderBy(*largest_first(measure, *ties)).limit(k)
 
 

@@ -23,7 +23,8 @@ def similar_texts(texts: DataFrame, max_edits: int, crowded_above: int = 64) ->
     ``texts`` is a stored table of distinct ``block`` and ``text``. An edit inserts, deletes or
     replaces one code point.
     """
-    # Each text takes part as the shorter of a pair (null) and as the longer by each possible excess.
+    # ``excess`` is by how much a text is longer than its partner. Each text takes part with every
+    # possible excess, and with null as the shorter of a pair.
     roles = F.array(F.lit(None).cast("int"), *map(F.lit, range(max_edits + 1)))
     entries = texts.select(
         "block",

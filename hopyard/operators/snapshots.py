@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ class Dates:
     only: Sequence[DateLike] | None = None
     first: DateLike | None = None
     last: DateLike | None = None
+    skipped: frozenset[str] = frozenset()
+
+    def without(self, dates: Iterable[DateLike]) -> Dates:
+        """The same choice, less ``dates``."""
+        return replace(self, skipped=self.skipped.union(map(date_text, dates)))
 
     def condition(self, date: Column) -> Column:
         """The choice as a filter on a text column."""
@@ -28,6 +33,8 @@ class Dates:
             chosen &= date >= date_text(self.first)
         if self.last is not None:
             chosen &= date <= date_text(self.last)
+        if self.skipped:
+            chosen &= ~date.isin(*self.skipped)
         return chosen
 
     def among(self, dates: Iterable[str]) -> list[str]:
@@ -39,6 +46,7 @@ class Dates:
             if (listed is None or date in listed)
             and (self.first is None or date >= date_text(self.first))
             and (self.last is None or date <= date_text(self.last))
+            and date not in self.skipped
         ]
 
 
@@ -83,14 +91,14 @@ def in_partitions_of(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return df.where(f"{label} IN ({', '.join(labels)})" if labels else "false")
 
 
-def listings(silver: DataFrame) -> DataFrame:
-    """One Silver row per id and date, leaving out null ids.
+def listings(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per id of a Silver snapshot, or of each group ``within``, leaving out null ids.
 
     A rerun can leave an id behind in its old partition; the least location counts, nulls last.
     """
     return first_per_group(
         silver.where(F.col("id").isNotNull()),
-        ["id", "ingestion_date"],
+        ["id", *within],
         [F.asc_nulls_last(key) for key in LOCATION],
     )
 

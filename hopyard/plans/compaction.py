@@ -1,4 +1,4 @@
-"""Rewriting the small files of a Parquet table into as few as a row limit allows.
+"""Rewriting the small files of a Parquet table into as few as its row limit allows.
 
 Spark swaps partitions one by one when it commits, so a stop at that moment could lose one. The rows
 are therefore copied to a hidden folder of the table first, and the next run restores from that copy
@@ -16,7 +16,7 @@ from hopyard.operators.joins import join_nulls_equal
 from hopyard.operators.snapshots import ALL_DATES, Dates, in_partitions_of
 from hopyard.session import materialize_measured, shuffle_partitions
 from hopyard.sources import folders
-from hopyard.sources.snapshot_table import MAX_ROWS_PER_FILE, SnapshotTable
+from hopyard.sources.snapshot_table import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -24,28 +24,23 @@ _STAGING = "_compaction"
 _RESTORED = "_RESTORED"
 
 
-def compact(
-    spark: SparkSession,
-    table: SnapshotTable,
-    dates: Dates = ALL_DATES,
-    rows_per_file: int = MAX_ROWS_PER_FILE,
-) -> int:
+def compact(spark: SparkSession, table: SnapshotTable, dates: Dates = ALL_DATES) -> int:
     """Compact the chosen dates in place and return the number of files that were replaced.
 
     Partitions that are already compact are not touched.
     """
     if table.format != "parquet":
         raise ValueError(f"Only Parquet tables can be compacted, not {table.format}")
-    _restore_interrupted(spark, table, rows_per_file)
+    _restore_interrupted(spark, table)
     rows = table.read(spark, dates)
     if not rows.inputFiles():
         return 0
     rows = rows.select("*", "_metadata.file_path", "_metadata.row_index")
     files, seen = materialize_measured(
-        _files_to_rewrite(rows, table, rows_per_file), "compaction", files=F.count("*")
+        _files_to_rewrite(rows, table), "compaction", files=F.count("*")
     )
     if seen["files"]:
-        new_file = F.floor((F.col("rows_before") + F.col("row_index")) / rows_per_file)
+        new_file = F.floor((F.col("rows_before") + F.col("row_index")) / table.rows_per_file)
         assigned = (
             in_partitions_of(rows, files, table.partition_keys)
             .join(files.select("file_path", "rows_before"), "file_path")
@@ -53,7 +48,7 @@ def compact(
         )
         with folders.staging_folder(spark, f"{table.path}/{_STAGING}") as staging:
             assigned.write.mode("append").parquet(staging)
-            _publish(spark.read.schema(assigned.schema).parquet(staging), table, rows_per_file)
+            _publish(spark.read.schema(assigned.schema).parquet(staging), table)
     log.info("Compacted %d files of %s", seen["files"], table.path)
     return seen["files"]
 
@@ -68,15 +63,16 @@ def partition_sizes(spark: SparkSession, table: SnapshotTable, key: str = "id")
     )
 
 
-def _files_to_rewrite(rows: DataFrame, table: SnapshotTable, rows_per_file: int) -> DataFrame:
+def _files_to_rewrite(rows: DataFrame, table: SnapshotTable) -> DataFrame:
     """The files of partitions that are not compact, each with the rows that precede it there.
 
     That numbers the rows of a partition, however large, without bringing them into one task.
     """
     partition = Window.partitionBy(*table.partition_keys)
     size = F.col("count")
-    too_many = F.count("*").over(partition) > F.ceil(F.sum(size).over(partition) / rows_per_file)
-    too_large = F.max(size).over(partition) > rows_per_file
+    needed = F.ceil(F.sum(size).over(partition) / table.rows_per_file)
+    too_many = F.count("*").over(partition) > needed
+    too_large = F.max(size).over(partition) > table.rows_per_file
     rows_before = F.sum(size).over(partition.orderBy("file_path")) - size
     return (
         rows.groupBy(*table.partition_keys, "file_path")
@@ -87,13 +83,13 @@ def _files_to_rewrite(rows: DataFrame, table: SnapshotTable, rows_per_file: int)
     )
 
 
-def _publish(staged: DataFrame, table: SnapshotTable, rows_per_file: int) -> None:
+def _publish(staged: DataFrame, table: SnapshotTable) -> None:
     tasks = shuffle_partitions(staged.sparkSession)
     arranged = staged.repartition(tasks, *table.partition_keys, "new_file").drop("new_file")
-    table.writer(arranged, rows_per_file).save(table.path)
+    table.writer(arranged).save(table.path)
 
 
-def _restore_interrupted(spark: SparkSession, table: SnapshotTable, rows_per_file: int) -> None:
+def _restore_interrupted(spark: SparkSession, table: SnapshotTable) -> None:
     """Put back the partitions that hold fewer rows than a stopped run had copied out of them."""
     keys = table.partition_keys
     for name in folders.names_in(spark, f"{table.path}/{_STAGING}"):
@@ -105,6 +101,6 @@ def _restore_interrupted(spark: SparkSession, table: SnapshotTable, rows_per_fil
         stored = table.read(spark).groupBy(*keys).agg(F.count("*").alias("stored"))
         sizes = join_nulls_equal(staged.groupBy(*keys).count(), stored, keys, "left")
         damaged = sizes.where(F.coalesce("stored", F.lit(0)) < F.col("count"))
-        _publish(in_partitions_of(staged, damaged, keys), table, rows_per_file)
+        _publish(in_partitions_of(staged, damaged, keys), table)
         folders.write_text(spark, f"{staging}/{_RESTORED}")
         log.warning("Finished an interrupted compaction; %s is no longer needed", staging)

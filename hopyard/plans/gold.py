@@ -53,6 +53,5 @@ def backfill_gold(
 
     All chosen dates are counted afresh or, without ``reload``, only those that Gold lacks.
     """
-    date = F.col("ingestion_date")
-    finished = [] if reload else gold.finished_dates(silver.sparkSession)
-    return load_gold(silver.where(dates.condition(date) & ~date.isin(finished)), gold)
+    pending = dates if reload else dates.without(gold.finished_dates(silver.sparkSession))
+    return load_gold(silver.where(pending.condition(F.col("ingestion_date"))), gold)

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 import logging
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
 from hopyard.functions.json import keep_number_text, parse_array
 from hopyard.schemas import schema_of
+from hopyard.session import local_table
 from hopyard.sources.bronze import Bronze, page_folder
-from hopyard.sources.paged import PER_PAGE, RUN, PageSource, pages_taken, settle_runs
+from hopyard.sources.paged import PER_PAGE, RUN, PageSource, Run, pages_taken, settle_runs
 
 log = logging.getLogger(__name__)
 
+INGEST_REPORT = schema_of(
+    (*RUN, "ok", "per_page", "pages", "records"),
+    attempt=LongType(),
+    ok=BooleanType(),
+    per_page=LongType(),
+    pages=LongType(),
+    records=LongType(),
+)
+
 
 def ingest(
     spark: SparkSession,
@@ -26,36 +36,36 @@ def ingest(
 ) -> DataFrame:
     """Carry out every run of ``source`` and return one row of totals for each.
 
-    A page replaces the stored page of the same number, so a shorter rerun leaves old pages behind
-    its own. With ``replace_date`` a run starts from an empty folder instead.
+    The first attempts of all dates are landed together, then the second, and so on. A page replaces
+    the stored page of the same number, so a shorter rerun leaves old pages behind its own. With
+    ``replace_date`` a run starts from an empty folder instead.
     """
     responses = source.responses(spark, per_page)
     runs = settle_runs(responses)
-    land_runs(responses, runs, bronze, per_page, replace_date)
-    page_size = F.lit(per_page).cast("long").alias("per_page")
-    return runs.select(*RUN, "ok", page_size, "pages", "records")
+    for attempt in sorted({run.attempt for run in runs}):
+        of_attempt = [run for run in runs if run.attempt == attempt]
+        land_runs(responses, of_attempt, bronze, per_page, replace_date)
+    totals = [(run.run_date, run.attempt, run.ok, per_page, run.pages, run.records) for run in runs]
+    return local_table(spark, totals, INGEST_REPORT)
 
 
 def land_runs(
-    responses: DataFrame, runs: DataFrame, bronze: Bronze, per_page: int, replace_date: bool
+    responses: DataFrame, runs: Sequence[Run], bronze: Bronze, per_page: int, replace_date: bool
 ) -> None:
-    """Land the pages of ``runs``: the first attempts of all dates together, then the second, ...
+    """Land the pages that ``runs`` took. No two of the runs may be of the same date.
 
-    The pages that a failed run took are landed too. Only a successful run writes the manifest, and
-    it does so last, so a manifest never promises pages that are not there.
+    Only a successful run writes the manifest, and it does so last, so a manifest never promises
+    pages that are not there.
     """
-    attempt_of = attrgetter("attempt")
-    for attempt, group in groupby(sorted(runs.collect(), key=attempt_of), attempt_of):
-        wave = list(group)
-        pages = pages_taken(responses, runs.where(F.col("attempt") == attempt))
-        if replace_date:
-            bronze.replace_dates(pages, [run.run_date for run in wave])
-        else:
-            bronze.write_pages(pages)
-        for run in wave:
-            if run.ok:
-                bronze.write_manifest(runs.sparkSession, {**run.asDict(), "per_page": per_page})
-            log.info("Bronze %s: %d pages, %d records", run.run_date, run.pages, run.records)
+    pages = pages_taken(responses, runs)
+    if replace_date:
+        bronze.replace_dates(pages, [run.run_date for run in runs])
+    else:
+        bronze.write_pages(pages)
+    for run in runs:
+        if run.ok:
+            bronze.write_manifest(responses.sparkSession, {**run._asdict(), "per_page": per_page})
+        log.info("Bronze %s: %d pages, %d records", run.run_date, run.pages, run.records)
 
 
 def page_inventory(pages: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ GOLD_OF_SNAPSHOTS_SQL = gold_sql("silver_snapshots")
 
 
 def rerun_replace_whole_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Existing Gold after landed dates, one of them a rerun, have replaced theirs in both layers."""
+    """Existing Gold after each landed date, one of them a rerun, has been replaced as a whole."""
     lake = lake_with_silver(spark, folder)
     backfill_gold(read_table(spark, folder, "silver_snapshots"), lake.gold)
     reload_dates(read_table(spark, folder, "bronze_records"), lake)

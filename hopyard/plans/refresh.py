@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from hopyard.operators.counting import count_by, sum_counts
 from hopyard.operators.snapshots import Dates, distinct_dates
 from hopyard.plans.gold import load_gold
 from hopyard.plans.ingest import land_runs
 from hopyard.plans.silver import load_silver
+from hopyard.schemas import schema_of
+from hopyard.session import local_table
 from hopyard.sources.lake import Lake
-from hopyard.sources.paged import PER_PAGE, RUN, PageSource, settle_runs
+from hopyard.sources.paged import PER_PAGE, RUN, PageSource, Run, settle_runs
+
+_OUTCOME = schema_of(
+    (*RUN, "outcome", "pages", "records"), attempt=LongType(), pages=LongType(), records=LongType()
+)
 
 
 def reload_dates(records: DataFrame, lake: Lake, dates: Collection[str] | None = None) -> None:
@@ -27,41 +35,42 @@ def refresh(
 ) -> DataFrame:
     """Take each date of ``source`` through Bronze and Silver to Gold.
 
-    A date's attempts are started in order until one does not fail, each from an empty Bronze
-    folder. Silver and Gold only change after a run that fetched pages and reached its end.
+    A date's attempts are started in order until one does not fail. A failed attempt changes no
+    layer, so it can neither spoil an earlier snapshot of its day nor leave pages to its restart. A
+    run that reaches its end replaces the date in Bronze and, unless it is empty, in the other two.
 
     Returns one row per started run: its ``outcome`` (failed, empty or loaded), the ``pages`` and
     ``records`` it took, and the ``silver_rows`` and ``gold_total`` that it left in storage.
     """
     responses = source.responses(spark, per_page)
-    runs = _started(settle_runs(responses))
-    land_runs(responses, runs, lake.bronze, per_page, replace_date=True)
-    loaded = Dates([run.run_date for run in runs.where(F.col("outcome") == "loaded").collect()])
-    reload_dates(lake.bronze.read_records(spark, loaded), lake, loaded.only)
-
-    def if_loaded(total: str):
-        stored = F.when(F.col("outcome") == "loaded", F.col(total))
-        return F.coalesce(stored, F.lit(0)).alias(total)
-
-    return runs.join(_stored_totals(spark, lake, loaded), "run_date", "left").select(
-        *RUN, "outcome", "pages", "records", if_loaded("silver_rows"), if_loaded("gold_total")
+    runs = _until_first_success(settle_runs(responses))
+    finished = [run for run in runs if run.ok]
+    land_runs(responses, finished, lake.bronze, per_page, replace_date=True)
+    loaded = [run.run_date for run in finished if run.pages]
+    reload_dates(lake.bronze.read_records(spark, Dates(loaded)), lake, loaded)
+
+    outcomes = [(run.run_date, run.attempt, run.outcome, run.pages, run.records) for run in runs]
+    stored = _stored_totals(spark, lake, Dates(loaded)).withColumn("outcome", F.lit("loaded"))
+    return (
+        local_table(spark, outcomes, _OUTCOME)
+        .join(stored, ["run_date", "outcome"], "left")
+        .select(*_OUTCOME.names, "silver_rows", "gold_total")
+        .fillna(0)
     )
 
 
-def _started(runs: DataFrame) -> DataFrame:
-    """The attempts of each date up to its first that does not fail, with their ``outcome``."""
-    attempt, ok = F.col("attempt"), F.col("ok")
-    first_success = F.min(F.when(ok, attempt)).over(Window.partitionBy("run_date"))
-    outcome = F.when(~ok, "failed").when(F.col("pages") == 0, "empty").otherwise("loaded")
-    return (
-        runs.withColumns({"last": F.coalesce(first_success, attempt), "outcome": outcome})
-        .where(attempt <= F.col("last"))
-        .drop("last")
-    )
+def _until_first_success(runs: Sequence[Run]) -> list[Run]:
+    """Of runs in order, those that are needed: each date's attempts up to one that succeeds."""
+    started, done = [], set()
+    for run in runs:
+        if run.run_date not in done:
+            started.append(run)
+        if run.ok:
+            done.add(run.run_date)
+    return started
 
 
 def _stored_totals(spark: SparkSession, lake: Lake, dates: Dates) -> DataFrame:
-    date = F.col("ingestion_date").alias("run_date")
-    silver = lake.silver.read(spark, dates).groupBy(date).agg(F.count("*").alias("silver_rows"))
-    gold_total = F.sum("breweries_count").alias("gold_total")
-    return silver.join(lake.gold.read(spark, dates).groupBy(date).agg(gold_total), "run_date")
+    silver = count_by(lake.silver.read(spark, dates), ["ingestion_date"], "silver_rows")
+    gold = sum_counts(lake.gold.read(spark, dates), ["ingestion_date"], "gold_total")
+    return silver.join(gold, "ingestion_date").withColumnRenamed("ingestion_date", "run_date")

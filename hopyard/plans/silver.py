@@ -61,7 +61,7 @@ def build_silver(
     """
     day = lake.bronze.latest_date(spark) if date is None else date_text(date)
     records = lake.bronze.read_records(spark, Dates([day]), strict)
-    # Replacing clears the date before it writes, so first make sure that there is something to load.
+    # Replacing clears the date before it writes, so first check that there is something to load.
     if replace_date and not records.count():
         return {day: 0}
     return {day: 0} | load_silver(records, lake.silver, [day] if replace_date else None)
@@ -75,6 +75,5 @@ def backfill_silver(
     Dates that Silver already has in full are skipped unless ``reload`` is set. Starting again after
     a stop therefore does only what is left.
     """
-    date = F.col("run_date")
-    finished = [] if reload else silver.finished_dates(records.sparkSession)
-    return load_silver(records.where(dates.condition(date) & ~date.isin(finished)), silver)
+    pending = dates if reload else dates.without(silver.finished_dates(records.sparkSession))
+    return load_silver(records.where(pending.condition(F.col("run_date"))), silver)

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopyard.operators.queries import TRIMMED_RECORDS_SQL
+from hopyard.operators.cleaning import COUNTING_RULES
+from hopyard.operators.queries import TRIMMED_RECORDS_SQL, gold_history
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.plans.ingest import ingest
 from hopyard.plans.queries import SILVER_OF_RECORDS_SQL, STORED_MANIFESTS_SQL, STORED_PAGES_SQL
-from hopyard.quality import pages, records, silver
+from hopyard.plans.silver import silver_rows
+from hopyard.quality import gold, pages, records, silver
 from hopyard.session import scratch_path
 from hopyard.sources.lake import Lake
 from hopyard.sources.queries import LANDED_PAGES_SQL, recorded_source
@@ -58,7 +60,8 @@ counts AS (
                 ELSE 'number' END AS json_type
     FROM members GROUP BY ALL)
 SELECT run_date, field, json_type, coalesce(n, 0) AS records,
-       lag(coalesce(n, 0)) OVER (PARTITION BY field, json_type ORDER BY run_date) AS previous_records
+       lag(coalesce(n, 0)) OVER (PARTITION BY field, json_type ORDER BY run_date)
+           AS previous_records
 FROM (SELECT DISTINCT field, json_type, unnest((SELECT list(run_date) FROM sound)) AS run_date
       FROM counts)
 LEFT JOIN counts USING (run_date, field, json_type)
@@ -121,7 +124,8 @@ WITH days AS (
 counted AS (
     SELECT calendar_date,
            (SELECT count(*) FROM bronze_records WHERE run_date = calendar_date) AS bronze_rows,
-           (SELECT count(*) FROM silver_snapshots WHERE ingestion_date = calendar_date) AS silver_rows
+           (SELECT count(*) FROM silver_snapshots WHERE ingestion_date = calendar_date)
+               AS silver_rows
     FROM days)
 SELECT *, CASE WHEN silver_rows > 0 THEN 'loaded' WHEN bronze_rows > 0 THEN 'pending'
                ELSE 'missing' END AS status,
@@ -219,3 +223,25 @@ GROUP BY ingestion_date, check_name
 def location_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The states that several spellings split over several partitions."""
     return silver.spelling_variants(read_table(spark, folder, "silver_snapshots"))
+
+
+def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the Gold counts of the stored snapshots depart from what the landed records give."""
+    reloaded = silver_rows(read_table(spark, folder, "bronze_records"), COUNTING_RULES)
+    return gold.reconcile_gold(gold_history(spark, folder), reloaded)
+
+
+GOLD_RECONCILIATION_SQL = f"""
+SELECT ingestion_date, country, state, brewery_type, count(*) FILTER (stored) AS stored_count,
+       count(*) FILTER (NOT stored) AS silver_count,
+       CASE WHEN ingestion_date NOT IN (SELECT ingestion_date FROM silver_snapshots)
+                THEN 'date_not_counted'
+            WHEN ingestion_date NOT IN (SELECT run_date FROM bronze_records)
+                THEN 'date_not_in_silver'
+            WHEN stored_count = 0 THEN 'group_missing'
+            WHEN silver_count = 0 THEN 'group_stale' ELSE 'count_differs' END AS finding
+FROM (SELECT *, true AS stored FROM silver_snapshots
+      UNION ALL
+      SELECT *, false FROM ({SILVER_OF_RECORDS_SQL}))
+GROUP BY ingestion_date, country, state, brewery_type HAVING stored_count <> silver_count
+"""

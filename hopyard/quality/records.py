@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopyard.functions.dates import DateLike, date_text
@@ -14,6 +14,7 @@ from hopyard.operators.joins import join_nulls_equal
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.plans.silver import silver_rows
 from hopyard.schemas import LOCATION, RECORD_FIELDS
+from hopyard.session import materialize
 from hopyard.sources.lake import FIRST_SERVED_DATE
 
 
@@ -31,7 +32,7 @@ def column_profile(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
     value, copies = F.col("value"), F.col("copies")
     blank = F.trim(value) == ""
 
-    def copies_where(condition):
+    def copies_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
     cells = records.unpivot("run_date", list(fields), "field", "value")
@@ -57,16 +58,15 @@ def dedup_audit(records: DataFrame) -> DataFrame:
     """
     key = ["run_date", "id"]
     tidy = _as_tidy_text(records)
-    spread = (
-        tidy.groupBy(*key)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("page").alias("pages"),
-            F.count_distinct(F.struct(*LOCATION)).alias("locations"),
-        )
-        .where(F.col("records") > 1)
+    # Few ids repeat. Finding them from the key alone keeps all other records out of the shuffles.
+    repeated = materialize(count_by(tidy, key, "copies", at_least=2).select(*key), "repeated-ids")
+    repeats = join_nulls_equal(tidy, repeated, key)
+    spread = repeats.groupBy(*key).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("page").alias("pages"),
+        F.count_distinct(F.struct(*LOCATION)).alias("locations"),
     )
-    variants = tidy.select("run_date", *RECORD_FIELDS).distinct()
+    variants = repeats.select("run_date", *RECORD_FIELDS).distinct()
     ties = (
         count_by(variants, [*key, "updated_at", "name"], "tied")
         .groupBy(*key)

@@ -49,7 +49,7 @@ def of_listed_states(gold: DataFrame, states: Sequence[str]) -> DataFrame:
     """Gold joined with a list of states: a state that is listed twice has its rows twice."""
     listed = local_table(gold.sparkSession, zip(states), schema_of(["state"]))
     # The filter changes no result, but unlike the join it reaches the scan.
-    return gold.where(F.col("state").isin(list(states))).join(listed, "state")
+    return gold.where(F.col("state").isin(list(states))).join(F.broadcast(listed), "state")
 
 
 def top_listed_states(
@@ -99,7 +99,7 @@ def top_types_per_state(gold: DataFrame, types: int = 3) -> DataFrame:
 
 
 def top_cities_per_state(silver: DataFrame, at_least: int = 3, cities: int = 20) -> DataFrame:
-    """:func:`top_cities` for every state and date at once."""
+    """The cities with the most breweries, for every state and date at once."""
     counts = count_by(silver, [*PARTITION_KEYS, "city"], "breweries", at_least)
     order = largest_first("breweries", "city")
     return first_per_group(counts, PARTITION_KEYS, order, cities, "city_rank")

@@ -45,7 +45,7 @@ def distinct_breweries(
 
 
 def frequent_values(
-    records: DataFrame, column: str, share: float = 0.002, error: float = 0.001
+    records: DataFrame, column: str = "website_url", share: float = 0.002, error: float = 0.001
 ) -> DataFrame:
     """The trimmed, non-empty values of a column that take at least ``share`` of its records.
 

@@ -62,6 +62,26 @@ def state_listing(
 STATE_LISTING_SQL = f"SELECT * FROM silver_snapshots WHERE {_IN_COUNTRY} AND state = '{STATE}'"
 
 
+def gold_of_date(spark: SparkSession, folder: str, date: DateLike = DATE) -> DataFrame:
+    """All Gold rows of one date, which may be given as a typed date although the key is text."""
+    return in_partition(gold_history(spark, folder), date)
+
+
+GOLD_OF_DATE_SQL = f"FROM ({GOLD_HISTORY_SQL}) WHERE ingestion_date::DATE = DATE '{DATE}'"
+
+
+def gold_of_listed_states(
+    spark: SparkSession, folder: str, states: Sequence[str] = STATES
+) -> DataFrame:
+    """The Gold history of a list of states, in whichever countries have a state of that name."""
+    return directory.of_listed_states(gold_history(spark, folder), states)
+
+
+GOLD_OF_LISTED_STATES_SQL = f"""
+SELECT state, * EXCLUDE (state) FROM ({GOLD_HISTORY_SQL}) WHERE state IN {STATES}
+"""
+
+
 def largest_groups(
     spark: SparkSession, folder: str, date: DateLike = DATE, rows: int = 20
 ) -> DataFrame:

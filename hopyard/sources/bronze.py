@@ -20,7 +20,7 @@ from hopyard.functions.dates import DateLike, is_date_shaped
 from hopyard.functions.json import keep_number_text, parse_objects
 from hopyard.operators.snapshots import ALL_DATES, Dates
 from hopyard.schemas import MANIFEST, PAGE, RECORD, schema_of
-from hopyard.session import local_table
+from hopyard.session import local_table, on_all_cores
 from hopyard.sources import folders
 from hopyard.sources.snapshot_table import SnapshotTable
 
@@ -62,7 +62,9 @@ class Bronze:
 
     @property
     def _files(self) -> SnapshotTable:
-        return SnapshotTable(self.path, schema_of(PAGE.names), ("run_date", "page"), "text")
+        # Every page is a partition of its own, so there is nothing that a shuffle could gather.
+        keys = ("run_date", "page")
+        return SnapshotTable(self.path, schema_of(PAGE.names), keys, "text", rebalance=False)
 
     def dates(self, spark: SparkSession) -> list[str]:
         """The landed dates, oldest first."""
@@ -98,7 +100,8 @@ class Bronze:
         if not paths:
             return local_table(spark, [], PAGE)
         # A manifest lies one level above the pages, which rules out Spark's partition discovery.
-        files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        with folders.batched_listing(spark):
+            files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         return files.where(path.rlike(_PAGE_FILE)).select(
             F.regexp_extract(path, _PAGE_FILE, 1).alias("run_date"),
@@ -117,11 +120,13 @@ class Bronze:
         folder = self._files.folder_of(date)
         if not folders.names_in(spark, folder, "page="):
             return spark.range(0).select()
-        return spark.read.json(f"{folder}/page=*", multiLine=True, recursiveFileLookup=True)
+        with folders.batched_listing(spark):
+            return spark.read.json(f"{folder}/page=*", multiLine=True, recursiveFileLookup=True)
 
     def _manifest_of(self, date: DateLike) -> str:
         return f"{self._files.folder_of(date)}/{_MANIFEST_FILE}"
 
     @staticmethod
     def _as_files(pages: DataFrame) -> DataFrame:
-        return pages.select("body", "run_date", page_folder(F.col("page")).alias("page"))
+        files = pages.select("body", "run_date", page_folder(F.col("page")).alias("page"))
+        return on_all_cores(files)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from hopyard.session import session_default
+
 # The file that Spark puts into a folder once it has been written completely.
 SUCCESS = "_SUCCESS"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _open(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``; PySpark has no wrapper for them."""
@@ -33,6 +37,11 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block a reader lists its folders in one task per core, not one per folder."""
+    return session_default(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace one small UTF-8 file, such as a manifest or a marker."""
     file_system, location = _open(spark, path)

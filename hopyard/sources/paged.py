@@ -6,26 +6,18 @@ absent, empty or an error. Only an error fails it, and whatever lies behind the
 
 from __future__ import annotations
 
-import http.client
-import json
 import logging
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
-from functools import reduce
-from typing import Protocol
-
-import pyarrow as pa
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType
 
-from hopyard.functions.dates import DateLike, date_text, today
 from hopyard.functions.json import array_length, keep_number_text, parse_array
-from hopyard.schemas import RECORD, RESPONSE
-from hopyard.session import materialize, materialize_measured
+from hopyard.schemas import RECORD, schema_of
+from hopyard.session import local_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +25,25 @@ PER_PAGE = 200
 RUN = ("run_date", "attempt")
 
 _PAGES_PER_BLOCK = 65_536
+_LAST_PAGE = schema_of((*RUN, "last_page"), attempt=LongType(), last_page=LongType())
+
+
+class Run(NamedTuple):
+    """How far one run gets: the pages and records before its stop, and the page that failed it."""
+
+    run_date: str
+    attempt: int
+    ok: bool
+    pages: int
+    records: int
+    failed_page: int | None
+
+    @property
+    def outcome(self) -> str:
+        """failed, empty or loaded."""
+        if not self.ok:
+            return "failed"
+        return "loaded" if self.pages else "empty"
 
 
 class PageSource(Protocol):
@@ -53,87 +64,7 @@ class RecordedSource:
         return self.recorded
 
 
-@dataclass(frozen=True)
-class HttpSource:
-    """One run against a live endpoint.
-
-    Attributes:
-        url: may hold ``{page}`` and ``{per_page}``; without them both go into the query string.
-        timeout: seconds to wait for an answer.
-        pause: seconds between requests, kept over all connections together.
-        connections: how many tasks fetch at the same time.
-        first_wave: how many pages to try first. Each further wave is twice as large.
-    """
-
-    url: str
-    run_date: DateLike = field(default_factory=today)
-    attempt: int = 1
-    headers: Mapping[str, str] = field(default_factory=dict)
-    timeout: float = 15.0
-    pause: float = 0.2
-    connections: int = 4
-    first_wave: int = 64
-
-    def responses(self, spark: SparkSession, per_page: int) -> DataFrame:
-        """Fetch waves of pages on the executors until one of them holds the stop.
-
-        Each wave is stored as it arrives, so nothing that reads the result calls the endpoint again.
-        """
-        waves, first, size = [], 1, self.first_wave
-        while True:
-            numbers = spark.range(first, first + size, numPartitions=self.connections)
-            wave, seen = materialize_measured(
-                numbers.mapInArrow(self._fetcher(per_page), RESPONSE),
-                "responses",
-                taken=F.count_if(_record_count() > 0),
-            )
-            waves.append(wave)
-            if seen["taken"] < size:
-                return reduce(DataFrame.union, waves)
-            first, size = first + size, 2 * size
-
-    def _fetcher(self, per_page: int) -> Callable[[Iterator], Iterator]:
-        """The task function. It holds plain values only, so executors need not import this package."""
-        url = self.url
-        if "{page}" not in url:
-            url += ("&" if "?" in url else "?") + "per_page={per_page}&page={page}"
-        url = url.replace("{per_page}", str(per_page))
-        headers = {"Accept": "application/json", "User-Agent": "hopyard", **self.headers}
-        run = {"run_date": date_text(self.run_date), "attempt": self.attempt}
-        timeout, pause = self.timeout, self.pause * self.connections
-        schema = to_arrow_schema(RESPONSE)
-
-        def ask(page: int) -> tuple[int | None, str | None]:
-            request = urllib.request.Request(url.replace("{page}", str(page)), headers=headers)
-            try:
-                with urllib.request.urlopen(request, timeout=timeout) as answer:
-                    return answer.status or 200, answer.read().decode()
-            except urllib.error.HTTPError as refusal:
-                return refusal.code, None
-            except (OSError, http.client.HTTPException, UnicodeDecodeError):
-                return None, None
-
-        def has_records(body: str) -> bool:
-            try:
-                value = json.loads(body)
-            except ValueError:
-                return False
-            return isinstance(value, list) and bool(value)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A task's page numbers ascend, so everything after its first stop is of no use.
-            for page in (number for batch in batches for number in batch["id"].to_pylist()):
-                status, body = ask(page)
-                row = {**run, "page": page, "http_status": status, "body": body}
-                yield pa.RecordBatch.from_pylist([row], schema)
-                if status != 200 or not has_records(body):
-                    return
-                time.sleep(pause)
-
-        return fetch
-
-
-def _record_count() -> Column:
+def record_count() -> Column:
     """The number of records in a response; null if the response is an error."""
     return F.when(F.col("http_status") == 200, array_length(F.col("body")))
 
@@ -166,7 +97,7 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
     )
     joined = _leading_span(F.collect_list("span")).alias("span")
     spans = (
-        responses.select(*RUN, "page", _record_count().alias("records"))
+        responses.select(*RUN, "page", record_count().alias("records"))
         .select(*RUN, "page", F.when(page >= 1, own_span).alias("span"))
         .groupBy(*RUN, F.floor(page / _PAGES_PER_BLOCK))
         .agg(joined)
@@ -183,29 +114,35 @@ def summarise_runs(responses: DataFrame) -> DataFrame:
     )
 
 
-def settle_runs(responses: DataFrame) -> DataFrame:
-    """:func:`summarise_runs` as a stored table, with a warning in the log for each failed run."""
-    runs = materialize(summarise_runs(responses), "runs")
-    for run in runs.where(~F.col("ok")).collect():
-        log.warning("Run %s/%d failed at page %d", run.run_date, run.attempt, run.failed_page)
+def settle_runs(responses: DataFrame) -> list[Run]:
+    """The runs in order, a few for each day, with a warning in the log for each that failed."""
+    runs = sorted(Run(**row.asDict()) for row in summarise_runs(responses).collect())
+    for run in runs:
+        if not run.ok:
+            log.warning("Run %s/%d failed at page %d", run.run_date, run.attempt, run.failed_page)
     return runs
 
 
-def pages_taken(responses: DataFrame, runs: DataFrame) -> DataFrame:
+def pages_taken(responses: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """The responses that lie before the stop of one of ``runs``."""
+    stops = [(run.run_date, run.attempt, run.pages) for run in runs]
+    last_pages = local_table(responses.sparkSession, stops, _LAST_PAGE)
     return (
-        responses.join(runs.select(*RUN, "pages"), list(RUN))
-        .where(F.col("page").between(1, F.col("pages")))
+        # The two filters change no result, but unlike the join they reach the scan.
+        responses.where(F.col("run_date").isin({run.run_date for run in runs}))
+        .where(F.col("attempt").isin({run.attempt for run in runs}))
+        .join(F.broadcast(last_pages), list(RUN))
+        .where(F.col("page").between(1, F.col("last_page")))
         .select(*RUN, "page", "body")
     )
 
 
 def read_records(spark: SparkSession, source: PageSource, per_page: int = PER_PAGE) -> DataFrame:
-    """The source as a table: run, ``page``, ``pos`` and the raw fields. Failed runs give no rows."""
+    """The source as a table: run, ``page``, ``pos`` and the raw fields. A failed run gives none."""
     responses = source.responses(spark, per_page)
     records = F.posexplode(parse_array(F.col("body"), RECORD)).alias("pos", "record")
     return (
-        pages_taken(responses, settle_runs(responses).where("ok"))
+        pages_taken(responses, [run for run in settle_runs(responses) if run.ok])
         .withColumn("body", keep_number_text(F.col("body")))
         .select(*RUN, "page", records)
         .select(*RUN, "page", F.col("pos").cast("long"), "record.*")

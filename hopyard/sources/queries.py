@@ -18,7 +18,7 @@ from hopyard.session import scratch_path
 from hopyard.sources.catalog import publish_table
 from hopyard.sources.exports import export_query
 from hopyard.sources.lake import Lake, scan_range
-from hopyard.sources.paged import RecordedSource, read_records
+from hopyard.sources.paged import RecordedSource, read_records, summarise_runs
 from hopyard.sources.snapshot_table import SnapshotTable
 from hopyard.sources.tables import read_table
 
@@ -72,6 +72,17 @@ FROM (
 """
 
 
+def source_run_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each recorded run would land and the page at which it fails, without landing it."""
+    return summarise_runs(read_table(spark, folder, "source_responses"))
+
+
+RUN_STOPS_SQL = f"""
+SELECT run_date, attempt, ok, pages, records, if(ok, NULL, pages + 1) AS failed_page
+FROM ({RUNS_SQL})
+"""
+
+
 def paged_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that each successful run gets from the source, without landing them."""
     return read_records(spark, recorded_source(spark, folder))
@@ -130,6 +141,20 @@ FROM (
 """
 
 
+def bronze_inferred_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest landed date with every field it has, known or not, and with inferred types."""
+    bronze = lake_with_bronze(spark, folder).bronze
+    return bronze.read_inferred(spark, bronze.latest_date(spark))
+
+
+def stored_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots as they read back from their partition folders."""
+    return lake_with_silver(spark, folder).silver.read(spark)
+
+
+ALL_SILVER_SQL = "SELECT * FROM silver_snapshots"
+
+
 def latest_silver_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the latest Silver date, found by folder name and read from that folder alone."""
     silver = lake_with_silver(spark, folder).silver
@@ -147,9 +172,6 @@ def silver_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(publish_scratch_table(spark, silver, "silver"))
 
 
-ALL_SILVER_SQL = "SELECT * FROM silver_snapshots"
-
-
 def gold_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     """All of Gold, read through the name of an external table."""
     gold = Lake.scratch(spark).gold

@@ -15,8 +15,6 @@ from hopyard.operators.snapshots import ALL_DATES, Dates
 from hopyard.session import local_table, session_default
 from hopyard.sources import folders
 
-MAX_ROWS_PER_FILE = 500_000
-
 # A frequency sketch counts exactly while it has room for every value: here 270 years of dates.
 _MAX_DATES = 100_000
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -28,12 +26,22 @@ class NoSnapshotError(LookupError):
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Where a table is stored and how. The first of ``partition_keys`` is the date."""
+    """Where a table is stored and how.
+
+    Attributes:
+        partition_keys: the columns that name the folders. The first is the date.
+        rebalance: shuffle rows to their partitions before writing, which gives a small partition
+            one file and splits a hot one over many tasks. Turn it off where the rows of any task
+            already make files of a good size.
+        rows_per_file: the most rows that one file may hold.
+    """
 
     path: str
     schema: StructType
     partition_keys: tuple[str, ...]
     format: str = "parquet"
+    rebalance: bool = True
+    rows_per_file: int = 500_000
 
     @property
     def date_key(self) -> str:
@@ -72,7 +80,8 @@ class SnapshotTable:
             rows = reader.load(self.path).where(dates.condition(F.col(self.date_key)))
         elif chosen := dates.among(self.dates(spark)):
             paths = [self.folder_of(date) for date in chosen]
-            rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
+            with folders.batched_listing(spark):
+                rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
         else:
             rows = local_table(spark, [], self.schema)
         return rows.select(*self.schema.names)
@@ -99,12 +108,12 @@ class SnapshotTable:
             written |= self._replace_date(rows.where(date == day), day)
         return written
 
-    def writer(self, rows: DataFrame, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrameWriter:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the partitions it fills, for rows already arranged into tasks."""
         return (
             rows.write.format(self.format)
             .mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
             .partitionBy(*self.partition_keys)
         )
 
@@ -117,15 +126,13 @@ class SnapshotTable:
     def _write(
         self, rows: DataFrame, path: str, keys: Sequence[str], mode: str, **options: str
     ) -> dict[str, int]:
-        """Write few, evenly sized files per partition, counting each date's rows on the way.
-
-        Rebalancing brings a small partition's rows together and splits a hot one over many tasks.
-        """
+        """Write the rows and count those of each date during the same pass."""
         observation = Observation()
         per_date = F.expr(f"approx_top_k({self.date_key}, {_MAX_DATES}, {_MAX_DATES})")
-        arranged = rows.hint("rebalance", *keys).observe(observation, per_date.alias("dates"))
+        arranged = rows.hint("rebalance", *keys) if self.rebalance else rows
+        counted = arranged.observe(observation, per_date.alias("dates"))
         in_path = [key for key in self.partition_keys if key not in keys]
-        writer = self.writer(arranged.drop(*in_path)).partitionBy(*keys)
+        writer = self.writer(counted.drop(*in_path)).partitionBy(*keys)
         # Many small partitions take long to write however few bytes they hold, so use every core.
         with session_default(rows.sparkSession, _SMALLEST_TASK, "1"):
             writer.options(partitionOverwriteMode=mode, **options).save(path)

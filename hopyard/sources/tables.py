@@ -6,6 +6,7 @@ The functions in each package's ``queries`` module run a job on such a folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hopyard import schemas
 
@@ -25,10 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
-    """One extract as a stream that takes in its files in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One extract as a stream."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", SCHEMAS[name])
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
+) -> DataFrame:
+    """The Parquet files that arrive at ``path``. A backlog is worked off in bounded batches."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)

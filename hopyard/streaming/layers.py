@@ -69,7 +69,8 @@ def _start(
 ) -> StreamingQuery:
     tidy = normalise(records, rules).select(*_KEY, *rules.precedence)
     schema = tidy.withColumns({"change": F.lit(0), "batch": F.lit(0).cast("long")}).schema
-    ledger = SnapshotTable(f"{runner.checkpoint}/ledger", schema, ("run_date", "batch"))
+    ledger_path = f"{runner.checkpoint}/ledger"
+    ledger = SnapshotTable(ledger_path, schema, ("run_date", "batch"), rebalance=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

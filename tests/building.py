@@ -49,8 +49,8 @@ def data_files(folder: str) -> set[str]:
 
 def record(key: str | None, **fields: object) -> dict:
     """A raw record with ordinary values for whatever is not given."""
-    usual = {"name": f"Brewery {key}", "brewery_type": "micro", "country": "Tessa", "state": "North"}
-    return {"id": key, **usual, "latitude": "1.5", "longitude": "2.5", **fields}
+    place = {"country": "Tessa", "state": "North", "latitude": "1.5", "longitude": "2.5"}
+    return {"id": key, "name": f"Brewery {key}", "brewery_type": "micro", **place, **fields}
 
 
 def landed(key: str | None, date: str = DAY, **fields: object) -> dict:
@@ -86,6 +86,7 @@ def event(status: str | None, second: int = 0, run: str = "run-1", machine=WATCH
     """A well-formed status event of a workflow execution."""
     detail = {"stateMachineArn": machine, "executionArn": f"x:{run}", "name": run, "status": status}
     return {
+        "id": f"{run} {status}",
         "source": "aws.states",
         "detail-type": "Step Functions Execution Status Change",
         "time": at(second),

@@ -44,7 +44,8 @@ def _same(one: object, other: object) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, each as often; doubles may differ in their last digits."""
-    found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = sorted(map(tuple, rows), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for got, want in zip(found, wanted, strict=False):
         assert len(got) == len(want) and all(map(_same, got, want)), f"got {got}, wanted {want}"

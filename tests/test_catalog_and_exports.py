@@ -80,7 +80,9 @@ def test_nulls_survive_in_a_result_of_one_column(spark, tmp_path):
 def test_exports_take_arguments_have_a_header_and_keep_earlier_results(spark, tmp_path):
     rows = silver(spark, [listing("a"), listing("b")]).coalesce(1)
     sql = "SELECT id, state FROM {rows} WHERE id = :wanted"
-    first, second = (export_query(spark, sql, str(tmp_path), {"wanted": k}, rows=rows) for k in "ab")
+    first, second = (
+        export_query(spark, sql, str(tmp_path), {"wanted": key}, rows=rows) for key in "ab"
+    )
     assert_rows(first.read(spark), [("a", "North")])
     [file] = Path(second.path).glob("part-*")
     assert file.read_text() == "id,state\nb,North\n"

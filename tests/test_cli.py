@@ -9,9 +9,21 @@ from pathlib import Path
 import pytest
 
 from hopyard.cli import main
-from hopyard.schemas import DELIVERY
+from hopyard.plans.refresh import reload_dates
+from hopyard.schemas import DELIVERY, LANDED_RECORD, PAGE, RULE_CONDITION, STATE_LIST_ENTRY
+from hopyard.sources.lake import Lake
 from hopyard.streaming.alerts import read_alerts
-from tests.building import DAY, deliveries, event, record, write_file
+from tests.building import (
+    DAY,
+    data_files,
+    deliveries,
+    event,
+    landed,
+    page,
+    record,
+    table,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -63,10 +75,12 @@ def test_a_failed_fetch_fails_the_command(run, source, tmp_path, command):
 
 
 def test_a_ready_made_query(run, sample_extracts, tmp_path):
-    report = run("query", "reports.top_cities", "--extracts", sample_extracts, "--results", tmp_path)
+    folders = ["--extracts", sample_extracts, "--results", tmp_path]
+    report = run("query", "reports.top_cities", *folders)
     assert exported(report).startswith("city,breweries\n")
-    with pytest.raises(SystemExit):
-        run("query", "reports.nothing", "--extracts", sample_extracts)
+    for name in ("reports.nothing", "nothing.top_cities", "plans.silver_sql", "reports.STATES"):
+        with pytest.raises(SystemExit):
+            run("query", name, "--extracts", sample_extracts)
 
 
 def test_alerts(spark, run, tmp_path):
@@ -75,3 +89,90 @@ def test_alerts(spark, run, tmp_path):
     folders = ["--events", events, "--output", output, "--checkpoint", tmp_path / "progress"]
     run("alerts", *folders, "--machine", "nightly")
     assert read_alerts(spark, str(output)).count() == 1
+
+
+@pytest.fixture(scope="module")
+def site(spark, tmp_path_factory) -> Path:
+    """A lake with two loaded dates, and beside it the other tables that commands read."""
+    root = tmp_path_factory.mktemp("site")
+    lake = Lake.under(str(root))
+    first, second = (record(key, city="Rye", website_url="rye.example") for key in "ab")
+    pages = [page(1, [first], "2025-08-15"), page(1, [first, second, second])]
+    lake.bronze.write_pages(table(spark, PAGE, pages))
+    reload_dates(lake.bronze.read_records(spark), lake)
+
+    log = deliveries([event("RUNNING"), event("FAILED", 4000), event("SUCCEEDED", 4001)])
+    condition = {"rule_name": "r", "field_path": "detail.status", "allowed_values": ["FAILED"]}
+    write_file(root / "events" / "1.parquet", DELIVERY, log)
+    write_file(root / "rules" / "1.parquet", RULE_CONDITION, [condition])
+    write_file(root / "lists" / "1.parquet", STATE_LIST_ENTRY, [{"list_name": "l", **first}])
+    write_file(root / "pages" / "1.parquet", PAGE, pages)
+    write_file(root / "records" / "1.parquet", LANDED_RECORD, [landed("a")])
+    return root
+
+
+ROWS_BY_COMMAND = {
+    "report preview --root {site} --rows 1": 1,
+    "report largest-groups --root {site} --date 2025-08-15": 1,
+    "report types-per-state --root {site} --country Tessa": 1,
+    "report top-listed-states --root {site} --country Tessa --states North South": 1,
+    "report top-cities --root {site} --country Tessa --state North --at-least 2": 1,
+    "check pages --root {site} --output {new} --strict": 2,
+    "check manifests --root {site}": 2,
+    "check coverage --root {site} --first 2025-08-10": 7,
+    "check schema --root {site} --dates 2025-08-16": 9,
+    "check columns --root {site} --last 2025-08-15": 17,
+    "check repeats --root {site}": 1,
+    "check volume --root {site}": 2,
+    "check row-counts --root {site}": 2,
+    "check silver --root {site} --output {new}": 14,
+    "check spellings --root {site}": 0,
+    "check gold --root {site}": 0,
+    "summary rollup --root {site}": 10,
+    "summary top-types --root {site}": 2,
+    "summary top-cities --root {site}": 0,
+    "summary sample --root {site}": 3,
+    "summary websites --root {site}": 1,
+    "summary distinct --root {site} --output {new}": 3,
+    "summary state-lists --root {site} --lists {site}/lists": 2,
+    "history changes --root {site}": 1,
+    "history growth --root {site}": 1,
+    "history transitions --root {site}": 1,
+    "history retention --root {site}": 3,
+    "geo density --root {site}": 2,
+    "geo territories --root {site} --date 2025-08-15": 1,
+    "match duplicates --root {site}": 1,
+    "predict type --root {site}": 2,
+    "events outcomes --events {site}/events": 1,
+    "events delays --events {site}/events": 1,
+    "events replay --events {site}/events --rules {site}/rules": 1,
+}
+
+
+@pytest.mark.parametrize(("command", "rows"), ROWS_BY_COMMAND.items())
+def test_an_analysis_of_stored_tables(spark, run, site, tmp_path, command, rows):
+    words = [word.format(site=site, new=tmp_path / "table") for word in command.split()]
+    *_, report = run(*words, "--parquet", tmp_path / "result")
+    assert spark.read.parquet(report["written_to"]).count() == rows
+
+
+def test_the_history_tables(run, site, tmp_path):
+    versions = run("history", "versions", "--root", site, "--output", tmp_path / "versions")
+    assert versions == [{"versions": 2}]
+    update = ("history", "directory", "--root", site, "--output", tmp_path / "directory")
+    assert run(*update) == [{"merged": ["2025-08-15", DAY]}]
+    assert run(*update) == [{"merged": []}]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "overdue --events {site}/events --output {new}",
+        "silver --pages {site}/pages --root {new}",
+        "gold --records {site}/records --root {new}",
+    ],
+)
+def test_a_stream_writes_its_table(run, site, tmp_path, command):
+    words = [word.format(site=site, new=tmp_path / "table") for word in command.split()]
+    run("stream", *words, "--checkpoint", tmp_path / "progress")
+    assert data_files(tmp_path / "table")

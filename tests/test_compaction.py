@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from hopyard.plans import compaction
@@ -18,26 +20,26 @@ def rows(spark, lake) -> list:
     stored = silver(
         spark, [listing(f"b{n}", state=state) for state, size in SIZES.items() for n in range(size)]
     )
-    lake.silver.writer(stored, rows_per_file=1).save(lake.silver.path)
+    replace(lake.silver, rows_per_file=1).overwrite_partitions(stored)
     return stored.collect()
 
 
 def test_partitions_get_the_fewest_files_and_compact_ones_are_left_alone(spark, lake, rows):
     lone = {file for file in data_files(lake.silver.path) if "Lone" in file}
-    assert compact(spark, lake.silver, rows_per_file=10) == 39
+    assert compact(spark, replace(lake.silver, rows_per_file=10)) == 39
     expected = [(state, size, size, -(-size // 10)) for state, size in SIZES.items()]
     assert_rows(partition_sizes(spark, lake.silver).drop("ingestion_date", "country"), expected)
     assert_rows(lake.silver.read(spark), rows)
 
     files = data_files(lake.silver.path)
     assert len(files) == 7 and lone < files
-    assert compact(spark, lake.silver, rows_per_file=10) == 0
+    assert compact(spark, replace(lake.silver, rows_per_file=10)) == 0
     assert data_files(lake.silver.path) == files
 
 
 def test_files_over_the_limit_are_split(spark, lake, rows):
     compact(spark, lake.silver)
-    assert compact(spark, lake.silver, rows_per_file=12) == 1
+    assert compact(spark, replace(lake.silver, rows_per_file=12)) == 1
     assert_rows(partition_sizes(spark, lake.silver).where("files > 1").select("state"), [("01",)])
 
 

@@ -46,11 +46,13 @@ def test_a_page_is_an_array_of_objects_or_one_object(spark):
 
 
 def test_elements_that_are_no_objects_keep_their_place(spark):
-    text = '[1, {"a": "x"}, null]'
-    assert evaluate(spark, parse_array(F.col("text"), WITH_A)["a"], [text]) == {text: [None, "x", None]}
+    expected = {'[1, {"a": "x"}, null]': [None, "x", None]}
+    assert evaluate(spark, parse_array(F.col("text"), WITH_A)["a"], expected) == expected
 
 
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,20})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,20})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 
 
 @given(st.lists(NUMBERS, min_size=100, max_size=100))

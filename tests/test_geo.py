@@ -47,7 +47,7 @@ def troublesome() -> list[dict]:
 
 def distances_km(rows: list[dict]) -> np.ndarray:
     """Haversine distances between all rows, with infinity from a row to itself."""
-    lat, lon = (np.radians([row[key] for row in rows])[:, None] for key in ("latitude", "longitude"))
+    lat, lon = (np.radians([[row[key]] for row in rows]) for key in ("latitude", "longitude"))
     across = np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
     km = 2 * 6371 * np.arcsin(np.sqrt(np.minimum(np.sin((lat - lat.T) / 2) ** 2 + across, 1)))
     np.fill_diagonal(km, np.inf)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from hopyard.operators.snapshots import Dates
 from hopyard.plans.ingest import ingest
 from hopyard.schemas import PAGE, RESPONSE
-from hopyard.sources.paged import HttpSource, RecordedSource, read_records, summarise_runs
+from hopyard.sources.endpoint import HttpSource
+from hopyard.sources.paged import RecordedSource, read_records, summarise_runs
+from hopyard.sources.queries import LANDED_RECORDS_SQL, bronze_inferred_scan
 from hopyard.sources.snapshot_table import NoSnapshotError
 from tests.building import DAY, page, record, response, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 ONE, TWO = [record("a")], [record("b"), record("c")]
 
@@ -128,3 +130,11 @@ def test_pages_landed_by_another_tool_are_read_too(spark, lake):
     (folder.parent / "manifest.json").write_text(json.dumps({"run_date": DAY, "pages": 1}))
     assert_rows(lake.bronze.read_records(spark).select("page", "id"), [(7, "a")])
     assert_rows(lake.bronze.read_inferred(spark, DAY).select("id", "taps"), [("a", 12)])
+
+
+def test_inference_finds_the_same_records_as_the_declared_schema(spark, sample_extracts):
+    inferred = bronze_inferred_scan(spark, sample_extracts).select("id", "name", "state")
+    sql = f"""
+    SELECT id, name, state FROM ({LANDED_RECORDS_SQL}) QUALIFY run_date = max(run_date) OVER ()
+    """
+    assert_matches_sql(inferred, sql, sample_extracts)

@@ -126,12 +126,16 @@ def test_a_backfill_takes_chosen_dates_and_resumes_with_the_rest(spark, lake):
     assert_rows(lake.gold.read(spark).select("breweries_count"), zip(range(1, 6)))
 
 
-def test_a_failed_refresh_leaves_silver_and_gold_as_they_were(spark, lake):
+def test_a_failed_refresh_leaves_every_layer_as_it_was(spark, lake):
+    def stored_files() -> list[set[str]]:
+        return [data_files(layer.path) for layer in (lake.bronze, lake.silver, lake.gold)]
+
     run_refresh(spark, lake, response(1, [record("a")]))
-    stored = data_files(lake.silver.path), data_files(lake.gold.path)
+    stored = stored_files()
     report = run_refresh(spark, lake, response(1, [record("b")]), response(2, "", status=503))
     assert_rows(report, [(DAY, 1, "failed", 1, 1, 0, 0)])
-    assert (data_files(lake.silver.path), data_files(lake.gold.path)) == stored
+    assert stored_files() == stored
+    assert_rows(lake.bronze.read_manifests(spark), [(DAY, 200, 1, 1)])
 
 
 def test_a_restarted_refresh_keeps_no_page_of_the_failed_attempt(spark, lake):

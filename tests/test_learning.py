@@ -71,7 +71,8 @@ def test_types_with_next_to_nothing_to_learn_from(spark, taught):
 def test_a_far_listing_still_gets_a_location_unless_there_is_none_to_learn(spark):
     far = listing("b0", latitude=-90.0, longitude=-180.0, state="Unknown")
     found = predict_locations(silver(spark, [far, listing("b9", latitude=90.0)])).rows
-    assert_rows(found.select("split", "predicted_state"), [("unlabelled", "North"), ("train", "North")])
+    expected = [("unlabelled", "North"), ("train", "North")]
+    assert_rows(found.select("split", "predicted_state"), expected)
     alone = predict_locations(silver(spark, [far]))
     assert_rows(alone.rows.select("predicted_country", "predicted_state"), [(None, None)])
     assert alone.accuracy is None

@@ -40,7 +40,11 @@ def test_similar_texts_match_brute_force(spark, max_edits, crowded_above):
         return draw.choice(("{}", "{} ales", "old {}")).format(stem)
 
     texts = sorted({(draw.choice("xy"), text()) for _ in range(500)})
-    pairs = ((a[0], a[1], b[1], edits(a[1], b[1])) for a, b in combinations(texts, 2) if a[0] == b[0])
+    pairs = (
+        (block, one, other, edits(one, other))
+        for (block, one), (other_block, other) in combinations(texts, 2)
+        if block == other_block
+    )
     rows = local_table(spark, texts, schema_of(["block", "text"]))
     found = similar_texts(rows, max_edits, crowded_above).collect()
     assert_rows(

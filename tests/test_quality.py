@@ -7,6 +7,8 @@ from collections import defaultdict
 
 import pytest
 
+from hopyard.operators.counting import gold_counts
+from hopyard.quality.gold import reconcile_gold
 from hopyard.quality.pages import MalformedPageError, quarantine_table, validate_pages
 from hopyard.quality.queries import location_spelling_variants
 from hopyard.quality.silver import check_silver, review_table
@@ -18,7 +20,8 @@ CUT = ' [{"id": "é",\n "name": "'
 
 
 def test_malformed_pages_are_quarantined_and_fail_a_strict_validation(spark, tmp_path):
-    pages = table(spark, PAGE, [page(1, [record("a"), {"id": "b"}]), page(2, CUT), page(1, "{", "x")])
+    sound = page(1, [record("a"), {"id": "b"}])
+    pages = table(spark, PAGE, [sound, page(2, CUT), page(1, "{", "x")])
     quarantine = quarantine_table(str(tmp_path))
     assert_rows(
         validate_pages(pages, quarantine),
@@ -57,6 +60,24 @@ def test_each_offending_row_is_copied_once_and_leaves_when_it_is_mended(spark, t
     assert review.read(spark).isEmpty()
 
 
+def test_reconciliation_names_each_way_in_which_gold_can_be_behind(spark):
+    same, before, after = listing("same", state=None), "2025-08-15", "2025-08-17"
+    counted = [same, listing("a"), listing("moved", state="East"), listing("old", before)]
+    current = [same, listing("a"), listing("moved"), listing("b", state="West")]
+    current += [listing("a", after)]
+    findings = reconcile_gold(gold_counts(silver(spark, counted)), silver(spark, current))
+    assert_rows(
+        findings.drop("country", "brewery_type"),
+        [
+            (before, "North", 1, 0, "date_not_in_silver"),
+            (DAY, "North", 1, 2, "count_differs"),
+            (DAY, "East", 1, 0, "group_stale"),
+            (DAY, "West", 0, 1, "group_missing"),
+            (after, "North", 0, 1, "date_not_counted"),
+        ],
+    )
+
+
 def test_spelling_variants_match_a_plain_grouping(spark, extracts):
     def fold(text: str) -> str:
         return " ".join(unicodedata.normalize("NFKC", text).lower().split())

@@ -30,9 +30,11 @@ QUERIES = [
     (plans.silver_rerun_overwrite, plans.SILVER_AFTER_PARTITION_RERUN_SQL),
     (plans.rerun_replace_whole_date, plans.GOLD_AFTER_WHOLE_DATE_RERUN_SQL),
     (sources.paged_source_records, sources.SOURCE_RECORDS_SQL),
+    (sources.source_run_totals, sources.RUN_STOPS_SQL),
     (sources.landed_pages, sources.LANDED_PAGES_SQL),
     (sources.bronze_json_scan, sources.LANDED_RECORDS_SQL),
     (sources.latest_bronze_snapshot, sources.LATEST_PAGE_SIZES_SQL),
+    (sources.stored_silver, sources.ALL_SILVER_SQL),
     (sources.latest_silver_snapshot, sources.LATEST_SILVER_SQL),
     (sources.silver_catalog_table, sources.ALL_SILVER_SQL),
     (sources.gold_catalog_table, sources.ALL_GOLD_SQL),
@@ -45,9 +47,12 @@ QUERIES = [
     (operators.newest_records, operators.NEWEST_RECORDS_SQL),
     (operators.cleaned_records, operators.CLEANED_RECORDS_SQL),
     (operators.gold_history, operators.GOLD_HISTORY_SQL),
+    (operators.latest_counts, operators.LATEST_COUNTS_SQL),
     (operators.state_totals, operators.STATE_TOTALS_SQL),
     (operators.brewing_cities, operators.BREWING_CITIES_SQL),
     (reports.state_listing, reports.STATE_LISTING_SQL),
+    (reports.gold_of_date, reports.GOLD_OF_DATE_SQL),
+    (reports.gold_of_listed_states, reports.GOLD_OF_LISTED_STATES_SQL),
     (reports.largest_groups, reports.LARGEST_GROUPS_SQL),
     (reports.top_listed_states, reports.TOP_LISTED_STATES_SQL),
     (reports.top_cities, reports.TOP_CITIES_SQL),
@@ -66,6 +71,7 @@ QUERIES = [
     (quality.dedup_audit, quality.DEDUP_AUDIT_SQL),
     (quality.snapshot_volume_anomalies, quality.VOLUME_ANOMALIES_SQL),
     (quality.silver_quality_checks, quality.QUALITY_CHECKS_SQL),
+    (quality.gold_reconciliation, quality.GOLD_RECONCILIATION_SQL),
     (history.snapshot_changes, history.CHANGE_FEED_SQL),
     (history.brewery_version_history, history.VERSION_HISTORY_SQL),
     (history.current_directory_upsert, history.CURRENT_DIRECTORY_SQL),
@@ -85,6 +91,7 @@ QUERIES = [
     (events.execution_outcomes, events.EXECUTION_OUTCOMES_SQL),
     (events.daily_failure_rates, events.DAILY_FAILURE_RATES_SQL),
     (events.failure_recovery_times, events.FAILURE_STREAKS_SQL),
+    (events.event_delivery_delays, events.DELIVERY_DELAYS_SQL),
     (streaming.failure_alert_stream, streaming.DELIVERED_ALERTS_SQL),
     (streaming.alert_once_stream, streaming.DISTINCT_ALERTS_SQL),
     (streaming.hourly_failures_stream, streaming.HOURLY_FAILURES_SQL),

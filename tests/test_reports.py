@@ -71,8 +71,8 @@ def test_distinct_estimates_are_close_to_exact_counts(spark, extracts):
         for group in (("state", country, state), ("country", country, None), ("all", None, None))
     }
     exact = Counter(group for group, _ in memberships)
-    found = {row[:3]: row[3] for row in queries.approx_distinct_breweries(spark, extracts).collect()}
-    assert found == pytest.approx(exact, rel=0.05, abs=2)
+    found = queries.approx_distinct_breweries(spark, extracts).collect()
+    assert {row[:3]: row[3] for row in found} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_any_range_of_dates_is_answered_from_the_summaries(spark, tmp_path):
