@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +22,7 @@ from hopyard.cli.common import (
     result_options,
     summary_of,
 )
-from hopyard.events.alerts import JOB_FAILURE_RULE, workflow_failure_rule
+from hopyard.events.alerts import JOB_FAILURE_RULE, AlertRule, workflow_failure_rule
 from hopyard.events.delivery import delivery_delays
 from hopyard.events.executions import daily_failure_rates, duration_percentiles, execution_outcomes
 from hopyard.events.replay import rule_matches
@@ -51,7 +53,10 @@ def add_commands(commands: Commands) -> None:
     """Add alerts and the families events and stream."""
     on_events = (_events_option, output_option, _stream_options)
     alert = add_command(commands, "alerts", _alert, *on_events)
-    alert.add_argument("--machine", help="watch this state machine; without it, watch job runs")
+    watched = alert.add_mutually_exclusive_group(required=True)
+    watched.add_argument("--machine", help="watch the executions of this state machine")
+    watched.add_argument("--jobs", action="store_true", help="watch all job runs")
+    watched.add_argument("--rule", type=Path, help="a JSON file with pattern, fields and template")
     alert.add_argument("--once", action="store_true", help="do not alert again on redelivery")
 
     events = add_family(commands, "events", "Analyse the log of status events.")
@@ -73,10 +78,15 @@ def add_commands(commands: Commands) -> None:
 
 def _alert(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder of status events and write an alert for each failure."""
-    rule = workflow_failure_rule(options.machine) if options.machine else JOB_FAILURE_RULE
     start = alerts.start_distinct_alerts if options.once else alerts.start_alerts
     deliveries = stream_parquet(spark, options.events, DELIVERY)
-    start(deliveries, rule, options.output, _runner_from(options)).awaitTermination()
+    start(deliveries, _rule_from(options), options.output, _runner_from(options)).awaitTermination()
+
+
+def _rule_from(options: Namespace) -> AlertRule:
+    if options.rule:
+        return AlertRule(**json.loads(options.rule.read_text("utf-8")))
+    return JOB_FAILURE_RULE if options.jobs else workflow_failure_rule(options.machine)
 
 
 def _analyse(

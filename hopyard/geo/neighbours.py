@@ -60,7 +60,7 @@ def districts(listings: DataFrame, radius_km: float = 1.0, min_neighbours: int =
     points = stored_points(listings)
     per_site = points.groupBy(*AXES).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     sites = materialize(per_site, "sites")
-    neighbourhoods = Neighbourhoods.of(sites, radius_km)
+    neighbourhoods = Neighbourhoods.of(sites, radius_km, enough=min_neighbours + 1)
     crowding = neighbourhoods.sum_nearby(sites.drop("weight"), sites.drop("id"))
     cores = materialize(crowding.where(F.col("weight") > min_neighbours), "cores")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hopyard.functions.text import blank_to_null, words
 from hopyard.learning.holdout import Predictions, score, split_of
-from hopyard.operators.counting import count_by
 from hopyard.operators.ranking import top_k
 from hopyard.session import materialize
 
@@ -48,25 +49,34 @@ def predict_types(listings: DataFrame) -> Predictions:
     ).select("id", split_of(known).alias("split"), known, _tokens().alias("tokens"))
     examples = materialize(described, "examples")
     training = examples.where(F.col("split") == "train")
-    commonest = top_k(count_by(training, ["known_type"], "n"), _MOST_TYPES, "n", "known_type")
-    names = [row.known_type for row in commonest.collect()]
-    types = F.lit(names).cast("array<string>")
+    per_type = training.groupBy("known_type").agg(
+        F.count("*").alias("listings"), F.sum(F.size("tokens")).alias("tokens")
+    )
+    commonest = top_k(per_type, _MOST_TYPES, "listings", "known_type").collect()
+    types = F.lit([row.known_type for row in commonest]).cast("array<string>")
 
-    if len(names) > 1:
-        labelled = training.withColumn("label", F.array_position(types, known) - 1)
-        examples = _pipeline().fit(labelled.where(F.col("label") >= 0)).transform(examples)
-    else:
-        examples = examples.withColumn("prediction", F.lit(0))
+    labelled = training.withColumn("label", F.array_position(types, known) - 1).where("label >= 0")
+    total_tokens = sum(row.tokens for row in commonest)
+    model = _fit(labelled, total_tokens) if len(commonest) > 1 else None
+    # With nothing that tells types apart, the best guess is the commonest, which is number 0.
+    judged = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0))
     guess = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    return score(examples.select("id", "split", known, guess), known, predicted, F.get(types, 0))
+    return score(judged.select("id", "split", known, guess), known, predicted, F.get(types, 0))
 
 
-def _pipeline() -> Pipeline:
-    vocabulary = CountVectorizer(
+def _fit(labelled: DataFrame, total_tokens: int) -> PipelineModel | None:
+    """The model that predicts ``label`` from ``tokens``; None if no token is frequent enough."""
+    # No more tokens than there is room for can be this frequent. Cutting the vocabulary off at its
+    # size instead would choose among equally frequent tokens by chance.
+    frequent = math.ceil(total_tokens / _MOST_TOKENS)
+    counter = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         vocabSize=_MOST_TOKENS,
-        minDF=_LEAST_LISTINGS_PER_TOKEN,
+        minDF=max(frequent, _LEAST_LISTINGS_PER_TOKEN),
         binary=True,
-    )
-    return Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.5)])
+    ).fit(labelled)
+    features = counter.transform(labelled)
+    if not features.schema["features"].metadata["ml_attr"].get("num_attrs"):
+        return None
+    return PipelineModel([counter, NaiveBayes(smoothing=0.5).fit(features)])

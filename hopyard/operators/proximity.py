@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopyard.functions.sphere import AXES, chord_km, chord_to, grid_cell, squared_length
@@ -81,12 +81,25 @@ def _classify(pairs: DataFrame, reach: float, compare_below: float) -> DataFrame
         return F.sqrt(squared_length(offsets))
 
     few = box["sites"].cast("double") * other["sites"] < compare_below
-    kind = F.when(few, "compare").when(apart("high", "low") <= reach, "whole").otherwise("halve")
+    all_in_reach = apart("high", "low") <= reach
     return pairs.where(apart("low", "high") <= reach).select(
-        box["cell"].alias("cell"), other["cell"].alias("other_cell"), kind.alias("kind")
+        box["cell"].alias("cell"),
+        other["cell"].alias("other_cell"),
+        F.when(few, "compare").when(all_in_reach, "whole").otherwise("halve").alias("kind"),
+        F.when(all_in_reach, F.least(box["sites"], other["sites"])).otherwise(0).alias("assured"),
     )
 
 
+def _drop_surplus(links: DataFrame, level: int, enough: int) -> DataFrame:
+    """Once a link gives all its sites ``enough`` others, drop the rest between its two cliques."""
+    cliques = Window.partitionBy(
+        *(F.shiftright(f"{cell}.{axis}", level) for cell in ("cell", "other_cell") for axis in AXES)
+    )
+    suffices = F.col("assured") >= enough
+    needed = links.withColumn("needed", suffices | ~F.max(suffices).over(cliques))
+    return needed.where("needed").drop("needed")
+
+
 def _total(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"))
 
@@ -101,18 +114,30 @@ class Neighbourhoods:
     has_whole_links: bool
 
     @classmethod
-    def of(cls, sites: DataFrame, radius_km: float, compare_below: int = 4096) -> Neighbourhoods:
+    def of(
+        cls,
+        sites: DataFrame,
+        radius_km: float,
+        enough: int | None = None,
+        compare_below: int = 4096,
+    ) -> Neighbourhoods:
         """Link the cells of ``sites``, a stored table of points ``x``, ``y``, ``z``.
 
         Two cells are compared site by site if that takes fewer than ``compare_below`` comparisons.
+
+        Pass ``enough`` if it only matters whether a site has that many in reach, and which cliques
+        touch. Links that change neither are then left out, and inside a crowd that is most of them.
         """
         reach = chord_km(radius_km)
         pairs = _adjacent_boxes(_boxes(sites, reach, 0))
         levels, has_whole_links = [], False
         while True:
             limit = compare_below if len(levels) < _MOST_HALVINGS else math.inf
+            links = _classify(pairs, reach, limit)
+            if levels and enough is not None:
+                links = _drop_surplus(links, len(levels), enough)
             links, seen = materialize_measured(
-                _classify(pairs, reach, limit), "cell-links", kinds=F.collect_set("kind")
+                links.drop("assured"), "cell-links", kinds=F.collect_set("kind")
             )
             levels.append(links)
             has_whole_links |= "whole" in seen["kinds"]

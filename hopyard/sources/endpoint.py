@@ -50,9 +50,9 @@ class HttpSource:
         """
         waves, first, size = [], 1, self.first_wave
         while True:
-            numbers = spark.range(first, first + size, numPartitions=self.connections)
+            first_pages = spark.range(first, first + self.connections, 1, self.connections)
             wave, seen = materialize_measured(
-                numbers.mapInArrow(self._fetcher(per_page), RESPONSE),
+                first_pages.mapInArrow(self._fetcher(per_page, first + size), RESPONSE),
                 "responses",
                 taken=F.count_if(record_count() > 0),
             )
@@ -61,15 +61,19 @@ class HttpSource:
                 return reduce(DataFrame.union, waves)
             first, size = first + size, 2 * size
 
-    def _fetcher(self, per_page: int) -> Callable[[Iterator], Iterator]:
-        """The task function. It holds only plain values, so executors need not import hopyard."""
+    def _fetcher(self, per_page: int, end: int) -> Callable[[Iterator], Iterator]:
+        """The task that fetches one connection's pages, from its first up to but excluding ``end``.
+
+        Connections take the pages in turns, so all are busy until the stop, wherever that lies. The
+        task holds only plain values, so executors need not import this package.
+        """
         url = self.url
         if "{page}" not in url:
             url += ("&" if "?" in url else "?") + "per_page={per_page}&page={page}"
         url = url.replace("{per_page}", str(per_page))
         headers = {"Accept": "application/json", "User-Agent": "hopyard", **self.headers}
         run = {"run_date": date_text(self.run_date), "attempt": self.attempt}
-        timeout, pause = self.timeout, self.pause * self.connections
+        timeout, step, pause = self.timeout, self.connections, self.pause * self.connections
         schema = to_arrow_schema(RESPONSE)
 
         def ask(page: int) -> tuple[int | None, str | None]:
@@ -90,8 +94,8 @@ class HttpSource:
             return isinstance(value, list) and bool(value)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A task's page numbers ascend, so everything after its first stop is of no use.
-            for page in (number for batch in batches for number in batch["id"].to_pylist()):
+            [first_page] = (number for batch in batches for number in batch["id"].to_pylist())
+            for page in range(first_page, end, step):
                 status, body = ask(page)
                 row = {**run, "page": page, "http_status": status, "body": body}
                 yield pa.RecordBatch.from_pylist([row], schema)

@@ -83,12 +83,18 @@ def test_a_ready_made_query(run, sample_extracts, tmp_path):
             run("query", name, "--extracts", sample_extracts)
 
 
-def test_alerts(spark, run, tmp_path):
-    events, output = tmp_path / "events", tmp_path / "alerts"
+@pytest.mark.parametrize(
+    ("watched", "opening"), [("--machine nightly", "[ALERT]"), ("--rule {rule}", "Look at run-1")]
+)
+def test_alerts(spark, run, tmp_path, watched, opening):
+    events, output, rule = tmp_path / "events", tmp_path / "alerts", tmp_path / "rule.json"
     write_file(events / "1.parquet", DELIVERY, deliveries([event("FAILED", machine="nightly")]))
+    own_rule = {"pattern": {"detail.status": ["FAILED"]}, "fields": {"run": "detail.name"}}
+    rule.write_text(json.dumps({**own_rule, "template": "Look at <run>"}))
     folders = ["--events", events, "--output", output, "--checkpoint", tmp_path / "progress"]
-    run("alerts", *folders, "--machine", "nightly")
-    assert read_alerts(spark, str(output)).count() == 1
+    run("alerts", *folders, *(word.format(rule=rule) for word in watched.split()))
+    [alert] = read_alerts(spark, str(output)).collect()
+    assert alert.message.startswith(opening)
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from hopyard.events import queries as events
@@ -109,10 +111,29 @@ NEED_A_SNAPSHOT = {
 }
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(spark, extracts, empty_extracts, query, sql):
-    if extracts == empty_extracts and query in NEED_A_SNAPSHOT:
+def compare(spark, query, sql: str, kind: str, folder: str) -> None:
+    if kind == "empty" and query in NEED_A_SNAPSHOT:
         with pytest.raises(NoSnapshotError):
-            query(spark, extracts)
+            query(spark, folder)
     else:
-        assert_matches_sql(query(spark, extracts), sql, extracts)
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because one alone leaves most cores idle."""
+
+    def start(query, sql: str, kind: str) -> Future:
+        folder = request.getfixturevalue(f"{kind}_extracts")
+        return pool.submit(compare, spark.newSession(), query, sql, kind, folder)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    tests = [test for test in request.session.items if test.module is request.module]
+    yield {test.name: start(**test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
+def test_query_matches_sql(request, comparisons, query, sql, kind):
+    comparisons[request.node.name].result()
