@@ -27,11 +27,11 @@ from hopyard.events.delivery import delivery_delays
 from hopyard.events.executions import daily_failure_rates, duration_percentiles, execution_outcomes
 from hopyard.events.replay import rule_matches
 from hopyard.events.streaks import failure_streaks
-from hopyard.schemas import DELIVERY, LANDED_RECORD, PAGE, RULE_CONDITION
+from hopyard.schemas import DELIVERY, RULE_CONDITION
+from hopyard.sources.bronze import parse_pages
 from hopyard.sources.tables import stream_parquet
 from hopyard.streaming import alerts, executions, layers, overdue
 from hopyard.streaming.runner import StreamRunner
-from hopyard.streaming.upserts import UpsertTable
 
 _STATISTICS = {
     "outcomes": execution_outcomes,
@@ -41,13 +41,6 @@ _STATISTICS = {
     "delays": delivery_delays,
 }
 
-# Each stream that keeps a table about executions, and that table.
-_STATUS_STREAMS = {
-    "status": (executions.start_execution_status, executions.status_table),
-    "hourly-failures": (executions.start_hourly_failures, executions.hourly_failures_table),
-    "overdue": (overdue.start_overdue_watch, overdue.watch_list_table),
-}
-
 
 def add_commands(commands: Commands) -> None:
     """Add alerts and the families events and stream."""
@@ -67,19 +60,17 @@ def add_commands(commands: Commands) -> None:
     replay.add_argument("--rules", required=True, help="Parquet, one row per condition of a rule")
 
     stream = add_family(commands, "stream", "Keep a table current as its input arrives.")
-    for name, (start, table_at) in _STATUS_STREAMS.items():
-        job = partial(_keep_table, start, table_at)
-        add_command(stream, name, job, *on_events, about=summary_of(start))
-    silver = add_command(stream, "silver", _keep_silver, lake_options, _stream_options)
-    silver.add_argument("--pages", required=True, help="the folder in which pages arrive")
-    gold = add_command(stream, "gold", _keep_gold, lake_options, _stream_options)
-    gold.add_argument("--records", required=True, help="the folder in which raw records arrive")
+    add_command(stream, "silver", _keep_silver, lake_options, _stream_options)
+    add_command(stream, "gold", _keep_gold, lake_options, _stream_options)
+    add_command(stream, "status", _keep_status, *on_events, result_options)
+    add_command(stream, "hourly-failures", _keep_hourly_failures, *on_events, result_options)
+    add_command(stream, "overdue", _keep_overdue, *on_events, result_options)
 
 
 def _alert(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder of status events and write an alert for each failure."""
     start = alerts.start_distinct_alerts if options.once else alerts.start_alerts
-    deliveries = stream_parquet(spark, options.events, DELIVERY)
+    deliveries = _arriving(spark, options)
     start(deliveries, _rule_from(options), options.output, _runner_from(options)).awaitTermination()
 
 
@@ -101,23 +92,43 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     deliver(rule_matches(_read(spark, options.events, DELIVERY), rules), options)
 
 
-def _keep_table(
-    start: Callable, table_at: Callable[[str], UpsertTable], spark: SparkSession, options: Namespace
-) -> None:
-    deliveries = stream_parquet(spark, options.events, DELIVERY)
-    start(deliveries, table_at(options.output), _runner_from(options)).awaitTermination()
-
-
 def _keep_silver(spark: SparkSession, options: Namespace) -> None:
-    """Merge arriving pages into their date's Silver snapshot."""
-    pages, silver = stream_parquet(spark, options.pages, PAGE), lake_from(options).silver
-    layers.start_silver_stream(pages, silver, _runner_from(options)).awaitTermination()
+    """Merge the pages that land in Bronze into their date's Silver snapshot."""
+    lake = lake_from(options)
+    pages = lake.bronze.stream_pages(spark)
+    layers.start_silver_stream(pages, lake.silver, _runner_from(options)).awaitTermination()
 
 
 def _keep_gold(spark: SparkSession, options: Namespace) -> None:
-    """Keep the Gold counts current as raw records arrive."""
-    records, gold = stream_parquet(spark, options.records, LANDED_RECORD), lake_from(options).gold
-    layers.start_gold_stream(records, gold, _runner_from(options)).awaitTermination()
+    """Keep the Gold counts current as pages land in Bronze."""
+    lake = lake_from(options)
+    records = parse_pages(lake.bronze.stream_pages(spark))
+    layers.start_gold_stream(records, lake.gold, _runner_from(options)).awaitTermination()
+
+
+def _keep_status(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of every execution's current status, and show it once it has caught up."""
+    table, deliveries = executions.status_table(options.output), _arriving(spark, options)
+    executions.start_execution_status(deliveries, table, _runner_from(options)).awaitTermination()
+    deliver(table.read(spark), options)
+
+
+def _keep_hourly_failures(spark: SparkSession, options: Namespace) -> None:
+    """Keep hourly counts of each workflow's failures, and show them once they have caught up."""
+    table, deliveries = executions.hourly_failures_table(options.output), _arriving(spark, options)
+    executions.start_hourly_failures(deliveries, table, _runner_from(options)).awaitTermination()
+    deliver(table.read(spark), options)
+
+
+def _keep_overdue(spark: SparkSession, options: Namespace) -> None:
+    """Keep a list of starts with no end within an hour, and show it once it has caught up."""
+    table, deliveries = overdue.watch_list_table(options.output), _arriving(spark, options)
+    overdue.start_overdue_watch(deliveries, table, _runner_from(options)).awaitTermination()
+    deliver(overdue.read_overdue(spark, table), options)
+
+
+def _arriving(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_parquet(spark, options.events, DELIVERY)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

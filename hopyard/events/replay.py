@@ -21,6 +21,8 @@ from hopyard.operators.counting import count_by
 
 # Dotted paths that mean the same in Spark's own path syntax.
 _PLAIN_PATH = re.compile(r"[^.\[\s]+(\.[^.\[\s]+)*")
+# How a number, boolean, array or object can begin when it is read as text.
+_LIKE_ANOTHER_TYPE = re.compile(r"[-\d\[{]|true|false|Infinity")
 
 
 def rule_matches(deliveries: DataFrame, rules: DataFrame, inline_limit: int = 200) -> DataFrame:
@@ -58,8 +60,10 @@ def _match_inline(events: DataFrame, terms: Sequence[Row]) -> DataFrame:
         rules[rule_name][path].append(text)
 
     def holds(path: str, allowed: list[str]) -> Column:
-        value = F.try_variant_get("event", f"$.{path}", "variant")
-        return F.try_variant_get("event", f"$.{path}", "string").isin(allowed) & _is_string(value)
+        is_allowed = F.try_variant_get("event", f"$.{path}", "string").isin(allowed)
+        if not any(text and _LIKE_ANOTHER_TYPE.match(text) for text in allowed):
+            return is_allowed
+        return is_allowed & _is_string(F.try_variant_get("event", f"$.{path}", "variant"))
 
     names = (
         F.when(reduce(and_, map(holds, conditions, conditions.values())), rule_name)

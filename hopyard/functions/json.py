@@ -27,6 +27,9 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))[\s,}]"
 _FRAGILE_NUMBER = rf"(?=[-\d])(?!{_PLAIN_NUMBER}){_NUMBER}(?=[\s,}}])"
 
+# The JSON type behind each variant type that is no number, by the first letters of its name.
+_JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
+
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` mentions it."""
@@ -100,20 +103,15 @@ def keep_number_text(text: Column) -> Column:
     # Every other string is matched too, and put back unchanged, so that no match starts inside one.
     member_or_string = rf'(")({_REST_OF_STRING}\s*+:\s*+)({_FRAGILE_NUMBER})|("{_REST_OF_STRING})'
     quoted = F.regexp_replace(text, member_or_string, "$1$2$1$3$1$4")
-    return F.when(text.rlike(rf":\s*+{_FRAGILE_NUMBER}"), quoted).otherwise(text)
+    # Few texts have such a number, and searching is much cheaper than replacing.
+    return F.when(text.rlike(rf':(?<=["\s]:)\s*+{_FRAGILE_NUMBER}'), quoted).otherwise(text)
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    return _with_value(
-        F.coalesce(F.schema_of_variant(value), F.lit("VOID")),
-        lambda name: F.when(name == "STRING", "string")
-        .when(name == "VOID", "null")
-        .when(name == "BOOLEAN", "boolean")
-        .when(name.startswith("ARRAY"), "array")
-        .when(name.startswith("OBJECT"), "object")
-        .otherwise("number"),
-    )
+    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+    variant_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(names[F.substring(variant_type, 1, 3)], F.lit("number"))
 
 
 def schema_for_paths(paths: Iterable[str]) -> StructType:

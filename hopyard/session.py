@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_COALESCE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -33,30 +35,42 @@ def build_session(
 
 
 @contextmanager
-def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session's owner has chosen a value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session's owner has set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame in the executors' cache for the length of a block."""
+    # Otherwise even a tiny DataFrame is cached in as many parts as the session has shuffle tasks.
+    with session_defaults(df.sparkSession, {_COALESCE_CACHE: "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that adaptive execution will not resize.
+
+    That is the session's setting, except that Spark's default of 200 is too many for one machine.
+    """
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
     folder = tempfile.TemporaryDirectory(prefix="hopyard-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

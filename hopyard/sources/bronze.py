@@ -26,6 +26,8 @@ from hopyard.sources.snapshot_table import SnapshotTable
 
 _MANIFEST_FILE = "manifest.json"
 _PAGE_FILE = r"/run_date=([^/]+)/page=(-?[0-9]+)/[^/]+\z"
+# A manifest lies one level above the pages, which rules out Spark's partition discovery.
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def page_folder(page: Column) -> Column:
@@ -54,6 +56,20 @@ def parse_pages(pages: DataFrame, schema: StructType = RECORD, strict: bool = Fa
     )
 
 
+def _as_files(pages: DataFrame) -> DataFrame:
+    return on_all_cores(pages.select("body", "run_date", page_folder(F.col("page")).alias("page")))
+
+
+def _as_pages(files: DataFrame) -> DataFrame:
+    """The files that lie in a page's folder, with the date and number that their path gives."""
+    path = F.col("_metadata.file_path")
+    return files.where(path.rlike(_PAGE_FILE)).select(
+        F.regexp_extract(path, _PAGE_FILE, 1).alias("run_date"),
+        F.regexp_extract(path, _PAGE_FILE, 2).try_cast("long").alias("page"),
+        F.col("value").alias("body"),
+    )
+
+
 @dataclass(frozen=True)
 class Bronze:
     """The Bronze folder of one dataset."""
@@ -76,11 +92,11 @@ class Bronze:
 
     def write_pages(self, pages: DataFrame) -> None:
         """Land pages, each in place of a stored page of the same date and number."""
-        self._files.overwrite_partitions(self._as_files(pages))
+        self._files.overwrite_partitions(_as_files(pages))
 
     def replace_dates(self, pages: DataFrame, dates: Collection[str]) -> None:
         """Land pages in place of everything that ``dates`` held, their manifests included."""
-        self._files.replace_dates(self._as_files(pages), dates)
+        self._files.replace_dates(_as_files(pages), dates)
 
     def write_manifest(self, spark: SparkSession, totals: Mapping[str, object]) -> None:
         """Record that a date has been fetched to its end, and how much it held."""
@@ -99,15 +115,15 @@ class Bronze:
         paths = [self._files.folder_of(date) for date in dates.among(self.dates(spark))]
         if not paths:
             return local_table(spark, [], PAGE)
-        # A manifest lies one level above the pages, which rules out Spark's partition discovery.
         with folders.batched_listing(spark):
-            files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        path = F.col("_metadata.file_path")
-        return files.where(path.rlike(_PAGE_FILE)).select(
-            F.regexp_extract(path, _PAGE_FILE, 1).alias("run_date"),
-            F.regexp_extract(path, _PAGE_FILE, 2).try_cast("long").alias("page"),
-            F.col("value").alias("body"),
+            return _as_pages(spark.read.text(paths, **_WHOLE_FILES))
+
+    def stream_pages(self, spark: SparkSession, pages_per_batch: int = 500_000) -> DataFrame:
+        """The pages as they land. A page that a rerun replaces arrives again."""
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=pages_per_batch, ignoreMissingFiles=True
         )
+        return _as_pages(reader.text(self.path, **_WHOLE_FILES))
 
     def read_records(
         self, spark: SparkSession, dates: Dates = ALL_DATES, strict: bool = False
@@ -125,8 +141,3 @@ class Bronze:
 
     def _manifest_of(self, date: DateLike) -> str:
         return f"{self._files.folder_of(date)}/{_MANIFEST_FILE}"
-
-    @staticmethod
-    def _as_files(pages: DataFrame) -> DataFrame:
-        files = pages.select("body", "run_date", page_folder(F.col("page")).alias("page"))
-        return on_all_cores(files)

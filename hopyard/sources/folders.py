@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from hopyard.session import session_default
+from hopyard.session import session_defaults
 
 # The file that Spark puts into a folder once it has been written completely.
 SUCCESS = "_SUCCESS"
@@ -39,7 +39,7 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block a reader lists its folders in one task per core, not one per folder."""
-    return session_default(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    return session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -12,12 +12,17 @@ from pyspark.sql.types import StructType
 
 from hopyard.functions.dates import DATE_SHAPE, DateLike, date_text
 from hopyard.operators.snapshots import ALL_DATES, Dates
-from hopyard.session import local_table, session_default
+from hopyard.session import local_table, session_defaults
 from hopyard.sources import folders
 
 # A frequency sketch counts exactly while it has room for every value: here 270 years of dates.
 _MAX_DATES = 100_000
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# On a local or mounted disk Hadoop would double the number of files with a checksum file for each.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class NoSnapshotError(LookupError):
@@ -114,6 +119,7 @@ class SnapshotTable:
             rows.write.format(self.format)
             .mode("overwrite")
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
+            .options(**_WITHOUT_CHECKSUM_FILES)
             .partitionBy(*self.partition_keys)
         )
 
@@ -134,6 +140,6 @@ class SnapshotTable:
         in_path = [key for key in self.partition_keys if key not in keys]
         writer = self.writer(counted.drop(*in_path)).partitionBy(*keys)
         # Many small partitions take long to write however few bytes they hold, so use every core.
-        with session_default(rows.sparkSession, _SMALLEST_TASK, "1"):
+        with session_defaults(rows.sparkSession, {_SMALLEST_TASK: "1"}):
             writer.options(partitionOverwriteMode=mode, **options).save(path)
         return dict(sorted(map(tuple, observation.get["dates"] or [])))

@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hopyard.session import scratch_path, session_default
+from hopyard.session import SHUFFLE_PARTITIONS, scratch_path, session_defaults, shuffle_partitions
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Events count however late they come, so state is never dropped. It is kept off the heap, and a
+# batch uploads only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -45,8 +52,8 @@ class StreamRunner:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # Events count however late they come, so state is never dropped: keep it off the heap.
-        with session_default(rows.sparkSession, _STATE_STORE, _ROCKSDB):
+        state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(rows.sparkSession))}
+        with session_defaults(rows.sparkSession, _LARGE_STATE | state_partitions):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 

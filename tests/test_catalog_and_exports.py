@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hopyard.operators.counting import gold_counts
+from hopyard.reports.directory import top_listed_states
 from hopyard.sources.catalog import publish_table, sync_partitions
 from hopyard.sources.exports import export_query, export_result
 from hopyard.sources.lake import Lake
@@ -57,6 +58,21 @@ def test_syncing_shows_new_partitions_and_forgets_removed_ones(spark, lake, name
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
 
 
+def test_sql_with_a_typed_date_and_a_list_of_values_agrees_with_the_report(spark, lake, name):
+    rows = [listing("a"), listing("b"), listing("c", state="01"), listing("d", state="1")]
+    lake.gold.overwrite_partitions(gold_counts(silver(spark, [*rows, listing("a", "2025-08-15")])))
+    publish_table(spark, lake.gold, name)
+    answer = spark.sql(f"""
+        WITH wanted(state) AS (VALUES 'North', '01', 'Nowhere')
+        SELECT state, sum(counts.breweries_count) AS total
+        FROM {name} AS counts JOIN wanted USING (state)
+        WHERE ingestion_date = DATE '{DAY}' AND country = 'Tessa'
+        GROUP BY state ORDER BY total DESC
+    """)
+    report = top_listed_states(spark.table(name), DAY, "Tessa", ["North", "01", "Nowhere"])
+    assert answer.collect() == report.collect() == [("North", 2), ("01", 1)]
+
+
 def test_only_parquet_and_delta_can_be_published(spark, lake, name):
     with pytest.raises(ValueError, match="csv"):
         publish_table(spark, replace(lake.gold, format="csv"), name)

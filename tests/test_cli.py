@@ -10,20 +10,11 @@ import pytest
 
 from hopyard.cli import main
 from hopyard.plans.refresh import reload_dates
-from hopyard.schemas import DELIVERY, LANDED_RECORD, PAGE, RULE_CONDITION, STATE_LIST_ENTRY
+from hopyard.schemas import DELIVERY, PAGE, RULE_CONDITION, STATE_LIST_ENTRY
 from hopyard.sources.lake import Lake
 from hopyard.streaming.alerts import read_alerts
-from tests.building import (
-    DAY,
-    data_files,
-    deliveries,
-    event,
-    landed,
-    page,
-    record,
-    table,
-    write_file,
-)
+from tests.building import DAY, deliveries, event, page, record, table, write_file
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -112,8 +103,6 @@ def site(spark, tmp_path_factory) -> Path:
     write_file(root / "events" / "1.parquet", DELIVERY, log)
     write_file(root / "rules" / "1.parquet", RULE_CONDITION, [condition])
     write_file(root / "lists" / "1.parquet", STATE_LIST_ENTRY, [{"list_name": "l", **first}])
-    write_file(root / "pages" / "1.parquet", PAGE, pages)
-    write_file(root / "records" / "1.parquet", LANDED_RECORD, [landed("a")])
     return root
 
 
@@ -152,6 +141,9 @@ ROWS_BY_COMMAND = {
     "events outcomes --events {site}/events": 1,
     "events delays --events {site}/events": 1,
     "events replay --events {site}/events --rules {site}/rules": 1,
+    "stream status --events {site}/events --output {new}/rows --checkpoint {new}/log": 1,
+    "stream hourly-failures --events {site}/events --output {new}/rows --checkpoint {new}/log": 1,
+    "stream overdue --events {site}/events --output {new}/rows --checkpoint {new}/log": 1,
 }
 
 
@@ -170,15 +162,11 @@ def test_the_history_tables(run, site, tmp_path):
     assert run(*update) == [{"merged": []}]
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        "overdue --events {site}/events --output {new}",
-        "silver --pages {site}/pages --root {new}",
-        "gold --records {site}/records --root {new}",
-    ],
-)
-def test_a_stream_writes_its_table(run, site, tmp_path, command):
-    words = [word.format(site=site, new=tmp_path / "table") for word in command.split()]
-    run("stream", *words, "--checkpoint", tmp_path / "progress")
-    assert data_files(tmp_path / "table")
+def test_the_layer_streams_follow_bronze_through_a_rerun(spark, run, source, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    for state in ("North", "South"):
+        (tmp_path / "1.json").write_text(json.dumps([record("a", state=state)], indent=1))
+        run("ingest", *source, "--date", DAY)
+        for name, layer in (("silver", lake.silver), ("gold", lake.gold)):
+            run("stream", name, "--root", tmp_path, "--checkpoint", tmp_path / f"{name}-progress")
+            assert_rows(layer.read(spark).select("ingestion_date", "state"), [(DAY, state)])

@@ -14,7 +14,7 @@ from hopyard.plans.gold import backfill_gold, build_gold
 from hopyard.plans.refresh import refresh
 from hopyard.plans.silver import backfill_silver, build_silver
 from hopyard.schemas import LANDED_RECORD, PAGE, RESPONSE
-from hopyard.session import session_default
+from hopyard.session import session_defaults
 from hopyard.sources.lake import Lake, scan_range
 from hopyard.sources.paged import RecordedSource
 from hopyard.sources.snapshot_table import NoSnapshotError
@@ -97,7 +97,7 @@ def test_a_rerun_leaves_a_stale_partition_unless_it_replaces_the_date(
 
     load(BEFORE, "East")
     history = [data_files(layer.folder_of(BEFORE)) for layer in (lake.silver, lake.gold)]
-    with session_default(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_defaults(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         load(DAY, "East")
         load(DAY, "West")
     for layer, files in zip((lake.silver, lake.gold), history, strict=True):
@@ -167,7 +167,7 @@ def test_a_hot_partition_is_split_over_tasks_and_small_ones_get_one_file(spark,
         F.lit("Tessa").alias("country"),
         state.alias("state"),
     )
-    with session_default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k"):
+    with session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"}):
         assert lake.silver.overwrite_partitions(rows) == {DAY: 40_000}
     folders = [Path(file).parent.name for file in data_files(lake.silver.path)]
     assert folders.count("state=hot") >= 4

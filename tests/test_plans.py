@@ -16,7 +16,7 @@ from hopyard.operators.counting import gold_counts
 from hopyard.quality import queries as quality
 from hopyard.reports import directory
 from hopyard.reports import queries as reports
-from hopyard.session import on_all_cores, session_default
+from hopyard.session import on_all_cores, session_defaults
 from hopyard.sources import queries as sources
 from tests.building import DAY, listing, silver
 
@@ -53,7 +53,7 @@ MOST_SHUFFLES = {
 
 @pytest.mark.parametrize("query", MOST_SHUFFLES, ids=lambda query: query.__name__)
 def test_few_shuffles_and_no_python_even_where_nothing_looks_small(spark, sample_extracts, query):
-    with session_default(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query(spark, sample_extracts))
     assert shuffles_in(plan) <= MOST_SHUFFLES[query]
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
