@@ -18,7 +18,9 @@ from pyspark.sql.types import VariantType
 
 from hopyard.functions.json import parse_document
 from hopyard.operators.counting import count_by
+from hopyard.session import materialize
 
+_TERM = ["field_path", "text"]
 # Dotted paths that mean the same in Spark's own path syntax.
 _PLAIN_PATH = re.compile(r"[^.\[\s]+(\.[^.\[\s]+)*")
 # How a number, boolean, array or object can begin when it is read as text.
@@ -73,8 +75,38 @@ def _match_inline(events: DataFrame, terms: Sequence[Row]) -> DataFrame:
 
 
 def _match_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
-    """Flatten the events to their strings, join those to the terms and count conditions met."""
+    """Try each rule only on the events that meet its rarest condition.
+
+    Most rules share conditions that most events meet, such as the source. A join on all conditions
+    would pair nearly every event with every rule.
+    """
     depth = terms.agg(F.max(F.size(F.split("field_path", r"\.")))).first()[0] or 0
+    strings = materialize(_strings(events, depth).join(terms, _TERM, "left_semi"), "event-strings")
+    rules = (
+        terms.join(count_by(strings, _TERM, "events"), _TERM, "left")
+        .groupBy("rule_name", "field_path")
+        .agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"))
+        .groupBy("rule_name")
+        .agg(F.min(F.struct("events", "field_path")).alias("rarest"), F.count("*").alias("needed"))
+        .select("rule_name", "rarest.field_path", "needed")
+    )
+    rarest_terms = materialize(terms.join(rules, ["rule_name", "field_path"]), "rarest-terms")
+    met = (
+        strings.join(rarest_terms, _TERM)
+        .select("delivery_id", "rule_name", "needed")
+        .join(strings, "delivery_id")
+        .join(terms, ["rule_name", *_TERM], "left_semi")
+    )
+    return (
+        count_by(met, ["delivery_id", "rule_name", "needed"], "met")
+        .where(F.col("met") == F.col("needed"))
+        .groupBy("delivery_id")
+        .agg(F.collect_list("rule_name").alias("rules"))
+    )
+
+
+def _strings(events: DataFrame, depth: int) -> DataFrame:
+    """One row per JSON string of an event, with its dotted path of at most ``depth`` keys."""
     values = events.withColumn("field_path", F.lit(None).cast("string"))
     for _ in range(depth):
         # Objects give way to their members; anything else passes through under a null key.
@@ -89,14 +121,6 @@ def _match_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
                 F.coalesce(F.concat(path, F.lit("."), key), key, path).alias("field_path"),
             )
         )
-    strings = values.where(_is_string(F.col("event"))).select(
+    return values.where(_is_string(F.col("event"))).select(
         "delivery_id", "field_path", F.col("event").cast("string").alias("text")
     )
-    needed = count_by(terms.select("rule_name", "field_path").distinct(), ["rule_name"], "needed")
-    met = strings.join(terms.join(needed, "rule_name"), ["field_path", "text"])
-    return (
-        count_by(met, ["delivery_id", "rule_name", "needed"], "met")
-        .where(F.col("met") == F.col("needed"))
-        .groupBy("delivery_id")
-        .agg(F.collect_list("rule_name").alias("rules"))
-    )

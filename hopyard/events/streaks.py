@@ -1,7 +1,8 @@
 """Streaks of failures, and how long each workflow took to recover from them.
 
-One workflow can have a large share of all events, so its history is never sorted as a whole. Each
-hour is ordered on its own, and only a summary row per hour is ordered across the workflow.
+One workflow can have a large share of all events, so its history is never sorted in one task. The
+ordered log is cut into slices of about equal size. Each slice finds its own streaks, and only one
+summary row per slice is ordered across the workflow, to join the streaks that span slices.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from pyspark.sql import functions as F
 from hopyard.events.executions import execution_events
 from hopyard.events.fields import ENDINGS, SUCCEEDED
 from hopyard.functions.dates import time_text
-from hopyard.session import materialize
+from hopyard.session import materialize, shuffle_partitions
 
 _SLICE = ("state_machine", "slice")
+_ORDER = ("second", "execution", "status")
 
 
-def failure_streaks(deliveries: DataFrame, slice_seconds: int = 3600) -> DataFrame:
-    """One row per unbroken run of failures, with the success that ended it if there was one."""
-    stretches = materialize(_stretches(deliveries, slice_seconds), "stretches")
+def failure_streaks(deliveries: DataFrame, slices: int | None = None) -> DataFrame:
+    """One row per unbroken run of failures, with the success that ended it if there was one.
+
+    ``slices`` defaults to the number of shuffle tasks and has no effect on the result.
+    """
+    slices = slices or shuffle_partitions(deliveries.sparkSession)
+    stretches = materialize(_stretches(deliveries, slices), "stretches")
     opens_slice, ended = F.col("stretch") == 0, F.col("recovered").isNotNull()
     failures = F.col("failures") + F.when(opens_slice, F.col("carried")).otherwise(0)
     since = F.least("since", F.when(opens_slice, F.col("carried_since")))
@@ -44,17 +50,18 @@ def _sum_before(value: Column, ordered: WindowSpec) -> Column:
     return F.coalesce(F.sum(value.cast("long")).over(earlier), F.lit(0))
 
 
-def _stretches(deliveries: DataFrame, slice_seconds: int) -> DataFrame:
+def _stretches(deliveries: DataFrame, slices: int) -> DataFrame:
     """Each slice's endings cut after every success: any number of failures, then one success.
 
     Only the last stretch of a slice can lack its success, and only the first can continue a streak.
     """
     succeeded, second = F.col("status") == SUCCEEDED, F.col("second")
-    in_order = Window.partitionBy(*_SLICE).orderBy("second", "execution", "status")
+    in_order = Window.partitionBy(*_SLICE).orderBy(*_ORDER)
     return (
         execution_events(deliveries, ENDINGS)
         .distinct()
-        .withColumn("slice", F.floor(second / slice_seconds))
+        .repartitionByRange(slices, "state_machine", *_ORDER)
+        .withColumn("slice", F.spark_partition_id())
         .withColumn("stretch", _sum_before(succeeded, in_order))
         .groupBy(*_SLICE, "stretch")
         .agg(

@@ -43,7 +43,7 @@ class CurrentDirectory:
     """The directory's storage: a folder ``as_of=D`` for its state after each merged snapshot.
 
     A merge reads one folder and writes the next. Readers therefore never see half a merge, and a
-    stop loses nothing but the merge that was under way.
+    stop loses nothing but the merge that was under way. Older folders can be expired.
     """
 
     path: str

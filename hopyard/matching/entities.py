@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hopyard.functions.sphere import grid_cell, is_plausible_position, to_space
 from hopyard.functions.text import blank_to_null, phone_digits, website_host, words
 from hopyard.operators.components import connected_components, star_edges
-from hopyard.operators.joins import salted_join
 from hopyard.operators.similar_text import similar_texts
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.quality.silver import has_unknown_location
@@ -51,6 +50,10 @@ class MatchPolicy:
     name_edits: int = 2
     position_km: float = 0.06
 
+    def __post_init__(self) -> None:
+        if not self.sufficient_evidence():
+            raise ValueError(f"No combination of weights just reaches {self.threshold}")
+
     def sufficient_evidence(self) -> list[tuple[str, ...]]:
         """The combinations that reach the threshold and need every one of their parts to do so."""
         weight = self.weights.__getitem__
@@ -73,10 +76,8 @@ def resolve_entities(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) ->
 def entity_members(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per ``id`` that was ever listed, with its ``entity_id``, the entity's least id."""
     profiles = materialize(_profiles(silver, policy), "profiles")
-    rules = policy.sufficient_evidence()
-    exact = _keyed(profiles, [kinds for kinds in rules if "name" not in kinds])
-    by_name = _keyed(profiles, [kinds for kinds in rules if "name" in kinds])
-    edges = star_edges(exact.drop("name")).union(_name_edges(by_name, policy.name_edits))
+    shared = _with_shared_keys(_match_keys(profiles, policy.sufficient_evidence()))
+    edges = _match_edges(shared, policy.name_edits)
     entities = connected_components(edges).toDF("id", "entity_id")
     return (
         profiles.select("id")
@@ -140,32 +141,39 @@ def _profiles(silver: DataFrame, policy: MatchPolicy) -> DataFrame:
     )
 
 
-def _keyed(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:
-    """``node``, ``name`` and a ``key`` for each rule whose other evidence is complete."""
+def _match_keys(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:
+    """``id``, ``key`` and ``name`` for each rule for which a profile has all the evidence.
+
+    Two ids match if they have the same key and similar names. Where a rule does without the name,
+    that is empty.
+    """
 
     def readings(kind: str) -> list[Column]:
         if kind == "position":
             return [F.col(kind)[grid] for grid in range(len(_GRID_SHIFTS))]
-        return [F.lit("") if kind == "name" else F.col(kind)]
+        return [F.col(kind)]
 
-    variants = [parts for kinds in rules for parts in product(*map(readings, kinds))]
-    keys = (
-        F.concat(F.lit(str(number)), *(F.concat(F.lit("/"), part) for part in parts))
-        for number, parts in enumerate(variants)
-    )
-    key = F.explode(F.array(*keys).cast("array<string>")).alias("key")
-    return profiles.select(F.col("id").alias("node"), "name", key).where("key IS NOT NULL")
-
-
-def _name_edges(keyed: DataFrame, max_edits: int) -> DataFrame:
-    """Edges between the nodes that share a key and have equal or similar names."""
-    named = keyed.where(F.col("name").isNotNull())
-    # Nearly every key belongs to a single id and need not be looked at again.
-    contested = named.groupBy("key").agg((F.min("node") < F.max("node")).alias("contested"))
-    rivals = salted_join(named, contested.where("contested"), ["key"])
-    members = materialize(
-        rivals.select("node", F.expr("struct(key AS block, name AS text) AS key")), "rivals"
-    )
+    entries = []
+    for kinds in rules:
+        name = F.col("name") if "name" in kinds else F.lit("")
+        for parts in product(*(readings(kind) for kind in kinds if kind != "name")):
+            key = F.concat(F.lit(str(len(entries))), *(F.concat(F.lit("/"), p) for p in parts))
+            entries.append(F.struct(key.alias("key"), name.alias("name")))
+    return profiles.select("id", F.inline(F.array(*entries))).dropna()
+
+
+def _with_shared_keys(keyed: DataFrame) -> DataFrame:
+    """Leave out the keys that belong to one id. That is nearly all, and hashes suffice to tell."""
+    hashed, holder = keyed.withColumn("digest", F.xxhash64("key")), F.xxhash64("id")
+    holders = hashed.groupBy("digest").agg((F.min(holder) < F.max(holder)).alias("several"))
+    shared = materialize(holders.where("several").select("digest"), "shared-keys")
+    return hashed.join(shared, "digest", "left_semi").drop("digest")
+
+
+def _match_edges(keyed: DataFrame, max_edits: int) -> DataFrame:
+    """Edges between the ids that share a key and have equal or similar names."""
+    namesakes = keyed.selectExpr("id AS node", "struct(key AS block, name AS text) AS key")
+    members = materialize(namesakes, "namesakes")
     least_nodes = members.groupBy("key").agg(F.min("node").alias("node")).select("key.*", "node")
     names = materialize(least_nodes, "names")
     similar = (

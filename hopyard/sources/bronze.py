@@ -132,7 +132,10 @@ class Bronze:
         return parse_pages(self.read_pages(spark, dates), strict=strict)
 
     def read_inferred(self, spark: SparkSession, date: DateLike) -> DataFrame:
-        """One date's records with every field they have, at the price of a pass to infer types."""
+        """One date's records with every field they have, at the price of a pass to infer types.
+
+        Field names that differ only in case are an error unless ``spark.sql.caseSensitive`` is set.
+        """
         folder = self._files.folder_of(date)
         if not folders.names_in(spark, folder, "page="):
             return spark.range(0).select()

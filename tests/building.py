@@ -135,6 +135,7 @@ _TYPES = (None, "", "micro", "micro", "Micro", "nano")
 _PLACES = (
     *[("United States", "California")] * 3,
     ("United States", "Texas"),
+    ("united  states", "Ｔexas\t"),
     ("United States", None),
     (None, "01"),
     ("Unknown", "a/b: c=%41"),
@@ -164,6 +165,7 @@ def _awkward_record(draw: random.Random) -> dict:
         "country": country,
         "state": state,
         "phone": draw.choice((None, "555 ")),
+        "website_url": draw.choice((None, "", " ", "a.example", "A.example", "\ta.example")),
         "latitude": draw.choice((None, "", "n/a", "1,5", "999", "-1.25")),
         "longitude": draw.choice((None, "0", "1e2")),
         "updated_at": draw.choice((None, "2025-08-01", "2025-08-01T10:00:00Z")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import random
@@ -10,12 +11,13 @@ import pytest
 
 from hopyard.events import queries
 from hopyard.events.alerts import AlertRule, alert_messages, workflow_failure_rule
+from hopyard.events.delivery import delivery_delays
 from hopyard.events.fields import extract_fields
 from hopyard.events.replay import rule_matches
 from hopyard.events.streaks import failure_streaks
 from hopyard.schemas import DELIVERY, RULE_CONDITION
 from hopyard.sources.tables import read_table
-from tests.building import deliveries, event, table, write_extracts
+from tests.building import at, deliveries, event, table, write_extracts
 from tests.comparing import assert_matches_sql, assert_rows, duck
 
 
@@ -62,16 +64,16 @@ def test_rules_may_name_any_key(spark):
     assert_rows(rule_matches(events, table(spark, RULE_CONDITION, conditions)), [(1, "odd", 1)])
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 100, 10**9])
-def test_streaks_do_not_depend_on_where_time_is_sliced(spark, tmp_path, slice_seconds):
-    draw = random.Random(slice_seconds)
+@pytest.mark.parametrize("slices", [1, 7, 100, 500])
+def test_streaks_do_not_depend_on_where_the_log_is_sliced(spark, tmp_path, slices):
+    draw = random.Random(slices)
     payloads = [
         event("SUCCEEDED" if draw.random() < odds else "FAILED", draw.randrange(600), str(n), name)
         for name, odds in (("never", 0), ("rarely", 0.1), ("often", 0.6), ("always", 1))
         for n in range(200)
     ]
     folder = write_extracts(tmp_path, status_events=deliveries(payloads))
-    streaks = failure_streaks(read_table(spark, folder, "status_events"), slice_seconds)
+    streaks = failure_streaks(read_table(spark, folder, "status_events"), slices)
     assert_matches_sql(streaks, queries.FAILURE_STREAKS_SQL, folder)
 
 
@@ -90,3 +92,12 @@ def test_percentiles_are_real_durations_of_about_the_right_rank(spark, extracts)
         for p, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last = max(math.floor((p - 0.01) * n), 1), math.ceil((p + 0.01) * n)
             assert estimate in durations[machine][first - 1 : last]
+
+
+def test_an_event_is_late_by_its_first_delivery_and_repeated_by_any_other(spark):
+    prompt, late = event("RUNNING"), event("FAILED")
+    rows = deliveries([prompt, prompt, late, prompt | {"id": None}, "ping"])
+    for row, second in zip(rows, (90_000, 3_600, 3_601, 0, 0), strict=True):
+        row["received_at"] = dt.datetime.fromisoformat(at(second))
+    delays = delivery_delays(table(spark, DELIVERY, rows))
+    assert_rows(delays, [("aws.states", "2025-03-09", 2, 3, 1, 1, 3_601)])

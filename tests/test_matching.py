@@ -105,6 +105,11 @@ def test_the_default_policy_needs_more_than_a_name_or_a_contact():
     ]
 
 
+def test_a_policy_that_nothing_can_satisfy_is_refused():
+    with pytest.raises(ValueError, match="reaches 10"):
+        MatchPolicy(threshold=10)
+
+
 def test_entities_join_double_listings_but_not_chains_or_neighbours(spark):
     def place(n: float) -> dict:
         return {"street": f"{n} Mill St", "city": "Rye", "latitude": 40 + n, "longitude": 9.0}
