@@ -117,7 +117,8 @@ def _add_summaries(summary: Commands) -> None:
     _SILVER.add(summary, "top-cities", directory.top_cities_per_state)
     _SILVER.add(summary, "sample", sampling.stratified_sample)
     _RECORDS.add(summary, "websites", estimates.frequent_values)
-    add_command(summary, "distinct", _count_distinct, *_ON_DATES, output_option)
+    distinct = add_command(summary, "distinct", _count_distinct, *_ON_DATES, output_option)
+    distinct.add_argument("--reload", action="store_true", help="also redo stored sketches")
     state_lists = add_command(summary, "state-lists", _total_state_lists, *_ON_DATES)
     state_lists.add_argument("--lists", required=True, help="Parquet: list_name, country, state")
 
@@ -162,8 +163,8 @@ def _check_gold(spark: SparkSession, options: Namespace) -> None:
 def _count_distinct(spark: SparkSession, options: Namespace) -> None:
     """Estimate how many different breweries each place has had, from sketches kept per date."""
     summaries, dates = estimates.id_summary_table(options.output), dates_from(options)
-    unsummarised = dates.without(summaries.finished_dates(spark))
-    estimates.summarise_ids(lake_from(options).silver.read(spark, unsummarised), summaries)
+    pending = dates if options.reload else dates.without(summaries.finished_dates(spark))
+    estimates.summarise_ids(lake_from(options).silver.read(spark, pending), summaries)
     deliver(estimates.distinct_breweries(spark, summaries, dates), options)
 
 

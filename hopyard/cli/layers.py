@@ -76,8 +76,11 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     lake, dates = lake_from(options), dates_from(options)
     to_clean = dates if options.reload else dates.without(lake.silver.finished_dates(spark))
     records = lake.bronze.read_records(spark, to_clean)
-    _report_rows("silver", backfill_silver(records, lake.silver, reload=options.reload))
-    to_count = dates if options.reload else dates.without(lake.gold.finished_dates(spark))
+    cleaned = backfill_silver(records, lake.silver, reload=options.reload)
+    _report_rows("silver", cleaned)
+
+    up_to_date = set(lake.gold.finished_dates(spark)).difference(cleaned)
+    to_count = dates if options.reload else dates.without(up_to_date)
     _report_rows("gold", backfill_gold(lake.silver.read(spark, to_count), lake.gold))
 
 

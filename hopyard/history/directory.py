@@ -52,7 +52,7 @@ class CurrentDirectory:
         """The last snapshot that has been merged completely."""
         newest_first = reversed(folders.names_in(spark, self.path, "as_of="))
         for date in newest_first:
-            if folders.exists(spark, f"{self._folder(date)}/{folders.SUCCESS}"):
+            if folders.is_finished(spark, self._folder(date)):
                 return date
         return None
 

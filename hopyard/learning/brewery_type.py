@@ -36,7 +36,7 @@ def _tokens() -> Column:
 
 
 def predict_types(listings: DataFrame) -> Predictions:
-    """``id``, ``split``, ``known_type`` and ``predicted_type`` for each listing.
+    """Suggest a ``predicted_type`` for each listing, beside its ``split`` and ``known_type``.
 
     Only training listings shape the model, its vocabulary included.
     """

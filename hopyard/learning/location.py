@@ -21,7 +21,7 @@ _CELL = ("row", "column")
 
 
 def predict_locations(listings: DataFrame, cells_per_degree: int = 8) -> Predictions:
-    """For each placed listing, its ``split``, its stored location and the predicted one."""
+    """Suggest a country and state for each listing with coordinates, beside the stored ones."""
     label = F.when(~has_unknown_location(), F.array(*LOCATION))
     located = placed(listings).select(
         "id",

@@ -2,7 +2,7 @@
 
 Spark swaps partitions one by one when it commits, so a stop at that moment could lose one. The rows
 are therefore copied to a hidden folder of the table first, and the next run restores from that copy
-whatever went missing. Do not load the table between a stopped run and that next one.
+whatever went missing, unless its date has been loaded again in the meantime.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hopyard.operators.counting import count_by
 from hopyard.operators.joins import join_nulls_equal
-from hopyard.operators.snapshots import ALL_DATES, Dates, in_partitions_of
+from hopyard.operators.snapshots import ALL_DATES, Dates, distinct_dates, in_partitions_of
 from hopyard.session import materialize_measured, shuffle_partitions
 from hopyard.sources import folders
 from hopyard.sources.snapshot_table import SnapshotTable
@@ -94,13 +95,19 @@ def _restore_interrupted(spark: SparkSession, table: SnapshotTable) -> None:
     keys = table.partition_keys
     for name in folders.names_in(spark, f"{table.path}/{_STAGING}"):
         staging = f"{table.path}/{_STAGING}/{name}"
-        complete = folders.exists(spark, f"{staging}/{folders.SUCCESS}")
-        if not complete or folders.exists(spark, f"{staging}/{_RESTORED}"):
+        copied_at = folders.finished_at(spark, staging)
+        if copied_at is None or folders.exists(spark, f"{staging}/{_RESTORED}"):
             continue
         staged = spark.read.parquet(staging)
-        stored = table.read(spark).groupBy(*keys).agg(F.count("*").alias("stored"))
-        sizes = join_nulls_equal(staged.groupBy(*keys).count(), stored, keys, "left")
-        damaged = sizes.where(F.coalesce("stored", F.lit(0)) < F.col("count"))
+        not_reloaded = [
+            date
+            for date in distinct_dates(staged, table.date_key)
+            if (folders.finished_at(spark, table.folder_of(date)) or 0) <= copied_at
+        ]
+        copied = count_by(staged.where(F.col(table.date_key).isin(not_reloaded)), keys, "copied")
+        stored = count_by(table.read(spark, Dates(not_reloaded)), keys, "stored")
+        sizes = join_nulls_equal(copied, stored, keys, "left").fillna(0)
+        damaged = sizes.where(F.col("stored") < F.col("copied"))
         _publish(in_partitions_of(staged, damaged, keys), table)
         folders.write_text(spark, f"{staging}/{_RESTORED}")
         log.warning("Finished an interrupted compaction; %s is no longer needed", staging)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
+from hopyard.sources import folders
 from hopyard.sources.lake import check_table_format
 from hopyard.sources.snapshot_table import SnapshotTable
 
@@ -32,26 +35,37 @@ def publish_table(
     """Declare ``database.table`` over stored folders and make all its partitions visible.
 
     The database is created if it is absent. The table is external, so dropping it keeps the files.
-    Publishing it again only brings its partitions up to date.
+    Publishing it again only brings its partitions up to date; a name that already stands for other
+    folders is an error.
     """
     table_format = check_table_format(table.format)
+    # The catalog would take a relative path to lie inside the database's folder.
+    path = folders.qualified(spark, table.path)
     if database := name.rpartition(".")[0]:
         location = _clause("LOCATION", database_location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {location}")
-    spark.sql(
-        f"""
-        CREATE TABLE IF NOT EXISTS {_identifier(name)} ({table.schema.toDDL()})
-        USING {table_format}
-        PARTITIONED BY ({", ".join(map(_identifier, table.partition_keys))})
-        {_clause("LOCATION", table.path)}
-        {_clause("COMMENT", comment)}
-        """
-    )
+    if not spark.catalog.tableExists(_identifier(name)):
+        spark.sql(
+            f"""
+            CREATE TABLE {_identifier(name)} ({table.schema.toDDL()})
+            USING {table_format}
+            PARTITIONED BY ({", ".join(map(_identifier, table.partition_keys))})
+            {_clause("LOCATION", path)}
+            {_clause("COMMENT", comment)}
+            """
+        )
+    elif (published := _location_of(spark, name)) != path:
+        raise ValueError(f"{name} is already a table over {published}, not over {path}")
     sync_partitions(spark, table, name)
 
 
+def _location_of(spark: SparkSession, name: str) -> str:
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)} AS JSON").first()[0]
+    return folders.qualified(spark, json.loads(description)["location"])
+
+
 def sync_partitions(spark: SparkSession, table: SnapshotTable, name: str) -> None:
     """Make a named table see the folders that were added, replaced or removed behind its back."""
-    if table.format == "parquet":
+    if table.format == "parquet" and folders.exists(spark, table.path):
         spark.sql(f"MSCK REPAIR TABLE {_identifier(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(_identifier(name))

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from hopyard.session import session_defaults
 
 # The file that Spark puts into a folder once it has been written completely.
-SUCCESS = "_SUCCESS"
+_SUCCESS = "_SUCCESS"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -28,6 +28,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path with its scheme."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When a write to the folder last ran to its end, in milliseconds; None if none has."""
+    file_system, marker = _open(spark, f"{folder}/{_SUCCESS}")
+    if not file_system.exists(marker):
+        return None
+    return file_system.getFileStatus(marker).getModificationTime()
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has run to its end."""
+    return exists(spark, f"{folder}/{_SUCCESS}")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a write to the folder has run to its end."""
+    write_text(spark, f"{folder}/{_SUCCESS}")
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What follows ``prefix`` in the names directly inside a folder, sorted."""
     file_system, location = _open(spark, folder)

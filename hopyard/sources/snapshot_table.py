@@ -72,11 +72,7 @@ class SnapshotTable:
 
     def finished_dates(self, spark: SparkSession) -> list[str]:
         """The dates on which a write has run to its end."""
-        return [
-            date
-            for date in self.dates(spark)
-            if folders.exists(spark, f"{self.folder_of(date)}/{folders.SUCCESS}")
-        ]
+        return [day for day in self.dates(spark) if folders.is_finished(spark, self.folder_of(day))]
 
     def read(self, spark: SparkSession, dates: Dates = ALL_DATES) -> DataFrame:
         """The rows of the chosen dates. The folders of other dates are not even listed."""
@@ -96,7 +92,7 @@ class SnapshotTable:
         written = self._write(rows, self.path, self.partition_keys, "dynamic")
         for date in written:
             if re.fullmatch(DATE_SHAPE, date):
-                folders.write_text(rows.sparkSession, f"{self.folder_of(date)}/{folders.SUCCESS}")
+                folders.mark_finished(rows.sparkSession, self.folder_of(date))
         return written
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> dict[str, int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -73,6 +74,21 @@ def test_sql_with_a_typed_date_and_a_list_of_values_agrees_with_the_report(spark
     assert answer.collect() == report.collect() == [("North", 2), ("01", 1)]
 
 
+def test_a_table_under_a_relative_root_can_be_published_before_it_has_rows(spark, tmp_path, name):
+    lake = Lake.under(os.path.relpath(tmp_path))
+    publish_table(spark, lake.silver, name)
+    assert spark.table(name).isEmpty()
+    lake.silver.overwrite_partitions(silver(spark, [listing("a")]))
+    publish_table(spark, lake.silver, name)
+    assert spark.table(name).count() == 1
+
+
+def test_a_name_that_stands_for_other_folders_is_refused(spark, lake, name):
+    publish_table(spark, lake.silver, name)
+    with pytest.raises(ValueError, match="already a table over"):
+        publish_table(spark, lake.gold, name)
+
+
 def test_only_parquet_and_delta_can_be_published(spark, lake, name):
     with pytest.raises(ValueError, match="csv"):
         publish_table(spark, replace(lake.gold, format="csv"), name)

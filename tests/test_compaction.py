@@ -43,7 +43,10 @@ def test_files_over_the_limit_are_split(spark, lake, rows):
     assert_rows(partition_sizes(spark, lake.silver).where("files > 1").select("state"), [("01",)])
 
 
-def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, lake, rows, monkeypatch):
+@pytest.fixture
+def interrupted(spark, lake, rows, monkeypatch) -> None:
+    """Stop a compaction at the worst moment: one partition is gone and not yet replaced."""
+
     def lose_a_partition_and_stop(*_):
         partition = f"{lake.silver.folder_of(DAY)}/country=Tessa/state=01"
         silver(spark, []).select("id").write.mode("overwrite").parquet(partition)
@@ -54,6 +57,14 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, lake, rows, mon
         compact(spark, lake.silver)
     assert lake.silver.read(spark).count() == len(rows) - SIZES["01"]
 
+
+def test_a_load_after_a_stop_is_not_undone(spark, lake, interrupted):
+    lake.silver.overwrite_partitions(silver(spark, [listing("new", state="01")]))
+    compact(spark, lake.silver)
+    assert_rows(lake.silver.read(spark).where("state = '01'").select("id"), [("new",)])
+
+
+def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, lake, rows, interrupted):
     compact(spark, lake.silver)
     assert_rows(lake.silver.read(spark), rows)
     assert partition_sizes(spark, lake.silver).where("files > 1").isEmpty()

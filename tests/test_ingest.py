@@ -68,6 +68,14 @@ def test_a_live_source_is_fetched_in_waves_until_its_first_empty_page(spark, tmp
     assert_rows(records.select("page", "id"), [(number, f"b{number}") for number in range(1, 8)])
 
 
+@pytest.mark.parametrize(("path", "asked"), [("api", "api?"), ("api?sort=id", "api?sort=id&")])
+def test_a_plain_url_gets_the_page_and_its_size_as_parameters(spark, tmp_path, path, asked):
+    for number, records in enumerate([ONE, []], 1):
+        (tmp_path / f"{asked}per_page=50&page={number}").write_text(json.dumps(records))
+    source = HttpSource(f"{tmp_path.as_uri()}/{path}", DAY, pause=0)
+    assert_rows(read_records(spark, source, per_page=50).select("page", "id"), [(1, "a")])
+
+
 def test_an_unreachable_page_fails_the_run_and_is_named(spark, tmp_path, caplog):
     assert read_records(spark, endpoint(tmp_path / "api", [ONE, TWO])).isEmpty()
     assert f"Run {DAY}/1 failed at page 3" in caplog.text

@@ -177,3 +177,20 @@ def test_a_hot_partition_is_split_over_tasks_and_small_ones_get_one_file(spark,
 def test_an_unknown_table_format_is_refused():
     with pytest.raises(ValueError, match="orc"):
         Lake.under("anywhere", gold_format="orc")
+
+
+@pytest.mark.parametrize(
+    ("dates", "days"),
+    [
+        (Dates(), [1, 2, 3, 4]),
+        (Dates([]), []),
+        (Dates(["2025-08-01", dt.date(2025, 8, 4)], first="2025-08-02"), [4]),
+        (Dates(last="2025-08-03").without(["2025-08-01"]).without([dt.date(2025, 8, 3)]), [2]),
+    ],
+)
+def test_dates_are_chosen_alike_among_folders_and_among_rows(spark, dates, days):
+    stored = [f"2025-08-0{day}" for day in range(1, 5)]
+    chosen = [stored[day - 1] for day in days]
+    rows = silver(spark, [listing("a", day) for day in stored]).select("ingestion_date")
+    assert dates.among(stored) == chosen
+    assert_rows(rows.where(dates.condition(F.col("ingestion_date"))), zip(chosen))
