@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations, product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,31 +71,46 @@ DEFAULT_POLICY = MatchPolicy()
 
 
 def resolve_entities(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One master record for each real brewery, from its listings across all ids and dates."""
-    return master_records(silver, entity_members(silver, policy))
+    """One master record for each real brewery, from its listings across all ids and dates.
+
+    Each detail comes from the latest listing that has it. Coordinates are taken as a pair, and so
+    are country and state. ``listings`` counts the entity's ids, and ``active`` says whether the
+    latest snapshot has any of them.
+    """
+    variants = _stored_variants(silver)
+    masters = _master_records(variants.join(_members(variants, policy), "id"))
+    return masters.withColumn("active", F.col("last_seen").isin(distinct_dates(silver)[-1:]))
 
 
 def entity_members(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per ``id`` that was ever listed, with its ``entity_id``, the entity's least id."""
-    profiles = materialize(_profiles(silver, policy), "profiles")
-    shared = _with_shared_keys(_match_keys(profiles, policy.sufficient_evidence()))
-    edges = _match_edges(shared, policy.name_edits)
+    return _members(_stored_variants(silver), policy)
+
+
+def _stored_variants(silver: DataFrame) -> DataFrame:
+    """Each id's different sets of values and when they were listed: far fewer rows than Silver."""
+    date = F.col("ingestion_date").try_cast("date")
+    variants = (
+        silver.where(F.col("id").isNotNull())
+        .groupBy("id", *ATTRIBUTES)
+        .agg(F.min(date).alias("first_seen"), F.max(date).alias("last_seen"))
+    )
+    return materialize(variants, "variants")
+
+
+def _members(variants: DataFrame, policy: MatchPolicy) -> DataFrame:
+    keyed = _match_keys(_profiles(variants, policy), policy.sufficient_evidence())
+    edges = _match_edges(_with_shared_keys(materialize(keyed, "match-keys")), policy.name_edits)
     entities = connected_components(edges).toDF("id", "entity_id")
     return (
-        profiles.select("id")
+        variants.select("id")
         .distinct()
         .join(entities, "id", "left")
         .withColumn("entity_id", F.coalesce("entity_id", "id"))
     )
 
 
-def master_records(silver: DataFrame, members: DataFrame) -> DataFrame:
-    """One record per entity, with each detail taken from the latest listing that has it.
-
-    Coordinates are taken as a pair, and so are country and state. ``listings`` counts the entity's
-    ids, and ``active`` says whether the latest snapshot has any of them.
-    """
-    date = F.col("ingestion_date")
+def _master_records(variants: DataFrame) -> DataFrame:
     unpaired = [name for name in ATTRIBUTES if name not in _COORDINATES + LOCATION]
     usable = {
         **{(name,): F.col(name) != "" for name in unpaired},
@@ -101,37 +118,30 @@ def master_records(silver: DataFrame, members: DataFrame) -> DataFrame:
         LOCATION: ~has_unknown_location(),
     }
     latest = {
-        name: F.max(F.struct(F.coalesce(is_usable, F.lit(False)), date, *names))[name].alias(name)
+        name: F.max(F.struct(F.coalesce(is_usable, F.lit(False)), "last_seen", *names))[name]
         for names, is_usable in usable.items()
         for name in names
     }
-    return (
-        silver.join(members, "id")
-        .groupBy("entity_id")
-        .agg(
-            *(latest[name] for name in ATTRIBUTES),
-            F.count_distinct("id").alias("listings"),
-            F.min(date).alias("first_seen"),
-            F.max(date).alias("last_seen"),
-        )
-        .withColumn("active", F.col("last_seen").isin(distinct_dates(silver)[-1:]))
+    return variants.groupBy("entity_id").agg(
+        *(latest[name].alias(name) for name in ATTRIBUTES),
+        F.count_distinct("id").alias("listings"),
+        F.min("first_seen").cast("string").alias("first_seen"),
+        F.max("last_seen").cast("string").alias("last_seen"),
     )
 
 
-def _profiles(silver: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """Each distinct state that an id was ever in, reduced to the forms that are compared."""
-    compared = ("name", "street", "city", "phone", "website_url", *_COORDINATES)
-    states = silver.where(F.col("id").isNotNull()).select("id", *compared).distinct()
+def _profiles(variants: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """The values reduced to the forms in which they are compared."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
 
     def plain(text: str) -> Column:
         return blank_to_null(F.array_join(F.array_remove(words(F.col(text)), "the"), " "))
 
     def position(shift: float) -> Column:
-        cell = grid_cell(policy.position_km * len(_GRID_SHIFTS), shift).cast("string")
+        cell = grid_cell(policy.position_km * len(_GRID_SHIFTS), shift)
         return F.when(is_plausible_position(latitude, longitude), cell)
 
-    return states.withColumns(to_space(latitude, longitude)).select(
+    return variants.withColumns(to_space(latitude, longitude)).select(
         "id",
         plain("name").alias("name"),
         F.concat(plain("street"), F.lit(", "), plain("city")).alias("address"),
@@ -144,8 +154,8 @@ def _profiles(silver: DataFrame, policy: MatchPolicy) -> DataFrame:
 def _match_keys(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:
     """``id``, ``key`` and ``name`` for each rule for which a profile has all the evidence.
 
-    Two ids match if they have the same key and similar names. Where a rule does without the name,
-    that is empty.
+    The key is a hash of the evidence other than the name. Two ids match if they have the same key
+    and similar names; where a rule does without the name, that is empty.
     """
 
     def readings(kind: str) -> list[Column]:
@@ -157,17 +167,18 @@ def _match_keys(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFr
     for kinds in rules:
         name = F.col("name") if "name" in kinds else F.lit("")
         for parts in product(*(readings(kind) for kind in kinds if kind != "name")):
-            key = F.concat(F.lit(str(len(entries))), *(F.concat(F.lit("/"), p) for p in parts))
+            is_complete = reduce(and_, (part.isNotNull() for part in parts), F.lit(True))
+            key = F.when(is_complete, F.xxhash64(F.lit(len(entries)), *parts))
             entries.append(F.struct(key.alias("key"), name.alias("name")))
     return profiles.select("id", F.inline(F.array(*entries))).dropna()
 
 
 def _with_shared_keys(keyed: DataFrame) -> DataFrame:
-    """Leave out the keys that belong to one id. That is nearly all, and hashes suffice to tell."""
-    hashed, holder = keyed.withColumn("digest", F.xxhash64("key")), F.xxhash64("id")
-    holders = hashed.groupBy("digest").agg((F.min(holder) < F.max(holder)).alias("several"))
-    shared = materialize(holders.where("several").select("digest"), "shared-keys")
-    return hashed.join(shared, "digest", "left_semi").drop("digest")
+    """Leave out the keys that belong to a single id, which are nearly all of them."""
+    holder = F.xxhash64("id")
+    holders = keyed.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("several"))
+    shared = materialize(holders.where("several").select("key"), "shared-keys")
+    return keyed.join(shared, "key", "left_semi")
 
 
 def _match_edges(keyed: DataFrame, max_edits: int) -> DataFrame:

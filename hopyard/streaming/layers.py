@@ -73,17 +73,29 @@ def _start(
     ledger = SnapshotTable(ledger_path, schema, ("run_date", "batch"), rebalance=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with cached(keep_best(batch, _KEY, rules.precedence)) as arrivals:
-            dates = Dates(distinct_dates(arrivals, "run_date"))
-            earlier = ledger.read(spark, dates).where(F.col("batch") < batch_id)
-            changes = _changes(arrivals, earlier, rules).withColumn("batch", F.lit(batch_id))
-            changed = Dates(list(ledger.overwrite_partitions(changes)))
-        _publish(with_partition_keys(ledger.read(spark, changed)), batch_id, rows_from, table)
+        changed = _enter(keep_best(batch, _KEY, rules.precedence), batch_id, ledger, rules)
+        entries = with_partition_keys(ledger.read(batch.sparkSession, changed))
+        _publish(entries, batch_id, rows_from, table)
 
     return runner.for_each_batch(tidy, apply)
 
 
+def _enter(best: DataFrame, batch_id: int, ledger: SnapshotTable, rules: CleaningRules) -> Dates:
+    """Write the entries for a batch's best records, and return the dates that got any."""
+
+    def write(entries: DataFrame) -> Dates:
+        written = ledger.overwrite_partitions(entries.withColumn("batch", F.lit(batch_id)))
+        return Dates(list(written))
+
+    # The first batch is the backlog, often the largest by far, and it has nothing to displace.
+    if batch_id == 0:
+        return write(best.withColumn("change", F.lit(1)))
+    with cached(best) as arrivals:
+        dates = Dates(distinct_dates(arrivals, "run_date"))
+        earlier = ledger.read(best.sparkSession, dates).where(F.col("batch") < batch_id)
+        return write(_changes(arrivals, earlier, rules))
+
+
 def _changes(arrivals: DataFrame, earlier: DataFrame, rules: CleaningRules) -> DataFrame:
     """The ledger entries for those of a batch's best records that beat the id's stored one."""
     record = F.struct(*rules.precedence)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopyard.history.queries import LATEST_LISTINGS_SQL
 from hopyard.matching.duplicates import duplicate_pairs
-from hopyard.matching.entities import MatchPolicy, entity_members, master_records
+from hopyard.matching.entities import MatchPolicy, entity_members, resolve_entities
 from hopyard.matching.queries import brewery_entity_resolution, duplicate_listing_pairs
 from hopyard.operators.components import connected_components
 from hopyard.operators.joins import salted_join
@@ -133,7 +133,7 @@ def test_entities_join_double_listings_but_not_chains_or_neighbours(spark):
     merged = {"a2": "a1", "a3": "a1", "r2": "r1"}
     assert_rows(members.where("id != entity_id"), merged.items())
 
-    masters = {row.entity_id: row for row in master_records(rows, members).collect()}
+    masters = {row.entity_id: row for row in resolve_entities(rows).collect()}
     assert set(masters) == {"a1", "r1", "n1", "c1", "c2", "z1", "z2"}
     otter = masters["a1"]
     assert (otter.listings, otter.first_seen, otter.last_seen) == (3, "2025-01-01", DAY)
