@@ -7,16 +7,11 @@ Choosing is a plain minimum, which tasks take before the shuffle: a hub is never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.operators.joins import salted_join
-from hopyard.session import materialize, materialize_measured
+from hopyard.session import discard, frees_scratch, materialize, materialize_measured
 
 
 def star_edges(members: DataFrame) -> DataFrame:
@@ -32,28 +27,30 @@ def star_edges(members: DataFrame) -> DataFrame:
     return salted_join(members, hubs, ["key"]).select("hub", "node")
 
 
-def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataFrame:
+@frees_scratch
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it can reach, for a two-column table of edges.
 
-    Nodes that are linked to no other node are left out. Contraction goes on until fewer than
-    ``finish_below`` edges remain, which one task then resolves in milliseconds.
+    Nodes that are linked to no other node are left out.
     """
     merges: list[DataFrame] = []
     remaining, count = _store_edges(edges)
-    while count >= max(finish_below, 1):
+    while count:
         merges.append(materialize(_choose_merges(remaining, len(merges)), "merges"))
-        remaining, count = _store_edges(_contract(remaining, merges[-1]))
-    labels = _resolve(remaining) if count else remaining.toDF("node", "component")
+        spent = remaining
+        remaining, count = _store_edges(_contract(spent, merges[-1]))
+        discard(spent)
+    labels = (merges.pop() if merges else remaining).toDF("node", "component")
     if not merges:
         return labels
 
     for merge in reversed(merges):
         expanded = merge.join(labels.toDF("into", "component"), "into", "left")
-        component = F.coalesce("component", "into").alias("component")
-        labels = materialize(expanded.select("node", component), "labels")
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    renamed = salted_join(labels, least, ["component"]).selectExpr("node", "least AS component")
-    return materialize(renamed, "components")
+        labels = expanded.select("node", F.coalesce("component", "into").alias("component"))
+    # Only the first pass prefers small nodes, so later ones name a component by any of its nodes.
+    labels = materialize(labels, "labels")
+    least = materialize(labels.groupBy("component").agg(F.min("node").alias("least")), "least")
+    return labels.join(least, "component").selectExpr("node", "least AS component")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -80,19 +77,3 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .join(merges.toDF("b", "new_b"), "b")
         .select("new_a", "new_b")
     )
-
-
-def _resolve(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [column.combine_chunks() for column in pa.Table.from_batches(batches).columns]
-        nodes = pc.unique(pa.concat_arrays(ends)).sort()
-        a, b = (pc.index_in(end, nodes).to_numpy() for end in ends)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    schema = edges.toDF("node", "component").schema
-    return materialize(edges.coalesce(1).mapInArrow(label, schema), "components")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +28,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder of each scratch table that this process wrote. No other folder is ever discarded.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_of_job: ContextVar[list[DataFrame]] = ContextVar("tables_of_job")
+
 
 def build_session(
     app_name: str = "hopyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -85,6 +92,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for ``path``; PySpark has no wrapper for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the folder that the cluster shares, as named by ``spark.checkpoint.dir``."""
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -107,7 +120,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table, which outlives any executor, and read it back."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    _tables_of_job.get([]).append(table)
+    return table
 
 
 def materialize_measured(
@@ -117,3 +133,32 @@ def materialize_measured(
     observation = Observation()
     measured = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return materialize(measured, label), observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove scratch tables that :func:`materialize` returned. Any other DataFrame is ignored."""
+    for table in tables:
+        if table in _folders:
+            file_system, location = hadoop_path(table.sparkSession, _folders.pop(table))
+            file_system.delete(location, True)
+
+
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store the result of a job with several passes, and remove its other scratch tables."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[DataFrame] = []
+        outer = _tables_of_job.set(made)
+        try:
+            result = job(*args, **kwargs)
+            if result not in made:
+                result = materialize(result, job.__name__.strip("_"))
+            made.remove(result)
+        finally:
+            _tables_of_job.reset(outer)
+            discard(*made)
+        _tables_of_job.get([]).append(result)
+        return result
+
+    return run

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from hopyard.session import session_defaults
+from hopyard.session import hadoop_path, session_defaults
 
 # The file that Spark puts into a folder once it has been written completely.
 _SUCCESS = "_SUCCESS"
@@ -16,27 +16,21 @@ _SUCCESS = "_SUCCESS"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _open(spark: SparkSession, path: str):
-    """The Hadoop file system and path objects for ``path``; PySpark has no wrapper for them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute path with its scheme."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When a write to the folder last ran to its end, in milliseconds; None if none has."""
-    file_system, marker = _open(spark, f"{folder}/{_SUCCESS}")
+    file_system, marker = hadoop_path(spark, f"{folder}/{_SUCCESS}")
     if not file_system.exists(marker):
         return None
     return file_system.getFileStatus(marker).getModificationTime()
@@ -54,7 +48,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What follows ``prefix`` in the names directly inside a folder, sorted."""
-    file_system, location = _open(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -68,10 +62,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace one small UTF-8 file, such as a manifest or a marker."""
-    file_system, location = _open(spark, path)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -80,7 +79,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder and remove it after the block. After an error it stays, for recovery."""
     path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     yield path
     file_system.delete(location, True)
