@@ -166,7 +166,7 @@ class WordwiseEncoder:
         self,
         encode: Callable[[list[str]], list[list[int]]],
         space: Space | None,
-        memory_bytes: int = 32 << 20,
+        memory_bytes: int = 16 << 20,
     ) -> None:
         self._encode, self._space, self._memory_bytes = encode, space, memory_bytes
         self._words = pa.array([], pa.large_string())
@@ -183,6 +183,8 @@ class WordwiseEncoder:
         self._uses += np.bincount(entries.to_numpy(), minlength=len(self._uses))
         ids = self._ids.take(entries)
         self._forget_rare_words()
+        # Arrow's allocator would otherwise hold on to the hash tables of earlier batches.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(first_word), ids.values)
 
     def _learn(self, words: pa.Array) -> None:
