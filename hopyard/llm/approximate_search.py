@@ -180,8 +180,9 @@ def _probe(queries: DataFrame, layout: _Layout) -> DataFrame:
             order = np.argsort(visit, axis=None, kind="stable")
             bounds = run_bounds(visit.ravel()[order]).astype(np.int32)
             part, query = np.divmod(visit.ravel()[order[bounds[:-1]]], len(batch))
-            visits = batch.take(query).append_column("cell", pa.array(number + part * layout.tables))
-            yield visits.append_column("buckets", pa.ListArray.from_arrays(bounds, keys.flat[order]))
+            cells = pa.array(number + part * layout.tables)
+            buckets = pa.ListArray.from_arrays(bounds, keys.flat[order])
+            yield batch.take(query).append_column("cell", cells).append_column("buckets", buckets)
 
     def route_all(batches: Batches) -> Batches:
         step = max(_PROBES_AT_ONCE // layout.probes, 1)
@@ -199,12 +200,12 @@ def _score_buckets(k: int, width: int, queries: pa.Table, data: pa.Table) -> pa.
     ids, stored = data["id"].to_numpy(), data["bucket"].to_numpy()
     asking, vectors = as_matrix(queries["vector"], width), as_matrix(data["vector"], width)
     probes = queries["buckets"].combine_chunks()
-    order = np.argsort(probes.flatten().to_numpy())
-    keys, prober = probes.flatten().to_numpy()[order], probes.value_parent_indices().to_numpy()[order]
+    keys, prober = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
+    order = np.argsort(keys)
+    occupied = order[np.isin(keys[order], stored)]
+    keys, prober = keys[occupied], prober[occupied]
 
     best = BestMatches(queries["id"].to_numpy(), k, np.full(len(queries), -np.inf))
-    occupied = np.isin(keys, stored)
-    keys, prober = keys[occupied], prober[occupied]
     for start, stop in pairwise(run_bounds(keys)):
         rows = slice(stored.searchsorted(keys[start]), stored.searchsorted(keys[start], "right"))
         best.offer(prober[start:stop], ids[rows], partial(_products, asking, vectors[rows]))

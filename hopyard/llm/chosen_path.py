@@ -12,6 +12,7 @@ Only ids and sketches take part. Large nodes are never gathered: all their steps
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -150,7 +151,7 @@ def _in_shared_nodes(members: DataFrame) -> tuple[DataFrame, int]:
 def _beside_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The members with the number of tokens ``agreeing`` with their node's pivot."""
 
-    def count(batches):
+    def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ours, theirs in batches:
             yield pa.array((sketch_matrix(ours) == sketch_matrix(theirs)).sum(axis=1))
 

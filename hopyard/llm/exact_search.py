@@ -103,7 +103,7 @@ class ExactSearch:
 
 
 def _net(points: np.ndarray, size: int) -> np.ndarray:
-    """Up to ``size`` of the points, each the farthest from those before; without any, the origin."""
+    """Up to ``size`` of the points, each the farthest from those before; else the origin."""
     centres, gaps = [], np.full(len(points), np.inf)
     while len(centres) < size and gaps.any():
         centres.append(points[gaps.argmax()])

@@ -10,6 +10,7 @@ in a text without spaces. Each task does it once per distinct word, and nothing
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -132,7 +133,7 @@ def decode_pieces(encoded: DataFrame, model: TokenizerFile, ids: str = "ids") ->
     A null list decodes like an empty one. An id that is null or not the model's is read as unknown.
     """
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_decode(load(model).model, batch) for batch in batches)
 
     function = array_function(encoded.sparkSession, decode, "string")

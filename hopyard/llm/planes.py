@@ -1,7 +1,7 @@
 """The binary file of token ids: fixed-size blocks, split into byte planes and compressed.
 
 The high bytes of token ids take few values and the low bytes many. Interleaved they hide that from
-a compressor; as separate planes each gets an entropy code of its own. All numbers are little-endian:
+a compressor; as separate planes each gets an entropy code of its own. Numbers are little-endian:
 
     chunk ...   one zstandard frame per plane, lowest byte first, for each block of ids
     index       uint32 per chunk and plane: the frame's size

@@ -107,8 +107,9 @@ QUALIFY rank <= 20
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each web page without the lines that more than 2% of its host's pages have."""
     pages = read_corpus_table(spark, folder, "pages")
-    texts = pages.select("page_id", host_of("url").alias("host"), visible_lines("html").alias("text"))
-    return drop_boilerplate(materialize(texts, "page-texts"), site="host", key="page_id")
+    texts = pages.select("page_id", host_of("url"), visible_lines("html"))
+    stored = materialize(texts.toDF("page_id", "host", "text"), "page-texts")
+    return drop_boilerplate(stored, site="host", key="page_id")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from hopyard.session import scratch_path
 from hopyard.sources.folders import qualified, write_bytes
@@ -70,9 +69,9 @@ def text_function(
 
 
 def array_function(spark: SparkSession, apply: Callable, returns: str) -> Callable[..., Column]:
-    """A column function from one that turns an iterator of Arrow arrays into another."""
+    """A column function from one that, by its type hints, maps iterators of Arrow arrays."""
     ship_package(spark)
-    return F.arrow_udf(apply, returns, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, returns)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
