@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hopyard.operators.counting import count_by, sum_counts
+from hopyard.operators.counting import sum_counts
 from hopyard.operators.snapshots import Dates, distinct_dates
 from hopyard.plans.gold import load_gold
 from hopyard.plans.ingest import land_runs
@@ -18,16 +18,23 @@ from hopyard.session import local_table
 from hopyard.sources.lake import Lake
 from hopyard.sources.paged import PER_PAGE, RUN, PageSource, Run, settle_runs
 
+_COUNTS = ("pages", "records", "silver_rows")
 _OUTCOME = schema_of(
-    (*RUN, "outcome", "pages", "records"), attempt=LongType(), pages=LongType(), records=LongType()
+    (*RUN, "outcome", *_COUNTS), attempt=LongType(), **dict.fromkeys(_COUNTS, LongType())
 )
 
 
-def reload_dates(records: DataFrame, lake: Lake, dates: Collection[str] | None = None) -> None:
-    """Replace whole dates, by default those of the raw ``records``, in Silver and then in Gold."""
+def reload_dates(
+    records: DataFrame, lake: Lake, dates: Collection[str] | None = None
+) -> dict[str, int]:
+    """Replace whole dates, by default those of the raw ``records``, in Silver and then in Gold.
+
+    Returns the Silver rows written per date.
+    """
     days = distinct_dates(records, "run_date") if dates is None else list(dates)
-    load_silver(records, lake.silver, days)
+    written = load_silver(records, lake.silver, days)
     load_gold(lake.silver.read(records.sparkSession, Dates(days)), lake.gold, days)
+    return written
 
 
 def refresh(
@@ -36,25 +43,31 @@ def refresh(
     """Take each date of ``source`` through Bronze and Silver to Gold.
 
     A date's attempts are started in order until one does not fail. A failed attempt changes no
-    layer, so it can neither spoil an earlier snapshot of its day nor leave pages to its restart. A
-    run that reaches its end replaces the date in Bronze and, unless it is empty, in the other two.
+    layer, so it can neither spoil an earlier snapshot of its day nor leave pages to its restart. An
+    empty run writes only its manifest. Any other replaces the date in all three layers.
 
     Returns one row per started run: its ``outcome`` (failed, empty or loaded), the ``pages`` and
     ``records`` it took, and the ``silver_rows`` and ``gold_total`` that it left in storage.
     """
     responses = source.responses(spark, per_page)
     runs = _until_first_success(settle_runs(responses))
-    finished = [run for run in runs if run.ok]
-    land_runs(responses, finished, lake.bronze, per_page, replace_date=True)
-    loaded = [run.run_date for run in finished if run.pages]
-    reload_dates(lake.bronze.read_records(spark, Dates(loaded)), lake, loaded)
-
-    outcomes = [(run.run_date, run.attempt, run.outcome, run.pages, run.records) for run in runs]
-    stored = _stored_totals(spark, lake, Dates(loaded)).withColumn("outcome", F.lit("loaded"))
+    loaded = [run for run in runs if run.outcome == "loaded"]
+    land_runs(responses, loaded, lake.bronze, per_page, replace_date=True)
+    if empty := [run for run in runs if run.outcome == "empty"]:
+        land_runs(responses, empty, lake.bronze, per_page, replace_date=False)
+    days = [run.run_date for run in loaded]
+    written = reload_dates(lake.bronze.read_records(spark, Dates(days)), lake, days)
+
+    def outcome_of(run: Run) -> tuple:
+        silver_rows = written[run.run_date] if run in loaded else 0
+        return run.run_date, run.attempt, run.outcome, run.pages, run.records, silver_rows
+
+    gold = sum_counts(lake.gold.read(spark, Dates(days)), ["ingestion_date"], "gold_total")
+    totals = gold.selectExpr("ingestion_date AS run_date", "'loaded' AS outcome", "gold_total")
     return (
-        local_table(spark, outcomes, _OUTCOME)
-        .join(stored, ["run_date", "outcome"], "left")
-        .select(*_OUTCOME.names, "silver_rows", "gold_total")
+        local_table(spark, map(outcome_of, runs), _OUTCOME)
+        .join(totals, ["run_date", "outcome"], "left")
+        .select(*_OUTCOME.names, "gold_total")
         .fillna(0)
     )
 
@@ -68,9 +81,3 @@ def _until_first_success(runs: Sequence[Run]) -> list[Run]:
         if run.ok:
             done.add(run.run_date)
     return started
-
-
-def _stored_totals(spark: SparkSession, lake: Lake, dates: Dates) -> DataFrame:
-    silver = count_by(lake.silver.read(spark, dates), ["ingestion_date"], "silver_rows")
-    gold = sum_counts(lake.gold.read(spark, dates), ["ingestion_date"], "gold_total")
-    return silver.join(gold, "ingestion_date").withColumnRenamed("ingestion_date", "run_date")

@@ -61,8 +61,7 @@ def build_silver(
     """
     day = lake.bronze.latest_date(spark) if date is None else date_text(date)
     records = lake.bronze.read_records(spark, Dates([day]), strict)
-    # Replacing clears the date before it writes, so first check that there is something to load.
-    if replace_date and not records.count():
+    if replace_date and records.isEmpty():
         return {day: 0}
     return {day: 0} | load_silver(records, lake.silver, [day] if replace_date else None)
 

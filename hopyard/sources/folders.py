@@ -75,6 +75,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path of the same file system that does not exist yet."""
+    file_system, destination = hadoop_path(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if exists(spark, target) or not file_system.rename(hadoop_path(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder and remove it after the block. After an error it stays, for recovery."""

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopyard.functions.dates import DateLike, today
 from hopyard.operators.snapshots import Dates
@@ -80,11 +79,8 @@ def scan_range(
     """Read Silver or Gold straight from its folders, with no catalog that could be out of date.
 
     ``last`` defaults to today in UTC; any other filter that is None does not apply. Only the files
-    of matching partitions are opened.
+    of matching partitions are listed.
     """
-    rows = table.read(spark, Dates(first=first, last=last or today()))
-    if country is not None:
-        rows = rows.where(F.col("country") == country)
-    if states is not None:
-        rows = rows.where(F.col("state").isin(list(states)))
-    return rows
+    places = {"country": None if country is None else [country], "state": states}
+    given = {key: values for key, values in places.items() if values is not None}
+    return table.read(spark, Dates(first=first, last=last or today()), **given)

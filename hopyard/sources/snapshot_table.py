@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopyard.functions.dates import DATE_SHAPE, DateLike, date_text
+from hopyard.functions.dates import DATE_SHAPE, DateLike, date_text, today
 from hopyard.operators.snapshots import ALL_DATES, Dates
 from hopyard.session import local_table, session_defaults
 from hopyard.sources import folders
@@ -24,6 +26,11 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# How Spark names partition folders: what stands for null, and which characters take three bytes.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_FOLDER_NAME_BYTES = 255
+
 
 class NoSnapshotError(LookupError):
     """A job needs a stored date and there is none."""
@@ -74,13 +81,19 @@ class SnapshotTable:
         """The dates on which a write has run to its end."""
         return [day for day in self.dates(spark) if folders.is_finished(spark, self.folder_of(day))]
 
-    def read(self, spark: SparkSession, dates: Dates = ALL_DATES) -> DataFrame:
-        """The rows of the chosen dates. The folders of other dates are not even listed."""
+    def read(
+        self, spark: SparkSession, dates: Dates = ALL_DATES, **values: Collection[str]
+    ) -> DataFrame:
+        """The rows of the chosen dates and, for any other partition key, of the given ``values``.
+
+        The folders of other partitions are not even listed.
+        """
         reader = spark.read.format(self.format)
         if self.format == "delta":
             rows = reader.load(self.path).where(dates.condition(F.col(self.date_key)))
-        elif chosen := dates.among(self.dates(spark)):
-            paths = [self.folder_of(date) for date in chosen]
+            for key, allowed in values.items():
+                rows = rows.where(F.col(key).isin(list(allowed)))
+        elif paths := self._folders(spark, dates, values):
             with folders.batched_listing(spark):
                 rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
         else:
@@ -89,7 +102,7 @@ class SnapshotTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> dict[str, int]:
         """Replace the partitions that receive rows, and return the rows written per date."""
-        written = self._write(rows, self.path, self.partition_keys, "dynamic")
+        written = self._write(rows, self.path, "dynamic")
         for date in written:
             if re.fullmatch(DATE_SHAPE, date):
                 folders.mark_finished(rows.sparkSession, self.folder_of(date))
@@ -98,17 +111,42 @@ class SnapshotTable:
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> dict[str, int]:
         """Make each of ``dates`` hold exactly its part of ``rows``, with no stale partition left.
 
-        All new dates share one write. A date that is already stored takes a write of its own.
+        The dates are written to a hidden folder and swapped in once all of them are complete, so a
+        failed write changes nothing. What they held before is kept under ``_retired``.
         """
-        date = F.col(self.date_key)
-        stored = set(self.dates(rows.sparkSession))
-        written = dict.fromkeys(sorted(dates), 0)
-        if new := [day for day in written if day not in stored]:
-            written |= self.overwrite_partitions(rows.where(date.isin(new)))
-        for day in sorted(stored.intersection(dates)):
-            written |= self._replace_date(rows.where(date == day), day)
+        spark, written = rows.sparkSession, dict.fromkeys(sorted(map(date_text, dates)), 0)
+        rows = rows.where(F.col(self.date_key).isin(list(written)))
+        if not written:
+            return written
+        if self.format == "delta":
+            where = f"{self.date_key} IN ({', '.join(map(repr, written))})"
+            return written | self._write(rows, self.path, "static", replaceWhere=where)
+        with folders.staging_folder(spark, f"{self.path}/_staging") as staging:
+            written |= self._write(rows, staging, "static")
+            for date, count in written.items():
+                was_stored = self.retire(spark, date)
+                if count:
+                    folders.move(spark, f"{staging}/{self.date_key}={date}", self.folder_of(date))
+                if count or was_stored:
+                    folders.mark_finished(spark, self.folder_of(date))
         return written
 
+    def retire(self, spark: SparkSession, date: str, **partition: str | None) -> bool:
+        """Take a date, or one partition of it, out of the table; return whether it was there.
+
+        No file is deleted. The folder moves to ``_retired``, where readers do not see it.
+        """
+        if self.format == "delta":
+            keys = {self.date_key: date, **partition}
+            where = " AND ".join(f"{key} <=> :{key}" for key in keys)
+            deleted = spark.sql(f"DELETE FROM delta.`{self.path}` WHERE {where}", keys)
+            return deleted.first().num_affected_rows != 0
+        found = self._folders(spark, Dates([date]), {key: [partition[key]] for key in partition})
+        shelf = f"{self.path}/_retired/{today()}-{uuid.uuid4().hex}"
+        for folder in found:
+            folders.move(spark, folder, shelf + folder.removeprefix(self.path))
+        return bool(found)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the partitions it fills, for rows already arranged into tasks."""
         return (
@@ -119,23 +157,43 @@ class SnapshotTable:
             .partitionBy(*self.partition_keys)
         )
 
-    def _replace_date(self, rows: DataFrame, date: str) -> dict[str, int]:
-        if self.format == "delta":
-            where = f"{self.date_key} = '{date_text(date)}'"
-            return self._write(rows, self.path, self.partition_keys, "static", replaceWhere=where)
-        return self._write(rows, self.folder_of(date), self.partition_keys[1:], "static")
-
-    def _write(
-        self, rows: DataFrame, path: str, keys: Sequence[str], mode: str, **options: str
-    ) -> dict[str, int]:
+    def _folders(
+        self, spark: SparkSession, dates: Dates, values: Mapping[str, Collection[str | None]]
+    ) -> list[str]:
+        """The stored folders of the dates, followed down as far as any key has ``values``."""
+        paths = [self.folder_of(date) for date in dates.among(self.dates(spark))]
+        depth = max(map(self.partition_keys.index, values), default=0)
+        for key in self.partition_keys[1 : depth + 1]:
+            paths = [
+                f"{path}/{key}={name}"
+                for path in paths
+                for name in folders.names_in(spark, path, f"{key}=")
+                if key not in values or _value_of(name) in values[key]
+            ]
+        return paths
+
+    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> dict[str, int]:
         """Write the rows and count those of each date during the same pass."""
         observation = Observation()
         per_date = F.expr(f"approx_top_k({self.date_key}, {_MAX_DATES}, {_MAX_DATES})")
-        arranged = rows.hint("rebalance", *keys) if self.rebalance else rows
-        counted = arranged.observe(observation, per_date.alias("dates"))
-        in_path = [key for key in self.partition_keys if key not in keys]
-        writer = self.writer(counted.drop(*in_path)).partitionBy(*keys)
+        rows = rows.withColumns({key: _as_folder_name(rows, key) for key in self.partition_keys})
+        arranged = rows.hint("rebalance", *self.partition_keys) if self.rebalance else rows
+        writer = self.writer(arranged.observe(observation, per_date.alias("dates")))
         # Many small partitions take long to write however few bytes they hold, so use every core.
         with session_defaults(rows.sparkSession, {_SMALLEST_TASK: "1"}):
             writer.options(partitionOverwriteMode=mode, **options).save(path)
         return dict(sorted(map(tuple, observation.get["dates"] or [])))
+
+
+def _value_of(folder_name: str) -> str | None:
+    return None if folder_name == _NULL_FOLDER else unquote(folder_name)
+
+
+def _as_folder_name(rows: DataFrame, key: str) -> Column:
+    """The key's value, or an error that shows the record if no folder can have so long a name."""
+    text, room = F.col(key).cast("string"), _FOLDER_NAME_BYTES - len(f"{key}=")
+    size = F.octet_length(text)
+    too_long = (3 * size > room) & (size + 2 * F.regexp_count(text, F.lit(_ESCAPED)) > room)
+    problem = F.lit(f"The {key} of this record is too long to name a folder: ")
+    error = F.raise_error(F.concat(problem, F.to_json(F.struct(*rows.columns))))
+    return F.when(too_long, error).otherwise(F.col(key))

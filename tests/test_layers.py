@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -138,6 +139,32 @@ def test_a_failed_refresh_leaves_every_layer_as_it_was(spark, lake):
     assert_rows(lake.bronze.read_manifests(spark), [(DAY, 200, 1, 1)])
 
 
+@pytest.mark.parametrize("state", ["x" * 300, "/" * 90])
+def test_a_rerun_that_cannot_be_written_names_the_record_and_keeps_the_snapshot(spark, lake, state):
+    run_refresh(spark, lake, response(1, [record("a", state="y" * 249)]))
+    with pytest.raises(PySparkException, match='too long to name a folder: .*"id":"culprit"'):
+        run_refresh(spark, lake, response(1, [record("b"), record("culprit", state=state)]))
+    assert_rows(lake.silver.read(spark).select("id"), [("a",)])
+    assert_rows(lake.gold.read(spark).select("breweries_count"), [(1,)])
+
+
+def test_a_failure_inside_the_writer_keeps_the_snapshot(spark, lake):
+    unshuffled = replace(lake.silver, rebalance=False)
+    unshuffled.replace_dates(silver(spark, [listing("a")]), [DAY])
+    failing = lake.silver.read(spark).withColumn("name", F.raise_error("planned").cast("string"))
+    with pytest.raises(PySparkException, match="planned"):
+        unshuffled.replace_dates(failing, [DAY])
+    assert_rows(lake.silver.read(spark).select("name"), [("Brewery a",)])
+
+
+def test_an_empty_refresh_writes_only_its_manifest(spark, lake):
+    run_refresh(spark, lake, response(1, [record("a")]))
+    assert_rows(run_refresh(spark, lake, response(1, [])), [(DAY, 1, "empty", 0, 0, 0, 0)])
+    assert_rows(lake.bronze.read_manifests(spark), [(DAY, 200, 0, 0)])
+    for rows in (lake.bronze.read_records(spark), lake.silver.read(spark)):
+        assert_rows(rows.select("id"), [("a",)])
+
+
 def test_a_restarted_refresh_keeps_no_page_of_the_failed_attempt(spark, lake):
     failing = response(1, [record("a")]), response(2, [record("b")]), response(3, "[")
     second, unneeded = response(1, [record("c")] * 2, attempt=2), response(1, [], attempt=3)
@@ -157,6 +184,7 @@ def test_a_range_scan_opens_only_matching_files(spark, lake):
             Path(lake.silver.path, file).write_text("no longer Parquet")
     found = scan_range(spark, lake.silver, country="Tessa", states=["North", "Nowhere"])
     assert_rows(found.select("id", "ingestion_date"), [("a", "2024-01-01"), ("a", DAY)])
+    assert len(found.inputFiles()) == 2
 
 
 def test_a_hot_partition_is_split_over_tasks_and_small_ones_get_one_file(spark, lake):
