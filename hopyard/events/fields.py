@@ -9,7 +9,7 @@ from operator import and_, getitem, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopyard.functions.json import keep_number_text, parse_object, schema_for_paths
+from hopyard.functions.json import as_written, keep_number_text, parse_object, schema_for_paths
 
 Pattern = Mapping[str, Collection[str]]
 
@@ -30,6 +30,9 @@ EXECUTION_EVENT = {
     "detail-type": ("Step Functions Execution Status Change",),
 }
 
+# What marks an event as a change in the state of a job run.
+JOB_EVENT = {"source": ("aws.glue",), "detail-type": ("Glue Job State Change",)}
+
 # The statuses of an execution.
 RUNNING = "RUNNING"
 SUCCEEDED = "SUCCEEDED"
@@ -50,7 +53,7 @@ def extract_fields(
 
     def value_at(path: str) -> Column:
         layer = next(number for number, paths in enumerate(layers) if path in paths)
-        return reduce(getitem, path.split("."), F.col(f"_event{layer}"))
+        return as_written(reduce(getitem, path.split("."), F.col(f"_event{layer}")))
 
     parsed = [
         parse_object(F.col("payload"), schema_for_paths(paths)).alias(f"_event{number}")

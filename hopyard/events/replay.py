@@ -6,7 +6,6 @@ string that is among ``allowed_values``.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -14,17 +13,12 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from hopyard.functions.json import parse_document
+from hopyard.functions.json import MEMBERS, STRING_TAG, last_per_key, parse_document, tag_strings
 from hopyard.operators.counting import count_by
 from hopyard.session import materialize
 
 _TERM = ["field_path", "text"]
-# Dotted paths that mean the same in Spark's own path syntax.
-_PLAIN_PATH = re.compile(r"[^.\[\s]+(\.[^.\[\s]+)*")
-# How a number, boolean, array or object can begin when it is read as text.
-_LIKE_ANOTHER_TYPE = re.compile(r"[-\d\[{]|true|false|Infinity")
 
 
 def rule_matches(deliveries: DataFrame, rules: DataFrame, inline_limit: int = 200) -> DataFrame:
@@ -37,10 +31,10 @@ def rule_matches(deliveries: DataFrame, rules: DataFrame, inline_limit: int = 20
     terms = rules.select(
         "rule_name", "field_path", F.explode_outer(F.array_distinct("allowed_values")).alias("text")
     )
-    document = parse_document(F.col("payload"), VariantType())
+    document = last_per_key(parse_document(tag_strings(F.col("payload")), MEMBERS))
     events = deliveries.select("delivery_id", F.explode(F.array(document)).alias("event"))
     few = terms.take(inline_limit + 1)
-    if 0 < len(few) <= inline_limit and all(_PLAIN_PATH.fullmatch(t.field_path) for t in few):
+    if 0 < len(few) <= inline_limit:
         matched = _match_inline(events, few)
     else:
         matched = _match_by_join(events, terms.distinct())
@@ -52,20 +46,26 @@ def rule_matches(deliveries: DataFrame, rules: DataFrame, inline_limit: int = 20
     ).where(F.col("rule_name").isNotNull())
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _members(value: Column) -> Column:
+    """The members of a tagged value that is an object; null for any other."""
+    return F.when(value.startswith("{"), last_per_key(F.from_json(value, MEMBERS)))
 
 
 def _match_inline(events: DataFrame, terms: Sequence[Row]) -> DataFrame:
-    rules: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    rules: dict[str, dict[tuple, list[str]]] = defaultdict(lambda: defaultdict(list))
+    # Each object on the way to a field is parsed once, into a column of its own.
+    objects: dict[tuple, str] = {(): "event"}
     for rule_name, path, text in terms:
-        rules[rule_name][path].append(text)
+        keys = tuple(STRING_TAG + key for key in path.split("."))
+        rules[rule_name][keys] += [] if text is None else [STRING_TAG + text]
+        for outer in (keys[:depth] for depth in range(1, len(keys))):
+            if outer not in objects:
+                objects[outer] = f"object{len(objects)}"
+                value = F.col(objects[outer[:-1]])[outer[-1]]
+                events = events.withColumn(objects[outer], _members(value))
 
-    def holds(path: str, allowed: list[str]) -> Column:
-        is_allowed = F.try_variant_get("event", f"$.{path}", "string").isin(allowed)
-        if not any(text and _LIKE_ANOTHER_TYPE.match(text) for text in allowed):
-            return is_allowed
-        return is_allowed & _is_string(F.try_variant_get("event", f"$.{path}", "variant"))
+    def holds(keys: tuple, allowed: list[str]) -> Column:
+        return F.col(objects[keys[:-1]])[keys[-1]].isin(allowed)
 
     names = (
         F.when(reduce(and_, map(holds, conditions, conditions.values())), rule_name)
@@ -107,20 +107,20 @@ def _match_by_join(events: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _strings(events: DataFrame, depth: int) -> DataFrame:
     """One row per JSON string of an event, with its dotted path of at most ``depth`` keys."""
-    values = events.withColumn("field_path", F.lit(None).cast("string"))
-    for _ in range(depth):
+    key, path, value = F.substr("key", F.lit(2)), F.col("field_path"), F.col("value")
+    values = events.withColumns(dict.fromkeys(("field_path", "value"), F.lit(None).cast("string")))
+    for level in range(depth):
         # Objects give way to their members; anything else passes through under a null key.
-        members = F.explode_outer(F.col("event").try_cast("map<string,variant>"))
-        key, path = F.col("key"), F.col("field_path")
+        members = F.explode_outer(_members(value) if level else "event")
         values = (
             values.select("*", members.alias("key", "member"))
             .where(key.isNull() | ~key.contains("."))
             .select(
                 "delivery_id",
-                F.coalesce("member", F.when(key.isNull(), F.col("event"))).alias("event"),
+                F.when(key.isNull(), value).otherwise(F.col("member")).alias("value"),
                 F.coalesce(F.concat(path, F.lit("."), key), key, path).alias("field_path"),
             )
         )
-    return values.where(_is_string(F.col("event"))).select(
-        "delivery_id", "field_path", F.col("event").cast("string").alias("text")
+    return values.where(value.startswith(STRING_TAG)).select(
+        "delivery_id", "field_path", F.substr(value, F.lit(2)).alias("text")
     )

@@ -2,15 +2,17 @@
 
 Left to itself, ``from_json`` accepts single quotes, ignores whatever follows the first value and
 salvages the start of a text that was cut short. Here a text is one complete document or it is null.
+An object may repeat a key, and then the last member counts.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from hopyard.schemas import schema_of
 
@@ -20,15 +22,21 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 _ANY_OBJECT = StructType([])
+MEMBERS = MapType(StringType(), StringType())
+
+# Sets apart what is added to a text before parsing. No input can know it, so none can imitate it.
+_MARK = secrets.token_hex(8)
 
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_END_OF_VALUE = r"\s*+[,}\]]"
 # Integers, and short decimals of ordinary size: Spark prints these back as they were written.
-_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))[\s,}]"
-_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_PLAIN_NUMBER}){_NUMBER}(?=[\s,}}])"
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))"
+_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_PLAIN_NUMBER}{_END_OF_VALUE}){_NUMBER}(?={_END_OF_VALUE})"
 
-# The JSON type behind each variant type that is no number, by the first letters of its name.
-_JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
+STRING_TAG = "'"
+# The JSON type of each tagged value that is no number, by its first character.
+_JSON_TYPES = {STRING_TAG: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,23 +45,29 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_enclosed(text: Column, data_type: DataType) -> Column:
-    """Parse ``text`` inside an envelope whose last member is only reached if nothing is amiss."""
-    envelope = schema_of(
-        ("documents", "closed", "rejected"), documents=ArrayType(data_type), closed=BooleanType()
-    )
-    enclosed = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, envelope, _STRICT)
+    """Parse ``text`` as the first of two members whose keys it cannot spell.
+
+    Only a text that is exactly one value leaves an object with those two members and no other.
+    """
+    envelope = schema_of(("members", "rejected"), members=MapType(StringType(), data_type))
+    opening, closing = f'{{"members":{{"{_MARK}<":', f',"{_MARK}>":null}}}}'
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), envelope, _STRICT)
 
 
 def _is_sound(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["rejected"].isNull() & (F.size(envelope["documents"]) == 1)
+    intact = F.map_keys(envelope["members"]) == F.lit([f"{_MARK}<", f"{_MARK}>"])
+    return intact & envelope["rejected"].isNull()
+
+
+def _content(envelope: Column) -> Column:
+    return envelope["members"][f"{_MARK}<"]
 
 
 def parse_document(text: Column, data_type: DataType) -> Column:
     """The value of ``text`` if it is exactly one valid JSON document of that type, else null."""
     return _with_value(
         _parse_enclosed(text, data_type),
-        lambda envelope: F.when(_is_sound(envelope), F.get(envelope["documents"], 0)),
+        lambda envelope: F.when(_is_sound(envelope), _content(envelope)),
     )
 
 
@@ -62,7 +76,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     is_object = _with_value(_parse_enclosed(text, _ANY_OBJECT), _is_sound)
     return _with_value(
         _parse_enclosed(text, schema),
-        lambda envelope: F.when(_is_sound(envelope) | is_object, F.get(envelope["documents"], 0)),
+        lambda envelope: F.when(_is_sound(envelope) | is_object, _content(envelope)),
     )
 
 
@@ -96,22 +110,54 @@ def array_length(text: Column) -> Column:
 
 
 def keep_number_text(text: Column) -> Column:
-    """Put quotes around the members whose numbers would change when read into a text column.
+    """Hide in marked strings the numbers that would change when read into a text column.
 
-    Spark takes such a number through a double, so ``0.00012`` would become ``1.2E-4``.
+    Spark takes such a number through a double, so ``0.00012`` would become ``1.2E-4``. Every field
+    that is parsed from the result must pass through :func:`as_written`.
     """
-    # Every other string is matched too, and put back unchanged, so that no match starts inside one.
-    member_or_string = rf'(")({_REST_OF_STRING}\s*+:\s*+)({_FRAGILE_NUMBER})|("{_REST_OF_STRING})'
-    quoted = F.regexp_replace(text, member_or_string, "$1$2$1$3$1$4")
+    # Each match starts where the last one ended and steps over whole strings.
+    passed = rf'(?:[^":,\[]++|"{_REST_OF_STRING}|[:,\[](?!\s*+{_FRAGILE_NUMBER}))*+'
+    marked = F.regexp_replace(text, rf"\G({passed}[:,\[]\s*+)({_NUMBER})", f'$1"{_MARK}$2"')
     # Few texts have such a number, and searching is much cheaper than replacing.
-    return F.when(text.rlike(rf':(?<=["\s]:)\s*+{_FRAGILE_NUMBER}'), quoted).otherwise(text)
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}"), marked).otherwise(text)
+
+
+def as_written(field: Column) -> Column:
+    """A text field with the numbers that :func:`keep_number_text` hid put back, at any depth."""
+    restored = F.regexp_replace(field, f'"{_MARK}([^"]*)"|{_MARK}', "$1")
+    return F.when(field.contains(_MARK), restored).otherwise(field)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
+def fields_as_written(record: str, schema: StructType) -> list[Column]:
+    """The text fields of a struct column as columns, each through :func:`as_written`."""
+    return [as_written(F.col(record)[name]).alias(name) for name in schema.names]
+
+
+def tag_strings(text: Column) -> Column:
+    """Start every string and key with ``STRING_TAG``, so that values read as text keep a type."""
+    return F.regexp_replace(text, f'"({_REST_OF_STRING}?)', f'"{STRING_TAG}$1')
+
+
+def json_type(tagged: Column) -> Column:
+    """The JSON type of a tagged value: string, number, boolean, null, array or object."""
     names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
-    variant_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return F.coalesce(names[F.substring(variant_type, 1, 3)], F.lit("number"))
+    named = F.coalesce(names[F.substring(tagged, 1, 1)], F.lit("number"))
+    return F.when(tagged.isNull(), "null").otherwise(named)
+
+
+def last_per_key(members: Column) -> Column:
+    """A parsed object without the earlier members of any key that it repeats."""
+
+    def thinned(parsed: Column) -> Column:
+        keys, count = F.map_keys(parsed), F.size(parsed)
+        last = F.filter(
+            F.map_entries(parsed),
+            lambda entry, place: F.array_position(F.reverse(keys), entry["key"]) == count - place,
+        )
+        repeats = F.size(F.array_distinct(keys)) < count
+        return F.when(repeats, F.map_from_entries(last)).otherwise(parsed)
+
+    return _with_value(members, thinned)
 
 
 def schema_for_paths(paths: Iterable[str]) -> StructType:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from hopyard.functions.json import keep_number_text, parse_array
+from hopyard.functions.json import as_written, keep_number_text, parse_array
 from hopyard.schemas import schema_of
 from hopyard.session import local_table
 from hopyard.sources.bronze import Bronze, page_folder
@@ -78,7 +78,7 @@ def page_inventory(pages: DataFrame) -> DataFrame:
             "run_date",
             page_folder(F.col("page")).alias("page_folder"),
             F.array_size(records).cast("long").alias("records"),
-            F.try_element_at(records, F.lit(1))["id"].alias("first_id"),
-            F.try_element_at(records, F.lit(-1))["id"].alias("last_id"),
+            as_written(F.try_element_at(records, F.lit(1))["id"]).alias("first_id"),
+            as_written(F.try_element_at(records, F.lit(-1))["id"]).alias("last_id"),
         )
     )

@@ -6,10 +6,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
 from hopyard.functions.dates import is_date_shaped
-from hopyard.functions.json import array_length, json_type, parse_object_array
+from hopyard.functions.json import (
+    MEMBERS,
+    array_length,
+    json_type,
+    last_per_key,
+    parse_object_array,
+    tag_strings,
+)
 from hopyard.operators.cleaning import BREWERY_RULES
 from hopyard.operators.counting import count_by, on_every_date
 from hopyard.operators.snapshots import distinct_dates
@@ -32,8 +38,9 @@ def validate_pages(pages: DataFrame, quarantine: SnapshotTable, strict: bool = F
     """Give each page a ``verdict``: stray_folder, malformed or ok.
 
     For a sound page, ``records`` is its length and ``incomplete_records`` counts those that lack a
-    key which cleaning requires. Malformed pages are copied unchanged to ``quarantine``; after that,
-    ``strict`` raises an error that names the first. Every page is parsed once.
+    key which cleaning requires. Each validated date's malformed pages, unchanged, replace what
+    ``quarantine`` held of it; after that, ``strict`` raises an error that names the first. Every
+    page is parsed once.
     """
     required = F.lit(list(BREWERY_RULES.required))
 
@@ -43,7 +50,7 @@ def validate_pages(pages: DataFrame, quarantine: SnapshotTable, strict: bool = F
     dated, records = is_date_shaped(F.col("run_date")), F.col("parsed")
     malformed = dated & records.isNull()
     verdict = F.when(~dated, "stray_folder").when(malformed, "malformed").otherwise("ok")
-    parsed = parse_object_array(F.col("body"), MapType(StringType(), StringType()))
+    parsed = parse_object_array(F.col("body"), MEMBERS)
     judged = pages.withColumn("parsed", F.when(dated, parsed)).select(
         "run_date",
         "page",
@@ -54,12 +61,14 @@ def validate_pages(pages: DataFrame, quarantine: SnapshotTable, strict: bool = F
     )
     set_aside = F.col("verdict") == "malformed"
     verdicts, seen = materialize_measured(
-        judged, "verdicts", first=F.min(F.when(set_aside, F.struct("run_date", "page")))
+        judged,
+        "verdicts",
+        first=F.min(F.when(set_aside, F.struct("run_date", "page"))),
+        dates=F.collect_set(F.when(dated, F.col("run_date"))),
     )
-    if first := seen["first"]:
-        quarantine.overwrite_partitions(verdicts.where(set_aside).select(*PAGE.names))
-        if strict:
-            raise MalformedPageError(f"Malformed page {first.page} of run_date={first.run_date}")
+    quarantine.replace_dates(verdicts.where(set_aside).select(*PAGE.names), seen["dates"])
+    if strict and (first := seen["first"]):
+        raise MalformedPageError(f"Malformed page {first.page} of run_date={first.run_date}")
     return verdicts.drop("body")
 
 
@@ -69,14 +78,14 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     A new field shows as ``previous_records`` 0, a vanished one as ``records`` 0, and a change of
     type as one of each. Malformed pages and stray folders are left out.
     """
-    records = parse_object_array(F.col("body"), MapType(StringType(), VariantType()))
+    records = parse_object_array(tag_strings(F.col("body")), MEMBERS)
     # The outer explodes keep a date whose sound pages hold no field at all, under a null field.
     members = (
         pages.where(is_date_shaped(F.col("run_date")))
         .select("run_date", F.explode(F.array_compact(F.array(records))).alias("records"))
         .select("run_date", F.explode_outer("records").alias("record"))
-        .select("run_date", F.explode_outer("record").alias("field", "value"))
-        .withColumn("json_type", json_type(F.col("value")))
+        .select("run_date", F.explode_outer(last_per_key(F.col("record"))).alias("key", "value"))
+        .withColumns({"field": F.substr("key", F.lit(2)), "json_type": json_type(F.col("value"))})
     )
     member = ["field", "json_type"]
     counts = materialize(count_by(members, ["run_date", *member], "records"), "fields")

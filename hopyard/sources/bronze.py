@@ -14,20 +14,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from hopyard.functions.dates import DateLike, is_date_shaped
-from hopyard.functions.json import keep_number_text, parse_objects
+from hopyard.functions.json import fields_as_written, keep_number_text, parse_objects
 from hopyard.operators.snapshots import ALL_DATES, Dates
 from hopyard.schemas import MANIFEST, PAGE, RECORD, schema_of
-from hopyard.session import local_table, on_all_cores
+from hopyard.session import local_table, materialize, on_all_cores, session_defaults
 from hopyard.sources import folders
 from hopyard.sources.snapshot_table import SnapshotTable
+from hopyard.sources.tables import file_stream
 
 _MANIFEST_FILE = "manifest.json"
 _PAGE_FILE = r"/run_date=([^/]+)/page=(-?[0-9]+)/[^/]+\z"
 # A manifest lies one level above the pages, which rules out Spark's partition discovery.
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
 def page_folder(page: Column) -> Column:
@@ -48,11 +50,12 @@ def parse_pages(pages: DataFrame, schema: StructType = RECORD, strict: bool = Fa
     """
     unreadable = malformed_page_error() if strict else F.array(F.lit(None).cast(schema))
     records = F.coalesce(parse_objects(F.col("body"), schema), unreadable)
+    fields = fields_as_written("record", schema)
     return (
         pages.where(is_date_shaped(F.col("run_date")))
         .withColumn("body", keep_number_text(F.col("body")))
         .select("run_date", "page", F.explode(records).alias("record"))
-        .select("run_date", "page", "record.*", F.col("record").isNull().alias("corrupt"))
+        .select("run_date", "page", *fields, F.col("record").isNull().alias("corrupt"))
     )
 
 
@@ -70,6 +73,21 @@ def _as_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_distinct_names(kind: DataType) -> DataType:
+    """The type with no two fields of a struct named alike, case aside. Lower case is preferred."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names, taken = {}, set()
+    for original in sorted(kind.names, reverse=True):
+        names[original] = original
+        while names[original].lower() in taken:
+            names[original] += "_"
+        taken.add(names[original].lower())
+    return StructType([StructField(names[f.name], _with_distinct_names(f.dataType)) for f in kind])
+
+
 @dataclass(frozen=True)
 class Bronze:
     """The Bronze folder of one dataset."""
@@ -120,7 +138,7 @@ class Bronze:
 
     def stream_pages(self, spark: SparkSession, pages_per_batch: int = 500_000) -> DataFrame:
         """The pages as they land. A page that a rerun replaces arrives again."""
-        reader = spark.readStream.options(
+        reader = file_stream(spark).options(
             maxFilesPerTrigger=pages_per_batch, ignoreMissingFiles=True
         )
         return _as_pages(reader.text(self.path, **_WHOLE_FILES))
@@ -134,13 +152,19 @@ class Bronze:
     def read_inferred(self, spark: SparkSession, date: DateLike) -> DataFrame:
         """One date's records with every field they have, at the price of a pass to infer types.
 
-        Field names that differ only in case are an error unless ``spark.sql.caseSensitive`` is set.
+        Of field names that differ only in case, all but one get underscores appended.
         """
         folder = self._files.folder_of(date)
         if not folders.names_in(spark, folder, "page="):
             return spark.range(0).select()
-        with folders.batched_listing(spark):
-            return spark.read.json(f"{folder}/page=*", multiLine=True, recursiveFileLookup=True)
+        with folders.batched_listing(spark), session_defaults(spark, _CASE_SENSITIVE):
+            records = spark.read.json(f"{folder}/page=*", multiLine=True, recursiveFileLookup=True)
+            distinct = _with_distinct_names(records.schema)
+            if distinct == records.schema:
+                return records
+            # Such files can only be scanned while the session tells the cases apart.
+            renamed = records.select(F.struct("*").cast(distinct).alias("record"))
+            return materialize(renamed.select("record.*"), "inferred")
 
     def _manifest_of(self, date: DateLike) -> str:
         return f"{self._files.folder_of(date)}/{_MANIFEST_FILE}"

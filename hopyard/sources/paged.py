@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hopyard.functions.json import array_length, keep_number_text, parse_array
+from hopyard.functions.json import array_length, fields_as_written, keep_number_text, parse_array
 from hopyard.schemas import RECORD, schema_of
 from hopyard.session import local_table
 
@@ -145,5 +145,5 @@ def read_records(spark: SparkSession, source: PageSource, per_page: int = PER_PA
         pages_taken(responses, [run for run in settle_runs(responses) if run.ok])
         .withColumn("body", keep_number_text(F.col("body")))
         .select(*RUN, "page", records)
-        .select(*RUN, "page", F.col("pos").cast("long"), "record.*")
+        .select(*RUN, "page", F.col("pos").cast("long"), *fields_as_written("record", RECORD))
     )

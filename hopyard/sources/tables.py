@@ -6,6 +6,7 @@ The functions in each package's ``queries`` module run a job on such a folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hopyard import schemas
@@ -36,5 +37,13 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """The Parquet files that arrive at ``path``. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = file_stream(spark).schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, also a moved or restored one with an old timestamp.
+
+    By default Spark skips files a week older than its newest. Now it remembers every file's name.
+    """
+    return spark.readStream.option("maxFileAge", "365000d")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hopyard.functions.dates import date_text, epoch_second, is_date_shaped, time_text
-from hopyard.functions.json import array_length, keep_number_text, parse_array, parse_objects
+from hopyard.functions.json import (
+    array_length,
+    as_written,
+    keep_number_text,
+    parse_array,
+    parse_objects,
+    tag_strings,
+)
 from hopyard.functions.text import fill_template, fold_spelling, phone_digits, website_host
 from hopyard.schemas import schema_of
 from tests.building import table
@@ -60,10 +68,50 @@ def test_numbers_keep_their_text(spark, numbers):
     numbers = [*numbers, "0.00012", "37.0", "1.50", "5e-05", "-0", "-0.0", "5551234567.0"]
     expected = {f'{{"k": "\\":1.50,", "a" : {number}\n}}': number for number in numbers}
     expected[json.dumps({"k": 1e-7, "a": ': 1.50, "b": 1.50}'})] = ': 1.50, "b": 1.50}'
-    value = parse_objects(keep_number_text(F.col("text")), WITH_A)[0]["a"]
+    nested = f'{{"lat":45.123456789,"all":[{",".join(numbers)}]}}'
+    expected[f'{{"a": {nested}}}'] = nested
+    value = as_written(parse_objects(keep_number_text(F.col("text")), WITH_A)[0]["a"])
     assert evaluate(spark, value, expected) == expected
 
 
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text()
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=5
+)
+
+
+@given(st.lists(st.lists(VALUES, max_size=3), min_size=30, max_size=30))
+def test_nested_values_read_as_in_the_standard_library(spark, values):
+    expected = {json.dumps({"a": value}, indent=1): value for value in values}
+    field = as_written(parse_objects(keep_number_text(F.col("text")), WITH_A)[0]["a"])
+    found = evaluate(spark, field, expected)
+    assert {text: repr(json.loads(found[text])) for text in found} == {
+        text: repr(value) for text, value in expected.items()
+    }
+
+
+@pytest.mark.parametrize("prepare", [lambda text: text, keep_number_text, tag_strings])
+def test_validity_is_judged_as_in_the_standard_library(spark, prepare):
+    def length(text: str) -> int | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return len(value) if isinstance(value, list) else None
+
+    draw = random.Random(0)
+    sound = '[{"a": [1.50, {"k": 1e-7, "k": "x\\""}], "b": null}, -0, true]'
+    inserts = [*'[]{}",:\\ 0.e-\n', "", "", "null", '],"x":[', '},"members":{"a":', ',"a":']
+    texts = ['[{"id":"a"}]],"x":[1', '[1],"x":1', '[1]},"x":{"y":1', "[1]}}", '[1],"rejected":null']
+    for _ in range(4000):
+        text = sound
+        for at in draw.sample(range(len(sound) + 1), draw.randint(1, 2)):
+            text = text[:at] + draw.choice(inserts) + text[at + draw.randrange(2) :]
+        texts.append(text)
+    expected = {text: length(text) for text in texts}
+    assert evaluate(spark, array_length(prepare(F.col("text"))), expected) == expected
+
+
 def test_event_times_are_strict_and_read_back_unchanged(spark):
     valid = ["2025-03-09T02:30:00Z", "1969-12-31T23:59:59Z", "2024-02-29T00:00:00Z"]
     invalid = [None, "", "2025-02-29T00:00:00Z", "2025-03-09T24:00:00Z", "2025-03-09T02:30:60Z"]

@@ -140,6 +140,13 @@ def test_pages_landed_by_another_tool_are_read_too(spark, lake):
     assert_rows(lake.bronze.read_inferred(spark, DAY).select("id", "taps"), [("a", 12)])
 
 
+def test_inference_keeps_fields_that_differ_only_in_case(spark, lake):
+    records = [{"name": "a", "Name": "b", "taps": [{"ID": 1, "id": 2}]}]
+    lake.bronze.write_pages(table(spark, PAGE, [page(1, records)]))
+    inferred = lake.bronze.read_inferred(spark, DAY)
+    assert_rows(inferred.select("name", "Name_", "taps.id"), [("a", "b", [2])])
+
+
 def test_inference_finds_the_same_records_as_the_declared_schema(spark, sample_extracts):
     inferred = bronze_inferred_scan(spark, sample_extracts).select("id", "name", "state")
     sql = f"""
