@@ -16,14 +16,16 @@ from hopyard.operators.counting import count_by
 from hopyard.operators.joins import salted_join
 from hopyard.operators.nearest import nearest_neighbours
 from hopyard.operators.proximity import Neighbourhoods
-from hopyard.session import materialize
+from hopyard.session import frees_scratch, materialize
 
 
+@frees_scratch
 def nearest_brewery(listings: DataFrame) -> DataFrame:
     """Each placed brewery's nearest other one, however far; within a millimetre, the least id."""
     return nearest_neighbours(stored_points(listings))
 
 
+@frees_scratch
 def neighbours_within(listings: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """How many other breweries, and how many of the same type, lie within the radius of each."""
     points = stored_points(listings, "brewery_type")
@@ -41,7 +43,7 @@ def neighbours_within(listings: DataFrame, radius_km: float = 1.0) -> DataFrame:
         return F.sum(F.when(in_class, F.col("weight") - 1).otherwise(0))
 
     return (
-        salted_join(members, nearby, site)
+        salted_join(members, nearby, site, sizes=sites)
         .groupBy("id")
         .agg(
             others(of_any_type).alias("neighbours"),
@@ -50,6 +52,7 @@ def neighbours_within(listings: DataFrame, radius_km: float = 1.0) -> DataFrame:
     )
 
 
+@frees_scratch
 def districts(listings: DataFrame, radius_km: float = 1.0, min_neighbours: int = 3) -> DataFrame:
     """Group breweries into dense districts by chains of close neighbours (DBSCAN).
 
@@ -66,8 +69,8 @@ def districts(listings: DataFrame, radius_km: float = 1.0, min_neighbours: int =
 
     # The cores of a clique all neighbour each other, so one leader stands for them in the graph.
     in_cliques = cores.withColumn("clique", neighbourhoods.clique())
-    leaders = in_cliques.groupBy("clique").agg(F.min("id").alias("leader"))
-    led = materialize(salted_join(in_cliques, leaders, ["clique"]).select(*AXES, "leader"), "led")
+    leaders = materialize(in_cliques.groupBy("clique").agg(F.min("id").alias("leader")), "leaders")
+    led = materialize(in_cliques.join(leaders, "clique").select(*AXES, "leader"), "led")
     centres = sites.select(*AXES).join(led.toDF(*AXES, "own_leader"), list(AXES), "left")
     leaders_nearby = neighbourhoods.sum_nearby(centres, led.withColumn("weight", F.lit(1)))
     touched = materialize(leaders_nearby, "leaders-nearby")
@@ -81,6 +84,6 @@ def districts(listings: DataFrame, radius_km: float = 1.0, min_neighbours: int =
             F.min(F.coalesce("district", "leader")).alias("district_id"),
         )
     )
-    return salted_join(points, labels, AXES, "left").select(
+    return salted_join(points, labels, AXES, "left", sizes=sites.drop("id")).select(
         "id", F.coalesce("kind", F.lit("isolated")).alias("kind"), "district_id"
     )

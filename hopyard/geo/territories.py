@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hopyard.functions.sphere import AXES, EARTH_RADIUS_KM, grid_cell
 from hopyard.geo.positions import stored_points
+from hopyard.session import frees_scratch
 
 # The globe has some 20,000 cells of this size. They are only refined while very few are occupied.
 _MAP_CELL_KM = 200.0
@@ -19,22 +20,32 @@ _MAP_REFINEMENT = 16
 _MAP_CELLS_PER_TERRITORY = 8
 _FINEST_MAP_CELL_KM = 1e-12
 _TRIALS = 20
-_MOST_STEPS = 100
+_STEPS_PER_TRIAL = 100
 
 
+class NotSettledError(RuntimeError):
+    """The territories were still shifting when the allowed passes ran out."""
+
+
+@frees_scratch
 def territories(
-    listings: DataFrame, count: int = 12, unsettled_share: float = 0.005, seed: int = 0
+    listings: DataFrame,
+    count: int = 12,
+    unsettled_share: float = 0.005,
+    seed: int = 0,
+    most_passes: int = 500,
 ) -> DataFrame:
     """Give each placed brewery a ``territory`` and that territory's centre in degrees.
 
     There are ``count`` territories, or one per position if there are fewer positions. A centre is
     the mean of its members, and at most ``unsettled_share`` of them are nearer to another centre.
+    If ``most_passes`` over the breweries do not achieve that, a ``NotSettledError`` is raised.
     """
     points = stored_points(listings)
     cells, weights = _coarse_map(points, count)
     if len(cells):
         start = _best_start(cells, weights, min(count, len(cells)), np.random.default_rng(seed))
-        anchors, centres = _settle(points, start, unsettled_share)
+        anchors, centres = _settle(points, start, unsettled_share, most_passes)
     else:
         anchors = centres = np.ones((1, len(AXES)))
 
@@ -68,11 +79,11 @@ def _onto_sphere(sums: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
 
 
 def _settle(
-    points: DataFrame, anchors: np.ndarray, unsettled_share: float
+    points: DataFrame, anchors: np.ndarray, unsettled_share: float, most_passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run k-means on all points; return the centres that assign them and the groups' means."""
     centres = anchors
-    for step in range(_MOST_STEPS + 1):
+    for _ in range(most_passes):
         moved = F.col("territory") != _nearest(anchors)
         groups = (
             points.withColumn("territory", _nearest(centres))
@@ -83,16 +94,15 @@ def _settle(
         totals = np.zeros((len(centres), 2 + len(AXES)))
         totals[[group[0] for group in groups]] = [group[1:] for group in groups]
         members, movers, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
-        settled = centres is not anchors and movers.sum() <= unsettled_share * members.sum()
-        if settled or step == _MOST_STEPS:
-            break
+        if centres is not anchors and movers.sum() <= unsettled_share * members.sum():
+            return anchors, centres
         anchors, centres = centres, _onto_sphere(sums, centres)
         if not members.all():
             # An empty territory starts again at the point that its centre serves worst.
             worst = points.orderBy(F.array_min(_squared_distances(centres)).desc()).first()
             centres[members.argmin()] = [worst[axis] for axis in AXES]
             anchors = centres
-    return anchors, centres
+    raise NotSettledError(f"The territories have not settled after {most_passes} passes")
 
 
 def _coarse_map(points: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +132,7 @@ def _best_start(
         while len(centres) < count and odds.any():
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MOST_STEPS):
+        for _ in range(_STEPS_PER_TRIAL):
             sums = np.zeros_like(centres)
             np.add.at(sums, distances(centres).argmin(axis=1), cells * weights[:, None])
             centres, before = _onto_sphere(sums, centres), centres

@@ -1,25 +1,20 @@
-"""A brewery's type from its name and from which details it lists: naive Bayes on tokens."""
+"""A brewery's type from its name and from which details it lists: naive Bayes on tokens.
 
-from __future__ import annotations
+The model is a table with one row per type and token that occur together, and it is applied by a
+join. It can therefore have any number of types and tokens.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.functions.text import blank_to_null, words
 from hopyard.learning.holdout import Predictions, score, split_of
-from hopyard.operators.ranking import top_k
-from hopyard.session import materialize
+from hopyard.operators.counting import count_by
+from hopyard.session import discard, frees_scratch, materialize, materialize_measured
 
-# The model has a weight per type and token, so these two numbers bound its size.
-_MOST_TYPES = 200
-_MOST_TOKENS = 20_000
-# A token on fewer training listings than this is somebody's proper name, not a sign of a type.
-_LEAST_LISTINGS_PER_TOKEN = 3
+_SMOOTHING = 0.1
 _TELLING_DETAILS = ("street", "phone", "website_url", "latitude")
 
 
@@ -32,13 +27,14 @@ def _tokens() -> Column:
         F.concat_ws(" ", F.lit("ends in both"), last_but_one, last),
     )
     gaps = (F.when(F.col(detail).isNull(), f"has no {detail}") for detail in _TELLING_DETAILS)
-    return F.concat(name, F.array_compact(F.array(*endings, *gaps)))
+    return F.array_union(name, F.array_compact(F.array(*endings, *gaps)))
 
 
 def predict_types(listings: DataFrame) -> Predictions:
     """Suggest a ``predicted_type`` for each listing, beside its ``split`` and ``known_type``.
 
-    Only training listings shape the model, its vocabulary included.
+    Only training listings shape the model. It chooses among the types that share a token with the
+    listing, and takes the commonest type if there is none.
     """
     known, predicted = F.col("known_type"), F.col("predicted_type")
     described = listings.withColumns(
@@ -48,35 +44,42 @@ def predict_types(listings: DataFrame) -> Predictions:
         }
     ).select("id", split_of(known).alias("split"), known, _tokens().alias("tokens"))
     examples = materialize(described, "examples")
-    training = examples.where(F.col("split") == "train")
-    per_type = training.groupBy("known_type").agg(
-        F.count("*").alias("listings"), F.sum(F.size("tokens")).alias("tokens")
+    training = examples.where(F.col("split") == "train").withColumnRenamed("known_type", "type")
+    totals = (F.count("*").alias("listings"), F.sum(F.size("tokens")).alias("type_tokens"))
+    types, seen = materialize_measured(
+        training.groupBy("type").agg(*totals),
+        "types",
+        commonest=F.min(F.struct(-F.col("listings"), "type"))["type"],
     )
-    commonest = top_k(per_type, _MOST_TYPES, "listings", "known_type").collect()
-    types = F.lit([row.known_type for row in commonest]).cast("array<string>")
+    guesses = _likeliest_types(examples, training, types)
+    commonest = F.lit(seen["commonest"]).cast("string")
+    guess = F.coalesce("type", commonest).alias("predicted_type")
+    judged = examples.join(guesses, "id", "left").select("id", "split", known, guess)
+    predictions = score(judged, known, predicted, commonest)
+    discard(examples, types, guesses)
+    return predictions
 
-    labelled = training.withColumn("label", F.array_position(types, known) - 1).where("label >= 0")
-    total_tokens = sum(row.tokens for row in commonest)
-    model = _fit(labelled, total_tokens) if len(commonest) > 1 else None
-    # With nothing that tells types apart, the best guess is the commonest, which is number 0.
-    judged = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0))
-    guess = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    return score(judged.select("id", "split", known, guess), known, predicted, F.get(types, 0))
 
+@frees_scratch
+def _likeliest_types(examples: DataFrame, training: DataFrame, types: DataFrame) -> DataFrame:
+    """``id`` and ``type`` for the examples that have a token which training has seen."""
+    token = F.explode("tokens").alias("token")
+    counts = materialize(count_by(training.select("type", token), ["type", "token"], "n"), "counts")
+    vocabulary, seen = materialize_measured(
+        counts.select("token").distinct(), "vocabulary", size=F.count("*")
+    )
+    present = materialize(examples.select("id", token).join(vocabulary, "token"), "present")
 
-def _fit(labelled: DataFrame, total_tokens: int) -> PipelineModel | None:
-    """The model that predicts ``label`` from ``tokens``; None if no token is frequent enough."""
-    # No more tokens than there is room for can be this frequent. Cutting the vocabulary off at its
-    # size instead would choose among equally frequent tokens by chance.
-    frequent = math.ceil(total_tokens / _MOST_TOKENS)
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=_MOST_TOKENS,
-        minDF=max(frequent, _LEAST_LISTINGS_PER_TOKEN),
-        binary=True,
-    ).fit(labelled)
-    features = counter.transform(labelled)
-    if not features.schema["features"].metadata["ml_attr"].get("num_attrs"):
-        return None
-    return PipelineModel([counter, NaiveBayes(smoothing=0.5).fit(features)])
+    # Every token has the smoothed share of an unseen one, and a gain with the types it has met.
+    gain = F.sum(F.log1p(F.col("n") / _SMOOTHING).cast("decimal(18, 12)")).alias("gain")
+    unseen = F.log(_SMOOTHING / (F.col("type_tokens") + _SMOOTHING * seen["size"]))
+    likelihood = F.log("listings") + F.col("known_tokens") * unseen + F.col("gain")
+    return (
+        present.join(counts, "token")
+        .groupBy("id", "type")
+        .agg(gain)
+        .join(types, "type")
+        .join(count_by(present, ["id"], "known_tokens"), "id")
+        .groupBy("id")
+        .agg(F.min(F.struct(-likelihood, "type"))["type"].alias("type"))
+    )

@@ -14,12 +14,13 @@ from hopyard.operators.counting import count_by
 from hopyard.operators.joins import salted_join
 from hopyard.operators.similar_text import similar_texts
 from hopyard.schemas import LOCATION
-from hopyard.session import materialize
+from hopyard.session import frees_scratch, materialize
 
 # A name that many listings share makes the square of that many pairs, so it is split early.
 _NAMESAKES_PER_TASK = 1_000
 
 
+@frees_scratch
 def duplicate_pairs(listings: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of listings in one city whose names, case aside, are at most ``max_edits`` apart.
 
@@ -35,12 +36,14 @@ def duplicate_pairs(listings: DataFrame, max_edits: int = 2) -> DataFrame:
     matches = similar_texts(names, max_edits).union(shared)
     for suffix, text in (("a", "text"), ("b", "other_text")):
         holders = named.toDF(f"id_{suffix}", "block", text)
-        matches = salted_join(holders, matches, ["block", text], "inner", _NAMESAKES_PER_TASK)
+        keys = ["block", text]
+        matches = salted_join(holders, matches, keys, "inner", _NAMESAKES_PER_TASK, sizes=names)
     return matches.where((F.col("edits") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "edits"
     )
 
 
+@frees_scratch
 def linked_groups(listings: DataFrame) -> DataFrame:
     """Group the listings that a shared phone number or website links, however indirectly.
 
@@ -54,7 +57,8 @@ def linked_groups(listings: DataFrame) -> DataFrame:
         .select(F.col("id").alias("node"), F.struct("kind", "contact").alias("key"))
     )
     linked = connected_components(star_edges(members)).toDF("id", "group_id")
-    sized = salted_join(linked, count_by(linked, ["group_id"], "group_size"), ["group_id"])
+    sizes = materialize(count_by(linked, ["group_id"], "group_size"), "group-sizes")
+    sized = salted_join(linked, sizes, ["group_id"], sizes=sizes)
     return stored.join(sized, "id", "left").select(
         "id",
         F.coalesce("group_id", "id").alias("group_id"),

@@ -17,14 +17,11 @@ from hopyard.session import discard, frees_scratch, materialize, materialize_mea
 def star_edges(members: DataFrame) -> DataFrame:
     """Edges that connect every ``node`` with the same ``key``: one per node, not one per pair.
 
-    ``members`` should be a stored table; see :func:`salted_join`.
+    ``members`` is read twice, so it should be a stored table.
     """
-    hubs = (
-        members.groupBy("key")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return salted_join(members, hubs, ["key"]).select("hub", "node")
+    groups = members.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    hubs = materialize(groups.where(F.col("members") > 1), "hubs")
+    return salted_join(members, hubs, ["key"], sizes=hubs.drop("hub")).select("hub", "node")
 
 
 @frees_scratch

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopyard.session import shuffle_partitions
-
-# Any key beyond this many of the most frequent ones holds less than that fraction of the rows.
-_MOST_FREQUENT = 256
+from hopyard.session import discard, materialize_measured, shuffle_partitions
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null."""
+    """An inner, left or anti join on ``keys`` in which null matches null."""
     key = F.struct(*keys)
     keyed_right = right.withColumn("_key", key).drop(*keys)
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
@@ -29,6 +25,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = 200_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of ``skewed`` over several tasks.
 
@@ -36,27 +33,22 @@ def salted_join(
     in ``other`` are copied to every slice. Adaptive execution does not do this for a join with an
     aggregate on the same key, nor for a join whose input is small and whose output is large.
 
-    ``skewed`` is read an extra time to find its hot keys, so pass a stored table.
+    ``sizes`` has the keys and then their numbers of rows. Without it, ``skewed`` is read an extra
+    time to count them, so pass a stored table.
     """
-    slices = _slices_per_key(skewed, keys, rows_per_task)
-    if slices is None:
+    sizes = (sizes or skewed.groupBy(*keys).count()).toDF(*keys, "_rows")
+    slices = F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_slices")
+    crowded = sizes.where(F.col("_rows") > rows_per_task).select(*keys, slices)
+    hot, seen = materialize_measured(crowded, "hot-keys", keys=F.count("*"))
+    if not seen["keys"]:
+        discard(hot)
         return skewed.join(other, list(keys), how)
-    on = [*keys, "_slice"]
-    tasks = shuffle_partitions(skewed.sparkSession)
-    dealt = skewed.withColumn("_slice", F.pmod(F.hash(*skewed.columns), slices))
-    copied = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    # Spark broadcasts the stored hot keys while they are few, and otherwise splits this join.
+    dealt, copied = (join_nulls_equal(side, hot, keys, "left") for side in (skewed, other))
+    count = F.coalesce("_slices", F.lit(1))
+    dealt = dealt.withColumn("_slice", F.pmod(F.hash(*skewed.columns), count))
+    copied = copied.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+    on, tasks = [*keys, "_slice"], shuffle_partitions(skewed.sparkSession)
     joined = dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on, how)
-    return joined.drop("_slice")
-
-
-def _slices_per_key(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> Column | None:
-    """The number of slices for a row's key, or None if no key needs more than one."""
-    digest = F.xxhash64(*keys)
-    sizes = df.groupBy(digest).count().where(F.col("count") > rows_per_task)
-    hottest = sizes.orderBy(F.desc("count")).limit(_MOST_FREQUENT).collect()
-    if not hottest:
-        return None
-    most = 4 * shuffle_partitions(df.sparkSession)
-    slices = {key: min(math.ceil(rows / rows_per_task), most) for key, rows in hottest}
-    lookup = F.create_map(*(F.lit(value) for entry in slices.items() for value in entry))
-    return F.when(digest.isin(*slices), lookup[digest]).otherwise(1)
+    return joined.drop("_slice", "_slices")

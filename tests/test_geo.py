@@ -9,7 +9,7 @@ import pytest
 
 from hopyard.geo.neighbours import districts, nearest_brewery, neighbours_within
 from hopyard.geo.queries import territory_clusters
-from hopyard.geo.territories import territories
+from hopyard.geo.territories import NotSettledError, territories
 from hopyard.operators.proximity import Neighbourhoods
 from hopyard.operators.snapshots import latest_listings
 from hopyard.sources.tables import read_table
@@ -133,3 +133,8 @@ def test_few_positions_get_a_territory_each_however_close(spark, positions):
     found = territories(silver(spark, rows)).collect()
     assert len(found) == 3 * positions
     assert {row.territory for row in found} == set(range(min(positions, 12)))
+
+
+def test_unsettled_territories_are_never_returned(spark, troublesome):
+    with pytest.raises(NotSettledError, match="after 1 passes"):
+        territories(silver(spark, troublesome), most_passes=1)

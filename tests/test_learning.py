@@ -58,6 +58,15 @@ def test_every_prediction_is_a_training_label(spark, extracts):
     assert {row[4:] for row in rows} <= {row[2:4] for row in rows if row.split == "train"}
 
 
+def test_every_one_of_many_separable_types_is_predicted(spark):
+    rows = [
+        listing(f"{n}-{end}", name=f"Style{n} Brewing", brewery_type=f"type {n}")
+        for n in range(250)
+        for end in "0abc"
+    ]
+    assert predict_types(silver(spark, rows)).accuracy == 1
+
+
 @pytest.mark.parametrize("taught", [[], ["Nano"], ["Nano", "large"]])
 def test_types_with_next_to_nothing_to_learn_from(spark, taught):
     rows = [listing(f"{n}x", name=None, brewery_type=label) for n, label in enumerate(taught)]

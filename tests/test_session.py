@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from hopyard.session import (
     CHECKPOINT_DIR,
     SHUFFLE_PARTITIONS,
+    discard,
+    frees_scratch,
     materialize,
     scratch_path,
     session_defaults,
 )
+from tests.comparing import assert_rows
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -19,6 +24,23 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in stored.inputFiles())
 
 
+def test_a_job_leaves_only_its_result_and_no_other_folder_can_be_discarded(spark, tmp_path):
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.iterdir())
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+
+    @frees_scratch
+    def doubled(numbers, times: int):
+        stored = materialize(numbers.selectExpr("2 * id AS id"), "step")
+        return doubled(stored, times - 1).where("id > 0") if times > 1 else stored
+
+    assert_rows(doubled(given, 3), [(8,), (16,)])
+    assert len(set(scratch.iterdir()) - earlier) == 1
+    discard(given)
+    assert given.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
