@@ -3,7 +3,8 @@
 Two listings match if the weights of what they agree on reach a threshold. Rather than score pairs,
 the job derives every smallest combination of evidence that reaches it and uses each as a join key.
 That finds all matches while the many branches of a chain, which share only a website, never meet.
-Listings with the same id are one brewery, and matches are followed transitively.
+A link that results is dropped again if too much of the other evidence contradicts it. Listings with
+the same id are one brewery, and matches are followed transitively.
 """
 
 from __future__ import annotations
@@ -12,23 +13,34 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations, product
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopyard.functions.sphere import grid_cell, is_plausible_position, to_space
+from hopyard.functions.sphere import (
+    AXES,
+    grid_cell,
+    is_plausible_position,
+    squared_length,
+    to_space,
+)
 from hopyard.functions.text import blank_to_null, phone_digits, website_host, words
 from hopyard.operators.components import connected_components, star_edges
 from hopyard.operators.similar_text import similar_texts
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.quality.silver import has_unknown_location
 from hopyard.schemas import ATTRIBUTES, LOCATION
-from hopyard.session import materialize
+from hopyard.session import frees_scratch, materialize
 
 _COORDINATES = ("longitude", "latitude")
 # Points closer than a quarter of a cell share a cell in at least one of four staggered grids.
 _GRID_SHIFTS = (0.0, 0.25, 0.5, 0.75)
+# Words that say what kind of business a name stands for, not which one.
+_TRADE_WORDS = (
+    "ale ales and beer beers brasserie brauerei brew brewers brewery brewhouse brewing brewpub "
+    "co company craft inc llc ltd pub taproom works"
+).split()
 
 
 @dataclass(frozen=True)
@@ -41,16 +53,22 @@ class MatchPolicy:
     Attributes:
         weights: what agreement on name, address, position, phone and website is worth.
         threshold: the total weight at which two listings match.
+        veto: the total weight of differing address, position, phone and website that parts them.
         name_edits: how many edits apart two names may be, after case, punctuation and "the".
+        letters_per_edit: each edit takes this many letters outside words such as "brewing".
         position_km: positions this close always agree; those seven times as far apart never do.
+        conflict_km: positions further apart than this differ.
     """
 
     weights: Mapping[str, int] = field(
         default_factory=lambda: {"name": 3, "address": 2, "position": 2, "phone": 1, "website": 1}
     )
     threshold: int = 5
+    veto: int = 3
     name_edits: int = 2
+    letters_per_edit: int = 4
     position_km: float = 0.06
+    conflict_km: float = 1.0
 
     def __post_init__(self) -> None:
         if not self.sufficient_evidence():
@@ -70,46 +88,64 @@ class MatchPolicy:
 DEFAULT_POLICY = MatchPolicy()
 
 
+@frees_scratch
 def resolve_entities(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
     """One master record for each real brewery, from its listings across all ids and dates.
 
     Each detail comes from the latest listing that has it. Coordinates are taken as a pair, and so
-    are country and state. ``listings`` counts the entity's ids, and ``active`` says whether the
-    latest snapshot has any of them.
+    are country and state. ``listings`` counts the entity's members, as in :func:`entity_members`,
+    and ``active`` says whether the latest snapshot has any of them.
     """
     variants = _stored_variants(silver)
-    masters = _master_records(variants.join(_members(variants, policy), "id"))
+    masters = _master_records(variants.join(_members(variants, policy).drop("id"), "listing"))
     return masters.withColumn("active", F.col("last_seen").isin(distinct_dates(silver)[-1:]))
 
 
+@frees_scratch
 def entity_members(silver: DataFrame, policy: MatchPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row per ``id`` that was ever listed, with its ``entity_id``, the entity's least id."""
+    """``id``, ``entity_id`` and ``listing`` for everything that was ever listed.
+
+    ``listing`` is the id. A null or empty id identifies nothing, so there it is "~" and a digest of
+    the row's values. ``entity_id`` is the entity's least ``listing``.
+    """
     return _members(_stored_variants(silver), policy)
 
 
 def _stored_variants(silver: DataFrame) -> DataFrame:
     """Each id's different sets of values and when they were listed: far fewer rows than Silver."""
     date = F.col("ingestion_date").try_cast("date")
+    by_content = F.concat(F.lit("~"), F.md5(F.to_json(F.struct("id", *ATTRIBUTES))))
     variants = (
-        silver.where(F.col("id").isNotNull())
-        .groupBy("id", *ATTRIBUTES)
+        silver.groupBy("id", *ATTRIBUTES)
         .agg(F.min(date).alias("first_seen"), F.max(date).alias("last_seen"))
+        .withColumn("listing", F.coalesce(blank_to_null(F.col("id")), by_content))
     )
     return materialize(variants, "variants")
 
 
 def _members(variants: DataFrame, policy: MatchPolicy) -> DataFrame:
-    keyed = _match_keys(_profiles(variants, policy), policy.sufficient_evidence())
-    edges = _match_edges(_with_shared_keys(materialize(keyed, "match-keys")), policy.name_edits)
-    entities = connected_components(edges).toDF("id", "entity_id")
+    profiles = materialize(_profiles(variants, policy), "profiles")
+    keyed = _with_shared_keys(_match_keys(profiles, policy.sufficient_evidence()))
+    links = _match_edges(keyed, policy).toDF("one", "other")
+    upheld = links.where(_conflict(F.col("one"), F.col("other"), policy) < policy.veto)
+    entities = connected_components(upheld.select("one.listing", "other.listing"))
     return (
-        variants.select("id")
+        variants.select("listing", "id")
         .distinct()
-        .join(entities, "id", "left")
-        .withColumn("entity_id", F.coalesce("entity_id", "id"))
+        .join(entities.toDF("listing", "entity_id"), "listing", "left")
+        .select("id", F.coalesce("entity_id", "listing").alias("entity_id"), "listing")
     )
 
 
+def _conflict(one: Column, other: Column, policy: MatchPolicy) -> Column:
+    """The weight of the evidence that both nodes have and in which they differ."""
+    differs = {kind: one[kind] != other[kind] for kind in ("address", "phone", "website")}
+    offsets = (one["point"][axis] - other["point"][axis] for axis in AXES)
+    differs["position"] = squared_length(offsets) > policy.conflict_km**2
+    weighed = (F.when(differs[kind], policy.weights.get(kind, 0)).otherwise(0) for kind in differs)
+    return reduce(add, weighed)
+
+
 def _master_records(variants: DataFrame) -> DataFrame:
     unpaired = [name for name in ATTRIBUTES if name not in _COORDINATES + LOCATION]
     usable = {
@@ -124,7 +160,7 @@ def _master_records(variants: DataFrame) -> DataFrame:
     }
     return variants.groupBy("entity_id").agg(
         *(latest[name].alias(name) for name in ATTRIBUTES),
-        F.count_distinct("id").alias("listings"),
+        F.count_distinct("listing").alias("listings"),
         F.min("first_seen").cast("string").alias("first_seen"),
         F.max("last_seen").cast("string").alias("last_seen"),
     )
@@ -141,10 +177,12 @@ def _profiles(variants: DataFrame, policy: MatchPolicy) -> DataFrame:
         cell = grid_cell(policy.position_km * len(_GRID_SHIFTS), shift)
         return F.when(is_plausible_position(latitude, longitude), cell)
 
+    region = F.concat_ws(", ", *map(plain, LOCATION))
     return variants.withColumns(to_space(latitude, longitude)).select(
-        "id",
+        "listing",
         plain("name").alias("name"),
-        F.concat(plain("street"), F.lit(", "), plain("city")).alias("address"),
+        F.concat(plain("street"), F.lit(", "), plain("city"), F.lit(", "), region).alias("address"),
+        F.when(is_plausible_position(latitude, longitude), F.struct(*AXES)).alias("point"),
         F.array(*map(position, _GRID_SHIFTS)).alias("position"),
         phone_digits(F.col("phone")).alias("phone"),
         website_host(F.col("website_url")).alias("website"),
@@ -152,10 +190,11 @@ def _profiles(variants: DataFrame, policy: MatchPolicy) -> DataFrame:
 
 
 def _match_keys(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:
-    """``id``, ``key`` and ``name`` for each rule for which a profile has all the evidence.
+    """``node``, ``key`` and ``name`` for each rule for which a profile has all the evidence.
 
-    The key is a hash of the evidence other than the name. Two ids match if they have the same key
-    and similar names; where a rule does without the name, that is empty.
+    The key is a hash of the evidence other than the name. Two nodes match if they have the same key
+    and similar names; where a rule does without the name, that is empty. A node is the listing with
+    the evidence that could contradict a match.
     """
 
     def readings(kind: str) -> list[Column]:
@@ -170,25 +209,33 @@ def _match_keys(profiles: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFr
             is_complete = reduce(and_, (part.isNotNull() for part in parts), F.lit(True))
             key = F.when(is_complete, F.xxhash64(F.lit(len(entries)), *parts))
             entries.append(F.struct(key.alias("key"), name.alias("name")))
-    return profiles.select("id", F.inline(F.array(*entries))).dropna()
+    node = F.struct("listing", "address", "point", "phone", "website").alias("node")
+    return profiles.select(node, F.inline(F.array(*entries))).dropna()
 
 
 def _with_shared_keys(keyed: DataFrame) -> DataFrame:
-    """Leave out the keys that belong to a single id, which are nearly all of them."""
-    holder = F.xxhash64("id")
+    """Leave out the keys that belong to a single listing, which are nearly all of them."""
+    holder = F.xxhash64("node.listing")
     holders = keyed.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("several"))
     shared = materialize(holders.where("several").select("key"), "shared-keys")
     return keyed.join(shared, "key", "left_semi")
 
 
-def _match_edges(keyed: DataFrame, max_edits: int) -> DataFrame:
-    """Edges between the ids that share a key and have equal or similar names."""
-    namesakes = keyed.selectExpr("id AS node", "struct(key AS block, name AS text) AS key")
+def _match_edges(keyed: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """Edges between the nodes that share a key and have equal or similar names."""
+
+    def letters(name: str) -> Column:
+        telling = F.filter(F.split(name, " "), lambda word: ~word.isin(_TRADE_WORDS))
+        return F.length(F.array_join(telling, ""))
+
+    namesakes = keyed.selectExpr("node", "struct(key AS block, name AS text) AS key")
     members = materialize(namesakes, "namesakes")
     least_nodes = members.groupBy("key").agg(F.min("node").alias("node")).select("key.*", "node")
     names = materialize(least_nodes, "names")
+    needed = F.col("edits") * policy.letters_per_edit
     similar = (
-        similar_texts(names, max_edits)
+        similar_texts(names.drop("node"), policy.name_edits)
+        .where(F.least(letters("text"), letters("other_text")) >= needed)
         .join(names, ["block", "text"])
         .join(names.toDF("block", "other_text", "other_node"), ["block", "other_text"])
     )

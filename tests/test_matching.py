@@ -74,14 +74,13 @@ def test_every_pair_of_very_many_namesakes_is_returned(spark):
     assert_rows(pairs.groupBy("edits").count(), [(0, 1_500 * 1_499 // 2 + 3), (1, 4_500)])
 
 
-@pytest.mark.parametrize("finish_below", [0, 50, 100_000])
-def test_components_of_a_chain_a_hub_and_random_links(spark, finish_below):
+def test_components_of_a_chain_a_hub_and_random_links(spark):
     draw = random.Random(3)
     nodes = draw.sample([f"{letter}{n}" for letter in "aé￮🍺" for n in range(250)], 1_000)
     edges = [*pairwise(nodes[:300]), *((nodes[300], leaf) for leaf in nodes[301:600])]
     edges += [tuple(draw.sample(nodes[600:], 2)) for _ in range(220)]
     rows = local_table(spark, [*edges, *edges[:9], ("loop", "loop")], schema_of("ab"))
-    assert_rows(connected_components(rows, finish_below), least_reachable(edges).items())
+    assert_rows(connected_components(rows), least_reachable(edges).items())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -95,6 +94,13 @@ def test_a_salted_join_gives_the_plain_result_and_spreads_the_hot_key(spark, how
     assert hot.select("task").distinct().count() >= 4
 
 
+def test_each_of_hundreds_of_hot_keys_is_split(spark):
+    skewed = spark.range(30_000).withColumn("key", F.col("id") % 300)
+    joined = salted_join(skewed, spark.range(300).toDF("key"), ["key"], rows_per_task=10)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 300
+
+
 def test_the_default_policy_needs_more_than_a_name_or_a_contact():
     assert MatchPolicy().sufficient_evidence() == [
         ("name", "address"),
@@ -131,18 +137,55 @@ def test_entities_join_double_listings_but_not_chains_or_neighbours(spark):
     )
     members = entity_members(rows)
     merged = {"a2": "a1", "a3": "a1", "r2": "r1"}
-    assert_rows(members.where("id != entity_id"), merged.items())
+    assert_rows(members.where("id != entity_id").drop("listing"), merged.items())
 
     masters = {row.entity_id: row for row in resolve_entities(rows).collect()}
-    assert set(masters) == {"a1", "r1", "n1", "c1", "c2", "z1", "z2"}
+    [without_id] = members.where("id IS NULL").collect()
+    assert set(masters) == {"a1", "r1", "n1", "c1", "c2", "z1", "z2", without_id.entity_id}
     otter = masters["a1"]
     assert (otter.listings, otter.first_seen, otter.last_seen) == (3, "2025-01-01", DAY)
     assert (otter.phone, otter.latitude, otter.state) == ("555 0100", 41.0003, "North")
     assert otter.active and not masters["r1"].active
 
 
-def test_every_id_belongs_to_exactly_one_master_record(spark, extracts):
-    [(ids,)] = duck(extracts).execute("SELECT count(DISTINCT id) FROM silver_snapshots").fetchall()
+def test_coincidences_and_contradicted_matches_stay_apart(spark):
+    def at(key: str, name: str, latitude: float | None, **more) -> dict:
+        return listing(key, name=name, latitude=latitude, city="Springfield", **more)
+
+    def contact(n: int) -> dict:
+        return {"street": f"{n} Elm St", "phone": f"555 010{n}", "website_url": f"{n}.example"}
+
+    rows = [
+        at("k1", "Kettles", None, street="100 Main St", state="Illinois"),
+        at("k2", "Kettles", None, street="100 Main St", state="Massachusetts"),
+        at("s1", "Elk Brewing", 10.0),
+        at("s2", "Oak Brewing", 10.0001),
+        at("v1", "Harbour Ales", 20.0, **contact(1)),
+        at("v2", "Harbor Ales", 20.0001, **contact(2)),
+        at("t1", "Meadow Ales", 30.0, **contact(3)),
+        at("t2", "Medow Ales", 30.0001, **contact(3) | {"phone": "555 0199"}),
+    ]
+    members = entity_members(silver(spark, rows))
+    assert_rows(members.where("id != entity_id").select("id", "entity_id"), [("t2", "t1")])
+
+
+def test_listings_without_an_id_are_told_apart_and_matched_by_their_content(spark):
+    rows = [
+        listing(key, name=f"{name} Brewing", latitude=float(n), state=name)
+        for n, (key, name) in enumerate([("", "Fir"), ("", "Ash"), (None, "Yew"), (None, "Box")], 1)
+    ]
+    rows += [rows[0] | {"ingestion_date": "2025-01-01"}, rows[2] | {"id": "yew"}]
+    masters = resolve_entities(silver(spark, rows))
+    expected = [("Fir", 1, "2025-01-01"), ("Ash", 1, DAY), ("Yew", 2, DAY), ("Box", 1, DAY)]
+    assert_rows(masters.select("state", "listings", "first_seen"), expected)
+
+
+def test_every_listing_belongs_to_exactly_one_master_record(spark, extracts):
+    sql = """
+    SELECT count(DISTINCT nullif(id, '')) + count(*) FILTER (coalesce(id, '') = '')
+    FROM (SELECT DISTINCT * EXCLUDE (ingestion_date) FROM silver_snapshots)
+    """
+    [(ids,)] = duck(extracts).execute(sql).fetchall()
     masters = brewery_entity_resolution(spark, extracts).collect()
     assert sum(row.listings for row in masters) == ids
     assert len({row.entity_id for row in masters}) == len(masters)
