@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from hopyard.events.executions import execution_events
 from hopyard.events.fields import ENDINGS, SUCCEEDED
 from hopyard.functions.dates import time_text
-from hopyard.session import materialize, shuffle_partitions
+from hopyard.operators.ranking import in_slices
+from hopyard.session import frees_scratch, materialize, shuffle_partitions
 
 _SLICE = ("state_machine", "slice")
 _ORDER = ("second", "execution", "status")
 
 
+@frees_scratch
 def failure_streaks(deliveries: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per unbroken run of failures, with the success that ended it if there was one.
 
@@ -57,11 +59,9 @@ def _stretches(deliveries: DataFrame, slices: int) -> DataFrame:
     """
     succeeded, second = F.col("status") == SUCCEEDED, F.col("second")
     in_order = Window.partitionBy(*_SLICE).orderBy(*_ORDER)
+    endings = materialize(execution_events(deliveries, ENDINGS).distinct(), "endings")
     return (
-        execution_events(deliveries, ENDINGS)
-        .distinct()
-        .repartitionByRange(slices, "state_machine", *_ORDER)
-        .withColumn("slice", F.spark_partition_id())
+        in_slices(endings, ["state_machine", *_ORDER], slices)
         .withColumn("stretch", _sum_before(succeeded, in_order))
         .groupBy(*_SLICE, "stretch")
         .agg(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from hopyard.functions.sphere import AXES, EARTH_RADIUS_KM, arc_km, chord_to
 from hopyard.operators.joins import salted_join
-from hopyard.operators.ranking import first_per_group
-from hopyard.session import materialize, materialize_measured
+from hopyard.operators.ranking import first_per_group, in_slices
+from hopyard.session import materialize, materialize_measured, shuffle_partitions
 
 # A cube of 2^14 km holds the Earth. Cut into 2^32 steps per axis, one step is about 4 mm.
 _STEP_BITS = 32
@@ -49,7 +49,7 @@ def _z_order(dropped_bits: int) -> Column:
 def _with_bounds(points: DataFrame, tolerance_km: float) -> DataFrame:
     """Add ``reach``, a chord within which the nearest points lie, and the ``grid`` to search."""
     curve = ("coarse", "fine")
-    along = Window.partitionBy("stretch").orderBy(*curve)
+    along = Window.partitionBy("slice").orderBy(*curve)
     here = F.struct(*AXES)
     bound = F.least(
         chord_to(F.lag(here).over(along)),
@@ -57,10 +57,9 @@ def _with_bounds(points: DataFrame, tolerance_km: float) -> DataFrame:
         F.lit(2 * EARTH_RADIUS_KM),
     )
     width_bits = F.log2(2 * F.col("reach") * _STEPS_PER_KM + 1)
+    on_curve = points.withColumns({"coarse": _z_order(16), "fine": _z_order(0)})
     return (
-        points.withColumns({"coarse": _z_order(16), "fine": _z_order(0)})
-        .repartitionByRange(*curve)
-        .withColumn("stretch", F.spark_partition_id())
+        in_slices(on_curve, curve, shuffle_partitions(points.sparkSession))
         .select("id", *AXES, (bound + tolerance_km + 1e-9).alias("reach"))
         .withColumn("grid", (F.ceil(width_bits / _GRID_BITS) * _GRID_BITS).cast("int"))
     )
@@ -86,8 +85,9 @@ def _candidates(points: DataFrame, tolerance_km: float) -> DataFrame:
         seekers = seekers.withColumn(f"cell_{axis}", F.explode(overlapped))
     cell = F.xxhash64("grid", *(f"cell_{axis}" for axis in AXES)).alias("cell")
     chord = chord_to(F.col("other"))
+    # A cell has few seekers, so only its residents can be many, and Spark splits such a join.
     return (
-        salted_join(residents, seekers.select("id", *AXES, "reach", cell), ["cell"])
+        residents.join(seekers.select("id", *AXES, "reach", cell), "cell")
         .where((chord <= reach) & (F.col("id") != F.col("other.id")))
         .select("id", *AXES, F.col("other.id").alias("other"), arc_km(chord).alias("distance"))
     )

@@ -1,4 +1,4 @@
-"""The first rows of a table or of each of its groups."""
+"""The first rows of a table or of each of its groups, and slices of its whole order."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLE_PER_SLICE = 20
+
 
 def largest_first(measure: str, *ties: str) -> list[Column]:
     """The order of every ranking: ``measure`` descending, then ``ties`` ascending, nulls last."""
@@ -34,3 +36,26 @@ def first_per_group(
     numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     first = numbered.where(F.col(place) <= n)
     return first if rank else first.drop(place)
+
+
+def in_slices(df: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Deal a stored table to one task per ``slice``; slices rise with ``order`` and are about even.
+
+    The slice follows from the row itself, by bounds from a sample. A window over it therefore
+    needs no second shuffle, as it would after ``repartitionByRange``.
+    """
+    key = F.struct(*order)
+    sample = df.select(*order).orderBy(F.xxhash64(key)).limit(_SAMPLE_PER_SLICE * slices)
+    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    places, stride = F.sequence(F.lit(1), F.lit(slices)), F.ceil(F.size("keys") / slices)
+    quantiles = F.transform(places, lambda place: F.get("keys", place * stride))
+    # As JSON, the bounds go back into the plan as one literal, however many they are.
+    as_text = keys.select(F.to_json(F.array_compact(quantiles))).first()[0]
+    bounds = F.from_json(F.lit(as_text), keys.schema["keys"].dataType)
+
+    def bisect(low: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, low + step - 1) <= key, low + step).otherwise(low)
+
+    steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
+    sliced = df.withColumn("slice", F.aggregate(steps, F.lit(0), bisect))
+    return sliced.repartitionById(slices, "slice")

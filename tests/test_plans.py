@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hopyard.events import queries as events
+from hopyard.events import streaks
+from hopyard.geo.positions import stored_points
 from hopyard.history import queries as history
+from hopyard.operators import nearest
 from hopyard.operators import queries as operators
 from hopyard.operators.counting import gold_counts
+from hopyard.operators.ranking import in_slices
 from hopyard.quality import queries as quality
 from hopyard.reports import directory
 from hopyard.reports import queries as reports
 from hopyard.session import on_all_cores, session_defaults
 from hopyard.sources import queries as sources
+from hopyard.sources.tables import read_table
 from tests.building import DAY, listing, silver
 
 
@@ -86,3 +91,18 @@ def test_only_an_input_too_small_for_all_cores_is_repartitioned(spark):
     large = spark.range(100, numPartitions=cores)
     assert on_all_cores(large) is large
     assert on_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_slices_are_ordered_even_and_each_in_a_task_of_its_own(spark):
+    numbers = spark.range(4000).selectExpr("id DIV 1500 AS hot", "id")
+    sliced = in_slices(numbers, ["hot", "id"], 5).selectExpr("id", "slice", "spark_partition_id()")
+    _, slices, tasks = zip(*sorted(sliced.collect()), strict=True)
+    assert slices == tasks == tuple(sorted(slices))
+    assert all(400 < slices.count(number) < 1200 for number in range(5))
+
+
+def test_windows_over_slices_take_a_single_shuffle(spark, sample_extracts):
+    points = stored_points(read_table(spark, sample_extracts, "silver_snapshots"))
+    log = read_table(spark, sample_extracts, "status_events")
+    for sliced in (nearest._with_bounds(points, 0), streaks._stretches(log, 8)):
+        assert shuffles_in(plan_of(sliced)) == 1
