@@ -23,6 +23,7 @@ from hopyard.cli.common import (
     summary_of,
 )
 from hopyard.events.alerts import JOB_FAILURE_RULE, AlertRule, workflow_failure_rule
+from hopyard.events.attribution import attribute_failures
 from hopyard.events.delivery import delivery_delays
 from hopyard.events.executions import daily_failure_rates, duration_percentiles, execution_outcomes
 from hopyard.events.replay import rule_matches
@@ -37,6 +38,7 @@ _STATISTICS = {
     "outcomes": execution_outcomes,
     "failure-rates": daily_failure_rates,
     "streaks": failure_streaks,
+    "causes": attribute_failures,
     "durations": duration_percentiles,
     "delays": delivery_delays,
 }

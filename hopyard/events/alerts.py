@@ -12,6 +12,7 @@ from hopyard.events.fields import (
     EXECUTION_EVENT,
     EXECUTION_FIELDS,
     FAILURES,
+    JOB_EVENT,
     Pattern,
     extract_fields,
 )
@@ -33,8 +34,11 @@ class AlertRule:
     template: str
 
 
-def workflow_failure_rule(state_machine: str) -> AlertRule:
-    """Alert when an execution of that state machine fails, times out or is aborted."""
+def workflow_failure_rule(state_machine: str, subject: str = "Breweries pipeline") -> AlertRule:
+    """Alert when an execution of that state machine fails, times out or is aborted.
+
+    ``subject`` is what the message calls the workflow.
+    """
     return AlertRule(
         pattern={
             "detail.status": FAILURES,
@@ -44,7 +48,7 @@ def workflow_failure_rule(state_machine: str) -> AlertRule:
         fields=EXECUTION_FIELDS,
         # The text of a workflow alert.
         template=(
-            "[ALERT] Breweries workflow <execution_name> is <status> at <event_time>.\n"
+            f"[ALERT] {subject} <execution_name> is <status> at <event_time>.\n"
             "StateMachine: <state_machine>\n"
             "Execution: <execution>\n"
             "Account: <account> | Region: <region>"
@@ -54,11 +58,7 @@ def workflow_failure_rule(state_machine: str) -> AlertRule:
 
 # The events, fields and text of the alert for a job run that failed or timed out.
 JOB_FAILURE_RULE = AlertRule(
-    pattern={
-        "source": ("aws.glue",),
-        "detail-type": ("Glue Job State Change",),
-        "detail.state": ("FAILED", "TIMEOUT"),
-    },
+    pattern={**JOB_EVENT, "detail.state": ("FAILED", "TIMEOUT")},
     fields={
         "job": "detail.jobName",
         "run": "detail.jobRunId",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopyard.events import executions
 from hopyard.events.alerts import JOB_FAILURE_RULE, alert_messages, workflow_failure_rule
+from hopyard.events.attribution import attribute_failures
 from hopyard.events.delivery import delivery_delays
 from hopyard.events.fields import EXECUTION_FIELDS, extract_fields
 from hopyard.events.replay import rule_matches
@@ -69,13 +70,18 @@ def workflow_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alert_messages(_deliveries(spark, folder), workflow_failure_rule(WATCHED_MACHINE))
 
 
-WORKFLOW_ALERTS_SQL = f"""
-SELECT delivery_id, concat(
-    '[ALERT] Breweries workflow ', execution_name, ' is ', status, ' at ', event_time, '.', chr(10),
-    'StateMachine: ', state_machine, chr(10), 'Execution: ', execution, chr(10),
-    'Account: ', account, ' | Region: ', region) AS message
-FROM ({WORKFLOW_FAILURES_SQL})
-"""
+def workflow_alerts_sql(subject: str) -> str:
+    """DuckDB SQL for the alerts that call the watched workflow ``subject``."""
+    return f"""
+    SELECT delivery_id, concat(
+        '[ALERT] {subject} ', execution_name, ' is ', status, ' at ', event_time, '.', chr(10),
+        'StateMachine: ', state_machine, chr(10), 'Execution: ', execution, chr(10),
+        'Account: ', account, ' | Region: ', region) AS message
+    FROM ({WORKFLOW_FAILURES_SQL})
+    """
+
+
+WORKFLOW_ALERTS_SQL = workflow_alerts_sql("Breweries pipeline")
 
 
 def job_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,3 +199,35 @@ SELECT source, left(event_time, 10) AS event_date, count(*) AS events,
        count(*) FILTER (delay > 3600) AS late_events, max(delay) AS longest_delay_seconds
 FROM seen GROUP BY ALL
 """
+
+
+def failed_stage_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The job run that probably caused each workflow failure."""
+    return attribute_failures(_deliveries(spark, folder))
+
+
+FAILED_STAGES_SQL = f"""
+WITH timed AS (
+    SELECT event, {_FIELDS}, try_strptime(event_time, '%Y-%m-%dT%H:%M:%SZ') AS moment
+    FROM {_EVENTS} WHERE strftime(moment, '%Y-%m-%dT%H:%M:%SZ') = event_time),
+failures AS (
+    FROM timed WHERE {_OF_EXECUTIONS} AND {IS_FAILURE_SQL}
+        AND state_machine IS NOT NULL AND execution IS NOT NULL),
+jobs AS (
+    SELECT account, region, moment, event ->> '$.detail.jobName' AS job_name,
+           event ->> '$.detail.jobRunId' AS job_run_id, event ->> '$.detail.state' AS job_state
+    FROM timed
+    WHERE (event ->> 'source') = 'aws.glue' AND (event ->> 'detail-type') = 'Glue Job State Change'
+      AND job_state IN ('FAILED', 'TIMEOUT', 'STOPPED')),
+pairs AS (
+    SELECT DISTINCT state_machine, execution, status, event_time AS failed_at, jobs.moment,
+           job_name, job_run_id, job_state
+    FROM failures f LEFT JOIN jobs ON jobs.account = f.account AND jobs.region = f.region
+        AND jobs.moment BETWEEN f.moment - INTERVAL 60 SECONDS AND f.moment)
+SELECT state_machine, execution, status, failed_at, count(moment) OVER failure AS candidates,
+       job_name, job_run_id, job_state
+FROM pairs WINDOW failure AS (PARTITION BY state_machine, execution, status, failed_at)
+QUALIFY row_number() OVER (
+    failure ORDER BY moment DESC, job_name DESC NULLS LAST, job_run_id DESC NULLS LAST,
+                     job_state DESC) = 1
+"""

@@ -14,6 +14,7 @@ from hopyard.events.queries import (
     IS_FAILURE_SQL,
     WATCHED_MACHINE,
     WORKFLOW_ALERTS_SQL,
+    workflow_alerts_sql,
 )
 from hopyard.operators.queries import gold_sql
 from hopyard.plans.queries import SILVER_OF_RECORDS_SQL, silver_sql
@@ -42,13 +43,13 @@ DELIVERED_ALERTS_SQL = WORKFLOW_ALERTS_SQL
 
 def alert_once_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each failure of the watched workflow, however often it is delivered."""
-    rule, path = workflow_failure_rule(WATCHED_MACHINE), scratch_path(spark, "alerts")
-    runner = StreamRunner.scratch(spark)
+    rule = workflow_failure_rule(WATCHED_MACHINE, subject="Breweries workflow")
+    path, runner = scratch_path(spark, "alerts"), StreamRunner.scratch(spark)
     alerts.start_distinct_alerts(_deliveries(spark, folder), rule, path, runner).awaitTermination()
     return alerts.read_alerts(spark, path, alerts.DISTINCT_ALERT)
 
 
-DISTINCT_ALERTS_SQL = f"SELECT DISTINCT message FROM ({WORKFLOW_ALERTS_SQL})"
+DISTINCT_ALERTS_SQL = f"SELECT DISTINCT message FROM ({workflow_alerts_sql('Breweries workflow')})"
 
 
 def hourly_failures_stream(spark: SparkSession, folder: str) -> DataFrame:

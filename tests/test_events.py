@@ -11,6 +11,7 @@ import pytest
 
 from hopyard.events import queries
 from hopyard.events.alerts import AlertRule, alert_messages, workflow_failure_rule
+from hopyard.events.attribution import attribute_failures
 from hopyard.events.delivery import delivery_delays
 from hopyard.events.fields import extract_fields
 from hopyard.events.replay import rule_matches
@@ -30,7 +31,7 @@ def test_an_alert_leaves_missing_fields_empty(spark):
     del failure["detail"]["name"]
     ignored = event("SUCCEEDED", machine="nightly"), event("FAILED"), json.dumps(failure)[:-1]
     message = (
-        "[ALERT] Breweries workflow  is TIMED_OUT at 2025-03-09T01:00:00Z.\n"
+        "[ALERT] Breweries pipeline  is TIMED_OUT at 2025-03-09T01:00:00Z.\n"
         "StateMachine: nightly\nExecution: x:run-1\nAccount: 007 | Region: "
     )
     alerts = alert_messages(log(spark, failure, *ignored), workflow_failure_rule("nightly"))
@@ -64,6 +65,33 @@ def test_rules_may_name_any_key(spark):
     assert_rows(rule_matches(events, table(spark, RULE_CONDITION, conditions)), [(1, "odd", 1)])
 
 
+@pytest.mark.parametrize("inline_limit", [0, 200])
+def test_of_a_repeated_key_the_last_member_counts_for_rules_and_fields(spark, inline_limit):
+    conditions = [
+        {"rule_name": "top", "field_path": "source", "allowed_values": ["x"]},
+        {"rule_name": "deep", "field_path": "o.k", "allowed_values": ["2"]},
+    ]
+    payloads = '{"source":"x","o":{"k":1,"k":2}}', '{"source":"x","source":"y","o":{"k":1,"k":"2"}}'
+    events, rules = log(spark, *payloads), table(spark, RULE_CONDITION, conditions)
+    assert_rows(rule_matches(events, rules, inline_limit), [(1, "top", 1), (2, "deep", 1)])
+    assert_rows(extract_fields(events, {"source": "source"}), [(1, "x"), (2, "y")])
+
+
+def test_a_failure_is_blamed_on_the_last_job_in_its_span_and_scope(spark):
+    def job(second: int, name: str | None, **scope) -> dict:
+        kind = {"source": "aws.glue", "detail-type": "Glue Job State Change"}
+        detail = {"jobName": name, "state": "STOPPED"}
+        return event(None, second) | kind | scope | {"detail": detail}
+
+    failure, elsewhere = event("FAILED", 100), {"region": "xx-west-2"}
+    jobs = [job(39, "early"), job(40, "first"), job(99, None), job(99, "last"), job(101, "late")]
+    jobs += [job(99, "last", **elsewhere), job(50, "west", **elsewhere), job(100, "x", account="8")]
+    alone = event("ABORTED", 100, "run-2") | {"account": None}
+    found = attribute_failures(log(spark, failure, failure, failure | elsewhere, alone, *jobs * 2))
+    expected = [("x:run-1", at(100), 4, "last"), ("x:run-2", at(100), 0, None)]
+    assert_rows(found.select("execution", "failed_at", "candidates", "job_name"), expected)
+
+
 @pytest.mark.parametrize("slices", [1, 7, 100, 500])
 def test_streaks_do_not_depend_on_where_the_log_is_sliced(spark, tmp_path, slices):
     draw = random.Random(slices)
