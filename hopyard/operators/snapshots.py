@@ -83,12 +83,14 @@ def in_partition(
 def in_partitions_of(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the partitions that occur in ``wanted``, null keys included.
 
-    The partitions become a literal list, which lets Spark skip all other folders; a join on
-    nullable keys would not. The list is no longer than the folder listing that Spark holds anyway.
+    The first key is the date. Other dates are filtered out; while ``wanted`` is small enough to be
+    broadcast, Spark also skips the other folders of these dates at run time.
     """
-    label = f"hex(to_json(array({', '.join(keys)})))"
-    labels = [f"'{row[0]}'" for row in wanted.selectExpr(label).distinct().collect()]
-    return df.where(f"{label} IN ({', '.join(labels)})" if labels else "false")
+    on_dates = F.col(keys[0]).isin(distinct_dates(wanted, keys[0]))
+    # Run-time pruning works for a plain equality only, not for a null-safe one.
+    label = F.to_json(F.array(*keys))
+    labels = wanted.where(on_dates).select(label.alias("_partition"))
+    return df.where(on_dates).join(labels, label == F.col("_partition"), "left_semi")
 
 
 def listings(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -1,16 +1,16 @@
 """Silver and Gold, kept current while raw records stream in.
 
-Silver does not keep the update time that decides between two records, so both streams work from a
-ledger. For every id whose best record changes, a batch enters the new record with ``change`` +1 and
-the one it displaces with -1. The partitions that those entries name are then written afresh from
-the ledger, never from themselves, so a stop at any moment is mended by repeating the batch.
+The ledger turns each batch into entries: records that now stand, and those that they displace.
+Only the partitions that these entries name are read and written. Their rows are first copied beside
+the checkpoint, and the new rows follow from that copy and the entries, never from the table itself.
+A stop at any moment is therefore mended by repeating the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,115 +21,98 @@ from hopyard.operators.cleaning import (
     keep_best,
     normalise,
 )
-from hopyard.operators.counting import GOLD_DIMENSIONS
+from hopyard.operators.counting import GOLD_DIMENSIONS, sum_counts
 from hopyard.operators.joins import join_nulls_equal
 from hopyard.operators.snapshots import Dates, distinct_dates, in_partitions_of
 from hopyard.plans.silver import with_partition_keys
-from hopyard.schemas import PARTITION_KEYS, SILVER
-from hopyard.session import cached
+from hopyard.schemas import LOCATION, PARTITION_KEYS, SILVER
+from hopyard.session import cached, discard, materialize
+from hopyard.sources import folders
 from hopyard.sources.bronze import parse_pages
 from hopyard.sources.snapshot_table import SnapshotTable
+from hopyard.streaming.ledger import KEY, Ledger
 from hopyard.streaming.runner import StreamRunner
 
-_KEY = ("id", "run_date")
-
 
 def start_silver_stream(
-    pages: DataFrame, silver: SnapshotTable, runner: StreamRunner
+    pages: DataFrame, silver: SnapshotTable, runner: StreamRunner, fold_every: int = 50
 ) -> StreamingQuery:
-    """Merge arriving pages into their date's snapshot; a better record may change partition."""
+    """Merge arriving pages into their date's snapshot; a better record may change partition.
+
+    Rows that Silver held before stay, and count as records without an update time.
+    """
 
-    def standing(entries: DataFrame) -> DataFrame:
-        return _balances(entries, *SILVER.names).select(*SILVER.names)
+    def adopt(spark: SparkSession, dates: list[str]) -> DataFrame:
+        stored = silver.read(spark, Dates(dates)).withColumnRenamed("ingestion_date", "run_date")
+        return stored.fillna("", LOCATION).withColumn("updated_at", F.lit(None).cast("string"))
 
-    return _start(parse_pages(pages), BREWERY_RULES, standing, silver, runner)
+    def upsert(stored: DataFrame, entries: DataFrame) -> DataFrame:
+        key = ["id", "ingestion_date"]
+        kept = join_nulls_equal(stored, entries.where("change < 0").select(*key), key, "left_anti")
+        return kept.union(entries.where("change > 0").select(*SILVER.names))
+
+    return _start(parse_pages(pages), BREWERY_RULES, adopt, upsert, silver, runner, fold_every)
 
 
 def start_gold_stream(
-    records: DataFrame, gold: SnapshotTable, runner: StreamRunner
+    records: DataFrame, gold: SnapshotTable, runner: StreamRunner, fold_every: int = 50
 ) -> StreamingQuery:
-    """Keep the counts current; a better record moves its brewery, and empty groups disappear."""
+    """Keep the counts current; a better record moves its brewery, and empty groups disappear.
 
-    def counts(entries: DataFrame) -> DataFrame:
-        return _balances(entries, *GOLD_DIMENSIONS).withColumnRenamed("balance", "breweries_count")
+    Counts do not say whom they include, so a date that another job has counted stops the stream.
+    """
 
-    return _start(records, COUNTING_RULES, counts, gold, runner)
+    def refuse(spark: SparkSession, dates: list[str]) -> DataFrame:
+        raise RuntimeError(f"{gold.path} has counts that are not this stream's: {', '.join(dates)}")
 
+    def add(stored: DataFrame, entries: DataFrame) -> DataFrame:
+        both = stored.union(entries.select(*GOLD_DIMENSIONS, "change"))
+        return sum_counts(both, GOLD_DIMENSIONS, "breweries_count").where("breweries_count > 0")
 
-def _balances(entries: DataFrame, *keys: str) -> DataFrame:
-    return entries.groupBy(*keys).agg(F.sum("change").alias("balance")).where("balance > 0")
+    return _start(records, COUNTING_RULES, refuse, add, gold, runner, fold_every)
 
 
 def _start(
     records: DataFrame,
     rules: CleaningRules,
-    rows_from: Callable[[DataFrame], DataFrame],
+    records_stored_on: Callable[[SparkSession, list[str]], DataFrame],
+    update: Callable[[DataFrame, DataFrame], DataFrame],
     table: SnapshotTable,
     runner: StreamRunner,
+    fold_every: int,
 ) -> StreamingQuery:
-    tidy = normalise(records, rules).select(*_KEY, *rules.precedence)
-    schema = tidy.withColumns({"change": F.lit(0), "batch": F.lit(0).cast("long")}).schema
-    ledger_path = f"{runner.checkpoint}/ledger"
-    ledger = SnapshotTable(ledger_path, schema, ("run_date", "batch"), rebalance=False)
+    tidy = normalise(records, rules).select(*KEY, *rules.precedence)
+    ledger = Ledger(f"{runner.checkpoint}/ledger", tidy.schema, fold_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = _enter(keep_best(batch, _KEY, rules.precedence), batch_id, ledger, rules)
-        entries = with_partition_keys(ledger.read(batch.sparkSession, changed))
-        _publish(entries, batch_id, rows_from, table)
+        spark = batch.sparkSession
+        with cached(keep_best(batch, KEY, rules.precedence)) as best:
+            dates = distinct_dates(best, "run_date")
+            stored = Dates(dates).among(table.dates(spark))
+            if foreign := sorted(set(stored) - set(ledger.dates(spark))):
+                ledger.open_with(records_stored_on(spark, foreign))
+            entries = with_partition_keys(ledger.enter(best, dates, batch_id))
+        before = _copy_touched(table, stored, entries, f"{runner.checkpoint}/before", batch_id)
+        after = update(before, entries)
+        table.overwrite_partitions(after)
+        if stored:
+            # Overwriting cannot empty a partition.
+            emptied = before.select(*PARTITION_KEYS).subtract(after.select(*PARTITION_KEYS))
+            for date, country, state in emptied.toLocalIterator():
+                table.retire(spark, date, country=country, state=state)
 
     return runner.for_each_batch(tidy, apply)
 
 
-def _enter(best: DataFrame, batch_id: int, ledger: SnapshotTable, rules: CleaningRules) -> Dates:
-    """Write the entries for a batch's best records, and return the dates that got any."""
-
-    def write(entries: DataFrame) -> Dates:
-        written = ledger.overwrite_partitions(entries.withColumn("batch", F.lit(batch_id)))
-        return Dates(list(written))
-
-    # The first batch is the backlog, often the largest by far, and it has nothing to displace.
-    if batch_id == 0:
-        return write(best.withColumn("change", F.lit(1)))
-    with cached(best) as arrivals:
-        dates = Dates(distinct_dates(arrivals, "run_date"))
-        earlier = ledger.read(best.sparkSession, dates).where(F.col("batch") < batch_id)
-        return write(_changes(arrivals, earlier, rules))
-
-
-def _changes(arrivals: DataFrame, earlier: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The ledger entries for those of a batch's best records that beat the id's stored one."""
-    record = F.struct(*rules.precedence)
-    # An id's record only ever improves, so its greatest entry is the one that stands.
-    stored = (
-        join_nulls_equal(earlier, arrivals.select(*_KEY), _KEY)
-        .groupBy(*_KEY)
-        .agg(F.max(record).alias("stored"))
-    )
-    entries = F.create_map(F.lit(1), record, F.lit(-1), "stored")
-    return (
-        join_nulls_equal(arrivals, stored, _KEY, "left")
-        .where(F.col("stored").isNull() | (record > F.col("stored")))
-        .select(*_KEY, F.explode(entries).alias("change", "record"))
-        .where(F.col("record").isNotNull())
-        .select(*_KEY, "record.*", "change")
-    )
-
-
-def _publish(
-    entries: DataFrame,
-    batch_id: int,
-    rows_from: Callable[[DataFrame], DataFrame],
-    table: SnapshotTable,
-) -> None:
-    """Rewrite the partitions that this batch has entries for."""
-    partitions = (
-        entries.groupBy(*PARTITION_KEYS)
-        .agg(F.sum("change").alias("balance"), F.max("batch").alias("last_batch"))
-        .where(F.col("last_batch") == batch_id)
-    )
-    with cached(partitions) as touched:
-        # Overwriting cannot empty a partition, so a date that loses one is replaced as a whole.
-        shrunk = distinct_dates(touched.where("balance = 0"))
-        others = touched.where(~F.col("ingestion_date").isin(shrunk))
-        table.overwrite_partitions(rows_from(in_partitions_of(entries, others, PARTITION_KEYS)))
-    table.replace_dates(rows_from(entries), shrunk)
+def _copy_touched(
+    table: SnapshotTable, dates: list[str], entries: DataFrame, folder: str, batch_id: int
+) -> DataFrame:
+    """The rows that the entries' partitions held before the first attempt at this batch."""
+    spark, done = entries.sparkSession, f"{folder}/_done-{batch_id}"
+    if not folders.exists(spark, done):
+        touched = materialize(entries.select(*PARTITION_KEYS).distinct(), "touched")
+        rows = in_partitions_of(table.read(spark, Dates(dates)), touched, PARTITION_KEYS)
+        rows.write.mode("overwrite").parquet(folder)
+        folders.write_text(spark, done)
+        discard(touched)
+    return spark.read.schema(table.schema).parquet(folder)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from dataclasses import dataclass, field, replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from hopyard.events.alerts import workflow_failure_rule
 from hopyard.events.queries import WATCHED_MACHINE
+from hopyard.plans.gold import load_gold
 from hopyard.sources.tables import SCHEMAS, stream_table
 from hopyard.streaming import alerts, executions, layers, overdue, queries
 from hopyard.streaming.runner import StreamRunner
@@ -22,8 +26,10 @@ from tests.building import (
     deliveries,
     event,
     landed,
+    listing,
     page,
     record,
+    silver,
     write_file,
 )
 from tests.comparing import assert_matches_sql, assert_rows
@@ -55,14 +61,16 @@ class Feed:
         self.runner = CrashingRunner(str(folder / "checkpoint"))
         self.files = 0
 
-    def deliver(self, rows) -> None:
+    def deliver(self, rows, days_old: int = 0) -> None:
         self.files += 1
         file = self.folder / f"{self.name}.parquet" / f"{self.files}.parquet"
         write_file(file, SCHEMAS[self.name], rows)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         try:
             self._run()
         except StreamingQueryException as error:
-            assert "planned crash" in str(error)
+            if "planned crash" not in str(error):
+                raise
             self._run()
 
     def deliver_awkward_rows(self) -> None:
@@ -87,19 +95,33 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("start", "schema", "sql"),
+    ("start", "subject", "schema", "sql"),
     [
-        (alerts.start_alerts, alerts.ALERT, queries.DELIVERED_ALERTS_SQL),
-        (alerts.start_distinct_alerts, alerts.DISTINCT_ALERT, queries.DISTINCT_ALERTS_SQL),
+        (alerts.start_alerts, "pipeline", alerts.ALERT, queries.DELIVERED_ALERTS_SQL),
+        (
+            alerts.start_distinct_alerts,
+            "workflow",
+            alerts.DISTINCT_ALERT,
+            queries.DISTINCT_ALERTS_SQL,
+        ),
     ],
     ids=["every", "once"],
 )
-def test_alerts_are_neither_lost_nor_repeated(spark, tmp_path, feed, start, schema, sql):
+def test_alerts_are_neither_lost_nor_repeated(spark, tmp_path, feed, start, subject, schema, sql):
     path = str(tmp_path / "alerts")
-    feed("status_events", start, RULE, path).deliver_awkward_rows()
+    rule = workflow_failure_rule(WATCHED_MACHINE, f"Breweries {subject}")
+    feed("status_events", start, rule, path).deliver_awkward_rows()
     assert_matches_sql(alerts.read_alerts(spark, path, schema), sql, str(tmp_path))
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, feed):
+    path = str(tmp_path / "alerts")
+    events = feed("status_events", alerts.start_alerts, RULE, path)
+    events.deliver(deliveries([event("FAILED")]))
+    events.deliver(deliveries([event("ABORTED")], first_id=2), days_old=30)
+    assert_rows(alerts.read_alerts(spark, path).select("delivery_id"), [(1,), (2,)])
+
+
 def test_hourly_failures(spark, tmp_path, feed):
     table = replace(executions.hourly_failures_table(str(tmp_path / "out")), fold_every=2)
     feed("status_events", executions.start_hourly_failures, table).deliver_awkward_rows()
@@ -137,25 +159,51 @@ def test_a_start_becomes_overdue_with_time_and_is_withdrawn_by_a_late_ending(spa
 
 
 def test_silver_stream(spark, tmp_path, lake, feed):
-    feed("bronze_pages", layers.start_silver_stream, lake.silver).deliver_awkward_rows()
+    folding = partial(layers.start_silver_stream, fold_every=2)
+    feed("bronze_pages", folding, lake.silver).deliver_awkward_rows()
     assert_matches_sql(lake.silver.read(spark), queries.SILVER_OF_PAGES_SQL, str(tmp_path))
 
 
 def test_gold_stream(spark, tmp_path, lake, feed):
-    feed("bronze_records", layers.start_gold_stream, lake.gold).deliver_awkward_rows()
+    folding = partial(layers.start_gold_stream, fold_every=2)
+    feed("bronze_records", folding, lake.gold).deliver_awkward_rows()
     assert_matches_sql(lake.gold.read(spark), queries.GOLD_OF_RECORDS_SQL, str(tmp_path))
 
 
-def test_a_batch_rewrites_only_the_partitions_it_changes(spark, lake, feed):
+def test_a_batch_reads_and_rewrites_only_the_partitions_it_changes(spark, lake, feed):
     pages = feed("bronze_pages", layers.start_silver_stream, lake.silver)
     pages.deliver([page(1, [record("a", updated_at="2"), record("b", state="South")])])
     [north] = [file for file in data_files(lake.silver.path) if "North" in file]
+    content = Path(lake.silver.path, north).read_bytes()
+    Path(lake.silver.path, north).write_text("no longer Parquet")
     pages.deliver([page(2, [record("a", updated_at="1"), record("c", state="South")])])
     assert north in data_files(lake.silver.path)
+    Path(lake.silver.path, north).write_bytes(content)
+    south = data_files(lake.silver.path) - {north}
 
     pages.deliver([page(3, [record("a", state="", updated_at="3")])])
     expected = [("a", None), ("b", "South"), ("c", "South")]
     assert_rows(lake.silver.read(spark).select("id", "state"), expected)
+    assert south <= data_files(lake.silver.path)
+
+
+def test_stored_rows_survive_the_stream_unless_a_better_record_arrives(spark, lake, feed):
+    stored = [listing("old"), listing("wins", name="Z", state=None)]
+    stored += [listing("twice", state=state) for state in ("East", "a/b")]
+    lake.silver.overwrite_partitions(silver(spark, stored))
+    pages = feed("bronze_pages", layers.start_silver_stream, lake.silver)
+    pages.runner.crash_in.add(0)
+    pages.deliver([page(1, [record("new"), record("wins"), record("twice", updated_at="1")])])
+    expected = [("old", "North"), ("new", "North"), ("twice", "North"), ("wins", None)]
+    assert_rows(lake.silver.read(spark).select("id", "state"), expected)
+
+
+def test_the_gold_stream_refuses_a_date_that_it_did_not_count(spark, lake, feed):
+    load_gold(silver(spark, [listing("a"), listing("b")]), lake.gold)
+    records = feed("bronze_records", layers.start_gold_stream, lake.gold)
+    with pytest.raises(StreamingQueryException, match=f"not this stream's: {DAY}"):
+        records.deliver([landed("a")])
+    assert_rows(lake.gold.read(spark).select("breweries_count"), [(2,)])
 
 
 def test_a_group_that_falls_to_zero_disappears(spark, lake, feed):
