@@ -28,6 +28,7 @@ from hopyard.cli.common import (
 from hopyard.geo import neighbours, positions, territories
 from hopyard.history import changes
 from hopyard.history.directory import CurrentDirectory
+from hopyard.history.renames import write_restatement
 from hopyard.history.versions import write_version_history
 from hopyard.learning.brewery_type import predict_types
 from hopyard.learning.holdout import Predictions
@@ -130,6 +131,7 @@ def _add_history(history: Commands) -> None:
     _SILVER.add(history, "retention", changes.cohort_retention)
     add_command(history, "versions", _write_versions, lake_options, range_options, output_option)
     add_command(history, "directory", _update_directory, lake_options, output_option)
+    add_command(history, "restate", _restate, *_ON_DATES, output_option)
 
 
 def _check_pages(spark: SparkSession, options: Namespace) -> None:
@@ -182,8 +184,13 @@ def _write_versions(spark: SparkSession, options: Namespace) -> None:
 def _update_directory(spark: SparkSession, options: Namespace) -> None:
     """Merge the new snapshots into the stored directory of all breweries ever listed."""
     stored = CurrentDirectory(options.output)
-    recent = lake_from(options).silver.read(spark, Dates(first=stored.as_of(spark)))
-    report(merged=stored.catch_up(recent))
+    missing = lake_from(options).silver.read(spark, Dates().without(stored.merged_dates(spark)))
+    report(merged=stored.catch_up(missing))
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Find the states that were renamed, and count all dates under their current names."""
+    deliver(write_restatement(_SILVER.read(spark, options), options.output), options)
 
 
 def _predict(

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from hopyard.operators.snapshots import distinct_dates, in_partition, listings
+from hopyard.operators.snapshots import ALL_DATES, distinct_dates, in_partition, listings
 from hopyard.schemas import ATTRIBUTES, SILVER, schema_of
 from hopyard.session import local_table
 from hopyard.sources import folders
 
 log = logging.getLogger(__name__)
 
+_MERGED = "_MERGED"
 _SIGHTINGS = schema_of(
     ("first_seen", "last_seen", "snapshots_seen", "active"),
     snapshots_seen=LongType(),
@@ -24,54 +25,65 @@ _SIGHTINGS = schema_of(
 DIRECTORY = StructType([*(SILVER[name] for name in ("id", *ATTRIBUTES)), *_SIGHTINGS])
 
 
-def merge_snapshot(directory: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Insert new ids, give known ones all of the snapshot's values and mark the rest inactive."""
+def merge_snapshot(directory: DataFrame, snapshot: DataFrame, latest_date: str) -> DataFrame:
+    """Insert new ids and give known ones all of the snapshot's values, unless they have newer ones.
+
+    Ids that were not seen on ``latest_date`` become inactive. Snapshots may come in any order.
+    """
     arrivals = listings(snapshot).select("id", F.struct("ingestion_date", *ATTRIBUTES).alias("new"))
     listed, date = F.col("new").isNotNull(), F.col("new.ingestion_date")
+    last_seen = F.greatest(date, "last_seen")
+    newer = date == last_seen
     return directory.join(arrivals, "id", "full").select(
         "id",
-        *(F.when(listed, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in ATTRIBUTES),
-        F.coalesce("first_seen", date).alias("first_seen"),
-        F.coalesce(date, "last_seen").alias("last_seen"),
+        *(F.when(newer, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in ATTRIBUTES),
+        F.least("first_seen", date).alias("first_seen"),
+        last_seen.alias("last_seen"),
         (F.coalesce("snapshots_seen", F.lit(0)) + listed.cast("long")).alias("snapshots_seen"),
-        listed.alias("active"),
+        (last_seen == latest_date).alias("active"),
     )
 
 
 @dataclass(frozen=True)
 class CurrentDirectory:
-    """The directory's storage: a folder ``as_of=D`` for its state after each merged snapshot.
+    """The directory's storage: a folder ``as_of=D.N`` for its state after N snapshots up to D.
 
-    A merge reads one folder and writes the next. Readers therefore never see half a merge, and a
-    stop loses nothing but the merge that was under way. Older folders can be expired.
+    A merge reads one folder and writes the next, and last the list of the dates in it. Readers
+    therefore never see half a merge, and a stop loses nothing but the merge that was under way.
+    Older folders can be expired.
     """
 
     path: str
 
-    def as_of(self, spark: SparkSession) -> str | None:
-        """The last snapshot that has been merged completely."""
-        newest_first = reversed(folders.names_in(spark, self.path, "as_of="))
-        for date in newest_first:
-            if folders.is_finished(spark, self._folder(date)):
-                return date
-        return None
+    def merged_dates(self, spark: SparkSession) -> list[str]:
+        """The snapshots that have been merged completely."""
+        folder = self._current(spark)
+        return folders.read_text(spark, f"{folder}/{_MERGED}").split() if folder else []
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The directory as it stands."""
-        if date := self.as_of(spark):
-            return spark.read.schema(DIRECTORY).parquet(self._folder(date))
+        if folder := self._current(spark):
+            return spark.read.schema(DIRECTORY).parquet(folder)
         return local_table(spark, [], DIRECTORY)
 
     def catch_up(self, silver: DataFrame) -> list[str]:
-        """Merge the snapshots newer than the directory, oldest first, and return their dates."""
+        """Merge the missing snapshots, also backfilled ones, oldest first; return their dates."""
         spark = silver.sparkSession
-        merged = self.as_of(spark) or ""
-        pending = distinct_dates(silver.where(F.col("ingestion_date") > merged))
+        merged = self.merged_dates(spark)
+        missing = ALL_DATES.without(merged).condition(F.col("ingestion_date"))
+        pending = distinct_dates(silver.where(missing))
         for date in pending:
-            updated = merge_snapshot(self.read(spark), in_partition(silver, date))
-            updated.write.mode("overwrite").parquet(self._folder(date))
+            merged = sorted([*merged, date])
+            folder = f"{self.path}/as_of={merged[-1]}.{len(merged):06d}"
+            updated = merge_snapshot(self.read(spark), in_partition(silver, date), merged[-1])
+            updated.write.mode("overwrite").parquet(folder)
+            folders.write_text(spark, f"{folder}/{_MERGED}.new", "\n".join(merged))
+            folders.move(spark, f"{folder}/{_MERGED}.new", f"{folder}/{_MERGED}")
             log.info("Merged the snapshot of %s into %s", date, self.path)
         return pending
 
-    def _folder(self, date: str) -> str:
-        return f"{self.path}/as_of={date}"
+    def _current(self, spark: SparkSession) -> str | None:
+        for name in reversed(folders.names_in(spark, self.path, "as_of=")):
+            if folders.exists(spark, f"{self.path}/as_of={name}/{_MERGED}"):
+                return f"{self.path}/as_of={name}"
+        return None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopyard.history import changes
 from hopyard.history.directory import CurrentDirectory
+from hopyard.history.renames import write_restatement
 from hopyard.history.versions import write_version_history
 from hopyard.schemas import ATTRIBUTES
 from hopyard.session import scratch_path
@@ -149,3 +150,44 @@ SELECT ingestion_date, here.country AS country, here.state AS state,
        count(*) FILTER (now AND moved) AS moved_in, count(*) FILTER (NOT now AND moved) AS moved_out
 FROM judged GROUP BY ALL
 """
+
+
+def renamed_state_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gold history with every state under its current name."""
+    silver = read_table(spark, folder, "silver_snapshots")
+    return write_restatement(silver, scratch_path(spark, "restatement"))
+
+
+RESTATED_COUNTS_SQL = """
+WITH RECURSIVE calendar AS (
+    SELECT ingestion_date, lag(ingestion_date) OVER (ORDER BY ingestion_date) AS previous_date
+    FROM (SELECT DISTINCT ingestion_date FROM silver_snapshots)),
+placed AS (
+    SELECT ingestion_date, previous_date, country, state, id,
+           count(id) OVER (PARTITION BY ingestion_date, country, state) AS ids,
+           min(ingestion_date) OVER (PARTITION BY country, state) AS first_date
+    FROM silver_snapshots JOIN calendar USING (ingestion_date) WHERE state <> 'Unknown'),
+renames AS (
+    SELECT a.country, a.state AS former, b.state AS renamed
+    FROM placed a JOIN placed b
+        ON a.id = b.id AND a.country IS NOT DISTINCT FROM b.country
+        AND a.ingestion_date = b.previous_date AND b.ingestion_date = b.first_date
+    GROUP BY a.country, a.state, b.state, b.first_date, a.ids
+    HAVING count(*) >= 2 AND 2 * count(*) > a.ids
+    QUALIFY row_number() OVER (PARTITION BY a.country, a.state ORDER BY b.first_date, b.state) = 1),
+chains(country, former, renamed, steps) AS (
+    SELECT *, 1 FROM renames
+    UNION ALL
+    SELECT c.country, c.former, r.renamed, steps + 1
+    FROM chains c
+    JOIN renames r ON r.former = c.renamed AND r.country IS NOT DISTINCT FROM c.country),
+ends AS (SELECT country, former, arg_max(renamed, steps) AS renamed FROM chains GROUP BY ALL)
+SELECT ingestion_date, country, state, brewery_type, count(*) AS breweries_count,
+       count(*) FILTER (restated) AS restated_count
+FROM (SELECT ingestion_date, s.country, coalesce(renamed, s.state) AS state, brewery_type, id,
+             bool_and(renamed IS NOT NULL) AS restated
+      FROM silver_snapshots s
+      LEFT JOIN ends ON former = s.state AND ends.country IS NOT DISTINCT FROM s.country
+      GROUP BY ALL)
+GROUP BY ALL
+"""

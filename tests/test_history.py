@@ -8,6 +8,7 @@ import pytest
 
 from hopyard.history.changes import change_feed, state_growth
 from hopyard.history.directory import CurrentDirectory
+from hopyard.history.renames import write_restatement
 from hopyard.history.versions import versions
 from tests.building import listing, silver
 from tests.comparing import assert_rows
@@ -68,7 +69,7 @@ def test_the_directory_resumes_after_a_stop_and_merges_no_snapshot_twice(spark,
     directory = CurrentDirectory(str(tmp_path))
     assert directory.catch_up(story.where(story.ingestion_date <= D2)) == [D1, D2]
 
-    half_written = Path(directory.path, f"as_of={D3}")
+    half_written = Path(directory.path, f"as_of={D3}.000003")
     half_written.mkdir()
     (half_written / "part-0.parquet").write_text("cut off")
     assert directory.read(spark).count() == 2
@@ -78,3 +79,32 @@ def test_the_directory_resumes_after_a_stop_and_merges_no_snapshot_twice(spark,
         directory.read(spark).select("id", "first_seen", "last_seen", "snapshots_seen", "active"),
         [("back", D1, D4, 4, True), ("away", D1, D3, 2, False), ("twice", D4, D4, 1, True)],
     )
+
+
+def test_backfilled_snapshots_give_the_same_directory_as_timely_ones(spark, story, tmp_path):
+    timely, late = (CurrentDirectory(str(tmp_path / name)) for name in ("timely", "late"))
+    timely.catch_up(story)
+    for dates in ([D2, D4], [D3], [D1]):
+        assert late.catch_up(story.where(story.ingestion_date.isin(dates))) == dates
+    assert_rows(late.read(spark), timely.read(spark).collect())
+
+
+def test_a_chain_of_renames_is_restated_and_a_leftover_copy_counts_once(spark, tmp_path):
+    states = {
+        D1: {"Old": "abc", "Half": "wxyz", "Unknown": "uv"},
+        D2: {"Old": "ac", "Mid": "ab", "Part": "wx", "Found": "uv"},
+        D3: {"New": "ab"},
+        D4: {"Now": "ab"},
+    }
+    rows = [
+        listing(key, day, country=None, state=state)
+        for day, members in states.items()
+        for state, keys in members.items()
+        for key in keys
+    ]
+    counts = write_restatement(silver(spark, rows), str(tmp_path)).drop("country", "brewery_type")
+    restated = [(D1, "Now", 3, 3), (D2, "Now", 3, 3), (D3, "Now", 2, 2), (D4, "Now", 2, 0)]
+    others = [(D1, "Half", 4, 0), (D1, "Unknown", 2, 0), (D2, "Part", 2, 0), (D2, "Found", 2, 0)]
+    assert_rows(counts, restated + others)
+    renames = [(None, "Old", "Mid", D2), (None, "Mid", "New", D3), (None, "New", "Now", D4)]
+    assert_rows(spark.read.parquet(str(tmp_path / "renames")), renames)
