@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
@@ -13,24 +14,30 @@ from hopyard.cli.common import (
     add_command,
     date_option,
     dates_from,
+    deliver,
     lake_from,
     lake_options,
     named_value,
+    output_option,
     range_options,
     report,
+    result_options,
 )
 from hopyard.functions.dates import date_text, today
 from hopyard.plans.compaction import compact
+from hopyard.plans.gate import ALLOWED_LOSS, held_table, publish_if_complete
 from hopyard.plans.gold import backfill_gold, build_gold
 from hopyard.plans.ingest import ingest
 from hopyard.plans.refresh import refresh
+from hopyard.plans.retention import RECENT_DAYS, expire_snapshots
 from hopyard.plans.silver import backfill_silver, build_silver
 from hopyard.sources.endpoint import HttpSource
+from hopyard.sources.lake import FIRST_SERVED_DATE
 from hopyard.sources.paged import PER_PAGE
 
 
 def add_commands(commands: Commands) -> None:
-    """Add refresh, ingest, silver, gold, backfill, compact and dates."""
+    """Add refresh, ingest, silver, gold, backfill, gate, expire, compact and dates."""
     add_command(commands, "refresh", _refresh, lake_options, _source_options)
     add_command(commands, "ingest", _ingest, lake_options, _source_options, _replace_option)
     silver = add_command(commands, "silver", _silver, lake_options, date_option, _replace_option)
@@ -38,6 +45,11 @@ def add_commands(commands: Commands) -> None:
     add_command(commands, "gold", _gold, lake_options, date_option, _replace_option)
     backfill = add_command(commands, "backfill", _backfill, lake_options, range_options)
     backfill.add_argument("--reload", action="store_true", help="also redo finished dates")
+    gate = add_command(commands, "gate", _gate, lake_options, range_options, output_option)
+    gate.add_argument("--allowed-loss", type=Fraction, default=ALLOWED_LOSS, help="a share of ids")
+    expire = add_command(commands, "expire", _expire, lake_options, result_options)
+    expire.add_argument("--days", type=int, default=RECENT_DAYS, help="keep all of the last days")
+    expire.add_argument("--first", type=date_text, default=FIRST_SERVED_DATE, help="oldest to keep")
     add_command(commands, "compact", _compact, lake_options, range_options)
     add_command(commands, "dates", _list_dates, lake_options)
 
@@ -84,6 +96,22 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     _report_rows("gold", backfill_gold(lake.silver.read(spark, to_count), lake.gold))
 
 
+def _gate(spark: SparkSession, options: Namespace) -> None:
+    """Publish the landed dates that look complete, and copy the others to the output table."""
+    lake, held = lake_from(options), held_table(options.output)
+    records = lake.bronze.read_records(spark, dates_from(options))
+    verdicts = sorted(publish_if_complete(records, lake, held, options.allowed_loss).collect())
+    for verdict in verdicts:
+        report(**verdict.asDict())
+    if not all(verdict.published for verdict in verdicts):
+        raise JobFailedError(f"Some dates lack too many ids and are held in {held.path}")
+
+
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Take old snapshots out of Silver once their counts are safe in Gold."""
+    deliver(expire_snapshots(spark, lake_from(options), options.days, options.first), options)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite Silver's small files into few large ones."""
     report(files_replaced=compact(spark, lake_from(options).silver, dates_from(options)))

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopyard.operators.queries import cleaned_sql, gold_sql
+from hopyard.plans.gate import held_table, publish_if_complete
 from hopyard.plans.gold import backfill_gold, build_gold
 from hopyard.plans.ingest import ingest, page_inventory
 from hopyard.plans.refresh import refresh, reload_dates
+from hopyard.plans.retention import expire_snapshots
 from hopyard.plans.silver import backfill_silver, build_silver, load_silver
+from hopyard.session import scratch_path
 from hopyard.sources.lake import Lake
 from hopyard.sources.paged import RUN, RecordedSource
 from hopyard.sources.queries import (
@@ -190,3 +193,71 @@ WHERE NOT EXISTS (
     FROM runs earlier
     WHERE earlier.run_date = runs.run_date AND earlier.attempt < runs.attempt AND earlier.ok)
 """
+
+
+def gated_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Which landed dates are complete enough to be published into existing Silver and Gold."""
+    lake = lake_with_silver(spark, folder)
+    backfill_gold(read_table(spark, folder, "silver_snapshots"), lake.gold)
+    held = held_table(scratch_path(spark, "held"))
+    return publish_if_complete(read_table(spark, folder, "bronze_records"), lake, held)
+
+
+PUBLICATION_VERDICTS_SQL = """
+WITH RECURSIVE ids AS (
+    SELECT DISTINCT ingestion_date AS day, false AS landed, id FROM silver_snapshots
+    UNION ALL
+    SELECT DISTINCT run_date, true, trim(id, ' ') FROM bronze_records),
+runs AS (
+    SELECT day AS run_date, count(*) AS candidate_rows, row_number() OVER (ORDER BY day) AS turn,
+           (SELECT max(ingestion_date) FROM silver_snapshots WHERE ingestion_date <= day) AS stored
+    FROM ids WHERE landed GROUP BY day),
+losses AS (
+    SELECT run_date, base.day, base.landed, count(*) AS baseline_ids,
+           count(*) FILTER (kept.day IS NULL) AS lost_ids
+    FROM runs JOIN ids base ON base.day <= run_date
+    LEFT JOIN ids kept
+        ON kept.landed AND kept.day = run_date AND kept.id IS NOT DISTINCT FROM base.id
+    GROUP BY ALL),
+verdicts(turn, baseline_date, baseline_ids, lost_ids, last_published) AS (
+    SELECT 0::BIGINT, NULL::VARCHAR, 0::BIGINT, 0::BIGINT, ''
+    UNION ALL
+    SELECT runs.turn, losses.day, coalesce(losses.baseline_ids, 0), coalesce(losses.lost_ids, 0),
+           if(5 * losses.lost_ids > losses.baseline_ids, last_published, runs.run_date)
+    FROM verdicts JOIN runs ON runs.turn = verdicts.turn + 1
+    LEFT JOIN losses ON losses.run_date = runs.run_date
+        AND losses.day = greatest(stored, last_published)
+        AND losses.landed = (losses.day = last_published))
+SELECT run_date, candidate_rows, baseline_date, baseline_ids, lost_ids,
+       last_published = run_date AS published,
+       if(last_published = run_date, candidate_rows, coalesce(old_rows, 0)) AS silver_rows,
+       silver_rows AS gold_total
+FROM runs JOIN verdicts USING (turn)
+LEFT JOIN (SELECT ingestion_date AS run_date, count(*) AS old_rows
+           FROM silver_snapshots GROUP BY ALL) USING (run_date)
+"""
+
+
+def snapshot_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """What Silver and Gold hold once old snapshots have expired; Gold had only the latest date."""
+    lake = lake_with_silver(spark, folder)
+    if lake.silver.dates(spark):
+        build_gold(spark, lake)
+    return expire_snapshots(spark, lake)
+
+
+RETAINED_PARTITIONS_SQL = """
+WITH sizes AS (
+    SELECT ingestion_date, country, state, count(*) AS stored FROM silver_snapshots GROUP BY ALL),
+judged AS (
+    SELECT *, max(ingestion_date::DATE) OVER () - ingestion_date::DATE AS age,
+           ingestion_date = max(ingestion_date) OVER (PARTITION BY ingestion_date[:7]) AS ends_month
+    FROM sizes)
+SELECT ingestion_date, country, state,
+       CASE WHEN age < 7 THEN 'recent'
+            WHEN ends_month AND ingestion_date >= '2024-01-01' THEN 'monthly'
+            ELSE 'expired' END AS verdict,
+       if(verdict = 'expired', 0, stored) AS silver_rows,
+       if(verdict = 'expired' OR age = 0, stored, 0) AS gold_total
+FROM judged
+"""

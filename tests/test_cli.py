@@ -50,6 +50,15 @@ def test_the_daily_jobs_one_by_one_and_a_backfill_of_the_gap(run, source, tmp_pa
     assert run("compact", "--root", tmp_path) == [{"files_replaced": 0}]
 
 
+def test_the_gate_fails_when_it_holds_a_date(run, source, tmp_path):
+    run("ingest", *source, "--date", "2025-08-15")
+    (tmp_path / "1.json").write_text(json.dumps([record("a")]))
+    run("ingest", *source, "--date", DAY)
+    gate = ("gate", "--root", tmp_path, "--output", tmp_path / "held")
+    assert [line["published"] for line in run(*gate, status=1)] == [True, False]
+    assert run(*gate, "--dates", DAY, "--allowed-loss", "0.5")[0]["gold_total"] == 1
+
+
 def test_a_refresh_and_sql_on_its_result(run, source, tmp_path):
     assert run("refresh", *source, "--date", DAY)[0]["gold_total"] == 2
     database = f"db_{uuid.uuid4().hex}"
@@ -134,11 +143,14 @@ ROWS_BY_COMMAND = {
     "history growth --root {site}": 1,
     "history transitions --root {site}": 1,
     "history retention --root {site}": 3,
+    "history restate --root {site} --output {new}": 2,
+    "expire --root {site}": 2,
     "geo density --root {site}": 2,
     "geo territories --root {site} --date 2025-08-15": 1,
     "match duplicates --root {site}": 1,
     "predict type --root {site}": 2,
     "events outcomes --events {site}/events": 1,
+    "events causes --events {site}/events": 1,
     "events delays --events {site}/events": 1,
     "events replay --events {site}/events --rules {site}/rules": 1,
     "stream status --events {site}/events --output {new}/rows --checkpoint {new}/log": 1,
