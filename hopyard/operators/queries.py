@@ -17,6 +17,12 @@ from hopyard.operators.snapshots import distinct_dates, in_partition, stamp_date
 from hopyard.schemas import LOCATION, PARTITION_KEYS
 from hopyard.sources.tables import read_table
 
+# The order in which records are compared, spelt out so that the SQL does not follow the rules' own.
+_PRECEDENCE = (
+    "updated_at name brewery_type street city state postal_code country longitude latitude phone "
+    "website_url"
+).split()
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_records")
@@ -40,7 +46,7 @@ def cleaned_sql(records: str) -> str:
                try_cast(longitude AS DOUBLE) AS longitude, try_cast(latitude AS DOUBLE) AS latitude,
                trim(phone, ' ') AS phone, trim(website_url, ' ') AS website_url, updated_at
         FROM {records})
-    {best_record_sql(BREWERY_RULES.precedence)}
+    {best_record_sql(_PRECEDENCE)}
     """
 
 

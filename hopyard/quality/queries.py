@@ -6,11 +6,13 @@ Beside each query stands DuckDB SQL for the same result, with which the tests co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopyard.operators.cleaning import COUNTING_RULES
 from hopyard.operators.queries import TRIMMED_RECORDS_SQL, gold_history
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.plans.ingest import ingest
+from hopyard.operators.snapshots import distinct_dates
 from hopyard.plans.queries import SILVER_OF_RECORDS_SQL, STORED_MANIFESTS_SQL, STORED_PAGES_SQL
 from hopyard.plans.silver import silver_rows
 from hopyard.quality import gold, pages, records, silver
@@ -226,9 +228,12 @@ def location_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the Gold counts of the stored snapshots depart from what the landed records give."""
-    reloaded = silver_rows(read_table(spark, folder, "bronze_records"), COUNTING_RULES)
-    return gold.reconcile_gold(gold_history(spark, folder), reloaded)
+    """Where Gold falls behind once the landed dates have been loaded into Silver alone."""
+    landed = read_table(spark, folder, "bronze_records")
+    reloaded = F.col("ingestion_date").isin(distinct_dates(landed, "run_date"))
+    untouched = read_table(spark, folder, "silver_snapshots").where(~reloaded)
+    current = untouched.unionByName(silver_rows(landed, COUNTING_RULES), allowMissingColumns=True)
+    return gold.reconcile_gold(gold_history(spark, folder), current)
 
 
 GOLD_RECONCILIATION_SQL = f"""
@@ -236,11 +241,10 @@ SELECT ingestion_date, country, state, brewery_type, count(*) FILTER (stored) AS
        count(*) FILTER (NOT stored) AS silver_count,
        CASE WHEN ingestion_date NOT IN (SELECT ingestion_date FROM silver_snapshots)
                 THEN 'date_not_counted'
-            WHEN ingestion_date NOT IN (SELECT run_date FROM bronze_records)
-                THEN 'date_not_in_silver'
             WHEN stored_count = 0 THEN 'group_missing'
             WHEN silver_count = 0 THEN 'group_stale' ELSE 'count_differs' END AS finding
 FROM (SELECT *, true AS stored FROM silver_snapshots
+      WHERE ingestion_date IN (SELECT run_date FROM bronze_records)
       UNION ALL
       SELECT *, false FROM ({SILVER_OF_RECORDS_SQL}))
 GROUP BY ingestion_date, country, state, brewery_type HAVING stored_count <> silver_count

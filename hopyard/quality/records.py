@@ -91,8 +91,10 @@ def stage_row_counts(records: DataFrame) -> DataFrame:
     bronze = records.groupBy("run_date").agg(
         F.count_distinct("page").alias("pages"), F.count("*").alias("bronze_rows")
     )
+    cleaned = silver_rows(records, COUNTING_RULES)
+    silver = cleaned.groupBy("ingestion_date").count().toDF("run_date", "silver_rows")
     gold = (
-        gold_counts(silver_rows(records, COUNTING_RULES))
+        gold_counts(cleaned)
         .groupBy(F.col("ingestion_date").alias("run_date"))
         .agg(
             F.count_distinct(F.struct(*LOCATION)).alias("silver_partitions"),
@@ -100,12 +102,12 @@ def stage_row_counts(records: DataFrame) -> DataFrame:
             F.sum("breweries_count").alias("gold_total"),
         )
     )
-    return bronze.join(gold, "run_date").select(
+    return bronze.join(silver, "run_date").join(gold, "run_date").select(
         "run_date",
         "pages",
         "bronze_rows",
-        F.col("gold_total").alias("silver_rows"),
-        (F.col("bronze_rows") - F.col("gold_total")).alias("dropped_rows"),
+        "silver_rows",
+        (F.col("bronze_rows") - F.col("silver_rows")).alias("dropped_rows"),
         "silver_partitions",
         "gold_rows",
         "gold_total",

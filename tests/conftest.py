@@ -56,6 +56,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_extracts() -> str:
     """Extracts of a realistic directory of about a thousand breweries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the extracts sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -46,6 +46,23 @@ def test_the_newest_record_wins_and_then_the_greatest_name(spark):
     assert_rows(by_name.select("id", "name"), [("a", "Undated"), ("b", "bravo")])
 
 
+def test_each_column_in_turn_breaks_a_tie_against_all_later_ones(spark):
+    order = "updated_at name brewery_type street city state postal_code country".split()
+    order += ["longitude", "latitude", "phone", "website_url"]
+
+    def values(place: int, deciding: int, later: int) -> list[int]:
+        return [5] * place + [deciding] + [later] * (len(order) - place - 1)
+
+    rows = [
+        landed(column, **dict(zip(order, map(str, values(place, *rest)), strict=True)))
+        for place, column in enumerate(order)
+        for rest in ((4, 9), (6, 1))
+    ]
+    winners = clean(spark, *rows).select("id", *order[1:]).collect()
+    expected = {column: values(place, 6, 1)[1:] for place, column in enumerate(order)}
+    assert {key: [int(value) for value in rest] for key, *rest in winners} == expected
+
+
 def test_null_ids_are_one_id_and_dates_stay_apart(spark):
     rows = landed(None), landed(None), landed(""), landed(" "), landed(None, "2025-08-17")
     expected = [("2025-08-16", None), ("2025-08-16", ""), ("2025-08-17", None)]

@@ -10,7 +10,7 @@ import pytest
 from hopyard.operators.counting import gold_counts
 from hopyard.quality.gold import reconcile_gold
 from hopyard.quality.pages import MalformedPageError, quarantine_table, validate_pages
-from hopyard.quality.queries import location_spelling_variants
+from hopyard.quality.queries import gold_reconciliation, location_spelling_variants
 from hopyard.quality.silver import check_silver, review_table
 from hopyard.schemas import PAGE
 from tests.building import DAY, listing, page, record, silver, table
@@ -34,6 +34,8 @@ def test_malformed_pages_are_quarantined_and_fail_a_strict_validation(spark, tmp
     with pytest.raises(MalformedPageError, match=f"page 2 of run_date={DAY}"):
         validate_pages(pages, quarantine, strict=True)
     assert_rows(quarantine.read(spark), [(DAY, 2, CUT)])
+    validate_pages(table(spark, PAGE, [sound, page(2, [record("é")])]), quarantine, strict=True)
+    assert quarantine.read(spark).isEmpty()
 
 
 def test_each_offending_row_is_copied_once_and_leaves_when_it_is_mended(spark, tmp_path):
@@ -78,6 +80,13 @@ def test_reconciliation_names_each_way_in_which_gold_can_be_behind(spark):
     )
 
 
+def test_reconciliation_reports_only_the_dates_that_were_loaded(spark, sample_extracts):
+    landed = duck(sample_extracts).execute("SELECT run_date FROM bronze_records").fetchall()
+    findings = gold_reconciliation(spark, sample_extracts).collect()
+    assert {(row.ingestion_date,) for row in findings} == set(landed)
+    assert "group_stale" in {row.finding for row in findings}
+
+
 def test_spelling_variants_match_a_plain_grouping(spark, extracts):
     def fold(text: str) -> str:
         return " ".join(unicodedata.normalize("NFKC", text).lower().split())

@@ -31,6 +31,8 @@ QUERIES = [
     (plans.silver_to_gold_backfill, plans.GOLD_OF_SNAPSHOTS_SQL),
     (plans.silver_rerun_overwrite, plans.SILVER_AFTER_PARTITION_RERUN_SQL),
     (plans.rerun_replace_whole_date, plans.GOLD_AFTER_WHOLE_DATE_RERUN_SQL),
+    (plans.gated_snapshot_publish, plans.PUBLICATION_VERDICTS_SQL),
+    (plans.snapshot_retention, plans.RETAINED_PARTITIONS_SQL),
     (sources.paged_source_records, sources.SOURCE_RECORDS_SQL),
     (sources.source_run_totals, sources.RUN_STOPS_SQL),
     (sources.landed_pages, sources.LANDED_PAGES_SQL),
@@ -80,6 +82,7 @@ QUERIES = [
     (history.listing_cohort_retention, history.COHORT_RETENTION_SQL),
     (history.type_transitions, history.TYPE_TRANSITIONS_SQL),
     (history.state_growth, history.STATE_GROWTH_SQL),
+    (history.renamed_state_restatement, history.RESTATED_COUNTS_SQL),
     (geo.brewery_density_grid, geo.DENSITY_GRID_SQL),
     (geo.nearest_brewery, geo.NEAREST_BREWERY_SQL),
     (geo.neighbours_within_radius, geo.NEIGHBOUR_COUNTS_SQL),
@@ -93,6 +96,7 @@ QUERIES = [
     (events.execution_outcomes, events.EXECUTION_OUTCOMES_SQL),
     (events.daily_failure_rates, events.DAILY_FAILURE_RATES_SQL),
     (events.failure_recovery_times, events.FAILURE_STREAKS_SQL),
+    (events.failed_stage_attribution, events.FAILED_STAGES_SQL),
     (events.event_delivery_delays, events.DELIVERY_DELAYS_SQL),
     (streaming.failure_alert_stream, streaming.DELIVERED_ALERTS_SQL),
     (streaming.alert_once_stream, streaming.DISTINCT_ALERTS_SQL),
