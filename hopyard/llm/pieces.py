@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from hopyard.llm.frames import unused_name
 from hopyard.llm.tasks import array_function, text_function
-from hopyard.llm.tokenizer import PieceTokenizer, TokenizerFile, WordwiseEncoder, load
+from hopyard.llm.tokenizer import ID_LISTS, PieceTokenizer, TokenizerFile, WordwiseEncoder, load
 
 _ENCODE_BYTES = 4 << 20
 _REMEMBERED_PAIRS = 1 << 17
@@ -67,6 +67,10 @@ class PrefixEncoder:
         normalized = (self._model.normalize(text) for text in texts)
         return [self._read_backwards(self._prefix_table(text)) for text in normalized]
 
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """As :meth:`encode`, from and to Arrow."""
+        return pa.array(self.encode(words.to_pylist()), ID_LISTS)
+
     def _prefix_table(self, text: str) -> list[str]:
         """The last piece of the prefix that ends at each character; "" for the empty one, at -1."""
         # Where no longer piece is compatible, the last piece is the character itself.
@@ -159,7 +163,7 @@ def _encoder(file: TokenizerFile) -> WordwiseEncoder:
     tokenizer = load(file)
     if not isinstance(tokenizer, PieceTokenizer):
         raise ValueError(f"{file.name} is no SentencePiece model")
-    return WordwiseEncoder(PrefixEncoder(tokenizer.model).encode, tokenizer.space)
+    return WordwiseEncoder(PrefixEncoder(tokenizer.model).encode_words, tokenizer.space)
 
 
 def _decode(model: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:

@@ -39,7 +39,7 @@ from hopyard.session import discard, materialize, shuffle_partitions
 from hopyard.sources.folders import exists, qualified
 
 _INDEX = "doc_id long, start long, n_tokens long, file string, offset long"
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 8 << 20
 _READ_IDS = 1 << 20
 
 
@@ -136,7 +136,7 @@ class TokenFiles:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: TokenizerFile) -> WordwiseEncoder:
     model = load(tokenizer)
-    return WordwiseEncoder(model.encode, model.space)
+    return WordwiseEncoder(model.encode_words, model.space)
 
 
 def _append(

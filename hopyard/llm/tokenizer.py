@@ -25,6 +25,8 @@ import tokenizers
 from hopyard.llm.tasks import balanced_ranges, byte_lengths
 from hopyard.llm.utf8 import flat_bytes
 
+ID_LISTS = pa.list_(pa.int32())
+
 _PROBE = "Cut  here, né 12 times;\n it's 語 (safe) "
 # The libraries take some hundred bytes of memory per byte of input.
 _CALL_BYTES = 64 << 10
@@ -68,6 +70,10 @@ class Tokenizer(ABC):
     def joins_words(self) -> bool:
         """Whether any token can reach from a word into the space after it."""
 
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """As :meth:`encode`, for many very short texts."""
+        return pa.array(self.encode(words.to_pylist()), ID_LISTS)
+
     @cached_property
     def space(self) -> Space | None:
         """How to cut for this tokenizer, or None if its texts must stay whole."""
@@ -95,6 +101,24 @@ class JsonTokenizer(Tokenizer):
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words are joined wherever a cut would be safe.
+
+        That takes tokens which spell out the text byte for byte, for their lengths to part them.
+        """
+        if self.model.normalizer is None and self.space is Space.KEPT:
+            data, offsets = flat_bytes(words)
+            breaks = np.setdiff1d(offsets, _safe_spaces(data, offsets[[0, -1]]), assume_unique=True)
+            ids = np.fromiter(chain(*self.encode(_as_texts(data, breaks).to_pylist())), np.int32)
+            starts = np.concatenate([[0], np.cumsum(self._token_lengths[ids])])
+            if starts[-1] == len(data):
+                return pa.ListArray.from_arrays(starts.searchsorted(offsets).astype(np.int32), ids)
+        return super().encode_words(words)
+
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        return np.array([len(self.model.id_to_token(i) or "") for i in range(len(self))])
+
     def joins_words(self) -> bool:
         splitter, added = self.model.pre_tokenizer, self.model.get_added_tokens_decoder().values()
         if splitter is None or len(splitter.pre_tokenize_str("a b")) < 2:
@@ -144,8 +168,11 @@ def cut_at_spaces(
         is_cut = np.ones(len(bounds), bool)
         is_cut[first_piece] = False
         data, bounds = np.delete(data, cuts), bounds - np.cumsum(is_cut) + is_cut
-    buffers = (pa.py_buffer(bounds), pa.py_buffer(data))
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers), first_piece
+    return _as_texts(data, bounds), first_piece
+
+
+def _as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
 
 
 def _safe_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -164,13 +191,13 @@ class WordwiseEncoder:
 
     def __init__(
         self,
-        encode: Callable[[list[str]], list[list[int]]],
+        encode_words: Callable[[pa.Array], pa.ListArray],
         space: Space | None,
         memory_bytes: int = 16 << 20,
     ) -> None:
-        self._encode, self._space, self._memory_bytes = encode, space, memory_bytes
+        self._encode, self._space, self._memory_bytes = encode_words, space, memory_bytes
         self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -188,10 +215,8 @@ class WordwiseEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(first_word), ids.values)
 
     def _learn(self, words: pa.Array) -> None:
-        encoded = [
-            pa.array(self._encode(words[start:stop].to_pylist()), self._ids.type)
-            for start, stop in balanced_ranges(byte_lengths(words), _CALL_BYTES)
-        ]
+        calls = balanced_ranges(byte_lengths(words), _CALL_BYTES)
+        encoded = [self._encode(words[start:stop]) for start, stop in calls]
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int64)])

@@ -58,7 +58,7 @@ def test_a_long_text_is_cut_into_pieces_of_about_the_asked_size(name):
 @pytest.mark.parametrize("name", MODELS)
 def test_encoding_word_by_word_changes_no_id_even_when_words_are_forgotten(name):
     tokenizer = library(name)
-    encoder = WordwiseEncoder(tokenizer.encode, tokenizer.space, memory_bytes=2000)
+    encoder = WordwiseEncoder(tokenizer.encode_words, tokenizer.space, memory_bytes=2000)
     batches = (pa.array(FILLED)[start : start + 40] for start in range(0, len(FILLED), 40))
     encoded = [ids for batch in batches for ids in encoder(batch).to_pylist()]
     assert encoded == tokenizer.encode(FILLED)
@@ -69,7 +69,7 @@ def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts():
     tokenizer = load(TokenizerFile("spanning.json", content.encode()))
     assert tokenizer.space is None
     texts = ["the end of text is near"]
-    encoded = WordwiseEncoder(tokenizer.encode, tokenizer.space)(pa.array(texts))
+    encoded = WordwiseEncoder(tokenizer.encode_words, tokenizer.space)(pa.array(texts))
     assert encoded.to_pylist() == tokenizer.encode(texts)
 
 
