@@ -24,6 +24,8 @@ from hopyard.session import discard, materialize
 
 # A feature that hardly varies in the sample must not dominate a text in which it does.
 _LEAST_SPREAD = 0.1
+# Shares that are measured on far fewer characters than this say little, and are shrunk.
+_TELLING_CHARACTERS = 300
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class QualityModel:
         """The scores of one batch of texts."""
         lines = describe_lines(texts)
         continues = _same_as_next(lines.document)
-        features = _in_context((lines.features - self.centre) / self.spread, continues)
+        features = _in_context(_deviations(lines.features, self.centre, self.spread), continues)
         good = self.chain.marginals(features, continues) * lines.characters
         total = np.bincount(lines.document, lines.characters, len(texts))
         return pa.array(np.bincount(lines.document, good, len(texts)) / np.maximum(total, 1))
@@ -64,7 +66,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 10_000,
     max_lines: int = 100_000,
-    penalty: float = 10.0,
+    penalty: float = 1.0,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
@@ -93,12 +95,12 @@ def fit_quality_model(
 
     counts = rows["count"].to_numpy()
     own = rows["lines"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    centre = own.sum(axis=0) / max(len(own), 1)
-    spread = np.sqrt(((own - centre) ** 2).sum(axis=0) / max(len(own), 1)).clip(_LEAST_SPREAD)
+    seen = own if len(own) else np.zeros((1, len(FEATURES)))
+    centre, spread = np.median(seen, axis=0), seen.std(axis=0).clip(_LEAST_SPREAD)
     # A document has one label throughout, so two make a chain: that shows how a change looks.
     continues = _same_as_next(np.repeat(np.arange(len(counts)) // 2, counts))
     targets = np.repeat(rows["label"].to_numpy().astype(np.int64), counts)
-    features = _in_context((own - centre) / spread, continues)
+    features = _in_context(_deviations(own, centre, spread), continues)
     return QualityModel(ChainModel.fit(features, targets, continues, penalty), centre, spread)
 
 
@@ -119,6 +121,12 @@ def _same_as_next(chains: np.ndarray) -> np.ndarray:
     return np.diff(chains, append=-1) == 0
 
 
+def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """How far each line departs from the typical one, as far as its length can tell."""
+    characters = np.exp(features[:, [FEATURES.index("log characters")]])
+    return (features - centre) / spread * np.sqrt(characters / (characters + _TELLING_CHARACTERS))
+
+
 def _in_context(own: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """A constant and the features of the line, of the line before and of the line after."""
     own = np.column_stack([np.ones(len(own)), own])

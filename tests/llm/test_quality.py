@@ -100,7 +100,9 @@ def test_a_score_is_the_share_of_good_text_wherever_the_junk_stands(model):
 
 def test_a_doubtful_line_is_judged_by_its_neighbours(model):
     draw = random.Random(2)
-    doubtful = " ".join(made_up_words(draw, 1500) + junk(draw, 30).split())
+    clean, dirty = prose(draw, 1, words=1500), junk(draw, 60).split()
+    blends = [" ".join([clean, *dirty[:count]]) for count in range(10, len(dirty), 10)]
+    doubtful = blends[abs(model.score_texts(pa.array(blends)).to_numpy() - 0.5).argmin()]
     among = [f"{make(draw, 1)}\n{doubtful}\n{make(draw, 1)}" for make in (prose, junk)]
     high, low = model.score_texts(pa.array(among)).to_pylist()
     assert high - low > 0.3
