@@ -21,6 +21,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _COALESCE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -119,7 +120,9 @@ def _scratch_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table, which outlives any executor, and read it back."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    # Otherwise the shuffle files behind the table stay until some later garbage collection.
+    with session_defaults(df.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     _tables_of_job.get([]).append(table)
