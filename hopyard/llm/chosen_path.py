@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopyard.llm.frames import having_ids
 from hopyard.llm.shingles import SKETCH_TOKENS, TOKEN, sketch_matrix
 from hopyard.llm.tasks import Batches, array_function, map_batches, whole_groups
 from hopyard.session import materialize, materialize_measured, shuffle_partitions
@@ -74,6 +75,9 @@ class Forest:
         leaves, crowds = [], []
         while True:
             members, heaviest = _in_shared_nodes(self._branch(branching))
+            if not leaves:
+                # Most sets are alone after one step, and their sketches need not move again.
+                sets = materialize(having_ids(sets, members), "accompanied")
             leaves.append(members.where(F.col("node_load") <= leaf_load))
             if heaviest <= leaf_load:
                 break

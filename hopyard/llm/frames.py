@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopyard.session import frees_scratch, materialize
+from hopyard.session import frees_scratch, materialize, materialize_measured
 
 # A table of this many 8-byte keys takes some tens of megabytes as a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
@@ -26,6 +26,12 @@ def as_lookup(keys: DataFrame, rows: int) -> DataFrame:
     return keys.hint("broadcast" if rows <= MOST_BROADCAST_KEYS else "shuffle_hash")
 
 
+def having_ids(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The wide ``rows`` whose ``id`` occurs in ``members``, which is counted to choose the join."""
+    ids, seen = materialize_measured(members.select("id").distinct(), "ids", rows=F.count("*"))
+    return rows.join(as_lookup(ids, seen["rows"]), "id", "left_semi")
+
+
 @frees_scratch
 def with_offsets(df: DataFrame, order: Column, size: Column, name: str) -> DataFrame:
     """Add the sum of ``size`` over all rows that come earlier in ``order``, which has no ties.

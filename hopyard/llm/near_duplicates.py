@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.llm.chosen_path import Forest, by_group, first_reachable
-from hopyard.llm.frames import as_lookup, unused_name
+from hopyard.llm.frames import as_lookup, having_ids, unused_name
 from hopyard.llm.shingles import intersection_sizes, minwise_sketches, shingle_sets
 from hopyard.llm.tasks import Batches, map_batches, text_function, whole_groups, whole_text
 from hopyard.operators.components import connected_components
@@ -120,18 +120,17 @@ class NearDuplicates:
         groups, crowds = forest.search(sets, self.group_shingles)
         groups = materialize(groups, "groups")
         if crowds is None:
-            return self._confirm(groups, self._texts(docs, groups.select("id")))
+            return self._confirm(groups, self._texts(docs, groups))
 
         crowds = materialize(crowds, "crowds")
         texts = self._texts(docs, groups.select("id").union(crowds.select("id")))
         first_pass = groups.union(self._around_pivots(crowds))
         known = connected_components(self._confirm(first_pass, texts))
-        return known.union(self._confirm(self._around_stragglers(crowds, known), texts))
+        tiles = materialize(self._around_stragglers(crowds, known), "tiles")
+        return known.union(self._confirm(tiles, having_ids(texts, tiles)))
 
     def _texts(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
-        wanted, seen = materialize_measured(ids.distinct(), "candidates", ids=F.count("*"))
-        chosen = self._plain(docs).join(as_lookup(wanted, seen["ids"]), "id", "left_semi")
-        texts = first_per_group(chosen, ["id"], [F.xxhash64("text")])
+        texts = first_per_group(having_ids(self._plain(docs), ids), ["id"], [F.xxhash64("text")])
         return materialize(texts.withColumn("text", whole_text("text")), "texts")
 
     def _around_pivots(self, crowds: DataFrame) -> DataFrame:
