@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hopyard.llm.frames import with_offsets
 from hopyard.llm.tasks import BATCH_BYTES, Batches, balanced_ranges, map_batches
-from hopyard.session import discard, materialize_measured
+from hopyard.session import discard, materialize, materialize_measured
 
 # What a record takes beside its text: the id.
 _RECORD_OVERHEAD = 8
@@ -42,9 +42,11 @@ def write_shards(
 
     Each row gains its ``shard`` and its ``slot``, which counts from 0 through the shard's files in
     the order of their names; input columns of those names are replaced. Rows with nulls and
-    repeated rows are placed like any other. Copies of a text scatter by their ids; only rows that
-    agree in both id and text share a bucket for certain. An empty table gives no shard. The order
-    depends on ids, texts, ``seed`` and ``bucket_bytes`` alone, so a retried task repeats it.
+    repeated rows are placed like any other, and an empty table gives no shard.
+
+    The order depends on ids, texts, ``seed`` and ``bucket_bytes`` alone, so a retried task repeats
+    it. Only if rows that agree in both id and text would overfill a bucket does their position in
+    the input count too, and it is then fixed in a scratch table first.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -54,16 +56,17 @@ def write_shards(
         F.xxhash64(F.lit(seed), key, text).alias("draw"),
         record_size(text).alias("size"),
     )
-    draws, seen = materialize_measured(
-        records.drop("row"), "draws", rows=F.count("*"), size=F.sum("size")
-    )
-    rows, buckets = seen["rows"], max(math.ceil((seen["size"] or 0) / bucket_bytes), shards)
-    bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
+    counts, rows, buckets, overfull = _count_buckets(records, bucket_bytes, shards)
+    if overfull:
+        salted = F.xxhash64("draw", F.monotonically_increasing_id())
+        records = materialize(records.withColumn("draw", salted), "salted")
+        discard(counts)
+        counts, rows, buckets, _ = _count_buckets(records, bucket_bytes, shards)
     # One extra row per bucket travels with the records and says where the bucket begins.
-    headers = with_offsets(draws.groupBy(bucket).count(), F.asc("bucket"), F.col("count"), "first")
+    headers = with_offsets(counts, F.asc("bucket"), F.col("rows"), "first")
     scattered = (
-        records.select("*", bucket)
-        .unionByName(headers.drop("count"), allowMissingColumns=True)
+        records.select("*", _bucket(buckets))
+        .unionByName(headers.select("bucket", "first"), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
     )
 
@@ -76,7 +79,7 @@ def write_shards(
     placed = placed.select("row.*", "slot", "shard")
     # Without a stated order the writer sorts by shard alone, and need not keep the slots in order.
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    discard(draws, headers)
+    discard(records, counts, headers)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
@@ -88,6 +91,25 @@ def fisher_yates(count: int, random: np.random.Generator) -> np.ndarray:
     return np.array(order, np.int64)
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _count_buckets(
+    records: DataFrame, bucket_bytes: int, at_least: int
+) -> tuple[DataFrame, int, int, bool]:
+    """The ``rows`` per ``bucket``, all rows, all buckets, and whether one is fuller than chance."""
+    draws, seen = materialize_measured(
+        records.drop("row"), "draws", rows=F.count("*"), size=F.sum("size")
+    )
+    buckets = max(math.ceil((seen["size"] or 0) / bucket_bytes), at_least)
+    beside_largest = (F.sum("size") - F.max("size")).alias("size")
+    filled = draws.groupBy(_bucket(buckets)).agg(F.count("*").alias("rows"), beside_largest)
+    counts, fullest = materialize_measured(filled, "buckets", size=F.max("size"))
+    discard(draws)
+    return counts, seen["rows"], buckets, (fullest["size"] or 0) > 2 * bucket_bytes
+
+
 def _shuffled(bucket: pa.RecordBatch, seed: int, rows: int, shards: int) -> Batches:
     # Rows arrive in any order; sorting by the hash fixes one, and leaves the header last.
     by_draw = pc.array_sort_indices(bucket["draw"]).to_numpy()

@@ -46,6 +46,15 @@ def test_shards_are_a_repeatable_random_order_that_scatters_copies(spark, tmp_pa
     assert len(set(reseeded.collect()) & set(rows)) < 20
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_all_buckets(spark, tmp_path):
+    rows = [(n, "text") if n % 3 else (None, "again") for n in range(3000)]
+    docs = rows_of(spark, "doc_id long, text string", rows)
+    stored = write_shards(docs, str(tmp_path / "shards"), 4, bucket_bytes=2000).collect()
+    assert_rows([row[:2] for row in stored], rows)
+    assert_even_and_gapless(stored, 4)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*")) < 250
+
+
 @pytest.mark.parametrize("shards", [1, 40])
 def test_odd_rows_are_all_stored_with_their_columns(spark, tmp_path, shards):
     rows = [*enumerate([*ODD_TEXTS, *long_texts()]), (None, None), (4, "a"), (4, "a")]
