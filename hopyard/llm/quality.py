@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hopyard.llm.crf import ChainModel
 from hopyard.llm.frames import as_lookup
-from hopyard.llm.line_features import FEATURES, describe_lines
+from hopyard.llm.line_features import FEATURES, Lines, describe_lines
 from hopyard.llm.tasks import text_function
 from hopyard.session import discard, materialize
 
@@ -48,15 +48,28 @@ class QualityModel:
         """The unchanged rows that score ``threshold`` or more."""
         return docs.where(self._score(docs, text) >= threshold)
 
+    def score_lines(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add or replace ``line_scores``: each line's chance to be good, blank lines aside."""
+
+        def by_text(texts: pa.Array) -> pa.Array:
+            lines = describe_lines(texts)
+            return _lists_by_text(self._marginals(lines)[:, None], lines, len(texts))
+
+        function = text_function(docs.sparkSession, by_text, "array<double>")
+        return docs.withColumn("line_scores", function(text))
+
     def score_texts(self, texts: pa.Array) -> pa.Array:
         """The scores of one batch of texts."""
         lines = describe_lines(texts)
-        continues = _same_as_next(lines.document)
-        features = _in_context(_deviations(lines.features, self.centre, self.spread), continues)
-        good = self.chain.marginals(features, continues) * lines.characters
+        good = self._marginals(lines) * lines.characters
         total = np.bincount(lines.document, lines.characters, len(texts))
         return pa.array(np.bincount(lines.document, good, len(texts)) / np.maximum(total, 1))
 
+    def _marginals(self, lines: Lines) -> np.ndarray:
+        continues = _same_as_next(lines.document)
+        features = _in_context(_deviations(lines.features, self.centre, self.spread), continues)
+        return self.chain.marginals(features, continues)
+
     def _score(self, docs: DataFrame, text: str) -> Column:
         return text_function(docs.sparkSession, self.score_texts, "double")(text)
 
@@ -113,8 +126,13 @@ def _first_lines(sample: DataFrame, max_documents: int, max_lines: int) -> pa.Ta
 
 def _features_by_text(texts: pa.Array) -> pa.Array:
     lines = describe_lines(texts)
-    bounds = np.searchsorted(lines.document, np.arange(len(texts) + 1)) * len(FEATURES)
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), lines.features.ravel())
+    return _lists_by_text(lines.features, lines, len(texts))
+
+
+def _lists_by_text(rows: np.ndarray, lines: Lines, texts: int) -> pa.Array:
+    """For each text, the rows of its lines laid end to end."""
+    bounds = np.searchsorted(lines.document, np.arange(texts + 1)) * rows.shape[1]
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), rows.ravel())
 
 
 def _same_as_next(chains: np.ndarray) -> np.ndarray:

@@ -65,8 +65,10 @@ def meet_in_tiles(
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
         }
         dealt = side.join(grid, "cell").withColumns(places).select(*side.columns, own, other)
+        # Both sides stem from one grid; renaming gives each its own columns to group by.
         return dealt.toDF(*dealt.columns).groupBy("cell", "query_block", "data_block")
 
+    # Spark tells by the number of arguments how to call this, which rules out a bare partial.
     def search_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
         return search(asking, answering)
 

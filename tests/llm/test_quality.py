@@ -98,6 +98,14 @@ def test_a_score_is_the_share_of_good_text_wherever_the_junk_stands(model):
     assert scores == pytest.approx([1, 0, share, share], abs=0.02)
 
 
+def test_every_line_gets_its_own_label(spark, model):
+    draw = random.Random(4)
+    text = "\n\n".join([prose(draw, 4), junk(draw, 3), prose(draw, 4)])
+    found = dict(model.score_lines(documents(spark, [text, None])).drop("text").collect())
+    assert [round(score) for score in found[0]] == [1] * 4 + [0] * 3 + [1] * 4
+    assert found[1] == []
+
+
 def test_a_doubtful_line_is_judged_by_its_neighbours(model):
     draw = random.Random(2)
     clean, dirty = prose(draw, 1, words=1500), junk(draw, 60).split()
