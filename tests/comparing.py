@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from hopyard.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -23,11 +21,9 @@ _SPARK_TYPES = {
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each extract in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
