@@ -3,7 +3,7 @@
 1. Each text becomes a fingerprint and a sketch of its shingle set. Equal sets count as one.
 2. The trees of ``chosen_path`` propose small groups and large crowds of similar sets.
 3. A task takes the texts of one group, intersects all their full sets and returns a spanning
-   forest of the links, never the pairs. Crowds are cut into such groups.
+   forest of the links, never the pairs. ``crowds`` cuts the crowds into such groups.
 4. The connected components of those links are the classes of near duplicates.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.llm.chosen_path import Forest, by_group, first_reachable
+from hopyard.llm.crowds import Crowds
 from hopyard.llm.frames import as_lookup, having_ids, unused_name
 from hopyard.llm.shingles import intersection_sizes, minwise_sketches, shingle_sets
 from hopyard.llm.tasks import Batches, map_batches, text_function, whole_groups, whole_text
@@ -55,12 +56,12 @@ class NearDuplicates:
         sketched = materialize(self._sketch(docs), "sketches")
         one_per_id = first_per_group(sketched.where("id IS NOT NULL"), ["id"], [F.asc("pick")])
         linkable = one_per_id.where("n_shingles > 0")
-        load = F.greatest(F.max("n_shingles"), F.lit(self.group_shingles // self.group_size))
-        summary = (F.min("id").alias("id"), load.alias("load"), F.min("sketch").alias("sketch"))
-        sets = materialize(linkable.groupBy("fingerprint").agg(*summary), "sets")
+        least = (F.min(name).alias(name) for name in ("id", "n_shingles", "sketch"))
+        load = F.greatest("n_shingles", F.lit(self.group_shingles // self.group_size))
+        sets = materialize(linkable.groupBy("fingerprint").agg(*least), "sets")
         rows = linkable.join(sets.select("fingerprint", F.col("id").alias("first")), "fingerprint")
         copies = rows.where("id != first").select("first", "id")
-        links = self._links(sets.drop("fingerprint"), docs)
+        links = self._links(sets.drop("fingerprint").withColumn("load", load), docs)
         components = connected_components(links.union(copies)).toDF("id", "component")
         component = F.coalesce("component", "id")
         return sketched.join(components, "id", "left").select(
@@ -117,60 +118,30 @@ class NearDuplicates:
     def _links(self, sets: DataFrame, docs: DataFrame) -> DataFrame:
         """Confirmed links that connect whatever the links between all candidates would."""
         forest = Forest.for_recall(self.threshold, self.recall, self.seed)
-        groups, crowds = forest.search(sets, self.group_shingles)
+        groups, crowded = forest.search(sets, self.group_shingles)
         groups = materialize(groups, "groups")
-        if crowds is None:
+        if crowded is None:
             return self._confirm(groups, self._texts(docs, groups))
 
-        crowds = materialize(crowds, "crowds")
-        texts = self._texts(docs, groups.select("id").union(crowds.select("id")))
-        first_pass = groups.union(self._around_pivots(crowds))
-        known = connected_components(self._confirm(first_pass, texts))
-        tiles = materialize(self._around_stragglers(crowds, known), "tiles")
+        members = materialize(crowded.join(sets.select("id", "n_shingles"), "id"), "crowds")
+        texts = self._texts(docs, groups.select("id").union(members.select("id")))
+        crowds = Crowds(members, texts, self.words, self._bar, self.group_shingles)
+        known = connected_components(self._confirm(groups.union(crowds.around_pivots()), texts))
+        tiles = crowds.around_stragglers(known)
         return known.union(self._confirm(tiles, having_ids(texts, tiles)))
 
+    @property
+    def _bar(self) -> Fraction:
+        """The threshold as a fraction, so that a pair exactly at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def _texts(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
         texts = first_per_group(having_ids(self._plain(docs), ids), ["id"], [F.xxhash64("text")])
         return materialize(texts.withColumn("text", whole_text("text")), "texts")
 
-    def _around_pivots(self, crowds: DataFrame) -> DataFrame:
-        """Each block of a crowd's core with the pivot. For close copies that is all it takes."""
-        members = self._in_blocks(crowds.where("core"), ["pivot"])
-        pivots = members.select("block", "pivot").distinct()
-        return members.select("block", "id").union(pivots).toDF("group", "id")
-
-    def _around_stragglers(self, crowds: DataFrame, known: DataFrame) -> DataFrame:
-        """The pairs of blocks that compare a crowd's remaining members with all the others.
-
-        The largest component of a crowd is settled: no link inside it can change anything.
-        """
-        labelled = crowds.join(known.toDF("id", "component"), "id", "left")
-        sizes = labelled.where("component IS NOT NULL").groupBy("pivot", "component").count()
-        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        mains = materialize(sizes.groupBy("pivot").agg(largest), "largest")
-        settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
-        marked = labelled.join(mains, "pivot", "left").withColumn("settled", settled)
-        members = self._in_blocks(materialize(marked, "marked"), ["pivot", "core", "settled"])
-
-        blocks = members.select("pivot", "block", "core", "settled").distinct()
-        pairs = blocks.where("NOT settled").alias("a").join(blocks.alias("b"), "pivot")
-        needed = pairs.where("(a.core OR b.core) AND (b.settled OR a.block <= b.block)")
-        tiles = needed.selectExpr(
-            "xxhash64(a.block, b.block) AS group",
-            "explode(array_distinct(array(a.block, b.block))) AS block",
-        )
-        return tiles.join(members, "block").select("group", "id")
-
-    def _in_blocks(self, members: DataFrame, keys: list[str]) -> DataFrame:
-        """Deal the members of each key into blocks of half a group's load."""
-        count = F.ceil(2 * F.sum("load") / self.group_shingles).alias("blocks")
-        counts = materialize(members.groupBy(*keys).agg(count), "block-counts")
-        block = F.xxhash64(*keys, F.pmod(F.xxhash64("pivot", "id"), "blocks"))
-        return materialize(members.join(counts, keys).withColumn("block", block), "blocks")
-
     def _confirm(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """For each group, an edge from every linked member to the least id of its class there."""
-        bar = Fraction(self.threshold).limit_denominator(10_000)
+        bar = self._bar
 
         def compare(batches: Batches) -> Batches:
             edges = [np.empty((0, 2), np.int64)]

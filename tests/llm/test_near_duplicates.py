@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from hopyard.llm import frames
 from hopyard.llm.chosen_path import Forest
+from hopyard.llm.crowds import Crowds
 from hopyard.llm.near_duplicates import NearDuplicates
 from hopyard.llm.shingles import intersection_sizes, minwise_sketches, shingle_sets
 from tests.comparing import assert_rows, least_reachable
@@ -101,6 +103,20 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, monkeypatch,
     assert_rows(found, brute_force(texts, 5, 80))
 
 
+def test_a_straggler_meets_its_whole_crowd_unless_it_cannot_reach_the_threshold(spark):
+    draw = random.Random(3)
+    original = fresh(draw, 90)
+    # Ten words of its own leave a text exactly at the threshold with the original, eleven below it.
+    texts = [" ".join(edited(draw, original, edits)) for edits in [0] + [1] * 29 + [10, 11]]
+    schema = "pivot long, id long, load long, core boolean, n_shingles long"
+    members = rows_of(spark, schema, [(0, n, 1, True, 90) for n in range(32)])
+    crowds = Crowds(members, documents(spark, texts).toDF("id", "text"), 1, Fraction(4, 5), 10)
+    tiles = crowds.around_stragglers(spark.range(30).selectExpr("id", "0")).collect()
+    groups = [{row.id for row in tiles if row.group == group} for group, _ in tiles]
+    assert set().union(*groups) == set(range(31))
+    assert all(len(group) < 15 and 30 in group for group in groups)
+
+
 def test_odd_and_very_long_texts_match_brute_force(spark):
     long = long_texts()[0]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A", long, long[:-999], long[999:], long[:99_999]]
