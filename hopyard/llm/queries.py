@@ -17,7 +17,7 @@ from hopyard.llm.sharding import record_size, write_shards
 from hopyard.llm.token_counts import count_tokens
 from hopyard.llm.token_files import TokenFiles
 from hopyard.llm.tokenizer import TokenizerFile
-from hopyard.session import materialize, scratch_path
+from hopyard.session import materialize, on_all_cores, scratch_path
 
 CONTEXT_TOKENS = 4096
 SHARDS = 24
@@ -45,7 +45,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corpus as binary token files, each document ended by id 0, and report from them
     every document's place, length and checksum."""
     files = TokenFiles(scratch_path(spark, "tokens"))
-    files.write(_texts(spark, folder), TokenizerFile.read(presets.BYTE_MODEL), end_id=0)
+    docs = read_corpus_table(spark, folder, "documents")
+    files.write(docs, TokenizerFile.read(presets.BYTE_MODEL), end_id=0)
     return files.checksums(files.index(spark)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
@@ -148,7 +149,7 @@ GROUP BY doc_id, n
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return on_all_cores(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _vectors_and_queries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
