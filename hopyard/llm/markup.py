@@ -10,8 +10,8 @@ _INLINE = "a|abbr|b|cite|code|em|font|i|mark|small|span|strong|sub|sup|u"
 _UNSEEN = r"<(?:(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 _TAG = r"<[a-z/!?][^<>]*+>"
 
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-_REFERENCES = {
+# Common character entities. The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = {
     "&nbsp;": " ",
     "&lt;": "<",
     "&gt;": ">",
@@ -33,6 +33,6 @@ def visible_lines(html: str) -> Column:
     """The page's text with one line per block, without tags, scripts, styles and comments."""
     flowing = F.regexp_replace(html, rf"(?i)</?(?:{_INLINE})(?:\s[^<>]*+)?>", "")
     lines = F.regexp_replace(flowing, rf"(?is)(?=<)(?:(?:{_UNSEEN}|{_TAG})\s*+)++", "\n")
-    for reference, character in _REFERENCES.items():
-        lines = F.replace(lines, F.lit(reference), F.lit(character))
+    for entity, character in _ENTITIES.items():
+        lines = F.replace(lines, F.lit(entity), F.lit(character))
     return F.btrim(lines, F.lit("\n"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import pytest
 
@@ -11,32 +10,12 @@ from hopyard.llm.boilerplate import drop_boilerplate
 from hopyard.llm.markup import host_of, visible_lines
 from hopyard.session import session_defaults
 from tests.comparing import assert_rows
+from tests.llm.brute_force import without_boilerplate
 from tests.llm.corpus import ODD_TEXTS, rows_of, with_clutter
 
 SCHEMA = "doc_id long, host string, text string"
 
 
-def without_boilerplate(rows, max_ratio: float, min_pages: int) -> list[tuple]:
-    def bare(line: str) -> str:
-        return line.strip(" \t\r\x0b\x0c")
-
-    pages = Counter(host for _, host, _ in rows)
-    holders = Counter(
-        (host, line) for _, host, text in rows for line in set(map(bare, (text or "").split("\n")))
-    )
-    doomed = {
-        (host, line)
-        for (host, line), count in holders.items()
-        if line and count >= min_pages and count / pages[host] > max_ratio
-    }
-    result = []
-    for key, host, text in rows:
-        lines = (text or "").split("\n")
-        kept = [line for line in lines if (host, bare(line)) not in doomed]
-        result.append((key, host, text and "\n".join(kept), len(lines) - len(kept)))
-    return result
-
-
 def test_a_line_goes_only_on_the_site_where_it_exceeds_the_ratio(spark):
     rows = [
         (1, "shop", "Menu\nfirst\n\nhalf"),

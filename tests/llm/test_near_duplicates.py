@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from hopyard.llm.chosen_path import Forest
 from hopyard.llm.crowds import Crowds
 from hopyard.llm.near_duplicates import NearDuplicates
 from hopyard.llm.shingles import intersection_sizes, minwise_sketches, shingle_sets
-from tests.comparing import assert_rows, least_reachable
+from tests.comparing import assert_rows
+from tests.llm.brute_force import duplicate_classes, plain_shingles
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -24,25 +24,9 @@ from tests.llm.corpus import (
     rows_of,
     scrambled_texts,
     with_clutter,
-    words_of,
 )
 
 
-def plain_shingles(text: str | None, size: int) -> set:
-    words = [word.encode().lower() for word in words_of(text)]
-    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()}
-
-
-def brute_force(texts, size: int, percent: int) -> list[tuple]:
-    sets = [plain_shingles(text, size) for text in texts]
-    least = least_reachable(
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if a and 100 * len(a & b) >= percent * len(a | b)
-    )
-    return [(n, len(own), least.get(n, n), least.get(n, n) == n) for n, own in enumerate(sets)]
-
-
 def fresh(draw: random.Random, count: int) -> list[str]:
     return [f"w{draw.getrandbits(40):x}" for _ in range(count)]
 
@@ -100,7 +84,7 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, monkeypatch,
     texts = [" ".join(words) for words in lists] + ["Same text"] * 100
     draw.shuffle(texts)
     found = NearDuplicates(group_size=group_size).classes(documents(spark, texts))
-    assert_rows(found, brute_force(texts, 5, 80))
+    assert_rows(found, duplicate_classes(texts, 5, 80))
 
 
 def test_a_straggler_meets_its_whole_crowd_unless_it_cannot_reach_the_threshold(spark):
@@ -122,7 +106,7 @@ def test_odd_and_very_long_texts_match_brute_force(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A", long, long[:-999], long[999:], long[:99_999]]
     operator = NearDuplicates(3, 0.85, group_shingles=50_000)
     docs = with_clutter(documents(spark, texts), "id", "kept", "n_shingles", "set", "pick")
-    assert_rows(operator.classes(docs), brute_force(texts, 3, 85))
+    assert_rows(operator.classes(docs), duplicate_classes(texts, 3, 85))
 
 
 def test_one_row_of_each_class_stays_also_of_repeated_rows(spark):

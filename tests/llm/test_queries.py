@@ -9,7 +9,6 @@ from itertools import accumulate, cycle
 from pathlib import Path
 from statistics import mean
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +18,15 @@ from hopyard.llm import queries
 from hopyard.llm.markup import host_of, visible_lines
 from hopyard.llm.presets import BYTE_MODEL, PIECE_MODEL, read_corpus_table
 from hopyard.session import materialize
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.brute_force import (
+    best_matches,
+    duplicate_classes,
+    library,
+    recall,
+    without_boilerplate,
+)
 from tests.llm.corpus import ODD_TEXTS, long_texts, rows_of, with_clutter, words_of
-from tests.llm.test_boilerplate import without_boilerplate
-from tests.llm.test_near_duplicates import brute_force as classes_by_brute_force
-from tests.llm.test_search import brute_force, recall
-from tests.llm.test_tokenizing import library
 
 
 def columns(folder: str, table: str, *names: str) -> list[tuple]:
@@ -45,20 +47,15 @@ def texts(sample_extracts) -> dict[int, str]:
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "sql"),
+    ("query", "sql"),
     [
-        (queries.exact_neighbours, "embeddings", queries.HIGHEST_PRODUCTS_SQL),
-        (queries.near_duplicate_classes, "documents", queries.NEAR_DUPLICATE_CLASSES_SQL),
+        (queries.exact_neighbours, queries.HIGHEST_PRODUCTS_SQL),
+        (queries.near_duplicate_classes, queries.NEAR_DUPLICATE_CLASSES_SQL),
     ],
     ids=["exact neighbours", "near duplicates"],
 )
-def test_query_matches_its_sql(spark, sample_extracts, query, table, sql):
-    connection = duckdb.connect()
-    connection.register(table, pq.read_table(f"{sample_extracts}/{table}.parquet"))
-    expected = connection.execute(sql)
-    found = query(spark, sample_extracts)
-    assert found.columns == [name for name, *_ in expected.description]
-    assert_rows(found, expected.fetchall())
+def test_query_matches_its_sql(spark, sample_extracts, query, sql):
+    assert_matches_sql(query(spark, sample_extracts), sql, sample_extracts)
 
 
 def test_source_mix(spark, sample_extracts, texts):
@@ -93,7 +90,7 @@ def test_piece_round_trip(spark, sample_extracts, texts):
 
 def test_approximate_neighbours(spark, sample_extracts):
     vectors = dict(columns(sample_extracts, "embeddings", "vec_id", "embedding"))
-    truth = brute_force(vectors, [key for key in vectors if key % 20 == 0], 20)
+    truth = best_matches(vectors, [key for key in vectors if key % 20 == 0], 20)
     found = queries.approximate_neighbours(spark, sample_extracts).collect()
     assert len(found) == len(truth) and recall(found, truth) >= 0.9
 
@@ -156,7 +153,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_extracts,
     expected = [(key, text, len(text)) for key, _, text, _ in shortened if text.strip()]
     assert_rows([(row.doc_id, row.text, row.n_chars) for row in cleaned], expected)
 
-    classes = classes_by_brute_force([row.text for row in cleaned], 5, 80)
+    classes = duplicate_classes([row.text for row in cleaned], 5, 80)
     assert distinct == [cleaned[n] for n, *_, kept in classes if kept] != cleaned
 
     assert set(mixed) < set(distinct) and set(Counter(mixed).values()) == {1, 2}

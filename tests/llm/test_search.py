@@ -14,26 +14,13 @@ from hopyard.llm.exact_search import ExactSearch
 from hopyard.llm.multiprobe import HashTable
 from hopyard.llm.vectors import BestMatches
 from tests.comparing import assert_rows
+from tests.llm.brute_force import best_matches, recall
 from tests.llm.corpus import rows_of, with_clutter
 
 SCHEMA = "vec_id long, embedding array<double>"
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [1.0])]
 
 
-def brute_force(vectors: dict, queries, k: int) -> list[tuple]:
-    rows = []
-    for query in queries:
-        scores = {key: sum(map(math.prod, zip(vectors[query], v))) for key, v in vectors.items()}
-        best = sorted(set(vectors) - {query}, key=lambda key: (-scores[key], key))[:k]
-        rows += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
-    return rows
-
-
-def recall(found, truth) -> float:
-    pairs = {(query, key) for query, _, key, _ in found}
-    return sum((query, key) in pairs for query, _, key, _ in truth) / len(truth)
-
-
 def clustered(rows: int, clusters: int = 12, spread: float = 0.1) -> np.ndarray:
     random = np.random.default_rng(rows)
     centres = random.normal(size=(clusters, 12))
@@ -64,7 +51,7 @@ def test_approximate_search_reaches_its_recall_on_queries_outside_its_sample(spa
     vectors = dict(enumerate(shapes()[shape].tolist()))
     operator = ApproximateSearch(10, sample_queries=40, bucket_rows=8, block_rows=250)
     found = search(operator, spark, vectors.items(), "vec_id % 5 = 0")
-    assert recall(found, brute_force(vectors, range(0, 900, 5), 10)) >= 0.9
+    assert recall(found, best_matches(vectors, range(0, 900, 5), 10)) >= 0.9
     assert Counter(row.query_id for row in found) == dict.fromkeys(range(0, 900, 5), 10)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     for query, _, key, score in found:
@@ -82,7 +69,7 @@ def test_approximate_search_leaves_out_odd_vectors(spark):
     vectors = {0: [1.0, 2.0], 1: [3.0], 2: [-1.0, 0.5, 9.0], 3: [3.0, 0.0]}
     rows = [*vectors.items(), (0, [1.0, 2.0]), (1, [4.0]), (4, [0.0, -0.0]), (5, []), *UNUSABLE]
     found = search(ApproximateSearch(20), spark, rows, "true")
-    assert_rows(found, brute_force(vectors, vectors, 20))
+    assert_rows(found, best_matches(vectors, vectors, 20))
 
 
 def test_a_cover_tree_nests_covers_and_separates():
@@ -110,7 +97,7 @@ def test_the_traversal_prunes_most_pairs_of_clustered_points():
         vectors = data[leaf.members]
         best.offer(group.members, leaf.members, lambda some, v=vectors: queries[some] @ v.T)
         scored += len(group.members) * len(leaf.members)
-    truth = brute_force(dict(enumerate(data.tolist())), range(0, 4000, 20), 5)
+    truth = best_matches(dict(enumerate(data.tolist())), range(0, 4000, 20), 5)
     assert best.table()["vec_id"].to_pylist() == [row[2] for row in truth]
     assert scored < 0.15 * len(queries) * len(data)
 
@@ -123,13 +110,13 @@ def test_exact_search_equals_brute_force_with_ties_and_huge_scores(spark, shape,
     on_grid = {key: [math.floor(scale * x) for x in vector] for key, vector in rows}
     operator = ExactSearch(7, scale, block_rows=60, leaf_rows=8)
     found = search(operator, spark, rows, "vec_id % 4 = 0")
-    assert_rows(found, brute_force(on_grid, range(0, 900, 4), 7))
+    assert_rows(found, best_matches(on_grid, range(0, 900, 4), 7))
 
 
 def test_exact_search_keeps_zero_vectors_and_leaves_out_odd_ones(spark):
     rows = [(0, [1.5, -0.1]), (0, [1.5, -0.1]), (1, [0.0, 0.0]), (2, []), (3, [2.0]), *UNUSABLE]
     on_grid = {0: [1, -1], 1: [0, 0], 2: [], 3: [2]}
-    assert_rows(search(ExactSearch(20), spark, rows, "true"), brute_force(on_grid, on_grid, 20))
+    assert_rows(search(ExactSearch(20), spark, rows, "true"), best_matches(on_grid, on_grid, 20))
     with pytest.raises(OverflowError):
         search(ExactSearch(20), spark, [(0, [1e30])], "true")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -23,6 +22,7 @@ from hopyard.llm.token_files import TokenFiles
 from hopyard.llm.tokenizer import TokenizerFile, WordwiseEncoder, cut_at_spaces, load
 from hopyard.session import session_defaults
 from tests.comparing import assert_rows
+from tests.llm.brute_force import library
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -37,11 +37,6 @@ TEXTS = [*ODD_TEXTS, *scrambled_texts(300), *long_texts()]
 FILLED = [text or "" for text in TEXTS]
 
 
-@cache
-def library(name: str):
-    return load(TokenizerFile.read(name))
-
-
 def test_batches_are_balanced_by_bytes_and_an_oversized_item_stands_alone():
     sizes = np.array([4, 4, 0, 3, 20, 8])
     assert list(balanced_ranges(sizes, 8)) == [(0, 3), (3, 4), (4, 5), (5, 6)]
