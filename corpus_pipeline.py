@@ -19,7 +19,7 @@ from hopyard.llm.frames import unused_name
 from hopyard.llm.near_duplicates import NearDuplicates
 from hopyard.llm.pieces import round_trip
 from hopyard.llm.tokenizer import TokenizerFile
-from hopyard.session import build_session, discard, materialize, on_all_cores
+from hopyard.session import build_session, discard, frees_scratch, materialize, on_all_cores
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +66,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. An empty table gives an empty result."""
     docs = on_all_cores(presets.read_corpus_table(spark, sf_dir, "documents"))
