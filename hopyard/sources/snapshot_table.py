@@ -176,7 +176,8 @@ class SnapshotTable:
         """Write the rows and count those of each date during the same pass."""
         observation = Observation()
         per_date = F.expr(f"approx_top_k({self.date_key}, {_MAX_DATES}, {_MAX_DATES})")
-        rows = rows.withColumns({key: _as_folder_name(rows, key) for key in self.partition_keys})
+        below_date = self.partition_keys[1:]
+        rows = rows.withColumns({key: _as_folder_name(rows, key) for key in below_date})
         arranged = rows.hint("rebalance", *self.partition_keys) if self.rebalance else rows
         writer = self.writer(arranged.observe(observation, per_date.alias("dates")))
         # Many small partitions take long to write however few bytes they hold, so use every core.
