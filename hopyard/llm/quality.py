@@ -26,6 +26,8 @@ from hopyard.session import discard, materialize
 _LEAST_SPREAD = 0.1
 # Shares that are measured on far fewer characters than this say little, and are shrunk.
 _TELLING_CHARACTERS = 300
+# A pass takes one step per line of the longest chain, so longer ones are trained in parts.
+_TRAINING_CHAIN = 200
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,7 @@ def fit_quality_model(
     continues = _same_as_next(np.repeat(np.arange(len(counts)) // 2, counts))
     targets = np.repeat(rows["label"].to_numpy().astype(np.int64), counts)
     features = _in_context(_deviations(own, centre, spread), continues)
+    continues[_TRAINING_CHAIN::_TRAINING_CHAIN] = False
     return QualityModel(ChainModel.fit(features, targets, continues, penalty), centre, spread)
 
 
