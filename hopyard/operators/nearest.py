@@ -25,6 +25,8 @@ _STEP_BITS = 32
 _STEPS_PER_KM = 2.0**18
 # Each grid's cells are 2^3 times as wide as those of the one before.
 _GRID_BITS = 3
+# The searched cells of each of the dozen grids are hashed into this many slots.
+_SLOTS_PER_GRID = 1 << 16
 # The shifts and masks that put two zero bits after each of 16 bits.
 _SPREAD = ((16, 0xFF0000FF), (8, 0xF00F00F00F), (4, 0xC30C30C30C3), (2, 0x249249249249))
 
@@ -76,6 +78,7 @@ def _candidates(points: DataFrame, tolerance_km: float) -> DataFrame:
 
     grids = F.lit(seen["grids"]).cast("array<int>")
     residents = seekers.withColumn("grid", F.explode(grids)).select(
+        "grid",
         F.xxhash64("grid", *map(cell_along, AXES)).alias("cell"),
         F.struct("id", *AXES).alias("other"),
     )
@@ -84,10 +87,16 @@ def _candidates(points: DataFrame, tolerance_km: float) -> DataFrame:
         overlapped = F.sequence(cell_along(axis, -reach), cell_along(axis, reach))
         seekers = seekers.withColumn(f"cell_{axis}", F.explode(overlapped))
     cell = F.xxhash64("grid", *(f"cell_{axis}" for axis in AXES)).alias("cell")
+    searches = seekers.select("id", *AXES, "reach", "grid", cell)
+    # Most grids serve few points, so many copies lie in cells that nobody searches. A table of
+    # bounded size stops them before the shuffle.
+    slot = F.col("grid") * _SLOTS_PER_GRID + F.pmod("cell", F.lit(_SLOTS_PER_GRID))
+    searched = F.broadcast(searches.select(slot.alias("slot")).distinct())
+    residents = residents.withColumn("slot", slot).join(searched, "slot", "left_semi")
     chord = chord_to(F.col("other"))
     # A cell has few seekers, so only its residents can be many, and Spark splits such a join.
     return (
-        residents.join(seekers.select("id", *AXES, "reach", cell), "cell")
+        residents.join(searches, "cell")
         .where((chord <= reach) & (F.col("id") != F.col("other.id")))
         .select("id", *AXES, F.col("other.id").alias("other"), arc_km(chord).alias("distance"))
     )
