@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopyard.llm.frames import with_offsets
-from hopyard.llm.tasks import BATCH_BYTES, Batches, balanced_ranges, map_batches
+from hopyard.llm.tasks import BATCH_BYTES, Batches, balanced_ranges, map_batches, whole_groups
 from hopyard.session import discard, materialize, materialize_measured
 
 # What a record takes beside its text: the id.
 _RECORD_OVERHEAD = 8
+# Spark numbers part files with five digits, so the names of more would not sort in slot order.
+_MOST_TASKS = 100_000
 
 
 def record_size(text: str = "text") -> Column:
@@ -37,6 +39,7 @@ def write_shards(
     bucket_bytes: int = 32 << 20,
     key: str = "doc_id",
     text: str = "text",
+    most_tasks: int = _MOST_TASKS,
 ) -> DataFrame:
     """Write all rows to the new folders ``path/shard=N`` and return them as stored.
 
@@ -47,9 +50,12 @@ def write_shards(
     The order depends on ids, texts, ``seed`` and ``bucket_bytes`` alone, so a retried task repeats
     it. Only if rows that agree in both id and text would overfill a bucket does their position in
     the input count too, and it is then fixed in a scratch table first.
+
+    Where there are more buckets than ``most_tasks``, a task takes several neighbouring ones and
+    holds one at a time. That bounds the shuffle blocks and the files, and changes no row's place.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard")
+    if shards < 1 or not 1 <= most_tasks <= _MOST_TASKS:
+        raise ValueError(f"There must be at least one shard, and 1 to {_MOST_TASKS} tasks")
     docs = docs.drop("shard", "slot")
     records = docs.select(
         F.struct("*").alias("row"),
@@ -64,18 +70,20 @@ def write_shards(
         counts, rows, buckets, _ = _count_buckets(records, bucket_bytes, shards)
     # One extra row per bucket travels with the records and says where the bucket begins.
     headers = with_offsets(counts, F.asc("bucket"), F.col("rows"), "first")
+    per_task = math.ceil(buckets / most_tasks)
     scattered = (
         records.select("*", _bucket(buckets))
         .unionByName(headers.select("bucket", "first"), allowMissingColumns=True)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(math.ceil(buckets / per_task), F.expr(f"int(bucket DIV {per_task})"))
+        .sortWithinPartitions("bucket")
     )
 
-    def shuffle_bucket(batches: Batches) -> Batches:
-        if arrived := list(batches):
-            yield from _shuffled(pa.concat_batches(arrived), seed, rows, shards)
+    def shuffle_buckets(batches: Batches) -> Batches:
+        for bucket in whole_groups(batches, "bucket"):
+            yield from _shuffled(bucket, seed, rows, shards)
 
     schema = StructType().add("row", docs.schema.toNullable()).add("slot", "long")
-    placed = map_batches(scattered, shuffle_bucket, schema.add("shard", "integer"))
+    placed = map_batches(scattered, shuffle_buckets, schema.add("shard", "integer"))
     placed = placed.select("row.*", "slot", "shard")
     # Without a stated order the writer sorts by shard alone, and need not keep the slots in order.
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -67,3 +67,12 @@ def test_odd_rows_are_all_stored_with_their_columns(spark, tmp_path, shards):
 
 def test_an_empty_table_gives_no_shard(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 3).collect() == []
+
+
+def test_tasks_that_take_many_buckets_write_the_same_order_into_fewer_files(spark, tmp_path):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('x', int(id % 50)) AS text")
+    expected = write_shards(docs, str(tmp_path / "many"), 2, bucket_bytes=1000).collect()
+    packed = write_shards(docs, str(tmp_path / "few"), 2, bucket_bytes=1000, most_tasks=3)
+    assert_rows(packed, expected)
+    many, few = (list((tmp_path / name).glob("*/*.parquet")) for name in ("many", "few"))
+    assert len(few) <= 4 and len(many) >= 20
