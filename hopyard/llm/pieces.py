@@ -163,7 +163,7 @@ def _encoder(file: TokenizerFile) -> WordwiseEncoder:
     tokenizer = load(file)
     if not isinstance(tokenizer, PieceTokenizer):
         raise ValueError(f"{file.name} is no SentencePiece model")
-    return WordwiseEncoder(PrefixEncoder(tokenizer.model).encode_words, tokenizer.space)
+    return WordwiseEncoder(tokenizer, PrefixEncoder(tokenizer.model).encode_words)
 
 
 def _decode(model: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:

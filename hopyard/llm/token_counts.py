@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hopyard.llm.tasks import balanced_ranges, byte_lengths, text_function
-from hopyard.llm.tokenizer import TokenizerFile, cut_at_spaces, load
+from hopyard.llm.tokenizer import Tokenizer, TokenizerFile, cut_at_spaces, load
 
 
 def count_tokens(
@@ -24,7 +24,8 @@ def count_tokens(
     """Add ``n_tokens``, the number of ids of the whole text, replacing a column of that name.
 
     No begin or end id is counted, and a null or empty text has 0. A stretch without a safe space
-    is encoded whole, however long. Every row is kept, with all its columns.
+    is cut between characters that no token joins; only one without those either, such as a single
+    letter repeated, is encoded whole. Every row is kept, with all its columns.
     """
 
     def count(texts: pa.Array) -> pa.Array:
@@ -32,7 +33,14 @@ def count_tokens(
         pieces, first_piece = cut_at_spaces(texts, model.space, piece_bytes)
         lengths = np.zeros(len(pieces), np.int64)
         for start, stop in balanced_ranges(byte_lengths(pieces), batch_bytes):
-            lengths[start:stop] = [len(ids) for ids in model.encode(pieces[start:stop].to_pylist())]
+            lengths[start:stop] = _lengths(model, pieces[start:stop].to_pylist())
         return pa.array(np.add.reduceat(lengths, first_piece[:-1]))
 
     return docs.withColumn("n_tokens", text_function(docs.sparkSession, count, "long")(text))
+
+
+def _lengths(model: Tokenizer, batch: list[str]) -> list[int]:
+    # A piece that is larger than a batch always comes alone.
+    if len(batch) == 1:
+        return [sum(map(len, model.encode_stretch(batch[0])))]
+    return [len(ids) for ids in model.encode(batch)]

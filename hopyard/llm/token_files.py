@@ -135,8 +135,7 @@ class TokenFiles:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: TokenizerFile) -> WordwiseEncoder:
-    model = load(tokenizer)
-    return WordwiseEncoder(model.encode_words, model.space)
+    return WordwiseEncoder(load(tokenizer))
 
 
 def _append(

@@ -2,19 +2,19 @@
 
 Subword vocabularies have no token that runs from a word on into the next space. A text cut there
 encodes to the same ids piece by piece, which bounds the input of one call to the library and lets
-a task encode each distinct word only once.
+a task encode each distinct word only once. A long stretch without spaces, such as Chinese prose or
+encoded data, is cut at borders instead: between two characters that no token can hold together.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,11 @@ ID_LISTS = pa.list_(pa.int32())
 
 _PROBE = "Cut  here, né 12 times;\n it's 語 (safe) "
 # The libraries take some hundred bytes of memory per byte of input.
-_CALL_BYTES = 64 << 10
+CALL_BYTES = 64 << 10
+# A normaliser joins no more characters than this into one.
+_NORMALISER_REACH = 4
+
+EncodeWords = Callable[[pa.Array], pa.ListArray]
 
 
 class Space(Enum):
@@ -70,10 +74,31 @@ class Tokenizer(ABC):
     def joins_words(self) -> bool:
         """Whether any token can reach from a word into the space after it."""
 
+    @abstractmethod
+    def is_border(self, text: str, place: int) -> bool:
+        """Whether a token must end at ``place``, with no effect of either side on the other."""
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """As :meth:`encode`, for many very short texts."""
         return pa.array(self.encode(words.to_pylist()), ID_LISTS)
 
+    def encode_stretch(
+        self, text: str, encode_words: EncodeWords | None = None, characters: int = CALL_BYTES // 4
+    ) -> Iterator[pa.Array]:
+        """The ids of one text in parts, each up to the first border after so many ``characters``.
+
+        A part is encoded behind the character before it, whose ids are then left out. On its own
+        it would be taken for the start of a text, where some tokenizers add a space.
+        """
+        encode, start = encode_words or self.encode_words, 0
+        while start < len(text):
+            places = range(start + characters, len(text))
+            stop = next((place for place in places if self.is_border(text, place)), len(text))
+            lead = text[start - 1] if start else ""
+            skipped, ids = encode(pa.array([lead, lead + text[start:stop]], pa.large_string()))
+            yield ids.values[len(skipped) :]
+            start = stop
+
     @cached_property
     def space(self) -> Space | None:
         """How to cut for this tokenizer, or None if its texts must stay whole."""
@@ -125,6 +150,24 @@ class JsonTokenizer(Tokenizer):
             return True
         return any(token.rstrip or " " in token.content for token in added)
 
+    def is_border(self, text: str, place: int) -> bool:
+        """The byte-level splitter ends a word where its letters or its digits end."""
+        last, first = pair = text[place - 1 : place + 1]
+        if not (self._splits_raw_text and last.isalnum()) or last.isalpha() and first.isalpha():
+            return False
+        return len(self.model.pre_tokenizer.pre_tokenize_str(pair)) == 2 and not any(
+            token in text[max(place - len(token), 0) : place + len(token)] for token in self._added
+        )
+
+    @cached_property
+    def _splits_raw_text(self) -> bool:
+        byte_level = isinstance(self.model.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
+        return byte_level and self.model.normalizer is None
+
+    @cached_property
+    def _added(self) -> list[str]:
+        return [token.content for token in self.model.get_added_tokens_decoder().values()]
+
 
 class PieceTokenizer(Tokenizer):
     """A tokenizer of the ``sentencepiece`` library."""
@@ -139,8 +182,21 @@ class PieceTokenizer(Tokenizer):
         return self.model.encode(texts)
 
     def joins_words(self) -> bool:
+        return any(first == "▁" != last for last, first in self._pairs_in_pieces)
+
+    def is_border(self, text: str, place: int) -> bool:
+        """No piece holds the two characters, both are known, and none around them is rewritten."""
+        pair = text[place - 1 : place + 1]
+        if tuple(pair) in self._pairs_in_pieces:
+            return False
+        around = text[max(place - _NORMALISER_REACH, 0) : place + _NORMALISER_REACH]
+        unchanged = "▁" not in around and self.model.normalize(around).removeprefix("▁") == around
+        return unchanged and self.model.unk_id() not in self.model.encode(pair)
+
+    @cached_property
+    def _pairs_in_pieces(self) -> set[tuple[str, str]]:
         pieces = self.model.id_to_piece(list(range(len(self))))
-        return any(map(re.compile("[^▁]▁").search, pieces))
+        return set(chain.from_iterable(map(pairwise, pieces)))
 
 
 @lru_cache(maxsize=2)
@@ -187,21 +243,25 @@ def _safe_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordwiseEncoder:
-    """Encodes batches of texts by their distinct words, and remembers the commonest of them."""
+    """Encodes batches of texts by their distinct words, and remembers the commonest of them.
+
+    The tokenizer says where to cut. It also gives the ids, unless ``encode_words`` does.
+    """
 
     def __init__(
         self,
-        encode_words: Callable[[pa.Array], pa.ListArray],
-        space: Space | None,
+        tokenizer: Tokenizer,
+        encode_words: EncodeWords | None = None,
         memory_bytes: int = 16 << 20,
     ) -> None:
-        self._encode, self._space, self._memory_bytes = encode_words, space, memory_bytes
+        self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
+        self._encode_words = encode_words or tokenizer.encode_words
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, first_word = cut_at_spaces(texts, self._space)
+        words, first_word = cut_at_spaces(texts, self._tokenizer.space)
         known = len(self._words)
         # Entries are numbered by first appearance, so the known words keep their places.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -215,12 +275,20 @@ class WordwiseEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(first_word), ids.values)
 
     def _learn(self, words: pa.Array) -> None:
-        calls = balanced_ranges(byte_lengths(words), _CALL_BYTES)
+        calls = balanced_ranges(byte_lengths(words), CALL_BYTES)
         encoded = [self._encode(words[start:stop]) for start, stop in calls]
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int64)])
 
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        # A word too long for one call always comes alone.
+        if len(words) > 1:
+            return self._encode_words(words)
+        parts = self._tokenizer.encode_stretch(words[0].as_py(), self._encode_words)
+        ids = pa.chunked_array(parts, pa.int32()).combine_chunks()
+        return pa.ListArray.from_arrays([0, len(ids)], ids)
+
     def _forget_rare_words(self) -> None:
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             keep = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]

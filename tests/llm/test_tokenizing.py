@@ -19,7 +19,7 @@ from hopyard.llm.presets import BYTE_MODEL, PIECE_MODEL
 from hopyard.llm.tasks import balanced_ranges
 from hopyard.llm.token_counts import count_tokens
 from hopyard.llm.token_files import TokenFiles
-from hopyard.llm.tokenizer import TokenizerFile, WordwiseEncoder, cut_at_spaces, load
+from hopyard.llm.tokenizer import CALL_BYTES, TokenizerFile, WordwiseEncoder, cut_at_spaces, load
 from hopyard.session import session_defaults
 from tests.comparing import assert_rows
 from tests.llm.brute_force import library
@@ -33,7 +33,9 @@ from tests.llm.corpus import (
 )
 
 MODELS = [PIECE_MODEL, BYTE_MODEL, "word_bpe_49k.json"]
-TEXTS = [*ODD_TEXTS, *scrambled_texts(300), *long_texts()]
+# Made up for the tests: over 200 kB without a single space.
+UNSPACED = "".join(f"第{n}個の文，語語🍺x{n % 7}<|endoftext|>。\n" for n in range(5000))
+TEXTS = [*ODD_TEXTS, *scrambled_texts(300), *long_texts(), UNSPACED]
 FILLED = [text or "" for text in TEXTS]
 
 
@@ -53,18 +55,40 @@ def test_a_long_text_is_cut_into_pieces_of_about_the_asked_size(name):
 @pytest.mark.parametrize("name", MODELS)
 def test_encoding_word_by_word_changes_no_id_even_when_words_are_forgotten(name):
     tokenizer = library(name)
-    encoder = WordwiseEncoder(tokenizer.encode_words, tokenizer.space, memory_bytes=2000)
+    encoder = WordwiseEncoder(tokenizer, memory_bytes=2000)
     batches = (pa.array(FILLED)[start : start + 40] for start in range(0, len(FILLED), 40))
     encoded = [ids for batch in batches for ids in encoder(batch).to_pylist()]
     assert encoded == tokenizer.encode(FILLED)
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_cutting_at_every_border_changes_no_id(name):
+    tokenizer = library(name)
+    odd = [text or "" for text in ODD_TEXTS]
+    texts = [*odd, "".join(odd).replace(" ", ""), UNSPACED[:999], *scrambled_texts(1500, seed=2)]
+    parts = (tokenizer.encode_stretch(text, characters=1) for text in texts)
+    assert [pa.chunked_array(p, pa.int32()).to_pylist() for p in parts] == tokenizer.encode(texts)
+
+
+@pytest.mark.parametrize("name", [PIECE_MODEL, BYTE_MODEL])
+def test_a_long_text_without_spaces_reaches_the_library_in_bounded_calls(name):
+    tokenizer, sizes = library(name), []
+
+    def watched(words: pa.Array) -> pa.ListArray:
+        sizes.append(words.nbytes)
+        return tokenizer.encode_words(words)
+
+    encoded = WordwiseEncoder(tokenizer, watched)(pa.array([UNSPACED]))
+    assert encoded.to_pylist() == tokenizer.encode([UNSPACED])
+    assert max(sizes) < CALL_BYTES
+
+
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts():
     content = library(BYTE_MODEL).model.to_str().replace("<|endoftext|>", "end of text")
     tokenizer = load(TokenizerFile("spanning.json", content.encode()))
     assert tokenizer.space is None
     texts = ["the end of text is near"]
-    encoded = WordwiseEncoder(tokenizer.encode_words, tokenizer.space)(pa.array(texts))
+    encoded = WordwiseEncoder(tokenizer)(pa.array(texts))
     assert encoded.to_pylist() == tokenizer.encode(texts)
 
 
