@@ -41,6 +41,8 @@ from hopyard.sources.folders import exists, qualified
 _INDEX = "doc_id long, start long, n_tokens long, file string, offset long"
 _ENCODE_BYTES = 8 << 20
 _READ_IDS = 1 << 20
+# Rows that share an id are dealt to tasks by how their texts begin; the sort uses whole texts.
+_DEALING_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class TokenFiles:
 
         order = F.asc_nulls_last("doc_id")
         texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-        ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+        dealt = texts.repartitionByRange(order, F.substring("text", 1, _DEALING_CHARACTERS))
+        ordered = dealt.sortWithinPartitions(order, "text")
         schema = "doc_id long, n_tokens long, file string, offset long"
         placed = materialize(map_batches(ordered, write_part, schema), "placed")
         sizes = placed.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
@@ -128,7 +131,9 @@ class TokenFiles:
 
         entries = entries.select("doc_id", "start", "n_tokens", "file", "offset")
         # Index rows are tiny beside the ids that they stand for, so the task count is pinned.
-        by_file = entries.repartition(shuffle_partitions(entries.sparkSession), "file")
+        # Files are dealt in turn: by hash, some tasks would get several and a third of them none.
+        number = F.split("file", "-")[1].cast("int")
+        by_file = entries.repartitionById(shuffle_partitions(entries.sparkSession), number)
         in_order = by_file.sortWithinPartitions("start")
         return map_batches(in_order, read_part, f"{_INDEX}, {column} {kind}")
 

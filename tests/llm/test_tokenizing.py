@@ -193,6 +193,19 @@ def test_token_files_hold_all_documents_in_order_of_id(spark, tmp_path):
         files.write(docs, TokenizerFile.read(BYTE_MODEL), end_id=0)
 
 
+def test_rows_of_one_id_are_written_and_read_by_all_tasks(spark, tmp_path):
+    texts = sorted(f"text {n}" for n in range(800))
+    docs = rows_of(spark, "doc_id long, text string", [(None, text) for text in texts[::-1]])
+    files = TokenFiles(str(tmp_path))
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files.write(docs, TokenizerFile.read(BYTE_MODEL), end_id=0)
+    stored = files.read(files.index(spark))
+    rows = sorted(stored.selectExpr("start", "ids", "file", "spark_partition_id()").collect())
+    _, ids, names, tasks = zip(*rows, strict=True)
+    assert list(ids) == [[*own, 0] for own in library(BYTE_MODEL).encode(texts)]
+    assert len(set(names)) == len(set(tasks)) == 8
+
+
 def test_an_empty_table_has_no_tokens(spark, tmp_path):
     nothing, file = documents(spark, []), TokenizerFile.read(PIECE_MODEL)
     files = TokenFiles(str(tmp_path))
