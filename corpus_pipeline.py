@@ -30,10 +30,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur within a source, and the documents that had no others.
 
+    Copies of a document count once, so they stay whole for the next stage to keep one of them.
     ``n_chars`` follows the shortened text. A text that was null or empty passes unchanged.
     """
     dropped = unused_name(docs, "dropped")
-    cleaned = drop_boilerplate(docs, site="source", count_as=dropped)
+    cleaned = drop_boilerplate(docs, site="source", count_as=dropped, copies_as_one=True)
     untouched = F.col(dropped) == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.withColumn("n_chars", n_chars).where(untouched | F.col("text").rlike(r"\S"))

@@ -24,6 +24,7 @@ def drop_boilerplate(
     key: str = "doc_id",
     text: str = "text",
     count_as: str = "lines_dropped",
+    copies_as_one: bool = False,
 ) -> DataFrame:
     """Remove each line that more than ``max_ratio`` of its site's pages contain.
 
@@ -35,6 +36,9 @@ def drop_boilerplate(
     lost adds or replaces the column ``count_as``. Each row counts as a page, also a repeated one or
     one with a null id. A null text stays null, a page of nothing but boilerplate becomes empty,
     and the pages with a null site form one site.
+
+    With ``copies_as_one``, the pages of a site that have the same lines count as a single page.
+    Use it before deduplication, or a text with many copies is taken for boilerplate and lost.
     """
     page, doomed = unused_name(pages, "page"), unused_name(pages, "doomed")
     # Should two pages of a site share a hash, each is only told of boilerplate that it lacks.
@@ -42,9 +46,8 @@ def drop_boilerplate(
     lines = F.split(text, "\n")
     filled = F.filter(lines, lambda line: _bare(line) != "")
     hashes = F.array_distinct(F.transform(filled, _line_hash))
-    found = _boilerplate_by_page(
-        pages.select(identity.alias("page"), hashes.alias("lines")), max_ratio, min_pages
-    )
+    hashed = pages.select(identity.alias("page"), hashes.alias("lines"))
+    found = _boilerplate_by_page(hashed, max_ratio, min_pages, copies_as_one)
 
     marked = pages.withColumn(page, identity).join(
         found.toDF(page, doomed).hint("shuffle_hash"), page, "left"
@@ -61,12 +64,18 @@ def drop_boilerplate(
 
 
 @frees_scratch
-def _boilerplate_by_page(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_page(
+    hashed: DataFrame, max_ratio: float, min_pages: int, copies_as_one: bool
+) -> DataFrame:
     """For each ``page`` that has any, the hashes of its boilerplate lines."""
     hashed = materialize(hashed, "line-hashes")
     occurrences = hashed.select("page", "page.site", F.explode("lines").alias("line"))
-    totals = materialize(hashed.groupBy("page.site").agg(F.count("*").alias("pages")), "sites")
-    frequent = occurrences.groupBy("site", "line").count().where(F.col("count") >= min_pages)
+    counted = hashed.select("page.site", "lines")
+    if copies_as_one:
+        counted = materialize(counted.distinct(), "distinct-pages")
+    totals = materialize(counted.groupBy("site").agg(F.count("*").alias("pages")), "sites")
+    holders = counted.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
+    frequent = holders.count().where(F.col("count") >= min_pages)
     over_ratio = frequent.join(totals, "site").where(F.col("count") / F.col("pages") > max_ratio)
     # Joins with stored tables are broadcast if small; if not, Spark splits their hot keys.
     boilerplate = materialize(over_ratio.select("site", "line"), "boilerplate")

@@ -12,14 +12,17 @@ from tests.comparing import least_reachable
 from tests.llm.corpus import words_of
 
 
-def without_boilerplate(rows, max_ratio: float, min_pages: int) -> list[tuple]:
+def without_boilerplate(rows, max_ratio: float, min_pages: int, copies_as_one=False) -> list[tuple]:
     def bare(line: str) -> str:
         return line.strip(" \t\r\x0b\x0c")
 
-    pages = Counter(host for _, host, _ in rows)
-    holders = Counter(
-        (host, line) for _, host, text in rows for line in set(map(bare, (text or "").split("\n")))
-    )
+    def distinct_lines(text: str | None) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(filter(None, map(bare, (text or "").split("\n")))))
+
+    counted = [(host, distinct_lines(text)) for _, host, text in rows]
+    counted = set(counted) if copies_as_one else counted
+    pages = Counter(host for host, _ in counted)
+    holders = Counter((host, line) for host, lines in counted for line in lines)
     doomed = {
         (host, line)
         for (host, line), count in holders.items()

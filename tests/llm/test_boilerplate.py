@@ -36,8 +36,9 @@ def test_a_line_goes_only_on_the_site_where_it_exceeds_the_ratio(spark):
     )
 
 
+@pytest.mark.parametrize("copies_as_one", [False, True])
 @pytest.mark.parametrize("broadcast_below", ["-1", "10m"])
-def test_odd_pages_match_plain_counting(spark, broadcast_below):
+def test_odd_pages_match_plain_counting(spark, broadcast_below, copies_as_one):
     draw = random.Random(0)
     lines = [text for text in ODD_TEXTS if text is not None] + [f"line {n}" for n in range(20)]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(8))) for _ in range(300)]
@@ -48,8 +49,8 @@ def test_odd_pages_match_plain_counting(spark, broadcast_below):
     clutter = ("page", "doomed", "kept", "site", "lines", "count")
     pages = with_clutter(rows_of(spark, SCHEMA, rows), "lines_dropped", *clutter)
     with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_below}):
-        found = drop_boilerplate(pages, "host", max_ratio=0.09, min_pages=4).collect()
-    expected = without_boilerplate(rows, 0.09, 4)
+        found = drop_boilerplate(pages, "host", 0.09, 4, copies_as_one=copies_as_one).collect()
+    expected = without_boilerplate(rows, 0.09, 4, copies_as_one)
     assert 100 < sum(row[3] > 0 for row in expected) < 300
     assert_rows(found, [(*row, *["clutter"] * len(clutter)) for row in expected])
 

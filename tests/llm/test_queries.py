@@ -28,6 +28,8 @@ from tests.llm.brute_force import (
 )
 from tests.llm.corpus import ODD_TEXTS, long_texts, rows_of, with_clutter, words_of
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def columns(folder: str, table: str, *names: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(names)).to_pylist()
@@ -148,7 +150,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_extracts,
     accepted = queries.quality_scores(spark, sample_extracts).where("predicted = 1").collect()
     assert_rows([row[:2] for row in good], [(row.doc_id, texts[row.doc_id]) for row in accepted])
 
-    shortened = without_boilerplate([(r.doc_id, r.source, r.text) for r in good], 0.02, 5)
+    pages = [(row.doc_id, row.source, row.text) for row in good]
+    shortened = without_boilerplate(pages, 0.02, 5, copies_as_one=True)
     assert any(dropped for *_, dropped in shortened)
     expected = [(key, text, len(text)) for key, _, text, _ in shortened if text.strip()]
     assert_rows([(row.doc_id, row.text, row.n_chars) for row in cleaned], expected)
@@ -164,12 +167,22 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_extracts,
     assert_rows(corpus_pipeline.run(spark, sample_extracts), encoded)
 
 
+def test_one_of_very_many_copies_outlasts_both_deduplications(spark, sample_extracts):
+    texts = ["Menu\nA story that is told again and again.\nIt has a second line."] * 40
+    texts += [f"Menu\nPost {n}" for n in range(60)]
+    rows = [(n, text, "en", "blog", len(text)) for n, text in enumerate(texts)]
+    docs = rows_of(spark, DOCUMENTS, rows)
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, sample_extracts)
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, sample_extracts)
+    expected = [(n, texts[n].removeprefix("Menu\n")) for n in (0, *range(40, 100))]
+    assert_rows(kept.select("doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample_extracts, empty):
     rows = [(n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, *long_texts()])]
     rows += [rows[9], (None, "No id at all.", "en", "a", 13)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    docs = rows_of(spark, schema, [] if empty else rows)
+    docs = rows_of(spark, DOCUMENTS, [] if empty else rows)
     docs = with_clutter(docs, "score", "dropped", "lines_dropped", "kept", "copies", "ids")
     given = docs.collect()
     for _, stage in corpus_pipeline.STAGES[:-1]:
