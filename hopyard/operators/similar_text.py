@@ -4,20 +4,23 @@ Cut a text into ``k + 1`` pieces, and ``k`` edits leave one of them intact, near
 Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts are therefore only compared within buckets that
 share a piece. Where a piece is common, such as "brewing co", its bucket is crowded. The texts in it
 are then still within ``k`` edits once that piece is taken out, so the rest is cut up in the same
-way until every bucket is small. No pair is lost and none is capped.
+way until every bucket is small. A bucket in which a few texts face very many is dealt to several
+tasks instead. No pair is lost and none is capped.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopyard.session import materialize, materialize_measured
 
 
-def similar_texts(texts: DataFrame, max_edits: int, crowded_above: int = 64) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, max_edits: int, crowded_above: int = 64, rows_per_task: int = 20_000
+) -> DataFrame:
     """``block``, ``text``, ``other_text`` and ``edits``, once for each close pair in a block.
 
     ``texts`` is a stored table of distinct ``block`` and ``text``. An edit inserts, deletes or
@@ -36,14 +39,20 @@ def similar_texts(texts: DataFrame, max_edits: int, crowded_above: int = 64) ->
     settled = []
     while True:
         entries = _take_out_a_piece(entries, max_edits)
-        crowded, seen = materialize_measured(
-            _crowded_buckets(entries, max_edits, crowded_above), "crowded", buckets=F.count("*")
+        large, seen = materialize_measured(
+            _large_buckets(entries, max_edits, crowded_above, rows_per_task),
+            "large-buckets",
+            large=F.count("*"),
+            crowded=F.count_if("crowded"),
         )
-        if not seen["buckets"]:
-            return _compare(reduce(DataFrame.unionByName, [*settled, entries]), max_edits)
-        marked = materialize(entries.join(crowded, "bucket", "left"), "pieces")
-        settled.append(marked.where("crowded IS NULL").drop("crowded"))
-        entries = marked.where("crowded").drop("crowded")
+        if seen["large"]:
+            marked = materialize(entries.join(large, "bucket", "left"), "pieces")
+            settled.append(_in_tiles(marked.where("crowded IS NOT TRUE")).select(*entries.columns))
+            entries = marked.where("crowded").select(*entries.columns)
+        else:
+            settled.append(entries)
+        if not seen["crowded"]:
+            return _compare(reduce(DataFrame.unionByName, settled), max_edits)
 
 
 def _take_out_a_piece(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -75,12 +84,38 @@ def _take_out_a_piece(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_buckets(entries: DataFrame, max_edits: int, crowded_above: int) -> DataFrame:
-    """The buckets that have many texts in both roles, and enough left of them to cut again."""
+def _large_buckets(
+    entries: DataFrame, max_edits: int, crowded_above: int, rows_per_task: int
+) -> DataFrame:
+    """The buckets that are too much for one task, with the number of slices for each role.
+
+    A ``crowded`` one has many texts in both roles, and enough left of them to cut again.
+    """
     shorter = F.col("excess").isNull()
     can_be_cut = F.count_if(shorter & (F.length("rest") > max_edits))
     crowded = F.least(can_be_cut, F.count_if(~shorter)) > crowded_above
-    return entries.groupBy("bucket").agg(crowded.alias("crowded")).where("crowded")
+    measured = entries.groupBy("bucket").agg(
+        crowded.alias("crowded"),
+        F.ceil(F.count_if(shorter) / rows_per_task).alias("shorter_slices"),
+        F.ceil(F.count_if(~shorter) / rows_per_task).alias("longer_slices"),
+    )
+    return measured.where("crowded OR greatest(shorter_slices, longer_slices) > 1")
+
+
+def _in_tiles(marked: DataFrame) -> DataFrame:
+    """Give each pair of slices a bucket of its own, so that every two texts still meet once."""
+
+    def slices(total: str, is_own_role: Column) -> Column:
+        count = F.greatest(total, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("text"), count))
+        return F.explode(F.when(is_own_role, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    shorter = F.col("excess").isNull()
+    return (
+        marked.withColumn("shorter_slice", slices("shorter_slices", shorter))
+        .withColumn("longer_slice", slices("longer_slices", ~shorter))
+        .withColumn("bucket", F.xxhash64("bucket", "shorter_slice", "longer_slice"))
+    )
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:

@@ -31,8 +31,11 @@ def edits(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "crowded_above"), [(2, 1000), (2, 12), (1, 4), (3, 60)])
-def test_similar_texts_match_brute_force(spark, max_edits, crowded_above):
+@pytest.mark.parametrize(
+    ("max_edits", "crowded_above", "rows_per_task"),
+    [(2, 1000, 9999), (2, 12, 9999), (1, 4, 9999), (3, 60, 9999), (2, 1000, 7), (1, 12, 3)],
+)
+def test_similar_texts_match_brute_force(spark, max_edits, crowded_above, rows_per_task):
     draw = random.Random(max_edits)
 
     def text() -> str:
@@ -46,13 +49,20 @@ def test_similar_texts_match_brute_force(spark, max_edits, crowded_above):
         if block == other_block
     )
     rows = local_table(spark, texts, schema_of(["block", "text"]))
-    found = similar_texts(rows, max_edits, crowded_above).collect()
+    found = similar_texts(rows, max_edits, crowded_above, rows_per_task).collect()
     assert_rows(
         [(block, *sorted((one, other)), count) for block, one, other, count in found],
         [pair for pair in pairs if pair[3] <= max_edits],
     )
 
 
+def test_a_bucket_that_is_not_cut_again_is_compared_in_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr("hopyard.operators.similar_text._compare", lambda entries, _: entries)
+    texts = spark.range(1000, 3000).selectExpr("'x' AS block", "concat('ales', id) AS text")
+    entries = similar_texts(texts, 1, crowded_above=9999, rows_per_task=200)
+    assert entries.groupBy("bucket").count().agg(F.max("count")).first()[0] < 600
+
+
 def test_duplicate_pairs_match_brute_force(spark, extracts):
     cities = defaultdict(list)
     sql = f"SELECT id, name, country, state, city FROM ({LATEST_LISTINGS_SQL}) ORDER BY id"
