@@ -2,7 +2,10 @@
 
 A line that stands on a large share of one site's pages is that site's menu, footer or notice. The
 same line is left alone on a site where it is rare. Lines are counted as hashes, with partial counts
-before the shuffle, and the verdicts return to the texts by page, so a huge site is spread evenly.
+before the shuffle.
+
+Boilerplate grows with the number of sites, not of pages. While it is small enough, it is broadcast
+and no text moves. Beyond that it returns to the texts by page, so a huge site is spread evenly.
 """
 
 from __future__ import annotations
@@ -10,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopyard.llm.frames import unused_name
+from hopyard.llm.frames import MOST_BROADCAST_KEYS, unused_name
 from hopyard.session import frees_scratch, materialize
 
 _PADDING = " \t\r\x0b\x0c"
+# Each line is sought in its site's whole list. With a longer list, a shuffle costs less.
+_MOST_SITE_LINES = 500
 
 
 def drop_boilerplate(
@@ -40,49 +45,58 @@ def drop_boilerplate(
     With ``copies_as_one``, the pages of a site that have the same lines count as a single page.
     Use it before deduplication, or a text with many copies is taken for boilerplate and lost.
     """
-    page, doomed = unused_name(pages, "page"), unused_name(pages, "doomed")
     # Should two pages of a site share a hash, each is only told of boilerplate that it lacks.
     identity = F.struct(F.xxhash64(site).alias("site"), F.xxhash64(key, text).alias("content"))
-    lines = F.split(text, "\n")
-    filled = F.filter(lines, lambda line: _bare(line) != "")
+    filled = F.filter(F.split(text, "\n"), lambda line: _bare(line) != "")
     hashes = F.array_distinct(F.transform(filled, _line_hash))
     hashed = pages.select(identity.alias("page"), hashes.alias("lines"))
-    found = _boilerplate_by_page(hashed, max_ratio, min_pages, copies_as_one)
+    found = _lines_to_drop(hashed, max_ratio, min_pages, copies_as_one)
 
-    marked = pages.withColumn(page, identity).join(
-        found.toDF(page, doomed).hint("shuffle_hash"), page, "left"
+    owner, doomed, lines, kept = (
+        unused_name(pages, name) for name in ("page", "doomed", "lines", "kept")
+    )
+    by_site = "site" in found.columns
+    lookup = found.toDF(owner, doomed).hint("broadcast" if by_site else "shuffle_hash")
+    marked = (
+        pages.withColumn(owner, identity["site"] if by_site else identity)
+        .join(lookup, owner, "left")
+        .withColumn(lines, F.when(F.col(doomed).isNotNull(), F.split(text, "\n")))
+        .withColumn(kept, F.filter(lines, lambda line: ~F.array_contains(doomed, _line_hash(line))))
     )
-    kept = unused_name(marked, "kept")
-    touched = F.col(doomed).isNotNull()
-    survivors = F.filter(lines, lambda line: ~F.array_contains(doomed, _line_hash(line)))
-    shortened = {
-        text: F.when(touched, F.array_join(kept, "\n")).otherwise(F.col(text)),
-        count_as: F.when(touched, F.size(lines) - F.size(kept)).otherwise(0),
-    }
-    marked = marked.withColumn(kept, F.when(touched, survivors))
-    return marked.withColumns(shortened).drop(page, doomed, kept)
+    lost = F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0))
+    shortened = F.when(lost > 0, F.array_join(kept, "\n")).otherwise(F.col(text))
+    return marked.withColumns({text: shortened, count_as: lost}).drop(owner, doomed, lines, kept)
 
 
 @frees_scratch
-def _boilerplate_by_page(
+def _lines_to_drop(
     hashed: DataFrame, max_ratio: float, min_pages: int, copies_as_one: bool
 ) -> DataFrame:
-    """For each ``page`` that has any, the hashes of its boilerplate lines."""
+    """Boilerplate ``lines`` per ``site`` if they are few enough to broadcast, else per ``page``."""
     hashed = materialize(hashed, "line-hashes")
-    occurrences = hashed.select("page", "page.site", F.explode("lines").alias("line"))
     counted = hashed.select("page.site", "lines")
     if copies_as_one:
         counted = materialize(counted.distinct(), "distinct-pages")
-    totals = materialize(counted.groupBy("site").agg(F.count("*").alias("pages")), "sites")
-    holders = counted.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-    frequent = holders.count().where(F.col("count") >= min_pages)
-    over_ratio = frequent.join(totals, "site").where(F.col("count") / F.col("pages") > max_ratio)
-    # Joins with stored tables are broadcast if small; if not, Spark splits their hot keys.
-    boilerplate = materialize(over_ratio.select("site", "line"), "boilerplate")
+    boilerplate = materialize(_over_ratio(counted, max_ratio, min_pages), "boilerplate")
+
+    per_site = boilerplate.groupBy("site")
+    total, longest = per_site.count().agg(F.sum("count"), F.max("count")).first()
+    if not total or (total <= MOST_BROADCAST_KEYS and longest <= _MOST_SITE_LINES):
+        return per_site.agg(F.collect_list("line").alias("lines"))
+    occurrences = hashed.select("page", "page.site", F.explode("lines").alias("line"))
     hits = occurrences.join(boilerplate, ["site", "line"], "left_semi")
     return hits.groupBy("page").agg(F.collect_set("line").alias("lines"))
 
 
+def _over_ratio(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``site`` and ``line`` that too many of the stored pages have."""
+    totals = materialize(pages.groupBy("site").agg(F.count("*").alias("pages")), "sites")
+    holders = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
+    # Joins with stored tables are broadcast if small; if not, Spark splits their hot keys.
+    frequent = holders.where(F.col("count") >= min_pages).join(totals, "site")
+    return frequent.where(F.col("count") / F.col("pages") > max_ratio).select("site", "line")
+
+
 def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))
 

@@ -38,7 +38,9 @@ def test_a_line_goes_only_on_the_site_where_it_exceeds_the_ratio(spark):
 
 @pytest.mark.parametrize("copies_as_one", [False, True])
 @pytest.mark.parametrize("broadcast_below", ["-1", "10m"])
-def test_odd_pages_match_plain_counting(spark, broadcast_below, copies_as_one):
+def test_odd_pages_match_plain_counting(spark, monkeypatch, broadcast_below, copies_as_one):
+    if broadcast_below == "-1":
+        monkeypatch.setattr("hopyard.llm.boilerplate.MOST_BROADCAST_KEYS", 0)
     draw = random.Random(0)
     lines = [text for text in ODD_TEXTS if text is not None] + [f"line {n}" for n in range(20)]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(8))) for _ in range(300)]

@@ -30,8 +30,15 @@ def test_scoring_counting_and_encoding_read_the_texts_once_in_place(spark, docs,
         assert "ReadSchema: struct<text:string>" in plan
 
 
-def test_mixing_and_line_removal_neither_sort_the_texts_nor_run_python(spark, docs):
+def test_mixing_and_line_removal_neither_sort_the_texts_nor_run_python(spark, docs, monkeypatch):
+    monkeypatch.setattr("hopyard.llm.boilerplate.MOST_BROADCAST_KEYS", 0)
     with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = [plan_of(presets.SOURCE_MIX.apply(docs)), plan_of(drop_boilerplate(docs, "source"))]
     for plan in plans:
         assert shuffles_in(plan) == 2 and "Sort" not in plan and "Python" not in plan
+
+
+def test_line_removal_moves_no_text_while_the_boilerplate_is_small(spark, docs):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_boilerplate(docs, "source"))
+    assert shuffles_in(plan) == 0 and plan.count("split(") == 1
