@@ -12,7 +12,7 @@ from tests.comparing import least_reachable
 from tests.llm.corpus import words_of
 
 
-def without_boilerplate(rows, max_ratio: float, min_pages: int, copies_as_one=False) -> list[tuple]:
+def without_boilerplate(rows, max_ratio: float, min_pages: int, copies_as_one=False) -> list:
     def bare(line: str) -> str:
         return line.strip(" \t\r\x0b\x0c")
 
