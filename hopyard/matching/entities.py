@@ -27,6 +27,7 @@ from hopyard.functions.sphere import (
 )
 from hopyard.functions.text import blank_to_null, phone_digits, website_host, words
 from hopyard.operators.components import connected_components, star_edges
+from hopyard.operators.joins import salted_join
 from hopyard.operators.similar_text import similar_texts
 from hopyard.operators.snapshots import distinct_dates
 from hopyard.quality.silver import has_unknown_location
@@ -233,10 +234,9 @@ def _match_edges(keyed: DataFrame, policy: MatchPolicy) -> DataFrame:
     least_nodes = members.groupBy("key").agg(F.min("node").alias("node")).select("key.*", "node")
     names = materialize(least_nodes, "names")
     needed = F.col("edits") * policy.letters_per_edit
-    similar = (
-        similar_texts(names.drop("node"), policy.name_edits)
-        .where(F.least(letters("text"), letters("other_text")) >= needed)
-        .join(names, ["block", "text"])
-        .join(names.toDF("block", "other_text", "other_node"), ["block", "other_text"])
-    )
+    similar = similar_texts(names.drop("node"), policy.name_edits)
+    similar = similar.where(F.least(letters("text"), letters("other_text")) >= needed)
+    for text, node in (("text", "node"), ("other_text", "other_node")):
+        holders = names.toDF("block", text, node)
+        similar = salted_join(materialize(similar, "similar-names"), holders, ["block", text])
     return star_edges(members).union(similar.select("node", "other_node"))
